@@ -30,6 +30,10 @@ def _attributes_of(dimension: str, columns: Iterable[str]) -> list[str]:
     return [name for name in dict.fromkeys(columns) if name in ATTRIBUTES[dimension]]
 
 
+def _date_sk(day: date) -> int:
+    return day.year * 10000 + day.month * 100 + day.day
+
+
 class Star(ABC):
     """Fact rows and their dimensions."""
 
