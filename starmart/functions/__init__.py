@@ -1,5 +1,9 @@
 """Column expressions: reading raw text, calendar parts, exact ratios, distances and CSV."""
 
+import operator
+from collections.abc import Iterable, Mapping
+from functools import reduce
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,3 +13,18 @@ ColumnOrName = Column | str
 def as_column(column: ColumnOrName) -> Column:
     """Accept a column name wherever a column is expected, as Spark's own functions do."""
     return F.col(column) if isinstance(column, str) else column
+
+
+def named(columns: Mapping[str, Column]) -> list[Column]:
+    """The columns, each under its key."""
+    return [column.alias(name) for name, column in columns.items()]
+
+
+def all_of(conditions: Iterable[Column]) -> Column:
+    """True where every one of the conditions is."""
+    return reduce(operator.and_, conditions)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """True where at least one of the conditions is."""
+    return reduce(operator.or_, conditions)

@@ -1,5 +1,6 @@
 """The warehouse calendar, and date arithmetic that the session's time zone can't affect."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, timedelta
 
@@ -50,24 +51,29 @@ def date_key(day: ColumnOrName) -> Column:
     return F.year(day) * 10000 + F.month(day) * 100 + F.dayofmonth(day)
 
 
-def date_attributes(day: ColumnOrName) -> dict[str, Column]:
-    """The calendar dimension's columns for a date.
-
-    The week is the ISO week but the year is the calendar year, so 2016-01-01 lies in week 53.
-    """
-    day_of_week = F.dayofweek(day) - 1
-    return {
-        "date_sk": date_key(day),
-        "year": F.year(day).cast("smallint"),
-        "quarter": F.quarter(day).cast("smallint"),
-        "month": F.month(day).cast("smallint"),
-        "month_name": F.date_format(day, "MMMM"),
-        "day": F.dayofmonth(day).cast("smallint"),
-        "day_of_week": day_of_week.cast("smallint"),
-        "day_name": F.date_format(day, "EEEE"),
-        "is_weekend": day_of_week.isin(SUNDAY, SATURDAY),
-        "week_of_year": F.weekofyear(day).cast("smallint"),
-    }
+def _day_of_week(day: ColumnOrName) -> Column:
+    return F.dayofweek(day) - 1
+
+
+# The calendar dimension's columns, as functions of a date. The week is the ISO week but the year is
+# the calendar year, so 2016-01-01 lies in week 53.
+DATE_ATTRIBUTES = {
+    "date_sk": date_key,
+    "year": lambda day: F.year(day).cast("smallint"),
+    "quarter": lambda day: F.quarter(day).cast("smallint"),
+    "month": lambda day: F.month(day).cast("smallint"),
+    "month_name": lambda day: F.date_format(day, "MMMM"),
+    "day": lambda day: F.dayofmonth(day).cast("smallint"),
+    "day_of_week": lambda day: _day_of_week(day).cast("smallint"),
+    "day_name": lambda day: F.date_format(day, "EEEE"),
+    "is_weekend": lambda day: _day_of_week(day).isin(SUNDAY, SATURDAY),
+    "week_of_year": lambda day: F.weekofyear(day).cast("smallint"),
+}
+
+
+def date_attributes(day: ColumnOrName, names: Iterable[str] = DATE_ATTRIBUTES) -> dict[str, Column]:
+    """Those of the named columns that the calendar dimension has, computed for a date."""
+    return {name: DATE_ATTRIBUTES[name](day) for name in names if name in DATE_ATTRIBUTES}
 
 
 def days_between(start: ColumnOrName, end: ColumnOrName) -> Column:

@@ -5,24 +5,41 @@ read only if it has the expected form, give or take surrounding spaces. Anything
 and never raises, whether or not the session runs in ANSI mode.
 """
 
-from pyspark.sql import Column
+from collections.abc import Mapping
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import ColumnOrName, as_column
+from starmart.functions import ColumnOrName, all_of, as_column
 from starmart.schemas import MONEY
 
 _INTEGER = r"[+-]?[0-9]+"
 _NUMBER = r"[+-]?[0-9]{1,8}(?:\.[0-9]{1,18})?"
+_ROUNDS_TO_NINE_DIGITS = r"[+-]?9{8}\.99[5-9]"
 _TIME = r"(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}(?:[ T](?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9])?"
 
-# What a text can stand for: the form it must have, and the type it is read as.
+
+class Form(NamedTuple):
+    """The pattern that a text must have, its type, and whether every such text fits the type."""
+
+    pattern: str
+    type: str
+    always_fits: bool = False
+
+    def matches(self, text: Column) -> Column:
+        """Whether the text has this form."""
+        return text.rlike(rf"\A *{self.pattern} *\z")
+
+
+# What a text can stand for.
 FORMS = {
-    "smallint": (_INTEGER, "smallint"),
-    "int": (_INTEGER, "int"),
-    "number": (_NUMBER, "decimal(26,18)"),
-    "money": (_NUMBER, MONEY),
-    "time": (_TIME, "timestamp_ntz"),
-    "date": (_TIME, "date"),
+    "smallint": Form(_INTEGER, "smallint"),
+    "int": Form(_INTEGER, "int"),
+    "number": Form(_NUMBER, "decimal(26,18)", always_fits=True),
+    "money": Form(f"(?!{_ROUNDS_TO_NINE_DIGITS}){_NUMBER}", MONEY, always_fits=True),
+    "time": Form(_TIME, "timestamp_ntz"),
+    "date": Form(_TIME, "date"),
 }
 
 
@@ -34,7 +51,7 @@ def is_filled(text: ColumnOrName) -> Column:
 
 def blank_to_null(text: ColumnOrName) -> Column:
     """The text, with the empty string turned into null."""
-    return F.nullif(as_column(text), F.lit(""))
+    return F.nullif(text, F.lit(""))
 
 
 def parse(text: ColumnOrName, kind: str) -> Column:
@@ -42,16 +59,33 @@ def parse(text: ColumnOrName, kind: str) -> Column:
 
     Money is rounded to cents, halves away from zero.
     """
-    pattern, data_type = FORMS[kind]
-    text = as_column(text)
-    return F.when(text.rlike(rf"\A *{pattern} *\z"), text.try_cast(data_type))
+    text, form = as_column(text), FORMS[kind]
+    return F.when(form.matches(text), text.try_cast(form.type))
+
+
+def keep_readable(rows: DataFrame, kinds: Mapping[str, str]) -> DataFrame:
+    """The rows in which all these columns are readable, with their values in place of the texts.
+
+    Filtering on ``parse`` gives the same rows, but matches and converts every text twice.
+    """
+    conditions, values = [], {}
+    for name, kind in kinds.items():
+        text, form = F.col(name), FORMS[kind]
+        values[name] = text.try_cast(form.type)
+        conditions.append(form.matches(text))
+        if not form.always_fits:
+            conditions.append(values[name].isNotNull())
+    return rows.where(all_of(conditions)).withColumns(values)
 
 
 def is_unreadable(text: ColumnOrName, kind: str) -> Column:
     """True if there is a text, but it can't be read as ``kind``."""
-    return is_filled(text) & parse(text, kind).isNull()
+    text, form = as_column(text), FORMS[kind]
+    fails = ~form.matches(text) if form.always_fits else parse(text, kind).isNull()
+    return is_filled(text) & fails
 
 
 def is_overlong(text: ColumnOrName, length: int) -> Column:
     """True if the text, without trailing spaces, has more than ``length`` code points."""
-    return F.length(F.rtrim(text)) > length
+    # The size in bytes is known without reading the text, and settles nearly every case.
+    return (F.octet_length(text) > length) & (F.length(F.rtrim(text)) > length)

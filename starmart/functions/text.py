@@ -1,6 +1,11 @@
-"""Comparing free text regardless of case, accents and padding."""
+"""Comparing free text regardless of case, accents and padding.
 
-import unicodedata
+Spark has no function for Unicode normal forms, so that one step is a pandas UDF. The UDFs are
+defined in place, so that executors can run them without the library installed.
+"""
+
+from collections.abc import Callable
+from unicodedata import normalize
 
 import pandas as pd
 from pyspark.sql import Column
@@ -9,34 +14,23 @@ from pyspark.sql import functions as F
 from starmart.functions import ColumnOrName
 
 
-def _decomposed(text: ColumnOrName) -> Column:
-    """Unicode NFD, which Spark has no function for.
-
-    The UDF is defined in place, so executors can run it without the library installed.
-    """
+def _without_accents(text: ColumnOrName, recase: Callable[[str], str]) -> Column:
+    """The text in one case, with its accents decomposed and all non-spacing marks removed."""
 
     @F.pandas_udf("string")
     def decompose(texts: pd.Series) -> pd.Series:
-        return texts.map(lambda value: unicodedata.normalize("NFD", value), na_action="ignore")
-
-    return decompose(text)
+        return texts.map(lambda value: recase(normalize("NFD", value)), na_action="ignore")
 
-
-def without_accents(text: ColumnOrName) -> Column:
-    """The text with accents decomposed and all non-spacing marks removed."""
-    return F.regexp_replace(_decomposed(text), r"\p{Mn}+", "")
+    return F.regexp_replace(decompose(text), r"\p{Mn}+", "")
 
 
 def name_key(name: ColumnOrName) -> Column:
     """What all spellings of a name share: no accents, lower case and single inner spaces."""
-    return F.regexp_replace(F.trim(F.lower(without_accents(name))), " {2,}", " ")
-
-
-def folded(text: ColumnOrName) -> Column:
-    """The text without accents and case. The detour through capitals also folds ß and final ς."""
-    return without_accents(F.lower(F.upper(F.lower(text))))
+    return F.regexp_replace(F.trim(_without_accents(name, str.lower)), " {2,}", " ")
 
 
 def words(text: ColumnOrName) -> Column:
-    """All runs of letters and digits in a text, in order."""
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0)
+    """All runs of letters and digits in a text, in order, without accents or case."""
+    # The detour through capitals also folds letters such as the dotless i.
+    folded = _without_accents(text, lambda value: value.upper().casefold())
+    return F.regexp_extract_all(folded, F.lit(r"[\p{L}\p{N}]+"), 0)

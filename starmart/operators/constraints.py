@@ -1,20 +1,18 @@
 """The constraints that a database would enforce, as queries for the rows that break them."""
 
-import operator
 from collections.abc import Mapping, Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions import any_of, named
+from starmart.operators.joins import union_all
+
 
 def per_column(rows: DataFrame, measures: Mapping[str, Mapping[str, Column]]) -> DataFrame:
     """Aggregate many columns in one pass: a row per ``column_name`` with that column's measures."""
     summaries = [
-        F.struct(
-            F.lit(column).alias("column_name"),
-            *(value.alias(name) for name, value in of_column.items()),
-        )
+        F.struct(F.lit(column).alias("column_name"), *named(of_column))
         for column, of_column in measures.items()
     ]
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
@@ -29,7 +27,7 @@ def broken_rules(rows: DataFrame, rules: Mapping[tuple[str, str], Column]) -> Da
         F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
         for (column, rule), broken in rules.items()
     ]
-    offenders = rows.where(reduce(operator.or_, rules.values()))
+    offenders = rows.where(any_of(rules.values()))
     return offenders.select(F.inline(F.array_compact(F.array(*labels))))
 
 
@@ -46,3 +44,37 @@ def orphans(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     used = child.where(F.col(column).isNotNull()).groupBy(column)
     known = parent.select(column).distinct()
     return used.agg(F.count("*").alias("row_count")).join(known, column, "left_anti")
+
+
+def integer_key_defects(
+    owners: Mapping[str, DataFrame], references: DataFrame | None = None
+) -> DataFrame:
+    """Check several integer keys, and a table's references to them, in one small shuffle.
+
+    ``owners`` maps each key column to the table that it identifies; ``references`` holds some of
+    these columns. Per ``column_name``, the result counts the owner's rows that have a ``repeated``
+    key, and the different ``unknown`` values among the references.
+
+    Each run of 64 keys is one word with a bit per key, so dense keys shrink 64-fold in the tasks.
+    """
+    referenced = [] if references is None else references.columns
+    names = [*referenced, *(name for name in owners if name not in referenced)]
+    cells = [
+        owners[name].select(F.lit(number), F.col(name).cast("bigint"), F.lit(True))
+        for number, name in enumerate(names)
+    ]
+    if referenced:
+        values = F.posexplode(F.array(*referenced).cast("array<bigint>"))
+        cells.append(references.select(values, F.lit(False)))
+    keys = union_all(rows.toDF("column", "key", "own") for rows in cells).where(F.isnotnull("key"))
+
+    bit = F.expr("shiftleft(1L, int(key & 63))")
+    words = keys.groupBy("column", F.shiftright("key", 6)).agg(
+        F.count_if("own").alias("own_rows"),
+        F.bit_count(F.bit_or(F.when(F.col("own"), bit).otherwise(0))).alias("own_keys"),
+        F.bit_count(F.bit_or(bit)).alias("all_keys"),
+    )
+    return words.groupBy(F.get(F.lit(names), "column").alias("column_name")).agg(
+        F.sum(F.col("own_rows") - F.col("own_keys")).alias("repeated"),
+        F.sum(F.col("all_keys") - F.col("own_keys")).alias("unknown"),
+    )

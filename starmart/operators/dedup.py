@@ -7,23 +7,20 @@ reduced to one row per task before anything is shuffled.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.parsing import is_filled
+from starmart.functions import all_of, named
 
 
 def nulls_last(**columns: Column) -> Column:
     """A struct of the columns that sorts by each in turn, ascending, with nulls last."""
     fields = []
     for name, column in columns.items():
-        fields += [column.isNull().alias(f"{name}_is_null"), column.alias(name)]
+        fields += [F.isnull(column), column.alias(name)]
     return F.struct(*fields)
 
 
 def filled(rows: DataFrame, *columns: str) -> DataFrame:
     """The rows where none of the columns is null or empty."""
-    condition = F.lit(True)
-    for column in columns:
-        condition &= is_filled(column)
-    return rows.where(condition)
+    return rows.where(all_of(F.col(column) != "" for column in columns))
 
 
 def distinct_values(rows: DataFrame, column: str) -> DataFrame:
@@ -37,12 +34,9 @@ def lowest_row(rows: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:
     ``aggregates`` are computed over all rows of the key and added as columns.
     """
     others = {name: F.col(name) for name in rows.columns if name not in keys}
-    grouped = rows.groupBy(*keys).agg(
-        F.min(nulls_last(**others)).alias("lowest"),
-        *(value.alias(name) for name, value in aggregates.items()),
-    )
+    lowest = F.min(nulls_last(**others)).alias("lowest")
     chosen = [f"lowest.{name}" if name in others else name for name in rows.columns]
-    return grouped.select(*chosen, *aggregates)
+    return rows.groupBy(*keys).agg(lowest, *named(aggregates)).select(*chosen, *aggregates)
 
 
 def label_of_largest(label: str, amount: Column) -> Column:

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import PLACE, pin
+from starmart.operators.skew import HOT_ROWS, partitioned_by
 from starmart.scratch import materialize
 
-STEPS_PER_CHECKPOINT = 2
+STEPS_PER_CHECKPOINT = 4
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -52,35 +53,46 @@ def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def basket_pagerank(shared: DataFrame, steps: int, damping: float) -> DataFrame:
-    """The PageRank ``score`` per ``item``, where two items' edge weighs as many baskets as they share.
+def basket_pagerank(
+    shared: DataFrame, steps: int, damping: float, hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """The PageRank ``score`` per ``item``. An edge weighs as many baskets as its items share.
 
     ``shared`` has a row per ``basket`` and ``item``, with a ``size`` of at least 2. The edges are
     never built. Items pay into their baskets and draw each basket's sum, so a step is linear in the
-    rows of ``shared``. A private basket per item, with a negative share, takes back what the item
-    would draw from itself.
+    rows of ``shared``, and shuffles only the sums.
     """
     items = pin(
         shared.groupBy("item").agg(
             F.sum(F.col("size") - 1).alias("weight"), F.count("*").alias("baskets")
         )
     ).select("item", "weight", "baskets", F.col(PLACE).alias("node"))
-    pools = pin(shared.select("basket").distinct()).select("basket", F.col(PLACE).alias("pool"))
-    public = lookup(lookup(shared, items, "item"), pools, "basket").select(
-        "node", "pool", (1 / F.col("weight")).alias("share")
-    )
-    private = items.select(
-        "node", (-1 - F.col("node")).alias("pool"), (-F.col("baskets") / F.col("weight"))
-    )
-    links = materialize(public.union(private))
+    links = _payment_links(shared, items)
 
     even_share = 1 / max(items.count(), 1)
+    paid = F.sum(F.col("score") * F.col("share")).alias("paid")
+    drawn = ((1 - damping) * even_share + damping * F.sum("paid")).alias("score")
     scores = items.select("node", F.lit(even_share).alias("score"))
-    for step in range(1, steps + 1):
-        paid = F.sum(F.col("score") * F.col("share")).alias("paid")
-        pooled = lookup(links, scores, "node").groupBy("pool").agg(paid)
-        drawn = ((1 - damping) * even_share + damping * F.sum("paid")).alias("score")
-        scores = lookup(links, pooled, "pool").groupBy("node").agg(drawn)
-        if step % STEPS_PER_CHECKPOINT == 0:
-            scores = materialize(scores)
+    with (
+        partitioned_by(links, "node", hot_rows) as from_nodes,
+        partitioned_by(links.drop("share"), "pool", hot_rows) as from_pools,
+    ):
+        for steps_left in reversed(range(steps)):
+            pooled = from_nodes(scores).groupBy("pool").agg(paid)
+            scores = from_pools(pooled).groupBy("node").agg(drawn)
+            if steps_left % STEPS_PER_CHECKPOINT == 0:
+                scores = materialize(scores)
     return items.join(scores, "node").select("item", "score")
+
+
+def _payment_links(shared: DataFrame, items: DataFrame) -> DataFrame:
+    """The ``share`` of its score that each ``node`` pays into each ``pool``, both as numbers.
+
+    A private pool per item, with a negative share, takes back what it would draw from itself.
+    """
+    pools = pin(shared.select("basket").distinct()).select("basket", F.col(PLACE).alias("pool"))
+    public = lookup(lookup(shared, items, "item"), pools, "basket").select(
+        "node", "pool", (1 / F.col("weight")).alias("share")
+    )
+    private = items.select("node", -1 - F.col("node"), -F.col("baskets") / F.col("weight"))
+    return materialize(public.union(private))

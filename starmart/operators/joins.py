@@ -15,10 +15,15 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     that was just grouped by ``key`` would keep its partitioning and so rule that out; restating its
     key as an expression gives it a shuffle of its own.
     """
-    restated = F.when(F.col(key).isNotNull(), F.col(key))
+    restated = F.when(F.isnotnull(key), F.col(key))
     return rows.join(table.withColumn(key, restated), key, how)
 
 
+def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in ``wanted``. Either side may repeat a key any number of times."""
+    return lookup(rows, wanted.select(key).distinct(), key, "left_semi")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats. A column that a table lacks is null there."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)

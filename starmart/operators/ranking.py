@@ -15,6 +15,8 @@ from starmart.scratch import materialize
 
 SLICE = "_slice"
 PLACE = "_place"
+# The lower bits of a place count the rows of its slice from 0.
+_PLACE_IN_SLICE = 2**33 - 1
 
 
 def pin(rows: DataFrame) -> DataFrame:
@@ -39,14 +41,17 @@ def pin_sorted(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
 def number_pinned(pinned: DataFrame, name: str, start: int = 1) -> DataFrame:
     """Number pinned rows from ``start`` without gaps.
 
-    ``pinned`` may have been filtered, as long as each slice keeps an unbroken run of places.
+    ``pinned`` may have been filtered, as long as each slice loses only rows at its end.
     """
-    slices = pinned.groupBy(SLICE).agg(F.count("*").alias("size"), F.min(PLACE).alias("first"))
-    rows_before = F.sum("size").over(Window.orderBy(SLICE)) - F.col("size")
-    shifts = slices.select(SLICE, (rows_before - F.col("first") + start).alias("_shift"))
-    # One row per slice, so the broadcast is bounded by the number of tasks.
-    numbered = pinned.join(F.broadcast(shifts), SLICE)
-    return numbered.withColumn(name, F.col(PLACE) + F.col("_shift")).drop(SLICE, PLACE, "_shift")
+    number = F.col(PLACE).bitwiseAND(_PLACE_IN_SLICE) + start
+    # Rows in a single file come from a single slice, and have none before them.
+    if len(pinned.inputFiles()) > 1:
+        sizes = pinned.groupBy(SLICE).count()
+        rows_before = F.sum("count").over(Window.orderBy(SLICE)) - F.col("count")
+        # One row per slice, so the window and the broadcast are bounded by the number of tasks.
+        pinned = pinned.join(F.broadcast(sizes.select(SLICE, rows_before.alias("_before"))), SLICE)
+        number += F.col("_before")
+    return pinned.withColumn(name, number).drop(SLICE, PLACE, "_before")
 
 
 def number_rows(
@@ -92,17 +97,38 @@ def running_totals(
     return summed.drop(SLICE, PLACE, "_piece", "_before", "_total")
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, hot: Sequence) -> DataFrame:
     """Per group, the ``median`` of the non-null values and their number, ``value_count``.
 
-    For an even number of values the median is the mean of the two in the middle.
+    For an even number of values the median is the mean of the two in the middle. ``hot`` lists the
+    values of the first key whose groups are too large for a task (see ``skew.hot_keys``). Those
+    groups are sorted in slices, and all others by a plain window.
     """
-    frequencies = rows.where(F.col(value).isNotNull()).groupBy(*keys, value).count()
-    ranked = running_totals(frequencies, keys, [value], seen=F.col("count"))
-    seen, size = F.col("seen"), F.col("seen_total")
-    middle = ranked.where((2 * seen >= size) & (2 * (seen - F.col("count")) <= size))
+    values = rows.select(*keys, value).where(F.isnotnull(value))
+    is_hot = F.col(keys[0]).isin(list(hot))
+    rising = Window.partitionBy(*keys).orderBy(value)
+    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = values.where(~is_hot | F.isnull(keys[0])).withColumns(
+        {
+            "count": F.lit(1),
+            "seen": F.row_number().over(rising),
+            "seen_total": F.count("*").over(whole),
+        }
+    )
+    medians = _middle(ranked, keys, value)
+    if hot:
+        frequencies = values.where(is_hot).groupBy(*keys, value).count()
+        ranked = running_totals(frequencies, keys, [value], seen=F.col("count"))
+        medians = medians.unionByName(_middle(ranked, keys, value))
+    return medians
+
+
+def _middle(ranked: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    seen, half = F.col("seen"), F.col("seen_total") / 2
+    middle = ranked.where(half.between(seen - F.col("count"), seen))
     return middle.groupBy(*keys).agg(
-        ((F.min(value) + F.max(value)) / 2).alias("median"), F.max(size).alias("value_count")
+        ((F.min(value) + F.max(value)) / 2).alias("median"),
+        F.max("seen_total").alias("value_count"),
     )
 
 

@@ -1,12 +1,11 @@
-"""Nearest sites and best meeting points on the globe. Positions are those of ``functions.geo``."""
+"""Nearest sites and sites within a radius on the globe. Positions are those of ``functions.geo``."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import geo
-from starmart.functions.geo import AXES, EARTH_RADIUS_KM
-from starmart.operators.joins import lookup, union_all
-from starmart.operators.ranking import top_k_per_group
+from starmart.functions.geo import AXES
+from starmart.operators.joins import lookup
 from starmart.scratch import materialize
 
 # Cells along each axis of the cube around the globe, from octants down to cells of about 1.5 km.
@@ -14,11 +13,6 @@ GRIDS = (2, 8, 32, 128, 512, 2048, 8192)
 # In earth radii. Keeps rounding from deciding whether a cell is searched.
 ROUNDING = 1e-12
 
-# A site closer than this to a trial point counts as lying on it.
-TOUCHING_KM = 0.005
-STARTING_CELLS = 8
-STEP_MULTIPLES = (1, 1.5, 2, 3, 5, 10, 30, 100)
-
 
 def nearest_and_within(places: DataFrame, sites: DataFrame, radius_km: float) -> DataFrame:
     """For every place, the nearest site at any distance and the weight of the sites in a radius.
@@ -111,89 +105,3 @@ def _narrowed(candidates: DataFrame, radius: float) -> DataFrame:
         (near <= F.min(geo.chord("position", "sample")).over(place)).alias("may_be_nearest"),
     )
     return judged.where(undecided | F.col("may_be_nearest")).drop("may_be_nearest")
-
-
-def geometric_medians(
-    sites: DataFrame, key: str, tolerance: float = 0.009, tolerance_km: float = 0.09
-) -> DataFrame:
-    """Per key, the ``point`` with the least weighted ``mean_km`` to the sites, and their ``weight``.
-
-    ``sites`` has the key, a ``position`` and a positive ``weight``. Each pass tries several lengths
-    of Weiszfeld's step at once and keeps the best. A key is finished when the slope at its point
-    proves the mean to be within either tolerance of the least possible. The proof needs the sites to
-    lie within a continent or so; for wider sets, starts in several regions guard against local minima.
-    """
-    sites = materialize(sites.groupBy(key, "position").agg(F.sum("weight").alias("weight")))
-    mean = F.col("mean_km")
-    excess = 2 * F.col("slope") * mean + 2 * TOUCHING_KM
-    proven = excess <= F.greatest(tolerance * mean, F.lit(tolerance_km))
-    finished = proven | (mean >= F.col("previous_km") * (1 - 1e-9))
-
-    results = []
-    trials = _starting_points(sites, key).withColumn("previous_km", F.lit(float("inf")))
-    while True:
-        best = materialize(_best_trials(sites, trials, key))
-        results.append(best.where(finished))
-        if best.where(~finished).isEmpty():
-            return union_all(results).select(key, "point", "mean_km", "weight")
-        trials = best.where(~finished).select(
-            key, _next_points().alias("points"), mean.alias("previous_km")
-        )
-
-
-def _on_sphere(x: Column, y: Column, z: Column) -> Column:
-    """The position in a vector's direction; null for the zero vector."""
-    size = geo.length(x, y, z)
-    return F.when(size > 0, geo.vector(x / size, y / size, z / size))
-
-
-def _starting_points(sites: DataFrame, key: str) -> DataFrame:
-    """The centre and the heaviest site of each of a key's heaviest regions."""
-    position, weight = F.col("position"), F.col("weight")
-    regions = sites.groupBy(key, _cell(position, GRIDS[1]).alias("cell")).agg(
-        F.sum(weight).alias("weight"),
-        _on_sphere(*(F.sum(position[axis] * weight) for axis in AXES)).alias("centre"),
-        F.max(F.struct(weight, position))["position"].alias("heaviest"),
-    )
-    chosen = top_k_per_group(regions, [key], [weight.desc(), "cell"], STARTING_CELLS, "rank")
-    points = F.flatten(F.collect_list(F.array("centre", "heaviest")))
-    return chosen.groupBy(key).agg(F.array_distinct(F.array_compact(points)).alias("points"))
-
-
-def _best_trials(sites: DataFrame, trials: DataFrame, key: str) -> DataFrame:
-    """Measure all trial points against their key's sites and keep the best, with its way downhill."""
-    measured = (
-        lookup(sites, trials, key)
-        .select(key, "position", "weight", "previous_km", F.explode("points").alias("point"))
-        .withColumn("km", geo.distance_km("position", "point"))
-    )
-    site, point, km, weight = F.col("position"), F.col("point"), F.col("km"), F.col("weight")
-    angle = km / EARTH_RADIUS_KM
-    apart = km > TOUCHING_KM
-
-    def mean_apart(value: Column) -> Column:
-        return F.sum(F.when(apart, weight * value).otherwise(0.0)) / F.sum(weight)
-
-    towards = ((site[axis] - point[axis] * F.cos(angle)) / F.sin(angle) for axis in AXES)
-    scored = measured.groupBy(key, "previous_km", "point").agg(
-        (F.sum(weight * km) / F.sum(weight)).alias("mean_km"),
-        F.sum(weight).alias("weight"),
-        geo.vector(*map(mean_apart, towards)).alias("pull"),
-        (1 - mean_apart(F.lit(1.0))).alias("hold"),
-        mean_apart(1 / angle).alias("stiffness"),
-        F.max(F.when(apart, F.struct(weight / km, site)))["position"].alias("attractor"),
-    )
-    pull = geo.length(*(F.col(f"pull.{axis}") for axis in AXES))
-    scored = scored.withColumn("slope", F.greatest(pull - F.col("hold"), F.lit(0.0)))
-    return top_k_per_group(scored, [key], ["mean_km", "point"], 1, "rank")
-
-
-def _next_points() -> Column:
-    """Points downhill, and the site that attracts most: the best point often is a site."""
-    point, pull = F.col("point"), F.col("pull")
-    step = F.col("slope") / (F.col("slope") + F.col("hold")) / F.col("stiffness")
-    downhill = F.transform(
-        F.array(*map(F.lit, STEP_MULTIPLES)),
-        lambda times: _on_sphere(*(point[axis] + pull[axis] * step * times for axis in AXES)),
-    )
-    return F.array_distinct(F.array_compact(F.array_append(downhill, F.col("attractor"))))

@@ -9,6 +9,7 @@ from starmart.operators.dedup import distinct_values, filled, lowest_row
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import number_rows
 from starmart.schemas import STAGING, WAREHOUSE, natural_key, surrogate_key
+from starmart.sources.layer import Layer
 from starmart.sources.staging import Staging
 
 CUSTOMER_ADDRESS = ["customer_city", "customer_state", "customer_zip_code_prefix"]
@@ -98,6 +99,13 @@ def with_keys(rows: DataFrame, dimension: str, start: int = 1) -> DataFrame:
     return numbered.select(F.col(key).try_cast(WAREHOUSE[dimension].field(key).type), *rows.columns)
 
 
+def next_key(warehouse: Layer, table: str) -> int:
+    """The surrogate key that follows a stored table's largest."""
+    if table not in warehouse:
+        return 1
+    return (warehouse[table].agg(F.max(surrogate_key(table))).first()[0] or 0) + 1
+
+
 def build_dimension(staging: Staging, dimension: str) -> DataFrame:
     """A dimension other than the calendar, as it is stored."""
     return conform(with_keys(members(staging, dimension), dimension), dimension)

@@ -12,10 +12,10 @@ from pyspark.sql import functions as F
 from starmart.functions.amounts import or_zero, to_cents
 from starmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from starmart.operators.dedup import distinct_values, filled, lowest_row, nulls_last
-from starmart.operators.joins import lookup, union_all
+from starmart.operators.joins import lookup, restrict, union_all
 from starmart.plans import dimensions, item_fact, validation
-from starmart.plans.dimensions import CUSTOMER_ADDRESS
-from starmart.plans.refresh import calendar_of, next_key
+from starmart.plans.dimensions import CUSTOMER_ADDRESS, next_key
+from starmart.plans.refresh import calendar_of
 from starmart.plans.star import StagedStar
 from starmart.schemas import FACT, STAGING
 from starmart.scratch import materialize
@@ -39,9 +39,8 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return filled(updates, "order_id").groupBy("order_id").agg(latest).select("order_id", "latest.*")
 
 
-def _newer_than(stored: DataFrame, updates: DataFrame, *stored_columns: str) -> DataFrame:
-    """The latest updates that ``stored`` doesn't reflect yet, with some of its columns."""
-    latest = materialize(latest_updates(updates))
+def _newer_than(stored: DataFrame, latest: DataFrame, *stored_columns: str) -> DataFrame:
+    """Those of the latest updates that ``stored`` doesn't reflect yet, with some of its columns."""
     # Narrowed first, so that a small batch is broadcast and the stored table only scanned.
     affected = stored.join(latest, "order_id", "left_semi")
     known = F.when(F.isnotnull("update_id"), update_version()).alias("known")
@@ -68,7 +67,7 @@ def upsert_orders(layer: Layer, updates: DataFrame) -> None:
     An update replaces the whole order, unless a later one is already stored. ``action`` tells
     whether the order was kept, updated or inserted since the table was started.
     """
-    winners = _newer_than(layer[CURRENT_ORDERS], updates, "action")
+    winners = _newer_than(layer[CURRENT_ORDERS], materialize(latest_updates(updates)), "action")
     action = F.when(F.col("action").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
     layer.upsert(CURRENT_ORDERS, winners.withColumn("action", action), ["order_id"])
     layer.publish()
@@ -81,32 +80,33 @@ def merge_order_changes(warehouse: Layer, staging: Staging, updates: DataFrame)
     orders' rows and all dimension keys stay as they are; new statuses get the next keys. Rows that
     can no longer be loaded leave the fact. The table ``applied_updates`` lists the changed orders.
     """
-    versions = ["order_id", "changed_at", "update_id"]
-    applied = warehouse.get(APPLIED_UPDATES, updates.select(versions).limit(0))
-    changed = materialize(_newer_than(applied, updates))
-
-    statuses = "dim_order_status"
-    unseen = distinct_values(changed, "order_status").join(
-        warehouse[statuses], "order_status", "left_anti"
-    )
-    warehouse.append(statuses, dimensions.with_keys(unseen, statuses, next_key(warehouse, statuses)))
+    changed = materialize(latest_updates(updates))
+    if APPLIED_UPDATES in warehouse:
+        changed = materialize(_newer_than(warehouse[APPLIED_UPDATES], changed))
+    _add_statuses(warehouse, changed)
 
     affected = {
         "orders": changed.select(ORDER_COLUMNS),
         "order_items": staging["order_items"].join(changed, "order_id", "left_semi"),
         "order_payments": staging["order_payments"].join(changed, "order_id", "left_semi"),
-        "customers": staging["customers"].join(changed, "customer_id", "left_semi"),
+        "customers": restrict(staging["customers"], changed, "customer_id"),
     }
-    headers = item_fact.keyed_headers(affected, warehouse)
-    candidates = item_fact.sorted_candidates(
-        affected["order_items"], headers, warehouse, calendar_of(warehouse)
-    )
-    rows = item_fact.fact_rows(candidates, next_key(warehouse, FACT))
+    candidates = item_fact.keyed_candidates(affected, warehouse)
+    pinned = item_fact.in_storage_order(candidates, calendar_of(warehouse))
+    rows = item_fact.added_fact_rows(warehouse, pinned)
     warehouse.upsert(FACT, rows, ["order_id"], replaced=changed)
-    warehouse.upsert(APPLIED_UPDATES, changed.select(versions), ["order_id"])
+    versions = changed.select("order_id", "changed_at", "update_id")
+    warehouse.upsert(APPLIED_UPDATES, versions, ["order_id"])
     warehouse.publish()
 
 
+def _add_statuses(warehouse: Layer, orders: DataFrame) -> None:
+    table, status = "dim_order_status", "order_status"
+    unseen = distinct_values(orders, status).join(warehouse[table], status, "left_anti")
+    if not unseen.isEmpty():
+        warehouse.append(table, dimensions.with_keys(unseen, table, next_key(warehouse, table)))
+
+
 def merge_customers(layer: Layer, customers: DataFrame) -> None:
     """Merge a batch of customer rows into ``dim_customer``, creating it from the first batch.
 
@@ -127,7 +127,7 @@ def merge_customers(layer: Layer, customers: DataFrame) -> None:
     changes.append(newcomers.withColumns({"added_in": version, "changed_in": version}))
     layer.upsert(table, union_all(changes), [person])
 
-    faults = validation.find_faults(validation.key_checks(layer, table))
+    faults = validation.key_faults(layer, [table])
     if faults:
         raise ValueError(f"The merge would break {table}: {'; '.join(map(str, faults))}")
     layer.publish()

@@ -6,28 +6,33 @@ out silently. A candidate is *loadable* if its values are readable and its date
 any other candidate is a fault. Full, incremental and streaming loads all share these definitions.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions import all_of
 from starmart.functions.dates import Calendar, date_key
-from starmart.functions.parsing import blank_to_null, parse
+from starmart.functions.parsing import blank_to_null, keep_readable, parse
 from starmart.operators.dedup import filled
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import number_pinned, pin_sorted
+from starmart.plans.dimensions import next_key
 from starmart.plans.payments import payment_rollup
 from starmart.schemas import FACT, MONEY, STAGING, WAREHOUSE, natural_key, surrogate_key
 from starmart.sources.layer import Layer
 from starmart.sources.staging import Staging
 
 FACT_KEY = surrogate_key(FACT)
+ITEM_NUMBERS = {"order_item_id": "smallint", "price": "money", "freight_value": "money"}
 PAYMENT_COLUMNS = ["payment_type", "payment_value", "payment_installments"]
 
+# The dimensions that an item names itself, and those that it takes from its order.
+ITEM_DIMENSIONS = ("dim_seller", "dim_product")
+ORDER_DIMENSIONS = ("dim_order_status", "dim_payment_type", "dim_customer")
+
 # The fact has a folder per purchase month (yyyymm) and is sorted by seller within it, so folders
 # and Parquet statistics do the work of indexes. The other columns make the order total.
 MONTH = "purchase_month"
-STORAGE_ORDER = [
-    MONTH,
-    "seller_sk",
+WITHIN_SELLER = [
     "date_sk",
     "order_id",
     "order_item_id",
@@ -76,69 +81,73 @@ def _order_payments(payments: DataFrame) -> DataFrame:
 
 def typed_items(items: DataFrame) -> DataFrame:
     """The items that have a price and a freight value, with numbers null where unreadable."""
-    typed = filled(items, "price", "freight_value").select(
-        "order_id",
-        parse("order_item_id", "smallint").alias("order_item_id"),
-        "product_id",
-        "seller_id",
-        parse("price", "money").alias("price"),
-        parse("freight_value", "money").alias("freight_value"),
-    )
-    return typed.withColumn("total_value", (F.col("price") + F.col("freight_value")).try_cast(MONEY))
+    numbers = {name: parse(name, kind) for name, kind in ITEM_NUMBERS.items()}
+    return _with_total(filled(items, "price", "freight_value").withColumns(numbers))
 
 
-def candidates(
-    items: DataFrame, headers: DataFrame, products: DataFrame, sellers: DataFrame
-) -> DataFrame:
-    """Staged items with all columns of their headers, product and seller."""
-    lines = typed_items(items).join(headers, "order_id")
-    return lookup(lookup(lines, products, "product_id"), sellers, "seller_id")
+def readable_items(items: DataFrame) -> DataFrame:
+    """Those of ``typed_items`` whose numbers are all readable."""
+    return _with_total(keep_readable(items, ITEM_NUMBERS))
 
 
-def is_loadable(calendar: Calendar) -> Column:
-    """Whether a candidate becomes a fact row."""
-    readable = F.isnotnull("order_item_id") & F.isnotnull("price") & F.isnotnull("freight_value")
-    return readable & calendar.covers("date_actual")
+def _with_total(items: DataFrame) -> DataFrame:
+    total_value = (F.col("price") + F.col("freight_value")).try_cast(MONEY)
+    return items.withColumn("total_value", total_value).drop("shipping_limit_date")
 
 
-def key_map(warehouse: Layer, dimension: str) -> DataFrame:
-    """A stored dimension's natural and surrogate keys."""
-    return warehouse[dimension].select(natural_key(dimension), surrogate_key(dimension))
+def with_surrogate_keys(rows: DataFrame, warehouse: Layer, *dimensions: str) -> DataFrame:
+    """Swap natural keys for those of stored dimensions. A row that lacks a required key drops."""
+    for dimension in dimensions:
+        name, key = natural_key(dimension), surrogate_key(dimension)
+        how = "inner" if WAREHOUSE[FACT].field(key).required else "left"
+        rows = lookup(rows, warehouse[dimension].select(name, key), name, how).drop(name)
+    return rows
 
 
 def keyed_headers(staging: Staging, warehouse: Layer) -> DataFrame:
     """Order headers with surrogate keys in place of buyer, status and payment type."""
     headers = order_headers(staging["orders"], staging["customers"], staging["order_payments"])
-    for dimension in ("dim_order_status", "dim_payment_type", "dim_customer"):
-        key = natural_key(dimension)
-        how = "inner" if WAREHOUSE[FACT].field(surrogate_key(dimension)).required else "left"
-        headers = lookup(headers, key_map(warehouse, dimension), key, how).drop(key)
-    return headers
+    return with_surrogate_keys(headers, warehouse, *ORDER_DIMENSIONS)
 
 
-def sorted_candidates(
-    items: DataFrame, headers: DataFrame, warehouse: Layer, calendar: Calendar
-) -> DataFrame:
-    """All candidates for ``keyed_headers``, pinned in storage order with the loadable ones first.
+def keyed_candidates(staging: Staging, warehouse: Layer) -> DataFrame:
+    """All candidates with their surrogate keys. Each side sheds its text ids before they meet."""
+    items = with_surrogate_keys(typed_items(staging["order_items"]), warehouse, *ITEM_DIMENSIONS)
+    return lookup(items, keyed_headers(staging, warehouse), "order_id")
+
 
-    The joins run once for this copy. Validation reads its faults, and its one sort serves both the
-    numbering and the layout of the fact.
+def in_storage_order(candidates: DataFrame, calendar: Calendar) -> DataFrame:
+    """Pin keyed candidates in the order of the stored fact, ahead of those that aren't loadable.
+
+    Validation reads the faults from this copy, and its one sort serves both the numbering and the
+    layout of the fact.
     """
-    rows = candidates(
-        items, headers, key_map(warehouse, "dim_product"), key_map(warehouse, "dim_seller")
-    ).withColumns(
+    in_calendar = calendar.covers("date_actual")
+    rows = candidates.withColumns(
         {
             "date_sk": date_key("date_actual"),
             MONTH: F.year("date_actual") * 100 + F.month("date_actual"),
-            "in_calendar": calendar.covers("date_actual"),
-            "loadable": is_loadable(calendar).eqNullSafe(True),
+            "in_calendar": in_calendar,
+            "loadable": all_of([in_calendar, *map(F.isnotnull, ITEM_NUMBERS)]).eqNullSafe(True),
         }
     )
-    rows = rows.drop("product_id", "seller_id", "date_actual")
-    return pin_sorted(rows, [F.desc("loadable"), *STORAGE_ORDER])
+    # Spark sorts fastest when the first key decides, so month and seller make up one number.
+    month_and_seller = F.shiftleft(F.col(MONTH).cast("bigint"), 40) + F.col("seller_sk")
+    leading = F.when(F.col("loadable"), month_and_seller).asc_nulls_last()
+    return pin_sorted(rows.drop("date_actual"), [leading, *WITHIN_SELLER])
 
 
 def fact_rows(pinned: DataFrame, first_key: int = 1) -> DataFrame:
-    """The loadable rows of ``sorted_candidates``, numbered and ready to be stored by ``MONTH``."""
+    """The loadable rows of ``in_storage_order``, numbered and ready to be stored by ``MONTH``."""
     numbered = number_pinned(pinned.where("loadable"), FACT_KEY, first_key)
     return numbered.select(*WAREHOUSE[FACT].columns, MONTH).sortWithinPartitions(MONTH, FACT_KEY)
+
+
+def added_fact_rows(warehouse: Layer, pinned: DataFrame) -> DataFrame:
+    """``fact_rows`` with keys that the warehouse has never given out.
+
+    The counter is published with the fact, so that only the first addition has to search for it.
+    """
+    first_key = warehouse.notes.get("next_fact_key") or next_key(warehouse, FACT)
+    warehouse.notes["next_fact_key"] = first_key + pinned.where("loadable").count()
+    return fact_rows(pinned, first_key)

@@ -4,28 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import geo
-from starmart.functions.parsing import parse
+from starmart.functions.parsing import keep_readable
 from starmart.functions.text import name_key
 from starmart.operators.dedup import filled, label_of_largest
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.ranking import exact_medians
+from starmart.operators.skew import hot_keys
+from starmart.schemas import STAGING
 from starmart.scratch import materialize
 from starmart.sources.staging import Staging
 
 ZIP = "zip_code_prefix"
+CUSTOMER_ZIP = "customer_zip_code_prefix"
+SELLER_ZIP = "seller_zip_code_prefix"
 
 # The staging tables that hold addresses, and what their column names start with.
 ADDRESS_TABLES = {"customers": "customer", "sellers": "seller", "geolocation": "geolocation"}
 
 
-def _measurements(geolocation: DataFrame) -> DataFrame:
-    return filled(geolocation, "geolocation_zip_code_prefix").select(
-        F.col("geolocation_zip_code_prefix").alias(ZIP),
-        parse("geolocation_lat", "number").alias("latitude"),
-        parse("geolocation_lng", "number").alias("longitude"),
-        F.col("geolocation_city").alias("city"),
-        F.col("geolocation_state").alias("state"),
-    )
+def map_rows(geolocation: DataFrame) -> DataFrame:
+    """The staged map points that name a zip prefix, under short column names."""
+    rows = geolocation.select(STAGING["geolocation"].columns)
+    return filled(rows.toDF(ZIP, "latitude", "longitude", "city", "state"), ZIP)
 
 
 def zip_coordinates(geolocation: DataFrame) -> DataFrame:
@@ -35,12 +35,13 @@ def zip_coordinates(geolocation: DataFrame) -> DataFrame:
     """
     on_globe = (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
     axes = ["latitude", "longitude"]
-    points = _measurements(geolocation).where(on_globe).select(ZIP, *axes).distinct()
+    rows = map_rows(geolocation).select(ZIP, *axes)
+    points = keep_readable(rows, dict.fromkeys(axes, "number")).where(on_globe).distinct()
     values = points.select(
         ZIP, F.posexplode(F.array(*axes).cast("array<double>")).alias("axis", "degrees")
     )
     return (
-        exact_medians(values, [ZIP, "axis"], "degrees")
+        exact_medians(values, [ZIP, "axis"], "degrees", hot_keys(rows, ZIP))
         .groupBy(ZIP)
         .agg(
             *(
@@ -56,7 +57,7 @@ def dim_geolocation(geolocation: DataFrame) -> DataFrame:
     """One row per zip prefix with a point: its coordinates and most frequent city and state."""
     rows = zip_coordinates(geolocation)
     for part in ("city", "state"):
-        spellings = filled(_measurements(geolocation), part).groupBy(ZIP, part).count()
+        spellings = filled(map_rows(geolocation), part).groupBy(ZIP, part).count()
         commonest = spellings.groupBy(ZIP).agg(label_of_largest(part, F.col("count")).alias(part))
         rows = rows.join(commonest, ZIP, "left")
     return rows
@@ -73,14 +74,26 @@ def locate(rows: DataFrame, positions: DataFrame, prefix: str, name: str = "posi
     return lookup(rows, positions.toDF(prefix, name), prefix, "left")
 
 
-def city_name_variants(staging: Staging) -> DataFrame:
-    """Every spelling of a city in a state, with the commonest spelling of that same city."""
-    addresses = union_all(
-        staging[table].select(f"{start}_state", f"{start}_city").toDF("state", "city")
+def with_distance(rows: DataFrame, positions: DataFrame) -> DataFrame:
+    """Add the ``km`` from the seller's zip prefix to the customer's; null if either is unplaced."""
+    rows = locate(locate(rows, positions, SELLER_ZIP, "origin"), positions, CUSTOMER_ZIP, "goal")
+    return rows.withColumn("km", geo.distance_km("origin", "goal")).drop("origin", "goal")
+
+
+def all_addresses(staging: Staging) -> DataFrame:
+    """The state and city of every staged customer, seller and map point, with their ``source``."""
+    return union_all(
+        staging[table]
+        .select(F.lit(table), f"{start}_state", f"{start}_city")
+        .toDF("source", "state", "city")
         for table, start in ADDRESS_TABLES.items()
     )
+
+
+def city_name_variants(staging: Staging) -> DataFrame:
+    """Every spelling of a city in a state, with the commonest spelling of that same city."""
     spellings = materialize(
-        filled(addresses, "state", "city")
+        filled(all_addresses(staging), "state", "city")
         .groupBy("state", "city")
         .agg(F.count("*").alias("row_count"))
         .withColumn("city_key", name_key("city"))

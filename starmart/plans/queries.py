@@ -11,36 +11,17 @@ from starmart.functions.dates import epoch_seconds
 from starmart.functions.parsing import parse
 from starmart.operators.joins import lookup
 from starmart.plans import incremental, orders, places
-from starmart.plans.full_refresh import run_full_refresh
 from starmart.plans.payments import payment_rollup
 from starmart.plans.refresh import draft_warehouse, refresh_warehouse
-from starmart.plans.staging_load import export_csv_folder, load_csv_folder, load_landed_files
+from starmart.plans.staging_load import load_landed_files
 from starmart.plans.star import StoredStar
-from starmart.quality.audits import cell_counts, row_counts
+from starmart.quality.audits import row_counts
 from starmart.schemas import FACT, WAREHOUSE
-from starmart.scratch import materialize, new_folder
+from starmart.scratch import materialize
 from starmart.sources.layer import open_output
 from starmart.sources.staging import ParquetExport
 
 
-def _as_csv(spark: SparkSession, folder: str) -> str:
-    csv_folder = new_folder(spark, "csv")
-    export_csv_folder(ParquetExport(spark, folder), csv_folder)
-    return csv_folder
-
-
-def staging_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Send the exports through CSV files into staging, and count what was stored."""
-    staging = open_output(spark, output)
-    load_csv_folder(staging, _as_csv(spark, folder))
-    return cell_counts(staging)
-
-
-def full_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Send the exports through CSV files and the whole job, and return its audit."""
-    return run_full_refresh(spark, _as_csv(spark, folder), output or new_folder(spark, "mart")).audit
-
-
 def csv_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the landed CSV files into staging, and return the records that were loaded."""
     return load_landed_files(open_output(spark, output), ParquetExport(spark, folder).landed_files())

@@ -6,12 +6,11 @@ from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.functions.dates import DEFAULT_CALENDAR, Calendar
-from starmart.plans import dimensions, item_fact, validation
-from starmart.plans.validation import Fault
-from starmart.schemas import DIMENSIONS, FACT, WAREHOUSE, surrogate_key
+from starmart.plans import dimensions, item_fact
+from starmart.plans.validation import Fault, find_faults
+from starmart.schemas import DIMENSIONS, FACT, WAREHOUSE
 from starmart.session import side_by_side
 from starmart.sources.layer import Layer
 from starmart.sources.staging import Staging
@@ -52,15 +51,12 @@ def refresh_warehouse(
     good if the refresh is refused or stops; running it again needs no clean-up.
     """
     write_dimensions(warehouse, staging, calendar, [t for t in tables if t != FACT], on_written)
-    checks = []
+    candidates = None
     if FACT in tables:
-        checks.append(validation.candidate_check(write_fact(warehouse, staging)))
+        candidates = write_fact(warehouse, staging)
         on_written(FACT)
-    for table in tables:
-        checks += validation.source_checks(staging, table)
-        checks += validation.constraint_checks(warehouse, table)
 
-    faults = validation.find_faults(checks)
+    faults = find_faults(warehouse, staging, tables, candidates)
     if faults:
         log.warning("Refused to publish %s: %s", warehouse.root, "; ".join(map(str, faults)))
     else:
@@ -99,11 +95,9 @@ def write_dimensions(
 
 
 def write_fact(warehouse: Layer, staging: Staging) -> DataFrame:
-    """Write the fact against the warehouse's dimensions and return its candidates for validation."""
-    headers = item_fact.keyed_headers(staging, warehouse)
-    candidates = item_fact.sorted_candidates(
-        staging["order_items"], headers, warehouse, calendar_of(warehouse)
-    )
+    """Write the fact against the stored dimensions, and return its candidates for validation."""
+    keyed = item_fact.keyed_candidates(staging, warehouse)
+    candidates = item_fact.in_storage_order(keyed, calendar_of(warehouse))
     warehouse.write(FACT, item_fact.fact_rows(candidates), partition_by=[item_fact.MONTH])
     return candidates
 
@@ -113,10 +107,3 @@ def calendar_of(warehouse: Layer) -> Calendar:
     if "calendar" not in warehouse.notes:
         raise LookupError(f"No warehouse has been published at {warehouse.root}")
     return Calendar(*map(date.fromisoformat, warehouse.notes["calendar"]))
-
-
-def next_key(warehouse: Layer, table: str) -> int:
-    """The surrogate key that follows a table's largest."""
-    if table not in warehouse:
-        return 1
-    return (warehouse[table].agg(F.max(surrogate_key(table))).first()[0] or 0) + 1

@@ -1,7 +1,7 @@
 """Filling the staging layer, from CSV files on disk or from a table of landed files."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +10,7 @@ from starmart.functions.csv_text import has_fields, has_open_quote, split_fields
 from starmart.schemas import STAGING
 from starmart.scratch import materialize
 from starmart.session import side_by_side
-from starmart.sources.csv_files import read_csv, write_csv
+from starmart.sources.csv_files import explaining_malformed_csv, read_csv, write_csv
 from starmart.sources.layer import Layer
 from starmart.sources.staging import Staging
 
@@ -21,7 +21,9 @@ REFUSED_FILES = "refused_files"
 AUDIT_COLUMNS = ["file_id", "table_name", "status", "record_count", "first_bad_record"]
 
 
-def load_csv_folder(staging: Layer, folder: str, file_names: Mapping[str, str] | None = None) -> None:
+def load_csv_folder(
+    staging: Layer, folder: str, file_names: Mapping[str, str] | None = None
+) -> None:
     """Replace all nine staging tables with the content of their CSV inputs, and publish them.
 
     A table's input is the file or folder ``<table>.csv``, unless ``file_names`` gives another name
@@ -30,7 +32,9 @@ def load_csv_folder(staging: Layer, folder: str, file_names: Mapping[str, str] |
     names = {table: f"{table}.csv" for table in STAGING} | dict(file_names or {})
 
     def load(table: str) -> None:
-        staging.write(table, read_csv(staging.spark, f"{folder}/{names[table]}", STAGING[table]))
+        rows = read_csv(staging.spark, f"{folder}/{names[table]}", STAGING[table])
+        with explaining_malformed_csv():
+            staging.write(table, rows)
         log.info("Loaded %s", table)
 
     staging.reset(STAGING.values())
@@ -100,14 +104,15 @@ def file_records(judged: DataFrame) -> DataFrame:
     )
 
 
-def store_records(records: DataFrame, store: Callable[[str, DataFrame], None]) -> DataFrame:
-    """Hand each staging table its records, under its column names. Returns the parsed records."""
+def store_records(staging: Layer, records: DataFrame) -> DataFrame:
+    """Append records to their staging tables, under the declared column names, and return them."""
     by_table = materialize(records, "table_name")
 
     def store_table(table: str) -> None:
-        columns = enumerate(STAGING[table].columns)
+        columns = STAGING[table].columns
         own = by_table.where(F.col("table_name") == table)
-        store(table, own.select(*(F.col("fields")[index].alias(name) for index, name in columns)))
+        fields = (F.get("fields", index) for index in range(len(columns)))
+        staging.append(table, own.select(*fields).toDF(*columns))
 
     side_by_side(records.sparkSession, store_table, STAGING)
     return by_table.select(records.columns)
@@ -120,7 +125,7 @@ def load_landed_files(staging: Layer, files: DataFrame) -> DataFrame:
     """
     judged = materialize(judge_files(files))
     staging.reset(STAGING.values())
-    records = store_records(file_records(judged), staging.append)
+    records = store_records(staging, file_records(judged))
     staging.write(REFUSED_FILES, judged.where(F.col("status") != OK).select(AUDIT_COLUMNS))
     staging.publish()
     return records

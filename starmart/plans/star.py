@@ -121,23 +121,25 @@ class StagedStar(Star):
         return natural_key(dimension)
 
     def sales(self, *columns: str, status: str | None = DELIVERED) -> DataFrame:
+        items = item_fact.readable_items(self.staging["order_items"])
+        for dimension in item_fact.ITEM_DIMENSIONS:
+            items = lookup(items, self._narrow(dimension, columns), self.key(dimension))
+        # Orders are joined last. The items have shed unused ids by then, and whatever a report does
+        # per order needs no further shuffle.
+        rows = lookup(items, self._headers(columns, status), "order_id")
+        return rows.withColumns(date_attributes("date_actual", columns)).select(*columns)
+
+    def _headers(self, columns: Iterable[str], status: str | None) -> DataFrame:
         staging = self.staging
         needs_payments = any(name in item_fact.PAYMENT_COLUMNS for name in columns)
         payments = staging["order_payments"] if needs_payments else None
         headers = item_fact.order_headers(staging["orders"], staging["customers"], payments)
+        headers = headers.where(self.calendar.covers("date_actual"))
         if status is not None:
             headers = headers.where(F.col("order_status") == status)
         if self._details("dim_customer", columns):
             headers = lookup(headers, self._narrow("dim_customer", columns), "customer_unique_id")
-
-        rows = item_fact.candidates(
-            staging["order_items"],
-            headers,
-            self._narrow("dim_product", columns),
-            self._narrow("dim_seller", columns),
-        ).where(item_fact.is_loadable(self.calendar))
-        dates = date_attributes("date_actual")
-        return rows.select(*(dates[name].alias(name) if name in dates else name for name in columns))
+        return headers
 
     def _members(self, dimension: str) -> DataFrame:
         if dimension == "dim_date":

@@ -1,23 +1,28 @@
 """What stops a load from being published.
 
-Parquet enforces nothing, so the warehouse's constraints are checked on the written tables. Each
-check returns a row per violation, and all checks of a load run as one Spark query.
+Parquet enforces nothing, so the warehouse's constraints are checked on the written tables. However
+many tables and rules there are, that takes three queries: one for the rules on single rows, one for
+the natural keys, and one for the surrogate keys and the fact's references to them.
 """
 
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Mapping, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import is_overlong, is_unreadable
-from starmart.operators.constraints import broken_rules, orphans, repeated_keys
+from starmart.operators.constraints import broken_rules, integer_key_defects, repeated_keys
 from starmart.operators.dedup import filled
-from starmart.operators.joins import union_all
+from starmart.operators.joins import restrict, union_all
 from starmart.plans.dimensions import PRODUCT_NUMBERS
-from starmart.schemas import FACT, STAGING, WAREHOUSE
+from starmart.schemas import FACT, STAGING, WAREHOUSE, natural_key, surrogate_key
+from starmart.session import together
+from starmart.sources.layer import Layer
 from starmart.sources.staging import Staging
 
+Rules = Mapping[tuple[str, str], Column]
+
 
 class Fault(NamedTuple):
     """A broken rule, and how many rows or, for rules on keys, how many keys break it."""
@@ -31,79 +36,106 @@ class Fault(NamedTuple):
         return f"{self.table_name}.{self.column_name}: {self.violations} {self.rule}"
 
 
-def find_faults(checks: Iterable[DataFrame]) -> list[Fault]:
-    """Run checks and return every broken rule, not just the first. The list has a row per rule."""
-    counts = union_all(checks).groupBy("table_name", "column_name", "rule").count()
-    return sorted(Fault(*row) for row in counts.collect())
-
-
-def source_checks(staging: Staging, table: str) -> Iterator[DataFrame]:
-    """Checks for faults that building a table hides: rows it chose between, and unreadable text."""
-    if table == "dim_seller":
-        yield _repeats(filled(staging["sellers"], "seller_id"), "sellers", ["seller_id"])
-    elif table == "dim_product":
-        products = filled(staging["products"], "product_id")
-        yield _repeats(products, "products", ["product_id"])
-        yield _unreadable(products, "products", PRODUCT_NUMBERS)
-        category = ["product_category_name"]
-        in_use = products.select(category).distinct()
-        ambiguous = repeated_keys(staging["category_translation"], category).join(in_use, category)
-        yield _labelled(ambiguous, "category_translation", category, "repeated")
-    elif table == FACT:
-        amounts = ["payment_value", "payment_installments"]
-        yield _unreadable(staging["order_payments"], "order_payments", amounts)
-
-
-def candidate_check(candidates: DataFrame) -> DataFrame:
-    """The check for candidates that can't be loaded, or whose totals don't fit the fact."""
-    rules = {
-        ("order_item_id", "missing"): F.isnull("order_item_id"),
-        ("price", "unreadable"): F.isnull("price"),
-        ("freight_value", "unreadable"): F.isnull("freight_value"),
-        ("date_sk", "unreadable"): F.isnull("date_sk"),
-        ("date_sk", "outside_calendar"): ~F.col("in_calendar"),
-        ("total_value", "overflow"): (
-            F.isnotnull("price") & F.isnotnull("freight_value") & F.isnull("total_value")
-        ),
-        ("payment_value", "overflow"): F.col("value_overflows"),
-        ("payment_installments", "overflow"): F.col("installments_overflow"),
-    }
-    return broken_rules(candidates, rules).withColumn("table_name", F.lit(FACT))
-
-
-def constraint_checks(warehouse: Mapping[str, DataFrame], table: str) -> Iterator[DataFrame]:
-    """Checks of a written table's required values, lengths, unique keys and foreign keys."""
-    rows, declared = warehouse[table], WAREHOUSE[table]
+def find_faults(
+    warehouse: Layer, staging: Staging, tables: Sequence[str], candidates: DataFrame | None = None
+) -> list[Fault]:
+    """Every rule that these written tables, their sources or the fact's candidates break.
+
+    The sources are checked for what building a table hides: repeated rows that it chose between,
+    and unreadable text that became null.
+    """
+    ruled = [(table, warehouse[table], _declared_rules(table)) for table in tables]
+    unique = _natural_keys(warehouse, tables)
+    if "dim_seller" in tables:
+        unique["sellers"] = filled(staging["sellers"], "seller_id").select("seller_id")
+    if "dim_product" in tables:
+        products, category = filled(staging["products"], "product_id"), "product_category_name"
+        ruled.append(("products", products, _readability_rules("products", PRODUCT_NUMBERS)))
+        unique["products"] = products.select("product_id")
+        translated = staging["category_translation"].select(category)
+        unique["category_translation"] = restrict(translated, products, category)
+    if candidates is not None:
+        amounts = _readability_rules("order_payments", ["payment_value", "payment_installments"])
+        ruled.append(("order_payments", staging["order_payments"], amounts))
+        ruled.append((FACT, candidates, _candidate_rules()))
+
+    found = together(
+        warehouse.spark,
+        lambda: _row_faults(ruled),
+        lambda: _repeat_faults(unique),
+        lambda: _surrogate_key_faults(warehouse, tables),
+    )
+    return sorted(fault for faults in found for fault in faults)
+
+
+def key_faults(warehouse: Layer, tables: Sequence[str]) -> list[Fault]:
+    """The repeated keys of written tables and, if the fact is among them, its broken references."""
+    repeats = _repeat_faults(_natural_keys(warehouse, tables))
+    return sorted(repeats + _surrogate_key_faults(warehouse, tables))
+
+
+def _declared_rules(table: str) -> Rules:
     rules = {}
-    for field in declared.fields:
+    for field in WAREHOUSE[table].fields:
         if field.required:
             rules[field.name, "missing"] = F.isnull(field.name)
         if field.length:
             rules[field.name, "overlong"] = is_overlong(field.name, field.length)
-        if field.references:
-            unknown = orphans(rows, warehouse[field.references], field.name)
-            yield _labelled(unknown, table, [field.name], "unknown_reference")
-    yield broken_rules(rows, rules).withColumn("table_name", F.lit(table))
-    yield from key_checks(warehouse, table)
-
+    return rules
 
-def key_checks(warehouse: Mapping[str, DataFrame], table: str) -> Iterator[DataFrame]:
-    """Checks that a written table's surrogate and natural keys are unique."""
-    rows = warehouse[table]
-    for key in WAREHOUSE[table].keys:
-        yield _repeats(rows, table, key)
 
-
-def _labelled(violations: DataFrame, table: str, columns: list[str], rule: str) -> DataFrame:
-    labels = {"table_name": table, "column_name": ", ".join(columns), "rule": rule}
-    return violations.select(*(F.lit(value).alias(name) for name, value in labels.items()))
+def _readability_rules(table: str, columns: Sequence[str]) -> Rules:
+    kinds = {name: STAGING[table].field(name).reads_as for name in columns}
+    return {(name, "unreadable"): is_unreadable(name, kind) for name, kind in kinds.items()}
 
 
-def _repeats(rows: DataFrame, table: str, key: list[str]) -> DataFrame:
-    return _labelled(repeated_keys(rows, key), table, key, "repeated")
+def _candidate_rules() -> Rules:
+    """A candidate must be loadable, and its totals must fit the fact."""
+    has_amounts = F.isnotnull("price") & F.isnotnull("freight_value")
+    return {
+        ("order_item_id", "missing"): F.isnull("order_item_id"),
+        ("price", "unreadable"): F.isnull("price"),
+        ("freight_value", "unreadable"): F.isnull("freight_value"),
+        ("date_sk", "unreadable"): F.isnull("date_sk"),
+        ("date_sk", "outside_calendar"): ~F.col("in_calendar"),
+        ("total_value", "overflow"): has_amounts & F.isnull("total_value"),
+        ("payment_value", "overflow"): F.col("value_overflows"),
+        ("payment_installments", "overflow"): F.col("installments_overflow"),
+    }
 
 
-def _unreadable(rows: DataFrame, table: str, columns: list[str]) -> DataFrame:
-    kinds = {name: STAGING[table].field(name).reads_as for name in columns}
-    rules = {(name, "unreadable"): is_unreadable(name, kind) for name, kind in kinds.items()}
-    return broken_rules(rows, rules).withColumn("table_name", F.lit(table))
+def _natural_keys(warehouse: Layer, tables: Sequence[str]) -> dict[str, DataFrame]:
+    return {table: warehouse[table].select(natural_key(table)) for table in tables if table != FACT}
+
+
+def _row_faults(ruled: Sequence[tuple[str, DataFrame, Rules]]) -> list[Fault]:
+    violations = union_all(
+        broken_rules(rows, rules).withColumn("table_name", F.lit(table))
+        for table, rows, rules in ruled
+    )
+    per_rule = violations.groupBy("table_name", "column_name", "rule").count()
+    return [Fault(*row) for row in per_rule.collect()]
+
+
+def _repeat_faults(unique: Mapping[str, DataFrame]) -> list[Fault]:
+    """``unique`` holds, for each table, just the column that may have no value twice."""
+    values = union_all(
+        rows.select(F.lit(table), rows[0].cast("string")).toDF("table_name", "value")
+        for table, rows in unique.items()
+    )
+    per_table = repeated_keys(values, values.columns).groupBy("table_name").count().collect()
+    return [Fault(table, unique[table].columns[0], "repeated", keys) for table, keys in per_table]
+
+
+def _surrogate_key_faults(warehouse: Layer, tables: Sequence[str]) -> list[Fault]:
+    table_of = {surrogate_key(table): table for table in tables}
+    references = None
+    if FACT in tables:
+        columns = [field.name for field in WAREHOUSE[FACT].fields if field.references]
+        references = warehouse[FACT].select(columns)
+    owners = {key: warehouse[table] for key, table in table_of.items()}
+    faults = []
+    for key, repeated, unknown in integer_key_defects(owners, references).collect():
+        faults.append(Fault(table_of[key], key, "repeated", repeated))
+        faults.append(Fault(FACT, key, "unknown_reference", unknown))
+    return [fault for fault in faults if fault.violations]

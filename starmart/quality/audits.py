@@ -7,13 +7,16 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions import all_of
 from starmart.functions.amounts import to_cents, total
 from starmart.functions.dates import DEFAULT_CALENDAR, Calendar, seconds_between
 from starmart.functions.parsing import is_filled, parse
 from starmart.operators.dedup import filled
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.ranking import exact_medians
+from starmart.operators.skew import hot_keys
 from starmart.plans.dimensions import member_keys
+from starmart.plans.item_fact import ITEM_NUMBERS
 from starmart.plans.orders import order_timelines
 from starmart.plans.star import DELIVERED, Star
 from starmart.scratch import materialize
@@ -84,11 +87,7 @@ def dropped_items(staging: Staging, calendar: Calendar = DEFAULT_CALENDAR) -> Da
         known = member_keys(staging, dimension).withColumn(f"in_{dimension}", F.lit(True))
         items = lookup(items, known, key, "left")
 
-    readable = (
-        parse("order_item_id", "smallint").isNotNull()
-        & parse("price", "money").isNotNull()
-        & parse("freight_value", "money").isNotNull()
-    )
+    readable = all_of(parse(name, kind).isNotNull() for name, kind in ITEM_NUMBERS.items())
     reason = (
         F.when(F.isnull("has_customer"), "no_order")
         .when(~F.col("has_customer"), "no_customer")
@@ -140,9 +139,10 @@ def grain_warnings(star: Star) -> DataFrame:
 def price_outliers(star: Star, factor: int = 3, min_rows: int = 5) -> DataFrame:
     """The fact rows priced more than ``factor`` times above or below their product's median."""
     product, seller = star.key("dim_product"), star.key("dim_seller")
-    rows = materialize(star.sales("order_id", "order_item_id", product, seller, "price", status=None))
+    columns = ["order_id", "order_item_id", product, seller, "price"]
+    rows = materialize(star.sales(*columns, status=None))
     price, median = F.col("price"), F.col("median")
-    medians = exact_medians(rows, [product], "price")
+    medians = exact_medians(rows, [product], "price", hot_keys(rows, product))
     usual = medians.where((F.col("value_count") >= min_rows) & (median > 0))
     direction = F.when(price > factor * median, "high").when(factor * price < median, "low")
     outliers = lookup(rows, usual, product).where(direction.isNotNull())
@@ -157,7 +157,7 @@ def price_outliers(star: Star, factor: int = 3, min_rows: int = 5) -> DataFrame:
     )
 
 
-def timeline_anomalies(orders: DataFrame) -> DataFrame:
+def timeline_anomalies(staging: Staging) -> DataFrame:
     """One row per order and rule where its status and its times contradict each other."""
 
     def finding(rule: str, broken: Column, seconds: Column) -> Column:
@@ -171,4 +171,5 @@ def timeline_anomalies(orders: DataFrame) -> DataFrame:
     no_time = F.lit(None).cast("bigint")
     findings.append(finding("delivered_without_date", delivered & ~dated, no_time))
     findings.append(finding("date_without_delivered", dated & ~delivered, no_time))
-    return order_timelines(orders).select("order_id", F.inline(F.array_compact(F.array(*findings))))
+    timelines = order_timelines(staging["orders"])
+    return timelines.select("order_id", F.inline(F.array(*findings))).where(F.isnotnull("rule"))

@@ -81,4 +81,4 @@ def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def order_timeline_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose status and times contradict each other."""
-    return audits.timeline_anomalies(ParquetExport(spark, folder)["orders"])
+    return audits.timeline_anomalies(ParquetExport(spark, folder))

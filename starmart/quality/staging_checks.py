@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.parsing import is_filled, is_overlong, is_unreadable
-from starmart.operators.constraints import orphans, per_column, repeated_keys
+from starmart.operators.constraints import orphans, per_column
 from starmart.operators.dedup import filled, label_of_largest
-from starmart.operators.joins import lookup, union_all
+from starmart.operators.joins import union_all
 from starmart.schemas import STAGING, Field
 from starmart.scratch import materialize
 from starmart.sources.staging import Staging
@@ -63,28 +63,24 @@ def domain_violations(staging: Staging) -> DataFrame:
 
 
 def duplicate_keys(staging: Staging) -> DataFrame:
-    """Natural keys that occur more than once. ``distinct_rows`` is 1 where the rows are copies.
-
-    The repeated keys are found from the key columns alone, so only their rows are compared whole.
-    """
-    reports = []
-    for name, table in STAGING.items():
-        for key in table.keys:
-            rows = filled(staging[name], *key).withColumn("key", F.array(*key))
-            suspects = lookup(rows, repeated_keys(rows, ["key"]), "key")
-            reports.append(
-                suspects.distinct()
-                .groupBy("key", "row_count")
-                .count()
-                .select(
-                    F.lit(name).alias("table_name"),
-                    F.get("key", 0).alias("key_1"),
-                    F.get("key", 1).alias("key_2"),
-                    "row_count",
-                    F.col("count").alias("distinct_rows"),
-                )
-            )
-    return union_all(reports)
+    """Natural keys that occur more than once. ``distinct_rows`` is 1 where the rows are copies."""
+    versions = union_all(
+        filled(staging[name], *table.key)
+        .groupBy(table.columns)
+        .count()
+        .select(
+            F.lit(name).alias("table_name"),
+            *(F.col(column).alias(f"key_{number}") for number, column in enumerate(table.key, 1)),
+            "count",
+        )
+        for name, table in STAGING.items()
+        if table.key
+    )
+    return (
+        versions.groupBy("table_name", "key_1", "key_2")
+        .agg(F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows"))
+        .where(F.col("row_count") > 1)
+    )
 
 
 def broken_references(staging: Staging) -> DataFrame:

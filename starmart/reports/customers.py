@@ -18,6 +18,8 @@ def customers_by_state(star: Star) -> DataFrame:
     customer = star.key("dim_customer")
     states = (
         star.sales("customer_state", customer, "order_id", "price")
+        .groupBy("customer_state", customer, "order_id")
+        .agg(measures.revenue("price"))
         .groupBy("customer_state")
         .agg(
             F.count_distinct(customer).alias("customers"),

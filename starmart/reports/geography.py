@@ -6,16 +6,14 @@ from pyspark.sql import functions as F
 from starmart.functions import geo
 from starmart.functions.amounts import average
 from starmart.operators.dedup import filled
-from starmart.operators.spatial import geometric_medians, nearest_and_within
-from starmart.plans.places import locate, zip_positions
+from starmart.operators.meeting_points import geometric_medians
+from starmart.operators.spatial import nearest_and_within
+from starmart.plans.places import CUSTOMER_ZIP, SELLER_ZIP, locate, with_distance, zip_positions
 from starmart.plans.star import Star
 from starmart.reports import measures
 from starmart.scratch import materialize
 from starmart.sources.staging import Staging
 
-CUSTOMER_ZIP = "customer_zip_code_prefix"
-SELLER_ZIP = "seller_zip_code_prefix"
-
 
 def sales_by_state(star: Star) -> DataFrame:
     """Revenue, freight, items and orders per customer state: the table behind the sales map."""
@@ -26,12 +24,6 @@ def sales_by_state(star: Star) -> DataFrame:
     )
 
 
-def with_distance(rows: DataFrame, positions: DataFrame) -> DataFrame:
-    """Add the ``km`` from the seller's zip prefix to the customer's; null if either is unplaced."""
-    located = locate(locate(rows, positions, SELLER_ZIP, "origin"), positions, CUSTOMER_ZIP, "goal")
-    return located.withColumn("km", geo.distance_km("origin", "goal")).drop("origin", "goal")
-
-
 def freight_by_distance(star: Star, staging: Staging, band_km: int = 250) -> DataFrame:
     """Items, revenue and freight per band of distance between seller and customer."""
     sales = star.sales(SELLER_ZIP, CUSTOMER_ZIP, "price", "freight_value")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import growth_pct, or_zero, to_cents, total
-from starmart.functions.dates import date_attributes, date_literal
+from starmart.functions.dates import DATE_ATTRIBUTES, date_literal
 from starmart.plans.star import DELIVERED, Star
 from starmart.reports import measures
 
@@ -26,7 +26,7 @@ def monthly_revenue_yoy(star: Star, status: str = DELIVERED) -> DataFrame:
     compared = months.select(
         "year",
         "month",
-        date_attributes(first_day)["month_name"].alias("month_name"),
+        DATE_ATTRIBUTES["month_name"](first_day).alias("month_name"),
         "revenue",
         "items_sold",
         "orders_count",

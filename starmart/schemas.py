@@ -27,11 +27,11 @@ class Field:
 
 @dataclass(frozen=True)
 class Table:
-    """A table: its columns in order, and the column sets that should be unique."""
+    """A table: its columns in order and, in staging, the columns that should identify a row."""
 
     name: str
     fields: list[Field]
-    keys: list[list[str]]
+    key: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -63,7 +63,7 @@ STAGING = _by_name(
             Field("customer_city", length=100),
             Field("customer_state", length=2),
         ],
-        keys=[["customer_id"]],
+        key=("customer_id",),
     ),
     Table(
         "orders",
@@ -77,7 +77,7 @@ STAGING = _by_name(
             Field("order_delivered_customer_date", reads_as="time"),
             Field("order_estimated_delivery_date", reads_as="time"),
         ],
-        keys=[["order_id"]],
+        key=("order_id",),
     ),
     Table(
         "order_items",
@@ -90,7 +90,7 @@ STAGING = _by_name(
             Field("price", reads_as="money", required=True),
             Field("freight_value", reads_as="money", required=True),
         ],
-        keys=[["order_id", "order_item_id"]],
+        key=("order_id", "order_item_id"),
     ),
     Table(
         "order_payments",
@@ -101,7 +101,7 @@ STAGING = _by_name(
             Field("payment_installments", reads_as="int"),
             Field("payment_value", reads_as="number"),
         ],
-        keys=[["order_id", "payment_sequential"]],
+        key=("order_id", "payment_sequential"),
     ),
     Table(
         "order_reviews",
@@ -114,7 +114,7 @@ STAGING = _by_name(
             Field("review_creation_date", reads_as="time"),
             Field("review_answer_timestamp", reads_as="time"),
         ],
-        keys=[["review_id"]],
+        key=("review_id",),
     ),
     Table(
         "products",
@@ -129,7 +129,7 @@ STAGING = _by_name(
             Field("product_height_cm", reads_as="int"),
             Field("product_width_cm", reads_as="int"),
         ],
-        keys=[["product_id"]],
+        key=("product_id",),
     ),
     Table(
         "sellers",
@@ -139,7 +139,7 @@ STAGING = _by_name(
             Field("seller_city", length=100),
             Field("seller_state", length=2),
         ],
-        keys=[["seller_id"]],
+        key=("seller_id",),
     ),
     Table(
         "geolocation",
@@ -150,7 +150,6 @@ STAGING = _by_name(
             Field("geolocation_city", length=100),
             Field("geolocation_state", length=2),
         ],
-        keys=[],
     ),
     Table(
         "category_translation",
@@ -158,11 +157,12 @@ STAGING = _by_name(
             Field("product_category_name", length=100),
             Field("product_category_name_english", length=100),
         ],
-        keys=[["product_category_name"]],
+        key=("product_category_name",),
     ),
 )
 
-# The star schema. A dimension's first column is its surrogate key and its second the natural key.
+# The star schema. A table's first column is its surrogate key, and a dimension's second is its
+# natural key. Both must be unique.
 WAREHOUSE = _by_name(
     Table(
         "dim_date",
@@ -179,7 +179,6 @@ WAREHOUSE = _by_name(
             Field("is_weekend", "boolean", required=True),
             Field("week_of_year", "smallint", required=True),
         ],
-        keys=[["date_sk"], ["date_actual"]],
     ),
     Table(
         "dim_customer",
@@ -190,7 +189,6 @@ WAREHOUSE = _by_name(
             Field("customer_state", length=2),
             Field("customer_zip_code_prefix", length=10),
         ],
-        keys=[["customer_sk"], ["customer_unique_id"]],
     ),
     Table(
         "dim_product",
@@ -205,7 +203,6 @@ WAREHOUSE = _by_name(
             Field("product_width_cm", "int"),
             Field("product_photos_qty", "smallint"),
         ],
-        keys=[["product_sk"], ["product_id"]],
     ),
     Table(
         "dim_seller",
@@ -216,7 +213,6 @@ WAREHOUSE = _by_name(
             Field("seller_state", length=2),
             Field("seller_zip_code_prefix", length=10),
         ],
-        keys=[["seller_sk"], ["seller_id"]],
     ),
     Table(
         "dim_order_status",
@@ -224,7 +220,6 @@ WAREHOUSE = _by_name(
             Field("order_status_sk", "int", required=True),
             Field("order_status", length=20, required=True),
         ],
-        keys=[["order_status_sk"], ["order_status"]],
     ),
     Table(
         "dim_payment_type",
@@ -232,7 +227,6 @@ WAREHOUSE = _by_name(
             Field("payment_type_sk", "int", required=True),
             Field("payment_type", length=20, required=True),
         ],
-        keys=[["payment_type_sk"], ["payment_type"]],
     ),
     Table(
         "fact_order_items",
@@ -252,7 +246,6 @@ WAREHOUSE = _by_name(
             Field("payment_installments", "smallint"),
             Field("total_value", MONEY),
         ],
-        keys=[["order_item_fact_sk"]],
     ),
 )
 

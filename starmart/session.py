@@ -18,8 +18,12 @@ SKEW_SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
 }
 
+# A refresh is many short stages. These settings let them share their generated code, also across the
+# runs of a stream, and spare each column expression the calls that record where it was written.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
@@ -47,3 +51,8 @@ def side_by_side(spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in inputs]
     return [future.result() for future in running]
+
+
+def together(spark: SparkSession, *jobs: Callable[[], R]) -> list[R]:
+    """Run different jobs side by side, and return their results in order."""
+    return side_by_side(spark, lambda job: job(), jobs)

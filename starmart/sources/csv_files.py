@@ -6,7 +6,10 @@ files are therefore read as text in ordinary splits, and their lines are put tog
 """
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
+from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -19,6 +22,17 @@ class MalformedCsv(ValueError):
     """A CSV input that can't be loaded."""
 
 
+@contextmanager
+def explaining_malformed_csv() -> Iterator[None]:
+    """Turn the failure of a job on ``read_csv`` rows into a ``MalformedCsv`` that names the file."""
+    try:
+        yield
+    except SparkRuntimeException as error:
+        if error.getCondition() != "USER_RAISED_EXCEPTION":
+            raise
+        raise MalformedCsv(error.getMessageParameters()["errorMessage"]) from error
+
+
 def write_csv(rows: DataFrame, folder: str) -> None:
     """Write text columns to a new folder of CSV files that ``read_csv`` reads back unchanged."""
     rows.write.csv(
@@ -34,8 +48,8 @@ def write_csv(rows: DataFrame, folder: str) -> None:
 def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """Read a UTF-8 CSV file, or a folder of them, into a table's text columns by position.
 
-    Headers are skipped unchecked. A file that ends inside quotes raises ``MalformedCsv`` at once; a
-    record with a wrong number of fields fails the job that reads it.
+    Headers are skipped unchecked. A file that ends inside quotes, or a record with a wrong number
+    of fields, fails the job that reads it; see ``explaining_malformed_csv``.
     """
     lines = spark.read.text(path, lineSep="\n")
     width = len(table.fields)
@@ -46,8 +60,9 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
         )
 
     records = _records(lines).select("file", split_fields("record").alias("fields"))
-    complaint = F.format_string(f"%s: a record has %d fields, not {width}", "file", F.size("fields"))
-    checked = F.when(F.size("fields") == width, F.col("fields")).otherwise(F.raise_error(complaint))
+    found = F.size("fields")
+    complaint = F.format_string(f"%s: a record has %d fields, not {width}", "file", found)
+    checked = F.when(found == width, F.col("fields")).otherwise(F.raise_error(complaint))
     return records.select(checked.alias("fields")).select(
         *(F.col("fields")[index].alias(name) for index, name in enumerate(table.columns))
     )
@@ -94,16 +109,14 @@ def _continued_blocks(lines: DataFrame) -> DataFrame:
     )
     in_file = Window.partitionBy("file")
     earlier = in_file.orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
-    blocks = materialize(
-        blocks.withColumns(
-            {
-                "begins_quoted": F.sum("toggles").over(earlier).bitwiseAND(1) == 1,
-                "never_closed": F.sum("toggles").over(in_file).bitwiseAND(1) == 1,
-                "home": F.max(F.when(F.col("toggles") > 0, F.col("block"))).over(earlier),
-            }
-        )
+    blocks = blocks.withColumns(
+        {
+            "begins_quoted": F.sum("toggles").over(earlier).bitwiseAND(1) == 1,
+            "never_closed": F.sum("toggles").over(in_file).bitwiseAND(1) == 1,
+            "home": F.max(F.when(F.col("toggles") > 0, F.col("block"))).over(earlier),
+        }
     )
-    unclosed = blocks.where("never_closed").first()
-    if unclosed:
-        raise MalformedCsv(f"{unclosed.file} ends inside quotes")
-    return blocks.where("begins_quoted").select("file", "block", "home", "continued_until")
+    # Raised here, before the rest of such a file is put together as a single record.
+    complaint = F.raise_error(F.format_string("%s ends inside quotes", "file"))
+    continued = F.when(F.col("never_closed"), complaint).otherwise(F.col("begins_quoted"))
+    return blocks.where(continued).select("file", "block", "home", "continued_until")

@@ -2,6 +2,7 @@
 
 import uuid
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -10,12 +11,20 @@ class Folder:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
-        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+        self._spark = spark
+        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
 
-    def _child(self, name: str):
+    def __truediv__(self, name: str) -> "Folder":
+        return Folder(self._spark, f"{self.path}/{name}")
+
+    def _child(self, name: str) -> JavaObject:
         return self._hadoop_path(f"{self.path}/{name}")
 
+    def create(self) -> None:
+        """Make the folder, unless it exists."""
+        self._system.mkdirs(self._hadoop_path(self.path))
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted; none if it doesn't exist."""
         folder = self._hadoop_path(self.path)
@@ -23,6 +32,10 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(folder))
 
+    def data_names(self) -> list[str]:
+        """The names of the entries that Spark would read: all but markers and checksums."""
+        return [name for name in self.names() if not name.startswith(("_", "."))]
+
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
         return self._system.exists(self._child(name))

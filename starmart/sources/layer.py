@@ -16,6 +16,7 @@ from dataclasses import asdict, dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions import all_of
 from starmart.operators.joins import union_all
 from starmart.schemas import Table
 from starmart.scratch import new_folder
@@ -57,6 +58,7 @@ class Layer(Mapping[str, DataFrame]):
         self.root = root.rstrip("/")
         self.tables: dict[str, StoredTable] = {}
         self.notes: dict = {}
+        self._opened: dict[tuple[str, str], DataFrame] = {}
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self.version = self._latest_version()
         if self.version:
@@ -82,11 +84,14 @@ class Layer(Mapping[str, DataFrame]):
 
     def reset(self, declared: Iterable[Table] = ()) -> None:
         """Drop all tables and notes, and create the declared tables empty."""
-        self.notes = {}
-        self.tables = {
-            table.name: StoredTable({column.name: column.type for column in table.fields})
-            for table in declared
-        }
+        self.notes, self.tables = {}, {}
+        self.declare(declared)
+
+    def declare(self, declared: Iterable[Table]) -> None:
+        """Create those of the tables that don't exist yet, empty."""
+        for table in declared:
+            columns = {column.name: column.type for column in table.fields}
+            self.tables.setdefault(table.name, StoredTable(columns))
 
     def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Create a table, or replace all of its content."""
@@ -94,9 +99,12 @@ class Layer(Mapping[str, DataFrame]):
         table.parts.append(Part(self._store(name, rows, partition_by)))
         self.tables[name] = table
 
-    def append(self, name: str, rows: DataFrame) -> None:
-        """Add rows to a table, creating it if need be."""
-        self._change(name, rows)
+    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Add rows to a table and return them as stored. ``partition_by`` applies to a new table."""
+        table = self._table_for(name, rows, partition_by)
+        part = Part(self._store(name, rows, table.partition_by))
+        self._add(name, table, part)
+        return self._read(table, part.rows, table.columns)
 
     def upsert(
         self, name: str, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None
@@ -106,7 +114,15 @@ class Layer(Mapping[str, DataFrame]):
         If ``replaced`` is given, the stored rows with its keys go instead, whether or not ``rows``
         has new ones for them. In a key, null equals null.
         """
-        self._change(name, rows, list(key), replaced)
+        table, key = self._table_for(name, rows), list(key)
+        if table.key not in ([], key):
+            raise ValueError(f"{name} is keyed by {table.key}, not by {key}")
+        part = Part(self._store(name, rows, table.partition_by))
+        if table.parts:
+            own_keys = replaced is None
+            part.replaces = part.rows if own_keys else self._store(name, replaced.select(key))
+        table.key = key
+        self._add(name, table, part)
 
     def publish(self) -> None:
         """Show all changes to readers at once.
@@ -142,24 +158,18 @@ class Layer(Mapping[str, DataFrame]):
                 step //= 2
         return found
 
-    def _change(
-        self,
-        name: str,
-        rows: DataFrame,
-        key: list[str] | None = None,
-        replaced: DataFrame | None = None,
-    ) -> None:
-        table = self.tables.setdefault(name, StoredTable(dict(rows.dtypes)))
+    def _table_for(
+        self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
+    ) -> StoredTable:
+        """The table of that name, which the rows must fit, or else a new one made for them."""
+        table = self.tables.get(name, StoredTable(dict(rows.dtypes), list(partition_by)))
         if dict(rows.dtypes) != table.columns:
             raise ValueError(f"{name} has the columns {table.columns}, not {dict(rows.dtypes)}")
-        if key and table.key not in ([], key):
-            raise ValueError(f"{name} is keyed by {table.key}, not by {key}")
-        part = Part(self._store(name, rows, table.partition_by))
-        if key and table.parts:
-            table.key = key
-            own_keys = replaced is None
-            part.replaces = part.rows if own_keys else self._store(name, replaced.select(key))
+        return table
+
+    def _add(self, name: str, table: StoredTable, part: Part) -> None:
         table.parts.append(part)
+        self.tables[name] = table
         self._fold(name, table)
 
     def _fold(self, name: str, table: StoredTable) -> None:
@@ -183,29 +193,42 @@ class Layer(Mapping[str, DataFrame]):
 
     def _read(self, table: StoredTable, folder: str, columns: Iterable[str]) -> DataFrame:
         schema = ", ".join(f"`{name}` {table.columns[name]}" for name in columns)
-        return self.spark.read.schema(schema).parquet(f"{self.root}/{folder}")
+        # A folder never changes, so its files are listed only once.
+        if (folder, schema) not in self._opened:
+            reader = self.spark.read.schema(schema)
+            self._opened[folder, schema] = reader.parquet(f"{self.root}/{folder}")
+        return self._opened[folder, schema]
 
     def _current_rows(self, table: StoredTable, parts: list[Part]) -> DataFrame:
         """The rows of ``parts`` that no later one of them replaces."""
         if not parts:
             nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
             return self.spark.range(1).select(*nulls).limit(0)
-        rows = union_all(
-            self._read(table, part.rows, table.columns).withColumn("_part", F.lit(number))
-            for number, part in enumerate(parts)
-        )
-        replacements = [
-            self._read(table, part.replaces, table.key).withColumn("_part", F.lit(number))
+        stored = [self._read(table, part.rows, table.columns) for part in parts]
+        replaced = {
+            number: self._read(table, part.replaces, table.key)
             for number, part in enumerate(parts)
-            if part.replaces
-        ]
-        if replacements:
-            outdated = F.col("stored._part") < F.col("later._part")
-            for name in table.key:
-                outdated &= F.col(f"stored.{name}").eqNullSafe(F.col(f"later.{name}"))
-            later = union_all(replacements).alias("later")
-            rows = rows.alias("stored").join(later, outdated, "left_anti")
-        return rows.select(*table.columns)
+            if number and part.replaces
+        }
+        if replaced:
+            exposed = dict(enumerate(stored[: max(replaced)]))
+            stored[: max(replaced)] = [_not_replaced(exposed, replaced, table.key)]
+        return union_all(stored).select(*table.columns)
+
+
+def _not_replaced(
+    rows: Mapping[int, DataFrame], replaced: Mapping[int, DataFrame], key: list[str]
+) -> DataFrame:
+    """The rows of numbered parts, without those whose key a part with a higher number replaces."""
+
+    def numbered(parts: Mapping[int, DataFrame]) -> DataFrame:
+        return union_all(part.withColumn("_part", F.lit(number)) for number, part in parts.items())
+
+    last = numbered(replaced).groupBy(key).agg(F.max("_part").alias("_part"))
+    same_key = (F.col(f"stored.{name}").eqNullSafe(F.col(f"later.{name}")) for name in key)
+    outdated = all_of(same_key) & (F.col("stored._part") < F.col("later._part"))
+    current = numbered(rows).alias("stored").join(last.alias("later"), outdated, "left_anti")
+    return current.drop("_part")
 
 
 def _manifest_name(version: int) -> str:

@@ -12,14 +12,15 @@ _RELATION = re.compile(r"\b(?:FROM|JOIN)\s+(\w+)")
 
 
 @cache
-def _statements() -> dict[str, str]:
+def statements() -> dict[str, str]:
+    """The text of every statement, by name."""
     files = Path(__file__).parent.glob("*/sql/*.sql")
     return {path.stem: path.read_text(encoding="utf-8") for path in files}
 
 
 def sql_for(name: str) -> str:
     """The statement of that name, ready to run."""
-    return with_dependencies(_statements()[name])
+    return with_dependencies(statements()[name])
 
 
 def with_dependencies(statement: str) -> str:
@@ -28,9 +29,9 @@ def with_dependencies(statement: str) -> str:
 
     def add_inputs(text: str) -> None:
         for name in _RELATION.findall(text):
-            if name in _statements() and name not in needed:
-                add_inputs(_statements()[name])
-                needed[name] = _statements()[name]
+            if name in statements() and name not in needed:
+                add_inputs(statements()[name])
+                needed[name] = statements()[name]
 
     add_inputs(statement)
     if not needed:

@@ -38,17 +38,11 @@ def ingest_csv_files(files: DataFrame, root: str) -> StreamJob:
         if FILE_LEDGER in layer:
             loaded_before = layer[FILE_LEDGER].where("loaded")
             firsts = firsts.join(loaded_before, "fingerprint", "left_anti")
-        entries = materialize(
-            lookup(accepted, firsts, "fingerprint", "left").select(
-                "file_id",
-                "table_name",
-                "fingerprint",
-                F.col("file_id").eqNullSafe(F.col("first_id")).alias("loaded"),
-            )
-        )
-        new_files = accepted.join(entries.where("loaded"), "file_id", "left_semi")
-        store_records(file_records(new_files), layer.append)
-        layer.append(FILE_LEDGER, entries)
+        loaded = F.col("file_id").eqNullSafe(F.col("first_id")).alias("loaded")
+        entries = lookup(accepted, firsts, "fingerprint", "left")
+        entries = entries.select("file_id", "table_name", "fingerprint", loaded)
+        new_files = layer.append(FILE_LEDGER, entries).where("loaded")
+        store_records(layer, file_records(accepted.join(new_files, "file_id", "left_semi")))
         layer.append(REFUSED_FILES, judged.where(F.col("status") != OK).select(AUDIT_COLUMNS))
 
     return StreamJob("csv_ingest", files, root, ingest)

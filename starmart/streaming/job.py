@@ -16,11 +16,13 @@ STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+FILES_PER_BATCH = 1000
 
 
 def read_arrivals(
-    spark: SparkSession, folder: str, schema: str, files_per_batch: int = 1000
+    spark: SparkSession, folder: str, schema: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """The stream of the Parquet files that land in a folder or below it."""
     options = {"maxFilesPerTrigger": files_per_batch, "recursiveFileLookup": True}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import hour_start, seconds_between
 from starmart.functions.parsing import parse
 from starmart.operators.dedup import filled
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, restrict
 from starmart.operators.sequences import with_session_start
 from starmart.plans.orders import customer_rows
 from starmart.plans.payments import order_balances
@@ -98,9 +98,8 @@ def track_purchase_sessions(
     buyers = materialize(filled(customer_rows(customers), person).select("customer_id", person))
 
     def rebuild_sessions(layer: Layer, batch: DataFrame) -> None:
-        arrived = materialize(lookup(batch, buyers, "customer_id").drop("customer_id").distinct())
-        layer.append(PURCHASES, arrived)
-        history = layer[PURCHASES].join(arrived, person, "left_semi")
+        arrived = layer.append(PURCHASES, lookup(batch, buyers, "customer_id").drop("customer_id"))
+        history = restrict(layer[PURCHASES], arrived, person)
         sessions = (
             with_session_start(history, person, "purchased_at", gap_minutes * 60)
             .groupBy(person, "session_start")

@@ -1,7 +1,8 @@
 """Streams of order items, joined to orders and dimensions that are at rest.
 
-The side at rest is prepared and stored once. The joins run inside each batch, where Spark can
-broadcast a small batch and split a hot key.
+The side at rest is prepared and stored once. The joins run inside each batch, where Spark can split
+a hot key. The orders, the largest table at rest, are joined first: a small batch is then broadcast
+to them, and they are only scanned.
 """
 
 from pyspark.sql import DataFrame
@@ -9,10 +10,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.amounts import total
 from starmart.functions.dates import DEFAULT_CALENDAR, Calendar
+from starmart.operators.joins import lookup
 from starmart.plans import dimensions, item_fact
-from starmart.plans.refresh import calendar_of, next_key
+from starmart.plans.refresh import calendar_of
 from starmart.plans.star import DELIVERED
-from starmart.reports import measures
 from starmart.reports.sellers import rank_in_states
 from starmart.schemas import FACT
 from starmart.scratch import materialize
@@ -35,14 +36,12 @@ def load_fact(items: DataFrame, staging: Staging, warehouse: Layer) -> StreamJob
     calendar = calendar_of(warehouse)
 
     def append(layer: Layer, batch: DataFrame) -> None:
-        candidates = item_fact.sorted_candidates(batch, headers, layer, calendar)
-        rows = item_fact.fact_rows(candidates, next_key(layer, FACT))
-        if FACT in layer:
-            layer.append(FACT, rows)
-        else:
-            layer.write(FACT, rows, partition_by=[item_fact.MONTH])
+        ordered = batch.join(headers, "order_id")
+        candidates = item_fact.with_surrogate_keys(ordered, warehouse, *item_fact.ITEM_DIMENSIONS)
+        rows = item_fact.added_fact_rows(layer, item_fact.in_storage_order(candidates, calendar))
+        layer.append(FACT, rows, partition_by=[item_fact.MONTH])
 
-    return StreamJob(FACT, items, warehouse.root, append)
+    return StreamJob(FACT, item_fact.typed_items(items), warehouse.root, append)
 
 
 def track_top_sellers(
@@ -53,25 +52,28 @@ def track_top_sellers(
     A negative price can push a leader out, so all sellers' totals are kept, in ``seller_totals``.
     """
     headers = item_fact.order_headers(staging["orders"], staging["customers"])
+    counts = (F.col("order_status") == DELIVERED) & calendar.covers("date_actual")
+    seller = ["seller_id", "seller_state"]
     at_rest = [
-        headers.where(F.col("order_status") == DELIVERED).select("order_id", "date_actual"),
+        headers.where(counts).select("order_id"),
         dimensions.member_keys(staging, "dim_product"),
-        dimensions.members(staging, "dim_seller").select("seller_id", "seller_state"),
+        dimensions.members(staging, "dim_seller").select(seller),
     ]
-    at_rest = side_by_side(items.sparkSession, materialize, at_rest)
+    orders, products, sellers = side_by_side(items.sparkSession, materialize, at_rest)
 
     def update_ranking(layer: Layer, batch: DataFrame) -> None:
-        sales = item_fact.candidates(batch, *at_rest).where(item_fact.is_loadable(calendar))
-        seller = ["seller_id", "seller_state"]
-        totals = sales.groupBy(seller).agg(measures.revenue(), measures.items_sold())
+        sales = lookup(batch.join(orders, "order_id"), products, "product_id")
+        amounts = lookup(sales, sellers, "seller_id").select(
+            *seller, F.col("price").alias("revenue"), F.lit(1).alias("items_sold")
+        )
         if SELLER_TOTALS in layer:
-            totals = (
-                totals.unionByName(layer[SELLER_TOTALS])
-                .groupBy(seller)
-                .agg(total("revenue").alias("revenue"), F.sum("items_sold").alias("items_sold"))
-            )
+            amounts = amounts.unionByName(layer[SELLER_TOTALS])
+        totals = amounts.groupBy(seller).agg(
+            total("revenue").alias("revenue"), F.sum("items_sold").alias("items_sold")
+        )
         layer.write(SELLER_TOTALS, totals)
         columns = ["seller_state", "rank_in_state", "seller_id", "total_revenue", "items_sold"]
         layer.write(TOP_SELLERS, rank_in_states(layer[SELLER_TOTALS], k).select(columns))
 
-    return StreamJob(TOP_SELLERS, items, root, update_ranking)
+    sold = item_fact.readable_items(items).select("order_id", "product_id", "seller_id", "price")
+    return StreamJob(TOP_SELLERS, sold, root, update_ranking)
