@@ -3,7 +3,7 @@
 import unicodedata
 from datetime import date
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
 from pyspark.ml.feature import (
@@ -11,8 +11,8 @@ from pyspark.ml.feature import (
     HashingTF,
     NGram,
     Normalizer,
+    SQLTransformer,
     StopWordsRemover,
-    VectorAssembler,
 )
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
@@ -23,44 +23,51 @@ from starmart.functions.text import words
 from starmart.models import training
 from starmart.models.training import DEFAULT_CUTOFF, RIDGE
 from starmart.operators.dedup import filled
+from starmart.operators.joins import union_all
 from starmart.plans.orders import HIGHEST_LOW_SCORE, HIGHEST_SCORE, LOWEST_SCORE, latest_reviews
 from starmart.scratch import materialize
+from starmart.session import side_by_side
 from starmart.sources.staging import Staging
 
+MESSAGE = "review_comment_message"
 TERM_BUCKETS = 1 << 15
 VOCABULARY_SIZE = 20_000
-WORDS_PER_TOPIC = 5
+TERMS_PER_TOPIC = 12
 # Topics are learned in so many steps, each on a fresh draw of at least so many messages.
-TOPIC_STEPS = 20
+TOPIC_STEPS = 12
 MESSAGES_PER_STEP = 2000
 
+TONES = ("complaint", "neutral", "praise")
+LOWEST_PRAISE_SCORE = 4
 # Stop words that turn a sentence around, and so are kept.
 NEGATIONS = {"não", "nem", "sem"}
-# A topic's tone follows from the mean score of its reviews.
-COMPLAINT_BELOW, PRAISE_FROM = 3.0, 4.0
+
+
+def _term_stages() -> list[Transformer]:
+    """From ``words`` to ``terms``. Pairs count too, so that "no defect" differs from "defect"."""
+    return [
+        NGram(inputCol="words", outputCol="pairs"),
+        SQLTransformer(statement="SELECT *, concat(words, pairs) AS terms FROM __THIS__"),
+    ]
 
 
 def low_review_probabilities(staging: Staging, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
-    """For each latest review answered from the cut-off on: its score's side, and its text's.
+    """Whether each order's latest review is low, and how likely its message alone makes that.
 
-    ``low_probability`` depends on the message alone. Pairs of words are features too, so that "no
-    defect" doesn't read like "defect".
+    The reviews answered before the cut-off are learned from, and the others are returned.
     """
-    written = filled(latest_reviews(staging["order_reviews"]), "review_comment_message")
     examples = materialize(
-        written.select(
+        filled(latest_reviews(staging["order_reviews"]), MESSAGE).select(
             "order_id",
             "answered_at",
             (F.col("review_score") <= HIGHEST_LOW_SCORE).alias("is_low"),
-            words("review_comment_message").alias("words"),
+            words(MESSAGE).alias("words"),
         )
     )
     past, later = training.split_at(examples, "answered_at", cutoff)
     stages = [
-        NGram(inputCol="words", outputCol="pairs"),
-        HashingTF(inputCol="words", outputCol="has_word", numFeatures=TERM_BUCKETS, binary=True),
-        HashingTF(inputCol="pairs", outputCol="has_pair", numFeatures=TERM_BUCKETS, binary=True),
-        VectorAssembler(inputCols=["has_word", "has_pair"], outputCol="has_term"),
+        *_term_stages(),
+        HashingTF(inputCol="terms", outputCol="has_term", numFeatures=TERM_BUCKETS, binary=True),
         Normalizer(inputCol="has_term", outputCol="features"),
         LogisticRegression(regParam=RIDGE, standardization=False, maxIter=20),
     ]
@@ -70,40 +77,27 @@ def low_review_probabilities(staging: Staging, cutoff: date = DEFAULT_CUTOFF) ->
     return scored.select("order_id", "is_low", "low_probability")
 
 
-def review_topics(staging: Staging, topics: int = 8, seed: int = 0) -> DataFrame:
+def review_topics(staging: Staging, topics_per_tone: int = 4) -> DataFrame:
     """Tag each distinct review that has a message with the topic that most of it is about.
 
-    Topics come from latent Dirichlet allocation. ``topic_words`` are a topic's likeliest words,
-    ``topic_share`` is how much of the message it explains, and ``tone`` says whether its reviews
-    are mostly complaints or praise. All are null for a message without a known word.
+    The score gives a review its ``tone``, and each tone gets topics of its own by latent Dirichlet
+    allocation, so no topic mixes complaints with praise. ``topic_terms`` name the topic, and
+    ``topic_share`` is how much of the message it explains. A message without a word has no topic.
     """
     messages = _content_words(staging["order_reviews"])
-    wordy = messages.where(F.size("words") > 0)
-    corpus_size = wordy.count()
-    if corpus_size:
-        model = _topic_model(wordy, corpus_size, topics, seed)
-        names = _topic_names(model)
-        shares = model.transform(messages).withColumn("mix", vector_to_array(F.col("mix")))
-    else:
-        names, shares = [], messages.withColumn("mix", F.array(F.lit(0.0)))
+    has_words = F.size("words") > 0
+    sizes = dict(messages.where(has_words).groupBy("tone").count().collect())
 
-    largest = F.nullif(F.array_max("mix"), F.lit(0.0))
-    topic = F.array_position("mix", largest).cast("int")
-    tagged = materialize(
-        shares.select(
-            "review_id",
-            "order_id",
-            "review_score",
-            topic.alias("topic"),
-            F.element_at(F.lit(names).cast("array<string>"), topic).alias("topic_words"),
-            largest.alias("topic_share"),
-        )
+    def tagged(tone: str) -> DataFrame:
+        own = messages.where(has_words & (F.col("tone") == tone))
+        model = _topic_model(own, sizes[tone], topics_per_tone)
+        return _with_topic(own, model, first_topic=TONES.index(tone) * topics_per_tone + 1)
+
+    types = {"topic": "int", "topic_terms": "string", "topic_share": "double"}
+    untagged = messages.where(~has_words).withColumns(
+        {name: F.lit(None).cast(data_type) for name, data_type in types.items()}
     )
-    mean = F.avg("review_score")
-    tone = F.when(mean < COMPLAINT_BELOW, "complaint").when(mean >= PRAISE_FROM, "praise")
-    # One row per topic.
-    tones = F.broadcast(tagged.groupBy("topic").agg(tone.otherwise("mixed").alias("tone")))
-    return tagged.join(tones, "topic", "left").select(*tagged.columns, "tone")
+    return union_all([untagged, *side_by_side(messages.sparkSession, tagged, sizes)]).drop("words")
 
 
 def _content_words(reviews: DataFrame) -> DataFrame:
@@ -113,36 +107,68 @@ def _content_words(reviews: DataFrame) -> DataFrame:
         for word in StopWordsRemover.loadDefaultStopWords("portuguese")
         if word not in NEGATIONS
     ]
+    remover = StopWordsRemover(
+        inputCol="all_words", outputCol="words", stopWords=stop_words, caseSensitive=True
+    )
+    complaint, neutral, praise = TONES
     score = parse("review_score", "smallint")
-    written = filled(reviews, "review_comment_message").distinct()
-    return materialize(
-        written.select(
+    tone = (
+        F.when(score.between(LOWEST_SCORE, HIGHEST_LOW_SCORE), complaint)
+        .when(score.between(LOWEST_PRAISE_SCORE, HIGHEST_SCORE), praise)
+        .otherwise(neutral)
+    )
+    written = (
+        filled(reviews, MESSAGE)
+        .distinct()
+        .select(
             "review_id",
             "order_id",
-            F.when(score.between(LOWEST_SCORE, HIGHEST_SCORE), score).alias("review_score"),
-            F.array_except(words("review_comment_message"), F.lit(stop_words)).alias("words"),
+            score.alias("review_score"),
+            tone.alias("tone"),
+            words(MESSAGE).alias("all_words"),
         )
     )
+    return materialize(remover.transform(written).drop("all_words"))
 
 
-def _topic_model(messages: DataFrame, corpus_size: int, topics: int, seed: int) -> PipelineModel:
-    draw = min(1.0, max(1 / TOPIC_STEPS, MESSAGES_PER_STEP / corpus_size))
+def _topic_model(messages: DataFrame, corpus_size: int, topics: int) -> PipelineModel:
     stages = [
-        CountVectorizer(inputCol="words", outputCol="features", vocabSize=VOCABULARY_SIZE),
+        *_term_stages(),
+        CountVectorizer(
+            inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
+        ),
         LDA(
             k=topics,
             maxIter=TOPIC_STEPS,
-            subsamplingRate=draw,
+            subsamplingRate=min(1.0, max(1 / TOPIC_STEPS, MESSAGES_PER_STEP / corpus_size)),
             learningOffset=1.0,
-            topicDistributionCol="mix",
-            seed=seed,
+            seed=0,
         ),
     ]
     return Pipeline(stages=stages).fit(messages)
 
 
+def _with_topic(messages: DataFrame, model: PipelineModel, first_topic: int) -> DataFrame:
+    largest = F.nullif(F.array_max("mix"), F.lit(0.0))
+    index = (F.array_position("mix", largest) - 1).cast("int")
+    return (
+        model.transform(messages)
+        .withColumn("mix", vector_to_array(F.col("topicDistribution")))
+        .select(
+            *messages.columns,
+            (index + first_topic).alias("topic"),
+            F.get(F.lit(_topic_names(model)), index).alias("topic_terms"),
+            largest.alias("topic_share"),
+        )
+    )
+
+
 def _topic_names(model: PipelineModel) -> list[str]:
-    counter, allocation = model.stages
-    vocabulary = counter.vocabulary
-    described = sorted(allocation.describeTopics(WORDS_PER_TOPIC).collect())
-    return [" ".join(vocabulary[index] for index in topic.termIndices) for topic in described]
+    """Each topic's likeliest terms, without the words that one of its pairs already shows."""
+    *_, counter, allocation = model.stages
+    vocabulary, names = counter.vocabulary, []
+    for topic in sorted(allocation.describeTopics(TERMS_PER_TOPIC).collect()):
+        terms = [vocabulary[index] for index in topic.termIndices]
+        shown = {word for term in terms if " " in term for word in term.split()}
+        names.append(", ".join(term for term in terms if term not in shown))
+    return names

@@ -13,10 +13,9 @@ def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> D
     Spark broadcasts ``table`` while it is below the size threshold. Beyond that, adaptive execution
     splits a hot key over many tasks, but only if both sides come straight from a shuffle. A table
     that was just grouped by ``key`` would keep its partitioning and so rule that out; restating its
-    key as an expression gives it a shuffle of its own.
+    key as an expression that the optimizer leaves alone gives it a shuffle of its own.
     """
-    restated = F.when(F.isnotnull(key), F.col(key))
-    return rows.join(table.withColumn(key, restated), key, how)
+    return rows.join(table.withColumn(key, F.greatest(key, key)), key, how)
 
 
 def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:

@@ -45,20 +45,24 @@ WITHIN_SELLER = [
 
 
 def order_headers(
-    orders: DataFrame, customers: DataFrame, payments: DataFrame | None = None
+    orders: DataFrame,
+    customers: DataFrame,
+    payments: DataFrame | None = None,
+    within: Calendar | None = None,
 ) -> DataFrame:
     """What an item takes from its order: status, purchase date, buyer and, if given, payments.
 
+    ``within`` keeps only the purchases of a calendar; without it, an unreadable date is null.
     Columns that the caller added to ``orders`` are passed on.
     """
     added = [name for name in orders.columns if name not in STAGING["orders"].columns]
-    headers = filled(orders, "order_status", "order_purchase_timestamp").select(
-        "order_id",
-        "customer_id",
-        "order_status",
-        parse("order_purchase_timestamp", "date").alias("date_actual"),
-        *added,
-    )
+    purchased = F.col("order_purchase_timestamp").alias("date_actual")
+    headers = orders.select("order_id", "customer_id", "order_status", purchased, *added)
+    headers = filled(headers, "order_status", "date_actual")
+    if within:
+        headers = keep_readable(headers, {"date_actual": "date"}).where(within.covers("date_actual"))
+    else:
+        headers = headers.withColumn("date_actual", parse("date_actual", "date"))
     if payments is not None:
         headers = lookup(headers, _order_payments(payments), "order_id", "left")
     buyers = filled(customers, "customer_unique_id").select("customer_id", "customer_unique_id")

@@ -133,8 +133,9 @@ class StagedStar(Star):
         staging = self.staging
         needs_payments = any(name in item_fact.PAYMENT_COLUMNS for name in columns)
         payments = staging["order_payments"] if needs_payments else None
-        headers = item_fact.order_headers(staging["orders"], staging["customers"], payments)
-        headers = headers.where(self.calendar.covers("date_actual"))
+        headers = item_fact.order_headers(
+            staging["orders"], staging["customers"], payments, within=self.calendar
+        )
         if status is not None:
             headers = headers.where(F.col("order_status") == status)
         if self._details("dim_customer", columns):

@@ -43,5 +43,6 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
-    rows.write.partitionBy(*partition_by).parquet(folder)
+    # Dictionaries take a third of the writing time, which a copy that is soon dropped never repays.
+    rows.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)

@@ -10,12 +10,16 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 R = TypeVar("R")
 
-# No result depends on these settings. They let adaptive execution split a hot join key even when
-# the next step has to shuffle again because of it.
-SKEW_SETTINGS = {
+# No result depends on these settings. They let adaptive execution split a hot join key early, even
+# when the next step has to shuffle again because of it, and join by hashing instead of sorting where
+# it has measured that every partition of one side is small.
+JOIN_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
 # A refresh is many short stages. These settings let them share their generated code, also across the
@@ -35,8 +39,8 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 
 def tune(spark: SparkSession, more: dict[str, str] | None = None) -> SparkSession:
-    """Apply the skew settings and any ``more``, except those that the session's owner has set."""
-    for key, value in (SKEW_SETTINGS | (more or {})).items():
+    """Apply the join settings and any ``more``, except those that the session's owner has set."""
+    for key, value in (JOIN_SETTINGS | (more or {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)
     return spark

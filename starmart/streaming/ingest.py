@@ -41,8 +41,8 @@ def ingest_csv_files(files: DataFrame, root: str) -> StreamJob:
         loaded = F.col("file_id").eqNullSafe(F.col("first_id")).alias("loaded")
         entries = lookup(accepted, firsts, "fingerprint", "left")
         entries = entries.select("file_id", "table_name", "fingerprint", loaded)
-        new_files = layer.append(FILE_LEDGER, entries).where("loaded")
-        store_records(layer, file_records(accepted.join(new_files, "file_id", "left_semi")))
+        resent = layer.append(FILE_LEDGER, entries).where(~F.col("loaded"))
+        store_records(layer, file_records(accepted.join(resent, "file_id", "left_anti")))
         layer.append(REFUSED_FILES, judged.where(F.col("status") != OK).select(AUDIT_COLUMNS))
 
     return StreamJob("csv_ingest", files, root, ingest)

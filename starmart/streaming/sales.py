@@ -51,11 +51,10 @@ def track_top_sellers(
 
     A negative price can push a leader out, so all sellers' totals are kept, in ``seller_totals``.
     """
-    headers = item_fact.order_headers(staging["orders"], staging["customers"])
-    counts = (F.col("order_status") == DELIVERED) & calendar.covers("date_actual")
+    headers = item_fact.order_headers(staging["orders"], staging["customers"], within=calendar)
     seller = ["seller_id", "seller_state"]
     at_rest = [
-        headers.where(counts).select("order_id"),
+        headers.where(F.col("order_status") == DELIVERED).select("order_id"),
         dimensions.member_keys(staging, "dim_product"),
         dimensions.members(staging, "dim_seller").select(seller),
     ]
