@@ -29,6 +29,7 @@ from starmart.reports import (
     sellers,
 )
 from starmart.schemas import ORDER_UPDATES_SCHEMA
+from starmart.scratch import discarding_intermediates
 from starmart.session import build_session
 from starmart.sources.csv_files import MalformedCsv
 from starmart.sources.layer import Layer
@@ -117,6 +118,7 @@ def run_report(
     return REPORTS[name](**{needed: inputs[needed]() for needed in inputs_of(name)})
 
 
+@discarding_intermediates()
 def main(arguments: Sequence[str] | None = None) -> int:
     """Run one command, and return its exit status."""
     options = _parser().parse_args(arguments)
@@ -176,7 +178,8 @@ def _merge(spark: SparkSession, options: Namespace) -> int:
 
 def _report(spark: SparkSession, options: Namespace) -> int:
     """Run a report, quality check or model on the published tables."""
-    staging, warehouse = _layers(spark, options.mart)
+    reads_staging_alone = "star" not in inputs_of(options.name)
+    staging, warehouse = _layers(spark, options.mart, newest_staging=reads_staging_alone)
     limited = options.first_day or options.last_day
     period = _period(options, calendar_of(warehouse)) if limited else None
     _deliver(run_report(options.name, staging, warehouse, period), options)
@@ -192,8 +195,11 @@ def _sql(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
-def _layers(spark: SparkSession, mart: str) -> tuple[Layer, Layer]:
-    return Layer(spark, f"{mart}/staging"), Layer(spark, f"{mart}/warehouse")
+def _layers(spark: SparkSession, mart: str, newest_staging: bool = False) -> tuple[Layer, Layer]:
+    """The staging layer that the warehouse was built from, or the newest, and the warehouse."""
+    warehouse = Layer(spark, f"{mart}/warehouse")
+    version = None if newest_staging else warehouse.notes.get("staging_version")
+    return Layer(spark, f"{mart}/staging", version), warehouse
 
 
 def _period(options: Namespace, default: Calendar) -> Calendar:

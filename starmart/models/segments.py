@@ -19,7 +19,7 @@ def customer_segments(star: Star, segments: int = 5) -> DataFrame:
     """Each customer's activity and k-means ``segment``, numbered from the one that spends least.
 
     The model is fitted to the occupied cells of a fine grid, weighted by their customers, so its
-    many passes don't grow with the number of customers. Each customer then joins the nearest centre.
+    many passes don't grow with the number of customers. Everyone then joins the nearest centre.
     """
     people = materialize(customer_activity(star))
     if people.isEmpty():

@@ -1,6 +1,6 @@
 """Connected components and PageRank as loops of joins and aggregates over stored tables."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
@@ -14,9 +14,9 @@ STEPS_PER_CHECKPOINT = 4
 def connected_components(edges: DataFrame) -> DataFrame:
     """Per ``node`` of the edges ``a``-``b``: its component's smallest node and its ``size``.
 
-    Uses randomised contraction (Bögeholz et al., 2020): each node merges into the neighbour with
-    the lowest hash until no edge is left. The graph shrinks by a constant factor per pass, however
-    long its chains are.
+    Uses randomised contraction (Bögeholz et al., 2020): each node merges into a node of low hash
+    nearby, until no edge is left. The graph shrinks by a constant factor per pass, however long its
+    chains are.
     """
     merges = []
     edges = materialize(edges.select("a", "b"))
@@ -38,9 +38,20 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("node")) for end in "ab"]
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(*ends).alias("end"))
-    return offers.groupBy("node").agg(F.min("end")["node"].alias("target"))
+    """Where each node ends up after three hops, each to the neighbour with the lowest hash.
+
+    Such a walk soon swings between two nodes, and the lower one is taken. As even a node of low
+    hash has to set out, a hub and all its leaves merge in one pass.
+    """
+
+    def hashed(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node), F.col(node).alias("node"))
+
+    both_ways = edges.toDF("node", "other").unionByName(edges.toDF("other", "node"))
+    hops = materialize(both_ways.groupBy("node").agg(F.min(hashed("other"))["node"].alias("first")))
+    walks = lookup(hops, hops.toDF("first", "second"), "first")
+    walks = lookup(walks, hops.toDF("second", "third"), "second")
+    return walks.select("node", F.least(hashed("second"), hashed("third"))["node"].alias("target"))
 
 
 def _contracted(edges: DataFrame, targets: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Nearest sites and sites within a radius on the globe. Positions are those of ``functions.geo``."""
+"""Nearest sites and sites within a radius. Positions are those of ``functions.geo``."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -18,8 +18,8 @@ def nearest_and_within(places: DataFrame, sites: DataFrame, radius_km: float) ->
     """For every place, the nearest site at any distance and the weight of the sites in a radius.
 
     ``places`` has a unique ``place`` and a ``position``; ``sites`` has ``site``, ``position`` and
-    ``weight``. The result has ``place``, ``weight_within``, ``nearest_site`` and ``nearest_km``, and
-    is empty if there are no sites. Ties go to the smallest site.
+    ``weight``. The result has ``place``, ``weight_within``, ``nearest_site`` and ``nearest_km``,
+    and is empty if there are no sites. Ties go to the smallest site.
 
     Every place descends through ever finer grids over the sites. A cell wholly inside the radius is
     counted at once. It is opened only if the circle cuts it or it may hold the nearest site, so a

@@ -44,10 +44,8 @@ def run_full_refresh(
     load_csv_folder(staging, csv_folder, file_names)
     refresh = refresh_warehouse(Layer(spark, f"{output}/warehouse"), staging, calendar)
 
-    star = StoredStar(refresh.warehouse)
     reports = Layer(spark, f"{output}/reports")
-    reports.reset()
-    side_by_side(spark, lambda report: reports.write(report.__name__, report(star)), STANDING_REPORTS)
+    _write_reports(reports, StoredStar(refresh.warehouse))
     if refresh.published:
         reports.publish()
 
@@ -66,3 +64,9 @@ def run_full_refresh(
     )
     stored = Layer(spark, f"{output}/audit").publish_table("audit", audit.hint("rebalance"))
     return FullRefresh(refresh.warehouse, refresh.faults, stored)
+
+
+def _write_reports(reports: Layer, star: StoredStar) -> None:
+    results = {report.__name__: report(star) for report in STANDING_REPORTS}
+    reports.reset()
+    side_by_side(reports.spark, lambda name: reports.write(name, results[name]), results)

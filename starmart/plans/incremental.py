@@ -18,7 +18,7 @@ from starmart.plans.dimensions import CUSTOMER_ADDRESS, next_key
 from starmart.plans.refresh import calendar_of
 from starmart.plans.star import StagedStar
 from starmart.schemas import FACT, STAGING
-from starmart.scratch import materialize
+from starmart.scratch import discarding_intermediates, materialize
 from starmart.sources.layer import Layer
 from starmart.sources.staging import Staging
 
@@ -36,7 +36,8 @@ def update_version() -> Column:
 def latest_updates(updates: DataFrame) -> DataFrame:
     """Each order as its latest update left it, with that update's ``changed_at`` and id."""
     latest = F.max(F.struct("changed_at", "update_id", *ORDER_COLUMNS[1:])).alias("latest")
-    return filled(updates, "order_id").groupBy("order_id").agg(latest).select("order_id", "latest.*")
+    per_order = filled(updates, "order_id").groupBy("order_id")
+    return per_order.agg(latest).select("order_id", "latest.*")
 
 
 def _newer_than(stored: DataFrame, latest: DataFrame, *stored_columns: str) -> DataFrame:
@@ -61,6 +62,7 @@ def start_current_orders(layer: Layer, orders: DataFrame) -> None:
     layer.publish()
 
 
+@discarding_intermediates()
 def upsert_orders(layer: Layer, updates: DataFrame) -> None:
     """Merge a batch of the change log into ``current_orders``.
 
@@ -73,6 +75,7 @@ def upsert_orders(layer: Layer, updates: DataFrame) -> None:
     layer.publish()
 
 
+@discarding_intermediates()
 def merge_order_changes(warehouse: Layer, staging: Staging, updates: DataFrame) -> None:
     """Rebuild the fact rows of the orders that a batch of the change log changes or adds.
 
@@ -107,6 +110,7 @@ def _add_statuses(warehouse: Layer, orders: DataFrame) -> None:
         warehouse.append(table, dimensions.with_keys(unseen, table, next_key(warehouse, table)))
 
 
+@discarding_intermediates()
 def merge_customers(layer: Layer, customers: DataFrame) -> None:
     """Merge a batch of customer rows into ``dim_customer``, creating it from the first batch.
 
@@ -173,7 +177,9 @@ def revenue_restatement(
     latest = latest_updates(updates).select(ORDER_COLUMNS)
     replaced = distinct_values(updates, "order_id").withColumn("replaced", F.lit(True))
     staged = lookup(staging["orders"], replaced, "order_id", "left").select(
-        *ORDER_COLUMNS, F.lit(True).alias("counts_before"), F.isnull("replaced").alias("counts_after")
+        *ORDER_COLUMNS,
+        F.lit(True).alias("counts_before"),
+        F.isnull("replaced").alias("counts_after"),
     )
     changed = latest.withColumns({"counts_before": F.lit(False), "counts_after": F.lit(True)})
     star = StagedStar(ChainMap({"orders": staged.unionByName(changed)}, staging), calendar)

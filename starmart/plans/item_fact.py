@@ -60,7 +60,8 @@ def order_headers(
     headers = orders.select("order_id", "customer_id", "order_status", purchased, *added)
     headers = filled(headers, "order_status", "date_actual")
     if within:
-        headers = keep_readable(headers, {"date_actual": "date"}).where(within.covers("date_actual"))
+        headers = keep_readable(headers, {"date_actual": "date"})
+        headers = headers.where(within.covers("date_actual"))
     else:
         headers = headers.withColumn("date_actual", parse("date_actual", "date"))
     if payments is not None:

@@ -77,7 +77,8 @@ def valid_reviews(reviews: DataFrame) -> DataFrame:
 def _latest(reviews: DataFrame) -> DataFrame:
     """Per order, the review answered last; those without a readable time rank behind all others."""
     age = -epoch_seconds(parse("review_answer_timestamp", "time"))
-    latest = lowest_row(reviews.select(age.alias("age"), "*"), "order_id", review_count=F.count("*"))
+    youngest_first = reviews.select(age.alias("age"), "*")
+    latest = lowest_row(youngest_first, "order_id", review_count=F.count("*"))
     return latest.withColumn("review_score", parse("review_score", "smallint"))
 
 

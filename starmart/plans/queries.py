@@ -24,7 +24,8 @@ from starmart.sources.staging import ParquetExport
 
 def csv_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the landed CSV files into staging, and return the records that were loaded."""
-    return load_landed_files(open_output(spark, output), ParquetExport(spark, folder).landed_files())
+    files = ParquetExport(spark, folder).landed_files()
+    return load_landed_files(open_output(spark, output), files)
 
 
 def warehouse_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -82,8 +83,12 @@ def fact_order_items(spark: SparkSession, folder: str, output: str | None = None
 
 
 def fact_layout(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
-    """Store the fact by month and seller, and sum up what each month holds."""
+    """Store a copy of the fact by month and seller, and sum up what each month of it holds.
+
+    The copy replaces an earlier one even if it has faults, so ``output`` is not the warehouse.
+    """
     warehouse = draft_warehouse(open_output(spark, output), ParquetExport(spark, folder))
+    warehouse.publish()
     columns = ["year", "month", "date_sk", "seller_sk", "price", "freight_value"]
     return (
         StoredStar(warehouse)

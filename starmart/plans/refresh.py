@@ -1,4 +1,4 @@
-"""Rebuilding the warehouse from staging: write everything, validate it, then publish all or none."""
+"""Rebuilding the warehouse from staging: write it, validate it, then publish all or none."""
 
 import logging
 from collections.abc import Callable, Sequence
@@ -11,6 +11,7 @@ from starmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from starmart.plans import dimensions, item_fact
 from starmart.plans.validation import Fault, find_faults
 from starmart.schemas import DIMENSIONS, FACT, WAREHOUSE
+from starmart.scratch import discarding_intermediates
 from starmart.session import side_by_side
 from starmart.sources.layer import Layer
 from starmart.sources.staging import Staging
@@ -38,6 +39,7 @@ def log_progress(table: str) -> None:
     log.info("Wrote %s", table)
 
 
+@discarding_intermediates()
 def refresh_warehouse(
     warehouse: Layer,
     staging: Staging,
@@ -64,6 +66,7 @@ def refresh_warehouse(
     return Refresh(warehouse, faults)
 
 
+@discarding_intermediates()
 def draft_warehouse(
     warehouse: Layer, staging: Staging, calendar: Calendar = DEFAULT_CALENDAR
 ) -> Layer:
@@ -73,6 +76,7 @@ def draft_warehouse(
     return warehouse
 
 
+@discarding_intermediates()
 def write_dimensions(
     warehouse: Layer,
     staging: Staging,
@@ -91,6 +95,8 @@ def write_dimensions(
 
     warehouse.reset()
     warehouse.notes["calendar"] = [calendar.first_day.isoformat(), calendar.last_day.isoformat()]
+    if isinstance(staging, Layer):
+        warehouse.notes["staging_version"] = staging.version
     side_by_side(warehouse.spark, write, names)
 
 

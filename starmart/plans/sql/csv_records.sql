@@ -1,4 +1,4 @@
--- The records of the landed files. A line end or comma separates if an even number of quotes precede it.
+-- The records of the landed files. A line end or comma separates after an even number of quotes.
 WITH lines AS (
     SELECT
         file_id,
@@ -32,7 +32,7 @@ SELECT
     record_number,
     unclosed,
     [
-        if(field = '', NULL, replace(regexp_replace(field, '"((?:[^"]|"")*)"', '\1', 'g'), '""', '"'))
+        replace(regexp_replace(nullif(field, ''), '"((?:[^"]|"")*)"', '\1', 'g'), '""', '"')
         FOR field IN regexp_extract_all(record || ',', '((?:[^",]|"[^"]*")*),', 1)
     ] AS fields
 FROM joined

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.csv_text import has_fields, has_open_quote, split_fields, split_records
 from starmart.schemas import STAGING
-from starmart.scratch import materialize
+from starmart.scratch import discarding_intermediates, materialize
 from starmart.session import side_by_side
 from starmart.sources.csv_files import explaining_malformed_csv, read_csv, write_csv
 from starmart.sources.layer import Layer
@@ -21,6 +21,7 @@ REFUSED_FILES = "refused_files"
 AUDIT_COLUMNS = ["file_id", "table_name", "status", "record_count", "first_bad_record"]
 
 
+@discarding_intermediates()
 def load_csv_folder(
     staging: Layer, folder: str, file_names: Mapping[str, str] | None = None
 ) -> None:

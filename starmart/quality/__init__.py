@@ -1 +1 @@
-"""Data quality: checks and profiles of staging before a refresh, and audits of the load after it."""
+"""Data quality: checks and profiles of staging before a refresh, and audits after it."""

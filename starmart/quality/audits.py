@@ -107,7 +107,8 @@ def dropped_items(staging: Staging, calendar: Calendar = DEFAULT_CALENDAR) -> Da
 def _order_progress(staging: Staging, calendar: Calendar) -> DataFrame:
     """Per order id, whether any one of its rows passes each test along with all tests before it."""
     buyers = filled(staging["customers"], "customer_unique_id").select("customer_id").distinct()
-    orders = lookup(staging["orders"], buyers.withColumn("found", F.lit(True)), "customer_id", "left")
+    buyers = buyers.withColumn("found", F.lit(True))
+    orders = lookup(staging["orders"], buyers, "customer_id", "left")
     tests = {
         "has_customer": F.isnotnull("found"),
         "has_status": is_filled("order_status"),

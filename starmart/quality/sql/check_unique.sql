@@ -1,7 +1,8 @@
 SELECT table_name, key[1] AS key_1, key[2] AS key_2,
     count(*) AS row_count, count(DISTINCT whole) AS distinct_rows
 FROM (
-    SELECT 'customers' AS table_name, [customer_id] AS key, [*COLUMNS(*)] AS whole FROM raw_customers
+    SELECT 'customers' AS table_name, [customer_id] AS key, [*COLUMNS(*)] AS whole
+    FROM raw_customers
     UNION ALL SELECT 'orders', [order_id], [*COLUMNS(*)] FROM raw_orders
     UNION ALL SELECT 'order_items', [order_id, order_item_id], [*COLUMNS(*)] FROM raw_order_items
     UNION ALL SELECT 'order_payments', [order_id, payment_sequential], [*COLUMNS(*)]

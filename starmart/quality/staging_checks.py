@@ -104,8 +104,8 @@ def column_profiles(staging: Staging) -> DataFrame:
     # Cells travel with their column's number, which is far smaller than its two names.
     cells = union_all(
         staging[name]
-        .select(F.posexplode(F.array(*table.columns)).alias("position", "value"))
-        .select((F.col("position") + names.index((name, table.columns[0]))).alias("number"), "value")
+        .select(F.posexplode(F.array(*table.columns)).alias("place", "value"))
+        .select((F.col("place") + names.index((name, table.columns[0]))).alias("number"), "value")
         for name, table in STAGING.items()
     )
     frequencies = filled(cells, "value").groupBy("number", "value").count()

@@ -1,4 +1,4 @@
-"""What is bought together. An order's basket is the set of its products, whatever the quantities."""
+"""What is bought together. An order's basket is the set of its products, in any quantity."""
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame

@@ -68,7 +68,7 @@ def customer_cohort_retention(star: Star) -> DataFrame:
 
 
 def customer_activity(star: Star) -> DataFrame:
-    """Per customer: days from their last purchase to the end of the calendar, orders and revenue."""
+    """Per customer: days from their last purchase to the calendar's end, orders and revenue."""
     customer = star.key("dim_customer")
     recency = F.datediff(date_literal(star.calendar.day_after), F.max("date_actual"))
     activity = (
@@ -84,8 +84,8 @@ def customer_activity(star: Star) -> DataFrame:
 def customer_rfm(star: Star) -> DataFrame:
     """Score every customer from 1 to 5 on recency, frequency and revenue.
 
-    A score rises by one for each full fifth of the customers who are strictly worse, so equal values
-    get equal scores. Only the four exact cut-off values per measure are needed for that.
+    A score rises by one for each full fifth of the customers who are strictly worse, so equal
+    values get equal scores. Only the four exact cut-off values per measure are needed for that.
     """
     people = materialize(customer_activity(star))
     merits = {

@@ -55,7 +55,7 @@ def dashboard_extract(star: Star) -> DataFrame:
 def customer_sample(star: Star, share: float = 0.1) -> DataFrame:
     """All fact rows of a random ``share`` of the customers.
 
-    A hash of the person's id decides, so a person is taken whole, and every run takes the same ones.
+    A hash of the person's id decides, so people are taken whole, and the same ones in every run.
     """
     draw = F.xxhash64("customer_unique_id") / 2.0**64 + 0.5
     return star.sales(*SAMPLE_COLUMNS, status=None).where(draw < share)

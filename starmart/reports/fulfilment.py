@@ -32,6 +32,7 @@ def order_status_breakdown(star: Star) -> DataFrame:
         F.sum("count").alias("items_count"),
         F.count_if("is_first").alias("own_orders"),
     )
+    # The window holds one row per status.
     share = percent("orders_count", F.sum("own_orders").over(Window.partitionBy()))
     return statuses.withColumn("order_share_pct", share).drop("own_orders")
 

@@ -42,7 +42,7 @@ def freight_by_distance(star: Star, staging: Staging, band_km: int = 250) -> Dat
 
 
 def seller_coverage(star: Star, staging: Staging, radius_km: int = 50) -> DataFrame:
-    """Per customer zip prefix: its customers, the sellers within a radius and the nearest seller."""
+    """Per customer zip prefix: its customers, the sellers within a radius and the nearest."""
     positions = zip_positions(staging["geolocation"])
     homes = star.dimension("dim_customer").groupBy(F.col(CUSTOMER_ZIP).alias("place")).count()
     homes = materialize(locate(homes, positions, "place").dropna(subset="position"))

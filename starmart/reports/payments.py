@@ -19,6 +19,7 @@ def payment_method_mix(star: Star) -> DataFrame:
         .groupBy("payment_type")
         .agg(F.count("*").alias("orders_count"), total("payment_value").alias("amount_paid"))
     )
+    # The window holds one row per payment type.
     all_orders = F.sum("orders_count").over(Window.partitionBy())
     return methods.withColumn("order_share_pct", percent("orders_count", all_orders))
 

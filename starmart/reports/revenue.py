@@ -1,15 +1,17 @@
 """Revenue over time, and precomputed for every combination of the dashboard's filters."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import growth_pct, or_zero, to_cents, total
+from starmart.functions import named
+from starmart.functions.amounts import growth_pct, or_zero, to_cents
 from starmart.functions.dates import DATE_ATTRIBUTES, date_literal
 from starmart.plans.star import DELIVERED, Star
 from starmart.reports import measures
 
-# The cube's dimensions, and what each adds to ``rolled_up`` where it is summed over.
-CUBE_BITS = {"year": 8, "customer_state": 4, "category": 2, "payment_type": 1}
+# The cube's dimensions. An order has one payment type, but can have several values of the others.
+SPLITS_ORDERS = ["year", "customer_state", "category"]
+CUBE = [*SPLITS_ORDERS, "payment_type"]
 
 
 def monthly_revenue_yoy(star: Star, status: str = DELIVERED) -> DataFrame:
@@ -96,39 +98,41 @@ def daily_revenue_rolling(star: Star) -> DataFrame:
 def sales_cube(star: Star) -> DataFrame:
     """Sales for every subset of year, customer state, category and payment type.
 
-    Distinct orders don't add up across cells, and ``cube`` would shuffle every order sixteen times
-    to count them. Here an order's few cells are brought together once and rolled up in place. An
-    order has one payment type, so that dimension is summed over afterwards, on the totals.
+    ``rolled_up`` adds 8, 4, 2 and 1 for those that are summed over. Distinct orders don't add up
+    across cells, and counting them in the cube would shuffle every order sixteen times. Instead,
+    each order marks the cell in which it counts at each level, and the cube only adds up the marks.
     """
-    sums = [total("revenue").alias("revenue"), total("freight").alias("freight")]
-    sums.append(F.sum("items_sold").alias("items_sold"))
-    cell = ["rolled_up", *CUBE_BITS]
-
     per_order = (
-        star.sales("order_id", "price", "freight_value", *CUBE_BITS)
-        .groupBy("order_id", *CUBE_BITS)
+        star.sales("order_id", "price", "freight_value", *CUBE)
+        .groupBy("order_id", *CUBE)
         .agg(measures.revenue(), measures.freight(), measures.items_sold())
-        .repartition("order_id")
-        .withColumn("rolled_up", F.lit(0))
-    )
-    per_payment_type = (
-        _with_subtotals(per_order, "year", "customer_state", "category")
-        .groupBy("order_id", *cell)
-        .agg(*sums)
-        .groupBy(*cell)
-        .agg(*sums, F.count("*").alias("orders_count"))
     )
-    return (
-        _with_subtotals(per_payment_type, "payment_type")
-        .groupBy(*cell)
-        .agg(*sums, F.sum("orders_count").alias("orders_count"))
+    marks = {f"orders_{level}": mark.cast("int") for level, mark in enumerate(_first_cell_marks())}
+    sums = {name: F.sum(name) for name in ["revenue", "freight", "items_sold", *marks]}
+    cells = per_order.withColumns(marks).groupBy(CUBE).agg(*named(sums))
+    cube = cells.cube(CUBE).agg(F.grouping_id().cast("int").alias("rolled_up"), *named(sums))
+    return cube.select(
+        "rolled_up",
+        *CUBE,
+        to_cents("revenue").alias("revenue"),
+        to_cents("freight").alias("freight"),
+        "items_sold",
+        F.get(F.array(*marks), F.shiftright("rolled_up", 1)).alias("orders_count"),
     )
 
 
-def _with_subtotals(rows: DataFrame, *dimensions: str) -> DataFrame:
-    """Repeat each row for every subset of the dimensions, with those left out set to null."""
-    for name in dimensions:
-        rows = rows.withColumn("bit", F.explode(F.array(F.lit(0), F.lit(CUBE_BITS[name]))))
-        kept = F.when(F.col("bit") == 0, F.col(name))
-        rows = rows.withColumns({name: kept, "rolled_up": F.col("rolled_up") + F.col("bit")})
-    return rows.drop("bit")
+def _first_cell_marks() -> list[Column]:
+    """Per grouping id over ``SPLITS_ORDERS``: whether a cell is its order's first in its group.
+
+    One sort serves all the subsets that its columns start with, so three sorts cover them all.
+    """
+    count = len(SPLITS_ORDERS)
+    marks = {0: F.lit(True)}
+    for start in range(count):
+        rotated = SPLITS_ORDERS[start:] + SPLITS_ORDERS[:start]
+        in_order = Window.partitionBy("order_id").orderBy(rotated)
+        for size in range(count):
+            kept = F.struct(F.lit(True), *rotated[:size])
+            level = sum(2 ** (count - 1 - SPLITS_ORDERS.index(name)) for name in rotated[size:])
+            marks[level] = ~kept.eqNullSafe(F.lag(kept).over(in_order))
+    return [marks[level] for level in sorted(marks)]

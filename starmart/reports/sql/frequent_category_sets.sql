@@ -1,5 +1,6 @@
 WITH RECURSIVE baskets AS (
-    SELECT DISTINCT order_id, category, greatest(5, count(DISTINCT order_id) OVER () / 5000) AS needed
+    SELECT DISTINCT order_id, category,
+        greatest(5, count(DISTINCT order_id) OVER () / 5000) AS needed
     FROM delivered_rows
 ), holders(categories, order_id) AS (
     SELECT DISTINCT []::VARCHAR[], order_id FROM baskets

@@ -1,5 +1,6 @@
 WITH shipments AS (
-    SELECT seller_state, customer_state, order_id, sum(price) AS prices, sum(freight_value) AS freights
+    SELECT seller_state, customer_state, order_id,
+        sum(price) AS prices, sum(freight_value) AS freights
     FROM delivered_rows
     GROUP BY ALL
 ), durations AS (

@@ -1,21 +1,24 @@
-"""Intermediate tables in the cluster's shared folder, where a lost executor can't take them along."""
+"""Intermediate tables in the cluster's shared folder, out of reach of a lost executor."""
 
-import atexit
-import shutil
 import tempfile
 import threading
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.sources.files import hadoop_location
+
 _SETUP = threading.Lock()
+_CLEAN_UP: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by ``spark.checkpoint.dir``.
 
-    Only a local session may leave it unset; it then gets a temporary folder for the life of the
-    process.
+    Only a local session may leave it unset, and then gets a temporary folder.
     """
     context = spark.sparkContext
     with _SETUP:
@@ -24,9 +27,7 @@ def shared_folder(spark: SparkSession) -> str:
             return configured.rstrip("/")
         if not context.master.startswith("local"):
             raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        folder = tempfile.mkdtemp(prefix="starmart-")
-        atexit.register(shutil.rmtree, folder, ignore_errors=True)
-        context.setCheckpointDir(folder)
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="starmart-"))
         return context.getCheckpointDir()
 
 
@@ -45,4 +46,19 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     folder = new_folder(spark, "rows")
     # Dictionaries take a third of the writing time, which a copy that is soon dropped never repays.
     rows.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(folder)
+    # The write fails on a folder that exists, so only a folder that it has made is ever removed.
+    if clean_up := _CLEAN_UP.get():
+        system, made_here = hadoop_location(spark, folder)
+        clean_up.callback(system.delete, made_here, True)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def discarding_intermediates() -> Iterator[None]:
+    """Remove the copies that ``materialize`` makes within a block or function when it ends.
+
+    For jobs that store their results elsewhere, and return nothing that reads such a copy.
+    """
+    with ExitStack() as clean_up:
+        clean_up.callback(_CLEAN_UP.reset, _CLEAN_UP.set(clean_up))
+        yield

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -11,8 +12,8 @@ T = TypeVar("T")
 R = TypeVar("R")
 
 # No result depends on these settings. They let adaptive execution split a hot join key early, even
-# when the next step has to shuffle again because of it, and join by hashing instead of sorting where
-# it has measured that every partition of one side is small.
+# when the next step has to shuffle again because of it, and join by hashing instead of sorting
+# where it has measured that every partition of one side is small.
 JOIN_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -22,8 +23,8 @@ JOIN_SETTINGS = {
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 
-# A refresh is many short stages. These settings let them share their generated code, also across the
-# runs of a stream, and spare each column expression the calls that record where it was written.
+# A refresh is many short stages. These settings let them share their generated code, also across
+# the runs of a stream, and spare each column expression the calls that record where it was written.
 STARTUP_SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "2000",
@@ -49,11 +50,14 @@ def tune(spark: SparkSession, more: dict[str, str] | None = None) -> SparkSessio
 def side_by_side(spark: SparkSession, job: Callable[[T], R], inputs: Iterable[T]) -> list[R]:
     """Submit ``job`` for all inputs at once, so that small tables don't leave the cluster idle.
 
-    The jobs keep the caller's job group and scheduler pool. All of them end before a failure is
-    raised.
+    The jobs keep the caller's context, job group and scheduler pool. All of them end before a
+    failure is raised.
     """
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(job), item) for item in inputs]
+        running = [
+            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+            for item in inputs
+        ]
     return [future.result() for future in running]
 
 

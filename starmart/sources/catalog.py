@@ -44,7 +44,7 @@ def _view_query(layer: Layer, table: StoredTable) -> str:
         return "parquet." + _quoted(f"{layer.root}/{folder}")
 
     def has_data(folder: str | None) -> bool:
-        return bool(folder and Folder(layer.spark, f"{layer.root}/{folder}").data_names())
+        return bool(folder and Folder(layer.spark, f"{layer.root}/{folder}").names())
 
     declared = (f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in table.columns.items())
     branches = [f"SELECT {', '.join(declared)} WHERE false"]

@@ -5,11 +5,13 @@ gives each file to a single task, rewrites line ends inside quotes and skips emp
 files are therefore read as text in ordinary splits, and their lines are put together into records.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.errors import SparkRuntimeException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -17,6 +19,8 @@ from starmart.functions.csv_text import QUOTE, has_open_quote, is_plain_record,
 from starmart.schemas import Table
 from starmart.scratch import materialize
 
+_COMPLAINT = re.compile(r"\[USER_RAISED_EXCEPTION\] (.*?) SQLSTATE")
+
 
 class MalformedCsv(ValueError):
     """A CSV input that can't be loaded."""
@@ -24,13 +28,14 @@ class MalformedCsv(ValueError):
 
 @contextmanager
 def explaining_malformed_csv() -> Iterator[None]:
-    """Turn the failure of a job on ``read_csv`` rows into a ``MalformedCsv`` that names the file."""
+    """Turn the failure of a job on ``read_csv`` rows into a ``MalformedCsv`` naming the file."""
     try:
         yield
-    except SparkRuntimeException as error:
-        if error.getCondition() != "USER_RAISED_EXCEPTION":
-            raise
-        raise MalformedCsv(error.getMessageParameters()["errorMessage"]) from error
+    except (PySparkException, Py4JJavaError) as error:
+        # Spark may wrap the complaint in other errors, but its text always comes through.
+        if complaint := _COMPLAINT.search(str(error)):
+            raise MalformedCsv(complaint[1]) from error
+        raise
 
 
 def write_csv(rows: DataFrame, folder: str) -> None:
@@ -86,21 +91,30 @@ def _records(text: DataFrame) -> DataFrame:
     placed = placed.withColumn("block", F.when(continues, F.col("home")).otherwise(F.col("block")))
 
     in_block = Window.partitionBy("file", "block").orderBy("line")
-    toggles_before = F.count_if("toggles").over(in_block.rowsBetween(Window.unboundedPreceding, -1))
-    numbered = placed.withColumn("starts", toggles_before.bitwiseAND(1) == 0).withColumn(
-        "number", F.count_if("starts").over(in_block)
+    earlier = in_block.rowsBetween(Window.unboundedPreceding, -1)
+    counted = placed.withColumns(
+        {
+            "toggles_before": F.count_if("toggles").over(earlier),
+            "is_header": (F.col("block") == 0) & (F.count("*").over(earlier) == 0),
+        }
     )
-    is_header = (F.col("block") == 0) & (F.col("number") == 1)
+    # Every second toggle opens a record of several lines, and the next one closes it.
+    is_part = F.col("toggles") | (F.col("toggles_before").bitwiseAND(1) == 1)
     own_lines = F.sort_array(F.collect_list(F.struct("line", "value")))["value"]
-    return (
-        numbered.where(~is_header)
-        .groupBy("file", "block", "number")
-        .agg(F.regexp_replace(F.array_join(own_lines, "\n"), r"\r\z", "").alias("record"))
+    joined = (
+        counted.where(is_part)
+        .groupBy("file", "block", F.shiftright("toggles_before", 1))
+        .agg(F.array_join(own_lines, "\n").alias("value"), F.some("is_header").alias("is_header"))
+    )
+    columns = ["file", "value", "is_header"]
+    records = counted.where(~is_part).select(columns).union(joined.select(columns))
+    return records.where(~F.col("is_header")).select(
+        "file", F.regexp_replace("value", r"\r\z", "").alias("record")
     )
 
 
 def _continued_blocks(lines: DataFrame) -> DataFrame:
-    """The blocks that begin inside quotes, with the block where those opened and their last line."""
+    """The blocks that begin inside quotes: where those opened, and the line that closes them."""
     blocks = lines.groupBy("file", "block").agg(
         F.count_if("toggles").alias("toggles"),
         F.coalesce(F.min(F.when(F.col("toggles"), F.col("line"))), F.max("line")).alias(

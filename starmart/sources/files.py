@@ -1,40 +1,42 @@
 """The few file operations that Spark has no API for, on any file system that Hadoop can reach."""
 
 import uuid
+from contextlib import closing
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
+def hadoop_location(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
+    """A path's Hadoop file system, and the path in the form that it takes."""
+    location = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
+
+
 class Folder:
     """A folder on local disk, HDFS or an object store."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.path = path.rstrip("/")
         self._spark = spark
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._hadoop_path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._system, self._location = hadoop_location(spark, path)
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self._spark, f"{self.path}/{name}")
 
     def _child(self, name: str) -> JavaObject:
-        return self._hadoop_path(f"{self.path}/{name}")
+        return self._location.suffix(f"/{name}")
 
     def create(self) -> None:
         """Make the folder, unless it exists."""
-        self._system.mkdirs(self._hadoop_path(self.path))
+        self._system.mkdirs(self._location)
 
     def names(self) -> list[str]:
-        """The names of the folder's entries, sorted; none if it doesn't exist."""
-        folder = self._hadoop_path(self.path)
-        if not self._system.exists(folder):
+        """The names of the entries other than markers and checksums; none without a folder."""
+        if not self._system.exists(self._location):
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(folder))
-
-    def data_names(self) -> list[str]:
-        """The names of the entries that Spark would read: all but markers and checksums."""
-        return [name for name in self.names() if not name.startswith(("_", "."))]
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._location))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def has(self, name: str) -> bool:
         """Whether the folder has an entry of that name."""
@@ -42,20 +44,14 @@ class Folder:
 
     def read_text(self, name: str) -> str:
         """The content of a small UTF-8 file."""
-        stream = self._system.open(self._child(name))
-        try:
+        with closing(self._system.open(self._child(name))) as stream:
             return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
 
     def create_text(self, name: str, text: str) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         unfinished = f".{uuid.uuid4().hex}.tmp"
-        stream = self._system.create(self._child(unfinished), False)
-        try:
+        with closing(self._system.create(self._child(unfinished), False)) as stream:
             stream.write(text.encode())
-        finally:
-            stream.close()
         self.rename(unfinished, name)
 
     def rename(self, name: str, new_name: str) -> None:

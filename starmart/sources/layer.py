@@ -50,17 +50,17 @@ class Layer(Mapping[str, DataFrame]):
     """The tables last published under ``root``, plus the changes made through this object.
 
     Other readers see none of these changes before ``publish``. ``notes`` is a small dictionary that
-    is published together with the tables.
+    is published together with the tables. An earlier ``version`` can be opened for reading.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
         self.spark = spark
         self.root = root.rstrip("/")
         self.tables: dict[str, StoredTable] = {}
         self.notes: dict = {}
         self._opened: dict[tuple[str, str], DataFrame] = {}
         self._manifests = Folder(spark, f"{self.root}/_manifests")
-        self.version = self._latest_version()
+        self.version = version or self._latest_version()
         if self.version:
             manifest = json.loads(self._manifests.read_text(_manifest_name(self.version)))
             self.notes = manifest["notes"]
@@ -100,7 +100,7 @@ class Layer(Mapping[str, DataFrame]):
         self.tables[name] = table
 
     def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table and return them as stored. ``partition_by`` applies to a new table."""
+        """Add rows to a table and return them as stored. ``partition_by`` is for a new table."""
         table = self._table_for(name, rows, partition_by)
         part = Part(self._store(name, rows, table.partition_by))
         self._add(name, table, part)

@@ -87,4 +87,5 @@ def seller_ranks(spark: SparkSession, folder: str) -> DataFrame:
     totals = sellers.seller_totals(StagedStar.from_export(spark, folder))
     standings = totals.select("seller_state", "seller_id", "revenue")
     best_first = [F.desc("revenue"), "seller_id"]
-    return running_totals(standings, ["seller_state"], best_first, rank_in_state=F.lit(1))
+    ranked = running_totals(standings, ["seller_state"], best_first, rank_in_state=F.lit(1))
+    return ranked.drop("rank_in_state_total")

@@ -1,11 +1,13 @@
 """Running a stream into a layer so that every batch takes effect exactly once."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from starmart.scratch import discarding_intermediates
 from starmart.session import tune
 from starmart.sources.layer import Layer
 
@@ -30,6 +32,21 @@ def read_arrivals(
     return spark.readStream.schema(schema).options(**options, maxFileAge="36500d").parquet(folder)
 
 
+@contextmanager
+def _state_settings(spark: SparkSession) -> Iterator[None]:
+    """The settings that a stream copies as it starts.
+
+    Each shuffle partition is a state store that commits with every batch. Spark's default of 200 is
+    too many for a single machine, which gets one per core instead.
+    """
+    partitions, context = "spark.sql.shuffle.partitions", tune(spark, STATE_SETTINGS).sparkContext
+    with ExitStack() as undo:
+        if context.master.startswith("local") and spark.conf.get(partitions, None) is None:
+            spark.conf.set(partitions, context.defaultParallelism)
+            undo.callback(spark.conf.unset, partitions)
+        yield
+
+
 @dataclass(frozen=True)
 class StreamJob:
     """A stream, and how each of its batches changes the layer at ``root``.
@@ -47,16 +64,17 @@ class StreamJob:
 
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` takes the arguments of Spark's ``trigger``."""
-        tune(self.rows.sparkSession, STATE_SETTINGS)
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
         writer = writer.option("checkpointLocation", f"{self.root}/_checkpoints/{self.name}")
-        return (writer.trigger(**trigger) if trigger else writer).start()
+        with _state_settings(self.rows.sparkSession):
+            return (writer.trigger(**trigger) if trigger else writer).start()
 
     def catch_up(self) -> Layer:
         """Process all that has arrived, stop, and return the layer as now published."""
         self.start(availableNow=True).awaitTermination()
         return Layer(self.rows.sparkSession, self.root)
 
+    @discarding_intermediates()
     def _commit(self, batch: DataFrame, number: int) -> None:
         layer = Layer(self.rows.sparkSession, self.root)
         applied = layer.notes.setdefault("last_batch", {})

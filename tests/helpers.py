@@ -26,7 +26,7 @@ def settings(spark, values):
 
 @contextmanager
 def running_selected(request, run):
-    """Start ``run`` on the parameters of a module's selected tests, and give the futures by test id.
+    """Start ``run`` on the parameters of a module's selected tests. Gives futures by test id.
 
     On small tables a query spends most of its time being planned, so several run at once.
     """
@@ -66,7 +66,7 @@ def database_of(folder):
 
 
 def assert_same_rows(actual, folder, statement):
-    """An Arrow table has the columns, types and rows that a statement gives on a folder's tables."""
+    """An Arrow table has the columns, types and rows that a statement gives on a folder."""
     database = database_of(folder)
     found, wanted = database.from_arrow(actual), database.sql(statement)
     assert list(zip(found.columns, found.types)) == list(zip(wanted.columns, wanted.types))

@@ -20,7 +20,8 @@ def test_reach_is_exact_while_the_buyers_fit_a_sketch(spark, rough_export):
     exact = """
         SELECT category, period, count(*) AS items_sold,
             count(DISTINCT customer_unique_id) AS approx_customers
-        FROM delivered_rows, unnest([strftime(date_actual, '%Y-%m'), year::VARCHAR, 'all']) p(period)
+        FROM delivered_rows,
+            unnest([strftime(date_actual, '%Y-%m'), year::VARCHAR, 'all']) p(period)
         GROUP BY ALL"""
     found = queries.approx_customer_reach(spark, rough_export).toArrow()
     assert_same_rows(found, rough_export, with_dependencies(exact))

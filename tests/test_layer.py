@@ -1,9 +1,12 @@
 import random
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
 
 from starmart import scratch
 from starmart.schemas import STAGING
+from starmart.session import side_by_side
 from starmart.sources import catalog
 from starmart.sources.layer import FOLD_COUNT, Layer
 from tests.helpers import rows_of, table_of
@@ -23,6 +26,7 @@ def test_readers_see_changes_only_once_they_are_published(spark, tmp_path):
     reader = Layer(spark, str(tmp_path))
     assert {name: rows_of(rows) for name, rows in reader.items()} == {"a": [("k", 2)], "b": []}
     assert rows_of(before) == [("k", 1)]
+    assert rows_of(Layer(spark, str(tmp_path), version=1)["a"]) == [("k", 1)]
     assert len(reader.unused_folders()) == 1
 
 
@@ -81,3 +85,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert rows_of(stored) == [(0,), (1,), (2,)]
     shared = scratch.shared_folder(spark).removeprefix("file:")
     assert all(shared in path for path in stored.inputFiles())
+
+
+def test_a_job_discards_its_own_intermediate_tables_and_no_others(spark):
+    earlier = scratch.materialize(spark.range(3))
+    with scratch.discarding_intermediates():
+        [own] = side_by_side(spark, scratch.materialize, [earlier])
+        files = [Path(urlparse(path).path) for path in own.inputFiles()]
+        assert files and all(path.exists() for path in files)
+    later = scratch.materialize(earlier)
+    assert not any(path.exists() for path in files)
+    assert earlier.count() == later.count() == 3

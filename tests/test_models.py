@@ -8,7 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.models import delivery, forecast, queries, recommendations, reviews
+from starmart.functions.dates import Calendar
+from starmart.models import delivery, forecast, freight, queries, recommendations, reviews, segments
+from starmart.plans.orders import TIMES
 from starmart.plans.star import StagedStar
 from starmart.session import side_by_side
 from starmart.sources.staging import ParquetExport
@@ -83,7 +85,7 @@ def test_delivery_days_beat_the_median_without_looking_ahead(spark, export):
     assert error_against(median, found.actual_days, found.predicted_days) < 0.8
 
     is_later = F.col("order_purchase_timestamp") >= "2018-07"
-    outcomes = ["order_approved_at", "order_delivered_carrier_date", "order_delivered_customer_date"]
+    outcomes = [TIMES[name] for name in ("approved_at", "shipped_at", "delivered_at")]
     moved = {name: F.when(is_later, "2019-06-01").otherwise(F.col(name)) for name in outcomes}
     again = delivery.delivery_days({**staging, "orders": staging["orders"].withColumns(moved)})
     predicted = again.toPandas().set_index("order_id").predicted_days
@@ -188,6 +190,14 @@ def test_segments_are_tight_and_people_sit_nearest_their_own(spark, export):
     assert ((features - means[own]) ** 2).sum() < 0.35 * (features**2).sum()
 
 
+def test_a_lone_customer_and_a_single_known_freight_are_enough(spark):
+    orders, items = ["o8,c3,created,2018-08-01,,,,"], ["o8,1,p3,s4,,5,6"]
+    staging = sample_shop.staging(spark, orders=orders, order_items=items)
+    star = StagedStar(staging, Calendar(first_day=date(2018, 2, 1)))
+    assert rows_of(segments.customer_segments(star), "customer_unique_id", "segment") == [("u2", 1)]
+    assert rows_of(freight.freight_quotes(star, staging), "predicted_freight") == [(3.0,)]
+
+
 def test_recommendations_are_new_and_beat_the_best_sellers(spark, export):
     bought = "SELECT DISTINCT customer_unique_id, product_id FROM delivered_rows WHERE date_actual"
     owned, later = (set(ask(export, f"{bought} {period}")) for period in (EARLIER, LATER))

@@ -6,7 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
+from starmart.plans.star import StagedStar
 from starmart.reports import queries
+from starmart.sources.staging import ParquetExport
 from tests.helpers import final_plan, settings
 
 TINY_PARTITIONS = {
@@ -26,6 +28,14 @@ def test_a_hot_key_is_split_even_between_two_aggregates_on_it(spark, spread_out,
         assert "skew=true" in final_plan(totals)
 
 
+def test_the_star_splits_its_hot_seller_and_product(spark, rough_export, spread_out):
+    staging = ParquetExport(spark, rough_export)
+    star = StagedStar({**staging, "order_items": staging["order_items"].repartition(8)})
+    with settings(spark, TINY_PARTITIONS | {"spark.sql.shuffle.partitions": "16"}):
+        plan = final_plan(star.sales("order_id", "price"))
+    assert {"seller_id", "product_id"} <= set(re.findall(r"skew=true\) \[(\w+)", plan))
+
+
 def test_revenue_reads_few_columns_and_counts_orders_without_a_shuffle(spark, export, spread_out):
     with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
         plan = final_plan(queries.monthly_revenue_yoy(spark, export))
