@@ -11,7 +11,7 @@ of any length.
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.functions import ColumnOrName, as_column
+from starmart.functions import ColumnOrName, any_of, as_column
 
 QUOTE = '"'
 
@@ -34,13 +34,20 @@ def has_fields(record: ColumnOrName, count: Column) -> Column:
 
 def is_plain_record(line: ColumnOrName, count: int) -> Column:
     """Whether a line is a whole record of ``count`` fields, each wholly quoted or not at all."""
-    return as_column(line).rlike(rf"\A{_PLAIN_FIELD}(?:,{_PLAIN_FIELD}){{{count - 1}}}\r?\z")
+    line = as_column(line)
+    # Most lines need nothing but their commas counted, which is much faster than the pattern.
+    is_bare = ~any_of(line.contains(special) for special in (QUOTE, "\r", "\0"))
+    pattern = rf"\A{_PLAIN_FIELD}(?:,{_PLAIN_FIELD}){{{count - 1}}}\r?\z"
+    return F.when(is_bare, _occurrences(line, ",") == count - 1).otherwise(line.rlike(pattern))
 
 
 def has_open_quote(text: ColumnOrName) -> Column:
     """Whether a text holds an odd number of quotes."""
-    quotes = F.octet_length(text) - F.octet_length(F.replace(text, F.lit(QUOTE)))
-    return quotes.bitwiseAND(1) == 1
+    return _occurrences(text, QUOTE).bitwiseAND(1) == 1
+
+
+def _occurrences(text: ColumnOrName, character: str) -> Column:
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
 
 
 def split_fields(record: ColumnOrName) -> Column:

@@ -22,13 +22,13 @@ def customer_segments(star: Star, segments: int = 5) -> DataFrame:
     many passes don't grow with the number of customers. Everyone then joins the nearest centre.
     """
     people = materialize(customer_activity(star))
-    if people.isEmpty():
-        return people.withColumn("segment", F.lit(1))
     features = _scaled_features(people)
     cell = F.array(*(F.floor(value * CELLS_PER_DEVIATION) for value in features)).alias("cell")
     centre = array_to_vector(F.array(*map(F.avg, features))).alias("features")
     # Sorted, so that a seed picks the same starting cells in every run.
     cells = materialize(people.groupBy(cell).agg(centre, F.count("*").alias("people")).sort("cell"))
+    if len(cells.take(2)) < 2:
+        return people.withColumn("segment", F.lit(1))
 
     def fit(seed: int) -> KMeansModel:
         settings = {"initMode": "random", "maxIter": 30, "tol": 0.005}

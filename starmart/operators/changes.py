@@ -1,0 +1,31 @@
+"""Reading a table that is kept as a first load and later batches of changes."""
+
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmart.functions import all_of
+from starmart.operators.joins import union_all
+
+
+def current_rows(
+    batches: Sequence[DataFrame], replaced: Mapping[int, DataFrame], key: Sequence[str]
+) -> DataFrame:
+    """The rows of the batches, oldest first, without those that a later batch replaces.
+
+    ``replaced`` holds, by a batch's position, the keys whose earlier rows it replaces. In a key,
+    null equals null.
+    """
+    last = max(replaced, default=0)
+    if not last:
+        return union_all(batches)
+    stored = _numbered(dict(enumerate(batches[:last]))).alias("stored")
+    later = _numbered(replaced).groupBy(*key).agg(F.max("_batch").alias("_batch")).alias("later")
+    same_key = all_of(F.col(f"stored.{name}").eqNullSafe(F.col(f"later.{name}")) for name in key)
+    outdated = same_key & (F.col("stored._batch") < F.col("later._batch"))
+    return union_all([stored.join(later, outdated, "left_anti").drop("_batch"), *batches[last:]])
+
+
+def _numbered(batches: Mapping[int, DataFrame]) -> DataFrame:
+    return union_all(rows.withColumn("_batch", F.lit(number)) for number, rows in batches.items())

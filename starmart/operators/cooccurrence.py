@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
+from starmart.operators.ranking import PLACE, pin_sorted
 from starmart.scratch import materialize
 
 # Partners per join key. Larger baskets are cut into tiles of about this size for separate tasks.
@@ -16,9 +17,14 @@ TILE_SIZE = 1024
 
 
 def shared_baskets(members: DataFrame) -> DataFrame:
-    """The stored rows of baskets with at least two items, with the basket's ``size``."""
+    """The stored rows of baskets with at least two items, with the basket's ``size``.
+
+    Each ``basket`` becomes a number from 0, and a larger basket always has a larger number.
+    """
     sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
-    return materialize(lookup(members, sizes.where(F.col("size") > 1), "basket"))
+    numbered = pin_sorted(sizes.where(F.col("size") > 1), ["size"])
+    rows = lookup(members, numbered, "basket")
+    return materialize(rows.select(F.col(PLACE).alias("basket"), "item", "size"))
 
 
 def repeated_pairs(shared: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -27,18 +33,17 @@ def repeated_pairs(shared: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     Of two shared baskets, the smaller is the largest basket of neither item, so the pair is found
     there. The one shared basket that can be missed is the smaller of the two items' largest.
     """
-    lesser = materialize(_lesser_baskets(shared, _largest_baskets(shared)))
+    lesser = materialize(_lesser_baskets(shared))
     partners = lesser.withColumnsRenamed({"item": "partner", "largest": "partner_largest"})
+    hosts_partner = F.col("largest") < F.col("partner_largest")
     found = (
         _meet(lesser, partners, tile_size)
         .where(F.col("item") < F.col("partner"))
         .groupBy(
             "item",
             "partner",
-            F.least("largest", "partner_largest")["basket"].alias("basket"),
-            F.when(F.col("largest") < F.col("partner_largest"), F.col("partner"))
-            .otherwise(F.col("item"))
-            .alias("guest"),
+            F.least("largest", "partner_largest").alias("basket"),
+            F.when(hosts_partner, F.col("partner")).otherwise(F.col("item")).alias("guest"),
         )
         .count()
     )
@@ -56,41 +61,30 @@ def neighbour_counts(shared: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame
 
     These are the rest of its largest basket, plus the items of its other baskets that aren't in it.
     """
-    largest = _largest_baskets(shared)
-    partners = shared.select("basket", F.col("item").alias("partner"))
+    partners = shared.withColumnRenamed("item", "partner")
     elsewhere = (
-        _meet(_lesser_baskets(shared, largest), partners, tile_size)
+        _meet(_lesser_baskets(shared), partners, tile_size)
         .where(F.col("item") != F.col("partner"))
-        .select("item", "largest.basket", "partner")
+        .select("item", F.col("largest").alias("basket"), "partner")
         .distinct()
-        .join(partners.withColumn("counted", F.lit(True)), ["basket", "partner"], "left")
-        .where(F.col("counted").isNull())
+        .join(partners, ["basket", "partner"], "left")
+        .where(F.isnull("size"))
     )
-    counts = largest.select("item", (F.col("largest.size") - 1).alias("neighbours"))
+    counts = shared.groupBy("item").agg((F.max("size") - 1).alias("neighbours"))
     counts = counts.unionByName(elsewhere.select("item", F.lit(1).alias("neighbours")))
     return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
 
 
-def _largest_baskets(shared: DataFrame) -> DataFrame:
-    return shared.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("largest"))
-
-
-def _lesser_baskets(shared: DataFrame, largest: DataFrame) -> DataFrame:
-    rows = lookup(shared.select("basket", "item"), largest, "item")
-    return rows.where(F.col("basket") != F.col("largest.basket"))
+def _lesser_baskets(shared: DataFrame) -> DataFrame:
+    """Each item's rows outside its ``largest`` basket."""
+    largest = shared.groupBy("item").agg(F.max("basket").alias("largest"))
+    return lookup(shared, largest, "item").where(F.col("basket") < F.col("largest"))
 
 
 def _meet(items: DataFrame, partners: DataFrame, tile_size: int) -> DataFrame:
     """Join items to the partners in their basket. A partner sits in one tile; items visit all."""
-    tiles = partners.groupBy("basket").agg(F.ceil(F.count("*") / tile_size).alias("tiles"))
-    tiles = tiles.where(F.col("tiles") > 1)
-    count = F.coalesce("tiles", F.lit(1))
-    seated = lookup(partners, tiles, "basket", "left").withColumn(
-        "tile", F.pmod(F.xxhash64("partner"), count)
-    )
-    visiting = lookup(items, tiles, "basket", "left").withColumn(
-        "tile", F.explode(F.sequence(F.lit(0), count - 1))
-    )
+    tiles = F.ceil(F.col("size") / tile_size)
+    seated = partners.withColumn("tile", F.pmod(F.xxhash64("partner"), tiles)).drop("size")
+    visiting = items.withColumn("tile", F.explode(F.sequence(F.lit(0), tiles - 1)))
     # Shuffled on purpose: after a broadcast, a basket's pairs would all arise in the same task.
-    seated = seated.drop("tiles").hint("shuffle_hash")
-    return visiting.drop("tiles").join(seated, ["basket", "tile"])
+    return visiting.join(seated.hint("shuffle_hash"), ["basket", "tile"])

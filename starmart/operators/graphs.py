@@ -5,10 +5,10 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import PLACE, pin
-from starmart.operators.skew import HOT_ROWS, partitioned_by
+from starmart.operators.skew import HOT_ROWS, salted_join
 from starmart.scratch import materialize
 
-STEPS_PER_CHECKPOINT = 4
+STEPS_PER_CHECKPOINT = 5
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -69,9 +69,8 @@ def basket_pagerank(
 ) -> DataFrame:
     """The PageRank ``score`` per ``item``. An edge weighs as many baskets as its items share.
 
-    ``shared`` has a row per ``basket`` and ``item``, with a ``size`` of at least 2. The edges are
-    never built. Items pay into their baskets and draw each basket's sum, so a step is linear in the
-    rows of ``shared``, and shuffles only the sums.
+    ``shared`` comes from ``cooccurrence.shared_baskets``. The edges are never built. Items pay into
+    their baskets and draw each basket's sum, so a step is linear in the rows of ``shared``.
     """
     items = pin(
         shared.groupBy("item").agg(
@@ -84,15 +83,13 @@ def basket_pagerank(
     paid = F.sum(F.col("score") * F.col("share")).alias("paid")
     drawn = ((1 - damping) * even_share + damping * F.sum("paid")).alias("score")
     scores = items.select("node", F.lit(even_share).alias("score"))
-    with (
-        partitioned_by(links, "node", hot_rows) as from_nodes,
-        partitioned_by(links.drop("share"), "pool", hot_rows) as from_pools,
-    ):
-        for steps_left in reversed(range(steps)):
-            pooled = from_nodes(scores).groupBy("pool").agg(paid)
-            scores = from_pools(pooled).groupBy("node").agg(drawn)
-            if steps_left % STEPS_PER_CHECKPOINT == 0:
-                scores = materialize(scores)
+    from_nodes = salted_join(links, "node", hot_rows)
+    from_pools = salted_join(links.drop("share"), "pool", hot_rows)
+    for steps_left in reversed(range(steps)):
+        pooled = from_nodes(scores).groupBy("pool").agg(paid)
+        scores = from_pools(pooled).groupBy("node").agg(drawn)
+        if steps_left % STEPS_PER_CHECKPOINT == 0:
+            scores = materialize(scores)
     return items.join(scores, "node").select("item", "score")
 
 
@@ -101,9 +98,8 @@ def _payment_links(shared: DataFrame, items: DataFrame) -> DataFrame:
 
     A private pool per item, with a negative share, takes back what it would draw from itself.
     """
-    pools = pin(shared.select("basket").distinct()).select("basket", F.col(PLACE).alias("pool"))
-    public = lookup(lookup(shared, items, "item"), pools, "basket").select(
-        "node", "pool", (1 / F.col("weight")).alias("share")
+    public = lookup(shared, items, "item").select(
+        "node", F.col("basket").alias("pool"), (1 / F.col("weight")).alias("share")
     )
     private = items.select("node", -1 - F.col("node"), -F.col("baskets") / F.col("weight"))
     return materialize(public.union(private))

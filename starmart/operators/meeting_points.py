@@ -35,7 +35,8 @@ def geometric_medians(sites: DataFrame, key: str) -> DataFrame:
     sites = materialize(sites.select(key, "position", "weight"))
     summaries = _summaries(sites, key)
     found = summaries.groupBy(key).applyInPandas(_search(key), summaries.drop("weight").schema)
-    points = found.select(key, F.struct(*AXES).alias("point"))
+    # Stored, because a search that is repeated after a failure may round its way to another point.
+    points = materialize(found.select(key, F.struct(*AXES).alias("point")))
     km = geo.distance_km("position", "point")
     return (
         lookup(sites, points, key)

@@ -1,13 +1,13 @@
 """Finding the keys that hold too many rows for one task, and spreading those rows out."""
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 HOT_ROWS = 100_000
 MAX_HOT_KEYS = 10_000
+SALTS_PER_PARTITION = 4
 
 
 def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> list:
@@ -20,29 +20,24 @@ def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> list:
     return [row[key] for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
-@contextmanager
-def partitioned_by(
+def salted_join(
     rows: DataFrame, key: str, hot_rows: int = HOT_ROWS
-) -> Iterator[Callable[[DataFrame], DataFrame]]:
-    """Shuffle and cache ``rows`` once, for a loop that joins them on ``key`` again and again.
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that joins a table with one row per ``key`` to ``rows``, for use in a loop.
 
-    Yields a function that joins a table to the rows without moving them. The rows of a hot key are
-    salted over all partitions, and the table's row for that key is sent to each.
+    The rows of a hot key are salted over all partitions, and the table's row for that key is sent
+    to each. All these joins in one query share a single shuffle of ``rows``.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     hot = hot_keys(rows, key, hot_rows)
-    on = [key, "_salt"] if hot else [key]
-    salts = F.when(F.col(key).isin(hot), 4 * partitions).otherwise(1)
-    if hot:
-        rows = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
-    placed = rows.repartition(partitions, *on).sortWithinPartitions(*on).persist()
+    if not hot:
+        return lambda table: rows.join(table.hint("shuffle_hash"), key)
+
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = F.when(F.col(key).isin(hot), SALTS_PER_PARTITION * partitions).otherwise(1)
+    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
 
     def join(table: DataFrame) -> DataFrame:
-        if hot:
-            table = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-        return placed.join(table.hint("merge"), on).drop("_salt")
-
-    try:
-        yield join
-    finally:
-        placed.unpersist()
+        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        return salted.join(copies.hint("shuffle_hash"), [key, "_salt"]).drop("_salt")
+
+    return join

@@ -38,7 +38,7 @@ def run_full_refresh(
     """Rebuild the layers ``staging``, ``warehouse``, ``reports`` and ``audit`` under ``output``.
 
     If the warehouse is refused, it and the reports stay as they were. The audit then describes the
-    refused batch and says that it was not published.
+    refused batch, says that it was not published, and lists the faults in its layer's notes.
     """
     staging = Layer(tune(spark), f"{output}/staging")
     load_csv_folder(staging, csv_folder, file_names)
@@ -62,7 +62,9 @@ def run_full_refresh(
         )
         for section, counts in sections.items()
     )
-    stored = Layer(spark, f"{output}/audit").publish_table("audit", audit.hint("rebalance"))
+    audits = Layer(spark, f"{output}/audit")
+    audits.notes["faults"] = [fault._asdict() for fault in refresh.faults]
+    stored = audits.publish_table("audit", audit.hint("rebalance"))
     return FullRefresh(refresh.warehouse, refresh.faults, stored)
 
 

@@ -18,7 +18,7 @@ from starmart.operators.ranking import number_pinned, pin_sorted
 from starmart.plans.dimensions import next_key
 from starmart.plans.payments import payment_rollup
 from starmart.schemas import FACT, MONEY, STAGING, WAREHOUSE, natural_key, surrogate_key
-from starmart.sources.layer import Layer
+from starmart.sources.layer import Layer, Layout
 from starmart.sources.staging import Staging
 
 FACT_KEY = surrogate_key(FACT)
@@ -32,6 +32,7 @@ ORDER_DIMENSIONS = ("dim_order_status", "dim_payment_type", "dim_customer")
 # The fact has a folder per purchase month (yyyymm) and is sorted by seller within it, so folders
 # and Parquet statistics do the work of indexes. The other columns make the order total.
 MONTH = "purchase_month"
+LAYOUT = Layout(partition_by=[MONTH], sorted_by=["seller_sk"])
 WITHIN_SELLER = [
     "date_sk",
     "order_id",

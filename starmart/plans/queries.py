@@ -147,6 +147,7 @@ def fact_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the change log into a new copy of the warehouse, and return its fact."""
     export = ParquetExport(spark, folder)
     warehouse = draft_warehouse(open_output(spark), export)
+    warehouse.publish()
     incremental.merge_order_changes(warehouse, export, export.order_updates())
     rows = StoredStar(warehouse).sales(
         "order_id",

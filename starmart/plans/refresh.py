@@ -104,7 +104,7 @@ def write_fact(warehouse: Layer, staging: Staging) -> DataFrame:
     """Write the fact against the stored dimensions, and return its candidates for validation."""
     keyed = item_fact.keyed_candidates(staging, warehouse)
     candidates = item_fact.in_storage_order(keyed, calendar_of(warehouse))
-    warehouse.write(FACT, item_fact.fact_rows(candidates), partition_by=[item_fact.MONTH])
+    warehouse.write(FACT, item_fact.fact_rows(candidates), item_fact.LAYOUT)
     return candidates
 
 

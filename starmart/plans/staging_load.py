@@ -59,9 +59,9 @@ def export_csv_folder(staging: Staging, folder: str) -> None:
 def judge_files(files: DataFrame) -> DataFrame:
     """Decide for each landed file whether it can be loaded.
 
-    In place of ``content``, a file gets its ``status`` (ok, malformed or unknown_table), its
-    ``first_bad_record`` if malformed, and its ``records`` and their ``record_count`` if ok. The
-    header is record 0; it only has to close its quotes.
+    A file gets its ``status`` (ok, malformed or unknown_table) and, if malformed, its
+    ``first_bad_record``. An ok file has its ``records`` and their ``record_count`` in place of its
+    ``content``. The header is record 0; it only has to close its quotes.
     """
     widths = F.create_map(
         *(F.lit(value) for name, table in STAGING.items() for value in (name, len(table.fields)))
@@ -92,9 +92,15 @@ def judge_files(files: DataFrame) -> DataFrame:
         F.when(status == OK, after_header.cast("bigint")).alias("record_count"),
         F.when(status == "malformed", F.col("bad_position") - 1).alias("first_bad_record"),
         F.when(status == OK, F.slice("records", 2, after_header)).alias("records"),
+        F.when(status != OK, F.col("content")).alias("content"),
     )
 
 
+def refused_files(judged: DataFrame) -> DataFrame:
+    """The files that can't be loaded, with the reason and the content that needs repair."""
+    return judged.where(F.col("status") != OK).select(*AUDIT_COLUMNS, "content")
+
+
 def file_records(judged: DataFrame) -> DataFrame:
     """One row per record of the ok files, numbered from 1 in each, with its ``fields``."""
     return judged.select("file_id", "table_name", F.posexplode("records")).select(
@@ -127,6 +133,6 @@ def load_landed_files(staging: Layer, files: DataFrame) -> DataFrame:
     judged = materialize(judge_files(files))
     staging.reset(STAGING.values())
     records = store_records(staging, file_records(judged))
-    staging.write(REFUSED_FILES, judged.where(F.col("status") != OK).select(AUDIT_COLUMNS))
+    staging.write(REFUSED_FILES, refused_files(judged))
     staging.publish()
     return records

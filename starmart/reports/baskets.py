@@ -26,7 +26,8 @@ def product_pairs(star: Star) -> DataFrame:
     pairs = repeated_pairs(shared_baskets(baskets)).toDF("product_a", "product_b", "pair_orders")
     for side in "ab":
         pairs = lookup(pairs, orders.toDF(f"product_{side}", f"orders_{side}"), f"product_{side}")
-    lift = F.col("pair_orders") / F.col("orders_a") * (all_orders / F.col("orders_b"))
+    together, alone = (F.col(name).cast("double") for name in ("pair_orders", "orders_a"))
+    lift = together * all_orders / (alone * F.col("orders_b"))
     return pairs.select(
         "product_a", "product_b", "pair_orders", "orders_a", "orders_b", lift.alias("lift")
     )

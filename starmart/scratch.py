@@ -11,6 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.files import hadoop_location
 
+# Dictionaries take a third of the writing time, which a copy that is soon dropped never repays.
+QUICK_PARQUET = {"parquet.enable.dictionary": False}
+
 _SETUP = threading.Lock()
 _CLEAN_UP: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
 
@@ -44,8 +47,7 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
-    # Dictionaries take a third of the writing time, which a copy that is soon dropped never repays.
-    rows.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(folder)
+    rows.write.options(**QUICK_PARQUET).partitionBy(*partition_by).parquet(folder)
     # The write fails on a folder that exists, so only a folder that it has made is ever removed.
     if clean_up := _CLEAN_UP.get():
         system, made_here = hadoop_location(spark, folder)

@@ -1,39 +1,48 @@
 """A layer: a set of Parquet tables that readers see change together or not at all.
 
-Every write goes to a new folder. A numbered manifest lists the folders that make up each table,
-and creating the next manifest is the only step that publishes anything. A job that stops or is
-refused leaves folders that no manifest lists, which readers never see.
+Plain Parquet has no transactions, so every write goes to a new folder, and a numbered JSON manifest
+lists the folders of each table. Creating the next manifest is the only step that publishes
+anything. A job that stops or is refused leaves folders that readers never see.
 
-A change to a table is stored as one more folder, with the keys whose earlier rows it replaces, so
-it costs as much as the change and not as much as the table.
+A change to a table is one more folder, so it costs as much as the change and not as the table.
 """
 
 import json
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.functions import all_of
+from starmart.operators.changes import current_rows
 from starmart.operators.joins import union_all
 from starmart.schemas import Table
 from starmart.scratch import new_folder
 from starmart.sources.files import Folder
 
-# So many changes of one generation are folded into one of the next. A row is thus rewritten, and
-# a table made of, only logarithmically many folders.
+# So many folders with equally many changes are merged into one, to keep a stream's tables readable.
 FOLD_COUNT = 8
 
 
 @dataclass
 class Part:
-    """A folder of rows, and the folder of keys whose earlier rows they replace, if any."""
+    """A folder of rows, the folder of keys whose earlier rows they replace, and its changes."""
 
     rows: str
     replaces: str | None = None
-    generation: int = 0
+    changes: int = 1
+
+
+class Layout(NamedTuple):
+    """The columns that name a table's subfolders, and those by which its writers sort its files."""
+
+    partition_by: Sequence[str] = ()
+    sorted_by: Sequence[str] = ()
+
+
+PLAIN = Layout()
 
 
 @dataclass
@@ -41,7 +50,7 @@ class StoredTable:
     """What the manifest says of a table. ``parts`` run from oldest to newest."""
 
     columns: dict[str, str]
-    partition_by: list[str] = field(default_factory=list)
+    layout: Layout = PLAIN
     key: list[str] = field(default_factory=list)
     parts: list[Part] = field(default_factory=list)
 
@@ -66,7 +75,8 @@ class Layer(Mapping[str, DataFrame]):
             self.notes = manifest["notes"]
             for name, table in manifest["tables"].items():
                 parts = [Part(**part) for part in table["parts"]]
-                self.tables[name] = StoredTable(**table | {"parts": parts})
+                layout = Layout(*table["layout"])
+                self.tables[name] = StoredTable(table["columns"], layout, table["key"], parts)
 
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self.tables))
@@ -93,16 +103,15 @@ class Layer(Mapping[str, DataFrame]):
             columns = {column.name: column.type for column in table.fields}
             self.tables.setdefault(table.name, StoredTable(columns))
 
-    def write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+    def write(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> None:
         """Create a table, or replace all of its content."""
-        table = StoredTable(dict(rows.dtypes), list(partition_by))
-        table.parts.append(Part(self._store(name, rows, partition_by)))
-        self.tables[name] = table
-
-    def append(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
-        """Add rows to a table and return them as stored. ``partition_by`` is for a new table."""
-        table = self._table_for(name, rows, partition_by)
-        part = Part(self._store(name, rows, table.partition_by))
+        part = Part(self._store(name, rows, layout))
+        self.tables[name] = StoredTable(dict(rows.dtypes), layout, parts=[part])
+
+    def append(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> DataFrame:
+        """Add rows to a table and return them as stored. ``layout`` is for a new table."""
+        table = self._table_for(name, rows, layout)
+        part = Part(self._store(name, rows, table.layout))
         self._add(name, table, part)
         return self._read(table, part.rows, table.columns)
 
@@ -117,7 +126,7 @@ class Layer(Mapping[str, DataFrame]):
         table, key = self._table_for(name, rows), list(key)
         if table.key not in ([], key):
             raise ValueError(f"{name} is keyed by {table.key}, not by {key}")
-        part = Part(self._store(name, rows, table.partition_by))
+        part = Part(self._store(name, rows, table.layout))
         if table.parts:
             own_keys = replaced is None
             part.replaces = part.rows if own_keys else self._store(name, replaced.select(key))
@@ -149,7 +158,7 @@ class Layer(Mapping[str, DataFrame]):
         return [f"{self.root}/{folder}" for folder in stored if folder not in used]
 
     def _latest_version(self) -> int:
-        """Versions have no gaps, so a search by doubling finds the last without a listing."""
+        """A stream leaves too many manifests to list. They have no gaps, so a few probes do."""
         found, step = 0, 1
         while step:
             if self._manifests.has(_manifest_name(found + step)):
@@ -158,37 +167,35 @@ class Layer(Mapping[str, DataFrame]):
                 step //= 2
         return found
 
-    def _table_for(
-        self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()
-    ) -> StoredTable:
+    def _table_for(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> StoredTable:
         """The table of that name, which the rows must fit, or else a new one made for them."""
-        table = self.tables.get(name, StoredTable(dict(rows.dtypes), list(partition_by)))
+        table = self.tables.get(name, StoredTable(dict(rows.dtypes), layout))
         if dict(rows.dtypes) != table.columns:
             raise ValueError(f"{name} has the columns {table.columns}, not {dict(rows.dtypes)}")
         return table
 
     def _add(self, name: str, table: StoredTable, part: Part) -> None:
-        table.parts.append(part)
-        self.tables[name] = table
-        self._fold(name, table)
-
-    def _fold(self, name: str, table: StoredTable) -> None:
-        """Merge the newest changes while they are of one generation. The first part stays."""
-        while len(table.parts) > FOLD_COUNT:
-            newest = table.parts[-FOLD_COUNT:]
-            if newest[0].generation != newest[-1].generation:
-                return
-            rows = self._current_rows(table, newest).hint("rebalance", *table.partition_by)
-            merged = Part(self._store(name, rows, table.partition_by))
-            merged.generation = newest[0].generation + 1
-            keys = [self._read(table, part.replaces, table.key) for part in newest if part.replaces]
-            if keys:
-                merged.replaces = self._store(name, union_all(keys).distinct())
-            table.parts[-FOLD_COUNT:] = [merged]
-
-    def _store(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        """Add a part, and merge the newest ones if they are due. The first load stays as it is."""
+        self.tables[name], parts = table, table.parts
+        parts.append(part)
+        while len(parts) > FOLD_COUNT and parts[-FOLD_COUNT].changes == parts[-1].changes:
+            parts[-FOLD_COUNT:] = [self._merged(name, table, parts[-FOLD_COUNT:])]
+
+    def _merged(self, name: str, table: StoredTable, parts: list[Part]) -> Part:
+        partition_by, sorted_by = table.layout
+        rows = self._current_rows(table, parts).hint("rebalance", *partition_by)
+        if sorted_by:
+            rows = rows.sortWithinPartitions(*partition_by, *sorted_by)
+        keys = self._replaced_keys(table, parts).values()
+        return Part(
+            rows=self._store(name, rows, table.layout),
+            replaces=self._store(name, union_all(keys).distinct()) if keys else None,
+            changes=sum(part.changes for part in parts),
+        )
+
+    def _store(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> str:
         folder = f"data/{name}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*partition_by).parquet(f"{self.root}/{folder}")
+        rows.write.partitionBy(*layout.partition_by).parquet(f"{self.root}/{folder}")
         return folder
 
     def _read(self, table: StoredTable, folder: str, columns: Iterable[str]) -> DataFrame:
@@ -199,36 +206,20 @@ class Layer(Mapping[str, DataFrame]):
             self._opened[folder, schema] = reader.parquet(f"{self.root}/{folder}")
         return self._opened[folder, schema]
 
-    def _current_rows(self, table: StoredTable, parts: list[Part]) -> DataFrame:
-        """The rows of ``parts`` that no later one of them replaces."""
-        if not parts:
-            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
-            return self.spark.range(1).select(*nulls).limit(0)
-        stored = [self._read(table, part.rows, table.columns) for part in parts]
-        replaced = {
+    def _replaced_keys(self, table: StoredTable, parts: list[Part]) -> dict[int, DataFrame]:
+        return {
             number: self._read(table, part.replaces, table.key)
             for number, part in enumerate(parts)
-            if number and part.replaces
+            if part.replaces
         }
-        if replaced:
-            exposed = dict(enumerate(stored[: max(replaced)]))
-            stored[: max(replaced)] = [_not_replaced(exposed, replaced, table.key)]
-        return union_all(stored).select(*table.columns)
-
-
-def _not_replaced(
-    rows: Mapping[int, DataFrame], replaced: Mapping[int, DataFrame], key: list[str]
-) -> DataFrame:
-    """The rows of numbered parts, without those whose key a part with a higher number replaces."""
-
-    def numbered(parts: Mapping[int, DataFrame]) -> DataFrame:
-        return union_all(part.withColumn("_part", F.lit(number)) for number, part in parts.items())
 
-    last = numbered(replaced).groupBy(key).agg(F.max("_part").alias("_part"))
-    same_key = (F.col(f"stored.{name}").eqNullSafe(F.col(f"later.{name}")) for name in key)
-    outdated = all_of(same_key) & (F.col("stored._part") < F.col("later._part"))
-    current = numbered(rows).alias("stored").join(last.alias("later"), outdated, "left_anti")
-    return current.drop("_part")
+    def _current_rows(self, table: StoredTable, parts: list[Part]) -> DataFrame:
+        if not parts:
+            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
+            return self.spark.range(1).select(*nulls).limit(0)
+        batches = [self._read(table, part.rows, table.columns) for part in parts]
+        rows = current_rows(batches, self._replaced_keys(table, parts), table.key)
+        return rows.select(*table.columns)
 
 
 def _manifest_name(version: int) -> str:

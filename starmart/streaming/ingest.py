@@ -5,11 +5,11 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup, union_all
 from starmart.plans.staging_load import (
-    AUDIT_COLUMNS,
     OK,
     REFUSED_FILES,
     file_records,
     judge_files,
+    refused_files,
     store_records,
 )
 from starmart.quality.audits import row_counts
@@ -26,7 +26,7 @@ def ingest_csv_files(files: DataFrame, root: str) -> StreamJob:
 
     A file with the same table and content as one loaded before, at any time, is skipped. The table
     ``file_ledger`` remembers each ok file by the SHA-256 of its content, and whether it was loaded.
-    All other files are listed in ``refused_files``.
+    All other files are set aside in ``refused_files``.
     """
 
     def ingest(layer: Layer, batch: DataFrame) -> None:
@@ -43,7 +43,7 @@ def ingest_csv_files(files: DataFrame, root: str) -> StreamJob:
         entries = entries.select("file_id", "table_name", "fingerprint", loaded)
         resent = layer.append(FILE_LEDGER, entries).where(~F.col("loaded"))
         store_records(layer, file_records(accepted.join(resent, "file_id", "left_anti")))
-        layer.append(REFUSED_FILES, judged.where(F.col("status") != OK).select(AUDIT_COLUMNS))
+        layer.append(REFUSED_FILES, refused_files(judged))
 
     return StreamJob("csv_ingest", files, root, ingest)
 

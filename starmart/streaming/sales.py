@@ -39,7 +39,7 @@ def load_fact(items: DataFrame, staging: Staging, warehouse: Layer) -> StreamJob
         ordered = batch.join(headers, "order_id")
         candidates = item_fact.with_surrogate_keys(ordered, warehouse, *item_fact.ITEM_DIMENSIONS)
         rows = item_fact.added_fact_rows(layer, item_fact.in_storage_order(candidates, calendar))
-        layer.append(FACT, rows, partition_by=[item_fact.MONTH])
+        layer.append(FACT, rows, item_fact.LAYOUT)
 
     return StreamJob(FACT, item_fact.typed_items(items), warehouse.root, append)
 

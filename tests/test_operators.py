@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions import geo
 from starmart.operators import constraints, cooccurrence, dedup, graphs, ranking, sequences
 from starmart.operators.meeting_points import geometric_medians
-from starmart.operators.skew import hot_keys, partitioned_by
+from starmart.operators.skew import hot_keys, salted_join
 from starmart.operators.spatial import nearest_and_within
 from tests.helpers import rows_of, table_of
 
@@ -67,11 +67,11 @@ def test_medians_are_exact_for_hot_and_ordinary_keys(spark, draw):
         assert {key: (median, count) for key, median, count in medians} == expected
 
 
-def test_a_cached_join_side_spreads_its_hot_key(spark):
+def test_a_salted_join_spreads_its_hot_key(spark):
     rows = spark.range(900).select(F.greatest(F.col("id") - 599, F.lit(0)).alias("key"), "id")
     table = spark.range(301).select(F.col("id").alias("key"), (-F.col("id")).alias("value"))
-    with partitioned_by(rows, "key", hot_rows=100) as join:
-        joined = join(table).withColumn("task", F.spark_partition_id()).collect()
+    join = salted_join(rows, "key", hot_rows=100)
+    joined = join(table).withColumn("task", F.spark_partition_id()).collect()
     assert sorted(row.id for row in joined if row.value == -row.key) == list(range(900))
     assert max(Counter(row.task for row in joined).values()) < 400
 
