@@ -97,33 +97,21 @@ def running_totals(
     return summed.drop(SLICE, PLACE, "_piece", "_before", "_total")
 
 
-def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, hot: Sequence) -> DataFrame:
+def exact_medians(rows: DataFrame, keys: Sequence[str], value: str, hot: bool = True) -> DataFrame:
     """Per group, the ``median`` of the non-null values and their number, ``value_count``.
 
-    For an even number of values the median is the mean of the two in the middle. ``hot`` lists the
-    values of the first key whose groups are too large for a task (see ``skew.hot_keys``). Those
-    groups are sorted in slices, and all others by a plain window.
+    For an even number of values the median is the mean of the two in the middle. Groups that are
+    known not to be ``hot`` (see ``skew.hot_keys_apart``) need no slices, and get a plain window.
     """
     values = rows.select(*keys, value).where(F.isnotnull(value))
-    is_hot = F.col(keys[0]).isin(list(hot))
-    rising = Window.partitionBy(*keys).orderBy(value)
-    whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = values.where(~is_hot | F.isnull(keys[0])).withColumns(
-        {
-            "count": F.lit(1),
-            "seen": F.row_number().over(rising),
-            "seen_total": F.count("*").over(whole),
-        }
-    )
-    medians = _middle(ranked, keys, value)
     if hot:
-        frequencies = values.where(is_hot).groupBy(*keys, value).count()
+        frequencies = values.groupBy(*keys, value).count()
         ranked = running_totals(frequencies, keys, [value], seen=F.col("count"))
-        medians = medians.unionByName(_middle(ranked, keys, value))
-    return medians
-
-
-def _middle(ranked: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    else:
+        rising = Window.partitionBy(*keys).orderBy(value)
+        whole = rising.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        ranks = {"seen": F.row_number().over(rising), "seen_total": F.count("*").over(whole)}
+        ranked = values.withColumns({"count": F.lit(1), **ranks})
     seen, half = F.col("seen"), F.col("seen_total") / 2
     middle = ranked.where(half.between(seen - F.col("count"), seen))
     return middle.groupBy(*keys).agg(

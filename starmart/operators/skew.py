@@ -20,6 +20,21 @@ def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> list:
     return [row[key] for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
 
 
+def hot_keys_apart(
+    rows: DataFrame, key: str, job: Callable[[DataFrame, bool], DataFrame], hot_rows: int = HOT_ROWS
+) -> DataFrame:
+    """Run a per-key job on the ordinary keys and on the hot keys, and stack the results.
+
+    The job is told whether its keys are hot, so that only those pay for being spread out.
+    """
+    hot = hot_keys(rows, key, hot_rows)
+    if not hot:
+        return job(rows, False)
+    is_hot = F.col(key).isin(hot)
+    ordinary = job(rows.where(~is_hot | F.isnull(key)), False)
+    return ordinary.unionByName(job(rows.where(is_hot), True))
+
+
 def salted_join(
     rows: DataFrame, key: str, hot_rows: int = HOT_ROWS
 ) -> Callable[[DataFrame], DataFrame]:

@@ -9,7 +9,7 @@ from starmart.functions.text import name_key
 from starmart.operators.dedup import filled, label_of_largest
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.ranking import exact_medians
-from starmart.operators.skew import hot_keys
+from starmart.operators.skew import hot_keys_apart
 from starmart.schemas import STAGING
 from starmart.scratch import materialize
 from starmart.sources.staging import Staging
@@ -33,15 +33,21 @@ def zip_coordinates(geolocation: DataFrame) -> DataFrame:
 
     A median is not pulled away by the points that have lost their minus sign.
     """
-    on_globe = (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
+    return hot_keys_apart(map_rows(geolocation), ZIP, _median_points)
+
+
+def _median_points(rows: DataFrame, hot: bool) -> DataFrame:
     axes = ["latitude", "longitude"]
-    rows = map_rows(geolocation).select(ZIP, *axes)
-    points = keep_readable(rows, dict.fromkeys(axes, "number")).where(on_globe).distinct()
-    values = points.select(
+    on_globe = (F.abs("latitude") <= 90) & (F.abs("longitude") <= 180)
+    points = keep_readable(rows.select(ZIP, *axes), dict.fromkeys(axes, "number")).where(on_globe)
+    if not hot:
+        # This one shuffle serves all the steps that follow.
+        points = points.repartition(ZIP)
+    values = points.distinct().select(
         ZIP, F.posexplode(F.array(*axes).cast("array<double>")).alias("axis", "degrees")
     )
     return (
-        exact_medians(values, [ZIP, "axis"], "degrees", hot_keys(rows, ZIP))
+        exact_medians(values, [ZIP, "axis"], "degrees", hot)
         .groupBy(ZIP)
         .agg(
             *(

@@ -14,7 +14,7 @@ from starmart.functions.parsing import is_filled, parse
 from starmart.operators.dedup import filled
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.ranking import exact_medians
-from starmart.operators.skew import hot_keys
+from starmart.operators.skew import hot_keys_apart
 from starmart.plans.dimensions import member_keys
 from starmart.plans.item_fact import ITEM_NUMBERS
 from starmart.plans.orders import order_timelines
@@ -143,7 +143,9 @@ def price_outliers(star: Star, factor: int = 3, min_rows: int = 5) -> DataFrame:
     columns = ["order_id", "order_item_id", product, seller, "price"]
     rows = materialize(star.sales(*columns, status=None))
     price, median = F.col("price"), F.col("median")
-    medians = exact_medians(rows, [product], "price", hot_keys(rows, product))
+    medians = hot_keys_apart(
+        rows, product, lambda some, hot: exact_medians(some, [product], "price", hot)
+    )
     usual = medians.where((F.col("value_count") >= min_rows) & (median > 0))
     direction = F.when(price > factor * median, "high").when(factor * price < median, "low")
     outliers = lookup(rows, usual, product).where(direction.isNotNull())

@@ -11,15 +11,17 @@ from pyspark.sql import SparkSession
 T = TypeVar("T")
 R = TypeVar("R")
 
-# No result depends on these settings. They let adaptive execution split a hot join key early, even
-# when the next step has to shuffle again because of it, and join by hashing instead of sorting
-# where it has measured that every partition of one side is small.
+# No result depends on these settings.
 JOIN_SETTINGS = {
+    # Split a hot join key, even when the next step has to shuffle again because of it.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "64m",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spark measures compressed bytes, and millions of rows with one key compress to very few.
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16m",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
+    # Join by hashing instead of sorting where every partition of one side has proved to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
 }
 

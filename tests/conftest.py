@@ -15,7 +15,10 @@ SESSION_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
     "spark.log.level": "OFF",
     "spark.driver.memory": "6g",
-    # The tables are small, so the time goes into compiling code and not into running it.
+    # The tables are small, so the time goes into planning, compiling and opening files.
+    "spark.sql.leafNodeDefaultParallelism": "3",
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1000",
+    "spark.sql.ui.explainMode": "simple",
     "spark.driver.extraJavaOptions": (
         "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     ),

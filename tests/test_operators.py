@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from starmart.functions import geo
 from starmart.operators import constraints, cooccurrence, dedup, graphs, ranking, sequences
 from starmart.operators.meeting_points import geometric_medians
-from starmart.operators.skew import hot_keys, salted_join
+from starmart.operators.skew import hot_keys, hot_keys_apart, salted_join
 from starmart.operators.spatial import nearest_and_within
 from tests.helpers import rows_of, table_of
 
@@ -62,9 +62,13 @@ def test_medians_are_exact_for_hot_and_ordinary_keys(spark, draw):
     expected = {key: (statistics.median(some), len(some)) for key, some in grouped(rows).items()}
     table = table_of(spark, [*rows, ("hot", None), ("none", None)], "key string, value int")
     assert hot_keys(table, "key", hot_rows=100) == ["hot"]
-    for hot in ([], ["hot", "one", "two"]):
-        medians = ranking.exact_medians(table, ["key"], "value", hot).collect()
-        assert {key: (median, count) for key, median, count in medians} == expected
+
+    def medians(some, hot):
+        return ranking.exact_medians(some, ["key"], "value", hot)
+
+    for hot_rows in (0, 100, 1000):
+        found = hot_keys_apart(table, "key", medians, hot_rows).collect()
+        assert Counter(found) == Counter((key, *figures) for key, figures in expected.items())
 
 
 def test_a_salted_join_spreads_its_hot_key(spark):
