@@ -32,7 +32,7 @@ from starmart.schemas import ORDER_UPDATES_SCHEMA
 from starmart.scratch import discarding_intermediates
 from starmart.session import build_session
 from starmart.sources.csv_files import MalformedCsv
-from starmart.sources.layer import Layer
+from starmart.sources.layer import Layer, MissingTable
 from starmart.sources.staging import Staging
 
 log = logging.getLogger(__name__)
@@ -99,6 +99,10 @@ REPORTS = {
 }
 
 
+class NoPeriod(ValueError):
+    """A period was given for a report that can't be limited to one."""
+
+
 def inputs_of(name: str) -> set[str]:
     """Which of ``star``, ``staging`` and ``calendar`` a report takes."""
     return inspect.signature(REPORTS[name]).parameters.keys() & {"star", "staging", "calendar"}
@@ -109,7 +113,7 @@ def run_report(
 ) -> DataFrame:
     """One of the ``REPORTS``, for the warehouse's whole calendar or the purchases of a period."""
     if period and inputs_of(name) == {"staging"}:
-        raise ValueError(f"{name} reads all of staging, and can't be limited to a period.")
+        raise NoPeriod(f"{name} reads all of staging, and can't be limited to a period.")
     inputs = {
         "staging": lambda: staging,
         "star": lambda: StoredStar(warehouse, period),
@@ -124,7 +128,11 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = _parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
-    return options.run(build_session(), options)
+    try:
+        return options.run(build_session(), options)
+    except (MalformedCsv, MissingTable, NoPeriod) as error:
+        log.error("%s", *error.args)
+        return 1
 
 
 def _parser() -> ArgumentParser:
@@ -157,13 +165,8 @@ def _parser() -> ArgumentParser:
 def _refresh(spark: SparkSession, options: Namespace) -> int:
     """Rebuild staging, the warehouse and the standing reports from CSV files."""
     calendar = _period(options, DEFAULT_CALENDAR)
-    try:
-        refresh = run_full_refresh(
-            spark, options.csv_folder, options.mart, calendar, dict(options.file)
-        )
-    except MalformedCsv as error:
-        log.error("Nothing was loaded: %s", error)
-        return 1
+    file_names = dict(options.file)
+    refresh = run_full_refresh(spark, options.csv_folder, options.mart, calendar, file_names)
     refresh.audit.orderBy("section", "name").show(100, truncate=False)
     return 0 if refresh.published else 1
 

@@ -6,28 +6,41 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import epoch_seconds, seconds_between
-from starmart.operators.joins import lookup
 from starmart.operators.ranking import PLACE, SLICE, pin_sorted
 from starmart.scratch import materialize
 
 
-def with_session_start(events: DataFrame, key: str, time: str, gap_seconds: int) -> DataFrame:
-    """Give each event the ``session_start`` of its key's session. A longer gap ends a session.
+def sessions(events: DataFrame, key: str, time: str, item: str, gap_seconds: int) -> DataFrame:
+    """Each key's sessions: ``session_start``, ``session_end`` and how many different ``items``.
 
-    Events within one slot as long as the gap always share a session. The window therefore runs
-    over slots, of which a key has only as many as fit into its time span.
+    A pause longer than the gap ends a session, so events within one slot as long as the gap always
+    share one. The windows therefore run over slots, of which a key has only as many as fit into its
+    time span. An item counts in a slot unless it was last seen within the same session.
     """
-    slot = F.struct(key, F.floor(epoch_seconds(time) / gap_seconds).alias("number"))
-    slotted = events.withColumn("slot", slot)
-    slots = slotted.groupBy("slot").agg(F.min(time).alias("first"), F.max(time).alias("last"))
-
-    in_order = Window.partitionBy(f"slot.{key}").orderBy("slot.number")
-    pause = seconds_between(F.lag("last").over(in_order), "first")
-    opening = F.when(pause.isNull() | (pause > gap_seconds), F.col("first"))
-    sessions = slots.withColumn("opening", opening).select(
-        "slot", F.max("opening").over(in_order).alias("session_start")
+    slot = F.floor(epoch_seconds(time) / gap_seconds).alias("slot")
+    last_seen = F.lag("slot").over(Window.partitionBy(key, item).orderBy("slot"))
+    spans = (
+        events.groupBy(key, item, slot)
+        .agg(F.min(time).alias("first"), F.max(time).alias("last"))
+        .withColumn("last_seen", last_seen)
+        .groupBy(key, "slot", "last_seen")
+        .agg(F.min("first").alias("first"), F.max("last").alias("last"), F.count("*").alias("n"))
+    )
+    in_order = Window.partitionBy(key).orderBy("first")
+    earlier = in_order.rowsBetween(Window.unboundedPreceding, -1)
+    pause = seconds_between(F.max("last").over(earlier), "first")
+    new_items = F.when(F.col("last_seen") >= F.col("session"), 0).otherwise(F.col("n"))
+    return (
+        spans.withColumn("opens", F.when(pause.isNull() | (pause > gap_seconds), F.col("slot")))
+        .withColumn("session", F.max("opens").over(in_order))
+        .groupBy(key, "session")
+        .agg(
+            F.min("first").alias("session_start"),
+            F.max("last").alias("session_end"),
+            F.sum(new_items).alias("items"),
+        )
+        .drop("session")
     )
-    return lookup(slotted, sessions, "slot").drop("slot")
 
 
 def versions(

@@ -15,7 +15,7 @@ from starmart.quality.audits import reconciliation, row_counts
 from starmart.reports.revenue import monthly_revenue_yoy
 from starmart.reports.sellers import top_sellers_per_state
 from starmart.schemas import FACT
-from starmart.session import side_by_side, tune
+from starmart.session import side_by_side
 from starmart.sources.layer import Layer
 
 STANDING_REPORTS = (monthly_revenue_yoy, top_sellers_per_state)
@@ -40,7 +40,7 @@ def run_full_refresh(
     If the warehouse is refused, it and the reports stay as they were. The audit then describes the
     refused batch, says that it was not published, and lists the faults in its layer's notes.
     """
-    staging = Layer(tune(spark), f"{output}/staging")
+    staging = Layer(spark, f"{output}/staging")
     load_csv_folder(staging, csv_folder, file_names)
     refresh = refresh_warehouse(Layer(spark, f"{output}/warehouse"), staging, calendar)
 

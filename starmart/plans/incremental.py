@@ -116,7 +116,8 @@ def merge_customers(layer: Layer, customers: DataFrame) -> None:
 
     People keep their surrogate key, and new people get the next ones. The table also stores the
     ``customer_id`` that each address came from, so that the smallest wins across batches, and the
-    layer versions that added the person (``added_in``) and set their address (``changed_in``).
+    layer versions that added the person (``added_in``) and set their address (``changed_in``). It
+    therefore needs a layer of its own, apart from a refreshed warehouse.
     """
     table, person = "dim_customer", "customer_unique_id"
     version = F.lit(layer.version + 1)

@@ -13,7 +13,7 @@ from starmart.plans.validation import Fault, find_faults
 from starmart.schemas import DIMENSIONS, FACT, WAREHOUSE
 from starmart.scratch import discarding_intermediates
 from starmart.session import side_by_side
-from starmart.sources.layer import Layer
+from starmart.sources.layer import Layer, MissingTable
 from starmart.sources.staging import Staging
 
 log = logging.getLogger(__name__)
@@ -95,6 +95,7 @@ def write_dimensions(
 
     warehouse.reset()
     warehouse.notes["calendar"] = [calendar.first_day.isoformat(), calendar.last_day.isoformat()]
+    warehouse.notes["keyed_in_version"] = warehouse.version + 1
     if isinstance(staging, Layer):
         warehouse.notes["staging_version"] = staging.version
     side_by_side(warehouse.spark, write, names)
@@ -111,5 +112,5 @@ def write_fact(warehouse: Layer, staging: Staging) -> DataFrame:
 def calendar_of(warehouse: Layer) -> Calendar:
     """The calendar that a warehouse was built for."""
     if "calendar" not in warehouse.notes:
-        raise LookupError(f"No warehouse has been published at {warehouse.root}")
+        raise MissingTable(f"No warehouse has been published at {warehouse.root}")
     return Calendar(*map(date.fromisoformat, warehouse.notes["calendar"]))

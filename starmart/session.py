@@ -42,7 +42,10 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 
 
 def tune(spark: SparkSession, more: dict[str, str] | None = None) -> SparkSession:
-    """Apply the join settings and any ``more``, except those that the session's owner has set."""
+    """Apply the join settings and any ``more``, except those that the session's owner has set.
+
+    Opening a layer or an export does this, so the jobs also work in a session made elsewhere.
+    """
     for key, value in (JOIN_SETTINGS | (more or {})).items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -20,12 +20,17 @@ from starmart.operators.changes import current_rows
 from starmart.operators.joins import union_all
 from starmart.schemas import Table
 from starmart.scratch import new_folder
+from starmart.session import tune
 from starmart.sources.files import Folder
 
 # So many folders with equally many changes are merged into one, to keep a stream's tables readable.
 FOLD_COUNT = 8
 
 
+class MissingTable(KeyError):
+    """A layer doesn't hold a table that a job needs."""
+
+
 @dataclass
 class Part:
     """A folder of rows, the folder of keys whose earlier rows they replace, and its changes."""
@@ -63,7 +68,7 @@ class Layer(Mapping[str, DataFrame]):
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
-        self.spark = spark
+        self.spark = tune(spark)
         self.root = root.rstrip("/")
         self.tables: dict[str, StoredTable] = {}
         self.notes: dict = {}
@@ -89,7 +94,7 @@ class Layer(Mapping[str, DataFrame]):
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.tables:
-            raise KeyError(f"{self.root} has no table {name}")
+            raise MissingTable(f"{self.root} has no table {name}")
         return self._current_rows(self.tables[name], self.tables[name].parts)
 
     def reset(self, declared: Iterable[Table] = ()) -> None:

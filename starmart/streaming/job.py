@@ -62,10 +62,15 @@ class StreamJob:
     apply: Callable[[Layer, DataFrame], None]
     output_mode: str = "append"
 
+    @property
+    def checkpoint(self) -> str:
+        """The folder with the stream's progress and state."""
+        return f"{self.root}/_checkpoints/{self.name}"
+
     def start(self, **trigger: str | bool) -> StreamingQuery:
         """Start or resume the job. ``trigger`` takes the arguments of Spark's ``trigger``."""
         writer = self.rows.writeStream.outputMode(self.output_mode).foreachBatch(self._commit)
-        writer = writer.option("checkpointLocation", f"{self.root}/_checkpoints/{self.name}")
+        writer = writer.option("checkpointLocation", self.checkpoint)
         with _state_settings(self.rows.sparkSession):
             return (writer.trigger(**trigger) if trigger else writer).start()
 
@@ -78,10 +83,14 @@ class StreamJob:
     def _commit(self, batch: DataFrame, number: int) -> None:
         layer = Layer(self.rows.sparkSession, self.root)
         applied = layer.notes.setdefault("last_batch", {})
-        if number <= applied.get(self.name, -1):
+        checkpoint_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        last_id, last_number = applied.get(self.name, (checkpoint_id, -1))
+        if last_id != checkpoint_id:
+            raise RuntimeError(f"{self.name} has lost its checkpoint; start it on a new layer.")
+        if number <= last_number:
             # The stream's own state only advances when the batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         self.apply(layer, batch)
-        applied[self.name] = number
+        applied[self.name] = (checkpoint_id, number)
         layer.publish()

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import hour_start, seconds_between
-from starmart.functions.parsing import parse
+from starmart.functions.parsing import keep_readable
 from starmart.operators.dedup import filled
 from starmart.operators.joins import lookup, restrict
-from starmart.operators.sequences import with_session_start
+from starmart.operators.sequences import sessions
 from starmart.plans.orders import customer_rows
 from starmart.plans.payments import order_balances
 from starmart.plans.star import DELIVERED
@@ -100,17 +100,10 @@ def track_purchase_sessions(
     def rebuild_sessions(layer: Layer, batch: DataFrame) -> None:
         arrived = layer.append(PURCHASES, lookup(batch, buyers, "customer_id").drop("customer_id"))
         history = restrict(layer[PURCHASES], arrived, person)
-        sessions = (
-            with_session_start(history, person, "purchased_at", gap_minutes * 60)
-            .groupBy(person, "session_start")
-            .agg(
-                F.max("purchased_at").alias("session_end"),
-                F.count_distinct("order_id").alias("orders_count"),
-            )
-        )
-        layer.upsert(SESSIONS, sessions, [person])
+        rebuilt = sessions(history, person, "purchased_at", "order_id", gap_minutes * 60)
+        layer.upsert(SESSIONS, rebuilt.withColumnRenamed("items", "orders_count"), [person])
 
-    purchases = filled(orders, "order_id").select(
-        "order_id", "customer_id", parse("order_purchase_timestamp", "time").alias("purchased_at")
-    )
-    return StreamJob(SESSIONS, purchases.dropna(subset="purchased_at"), root, rebuild_sessions)
+    purchased = F.col("order_purchase_timestamp").alias("purchased_at")
+    purchases = filled(orders, "order_id").select("order_id", "customer_id", purchased)
+    timed = keep_readable(purchases, {"purchased_at": "time"})
+    return StreamJob(SESSIONS, timed, root, rebuild_sessions)

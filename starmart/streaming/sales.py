@@ -30,14 +30,17 @@ def load_fact(items: DataFrame, staging: Staging, warehouse: Layer) -> StreamJob
     """Append arriving items to the fact of a warehouse whose dimensions are published.
 
     Each batch's surrogate keys go on where the stored ones end. Items that can't be loaded are
-    skipped; ``quality.audits.dropped_items`` lists them.
+    skipped; ``quality.audits.dropped_items`` lists them. A refresh gives the dimensions new keys,
+    after which the job stops and has to be created again.
     """
     headers = materialize(item_fact.keyed_headers(staging, warehouse))
-    calendar = calendar_of(warehouse)
+    calendar, keyed_in = calendar_of(warehouse), warehouse.notes["keyed_in_version"]
 
     def append(layer: Layer, batch: DataFrame) -> None:
+        if layer.notes.get("keyed_in_version") != keyed_in:
+            raise RuntimeError(f"The published dimensions of {layer.root} have other keys now.")
         ordered = batch.join(headers, "order_id")
-        candidates = item_fact.with_surrogate_keys(ordered, warehouse, *item_fact.ITEM_DIMENSIONS)
+        candidates = item_fact.with_surrogate_keys(ordered, layer, *item_fact.ITEM_DIMENSIONS)
         rows = item_fact.added_fact_rows(layer, item_fact.in_storage_order(candidates, calendar))
         layer.append(FACT, rows, item_fact.LAYOUT)
 

@@ -53,3 +53,10 @@ def test_merged_changes_show_in_sql(spark, mart, tmp_path, capsys):
         WHERE order_id = 'o5'"""
     assert main(["sql", mart, statement]) == 0
     assert "|returned    |999.00|" in capsys.readouterr().out
+
+
+def test_mistakes_are_explained_without_a_traceback(mart, tmp_path, caplog):
+    assert main(["report", str(tmp_path), "top_sellers"]) == 1
+    assert main(["report", mart, "duplicate_keys", "--first-day", "2018-01-01"]) == 1
+    assert "No warehouse has been published" in caplog.text
+    assert "can't be limited to a period" in caplog.text

@@ -126,15 +126,16 @@ def test_versions_are_runs_of_equal_values(spark, draw):
     assert Counter(rows_of(found)) == Counter(expected)
 
 
-def test_a_session_ends_only_after_more_than_the_gap(spark, draw):
-    events, expected, last = timed_events(draw), [], (None, None)
-    for key, time, number, _ in events:
-        if key != last[0] or time - last[1] > timedelta(minutes=30):
-            start = time
-        expected.append((number, start))
-        last = key, time
-    found = sequences.with_session_start(table_of(spark, events, EVENTS), "key", "time", 1800)
-    assert rows_of(found, "id", "session_start") == sorted(expected)
+def test_a_session_ends_after_more_than_the_gap_and_counts_each_item_once(spark, draw):
+    events = [(key, time, draw.randint(0, 5), place) for key, time, _, place in timed_events(draw)]
+    visits = []
+    for key, time, item, _ in events:
+        if not visits or key != visits[-1][0] or time - visits[-1][1][-1] > timedelta(minutes=30):
+            visits.append((key, [], set()))
+        visits[-1][1].append(time)
+        visits[-1][2].add(item)
+    found = sequences.sessions(table_of(spark, events, EVENTS), "key", "time", "id", 1800)
+    assert rows_of(found) == [(key, times[0], times[-1], len(ids)) for key, times, ids in visits]
 
 
 @pytest.fixture

@@ -10,7 +10,7 @@ from starmart.plans.refresh import write_dimensions
 from starmart.schemas import FACT, LANDED_FILES_SCHEMA, ORDER_UPDATES_SCHEMA, STAGING
 from starmart.sources.layer import Layer
 from starmart.streaming import ingest, orders, sales
-from starmart.streaming.job import read_arrivals
+from starmart.streaming.job import StreamJob, read_arrivals
 from tests import sample_shop
 from tests.helpers import rows_of, settings, table_of
 
@@ -76,6 +76,26 @@ def test_a_repeated_item_loads_again_but_a_replayed_batch_does_not(spark, tmp_pa
     fact = job.catch_up()[FACT]
     assert rows_of(fact, "order_item_fact_sk", "order_id") == [(1, "o1"), (2, "o3"), (3, "o1")]
 
+    refreshed = Layer(spark, warehouse.root)
+    write_dimensions(refreshed, staging, names=["dim_date"])
+    refreshed.publish()
+    inbox.land_records("o3,2,p1,s1,,1,1")
+    with pytest.raises(StreamingQueryException, match="other keys"):
+        job.catch_up()
+
+
+def test_a_job_that_lost_its_checkpoint_stops_instead_of_skipping(spark, tmp_path, monkeypatch):
+    inbox = Inbox(spark, tmp_path / "sellers")
+    job = StreamJob(
+        "copy", inbox.stream, f"{tmp_path}/layer", lambda layer, rows: layer.append("copy", rows)
+    )
+    inbox.land_records("s1,,,")
+    assert job.catch_up()["copy"].count() == 1
+    inbox.land_records("s2,,,")
+    monkeypatch.setattr(StreamJob, "checkpoint", f"{tmp_path}/elsewhere")
+    with pytest.raises(StreamingQueryException, match="lost its checkpoint"):
+        job.catch_up()
+
 
 def test_an_order_leaves_the_unsettled_list_and_returns(spark, tmp_path):
     items, payments = (Inbox(spark, tmp_path / name) for name in ("order_items", "order_payments"))
