@@ -53,6 +53,7 @@ REPORTS = {
         products.top_categories,
         products.top_products_per_category,
         products.product_abc_classes,
+        products.revenue_bridge,
         baskets.product_pairs,
         baskets.product_families,
         baskets.product_centrality,
@@ -63,8 +64,11 @@ REPORTS = {
         customers.customer_rfm,
         payments.payment_method_mix,
         payments.installment_distribution,
+        payments.item_payment_allocation,
         fulfilment.order_status_breakdown,
         fulfilment.delivery_performance,
+        fulfilment.fulfilment_stage_times,
+        fulfilment.seller_shipping_deadlines,
         fulfilment.review_score_by_delay,
         fulfilment.open_order_backlog,
         fulfilment.shipping_lanes,
@@ -158,6 +162,7 @@ def _parser() -> ArgumentParser:
     refresh.add_argument("--file", nargs=2, action="append", metavar=("TABLE", "NAME"), default=[])
     command("merge", _merge).add_argument("updates", help="Parquet files of the change log")
     command("report", _report, period, result).add_argument("name", choices=REPORTS)
+    command("diff", _diff, result).add_argument("--since", type=int, help="a warehouse version")
     command("sql", _sql, result).add_argument("statement")
     return parser
 
@@ -189,6 +194,14 @@ def _report(spark: SparkSession, options: Namespace) -> int:
     return 0
 
 
+def _diff(spark: SparkSession, options: Namespace) -> int:
+    """List the fact rows changed by the last refresh or merge, or by all since a version."""
+    _, warehouse = _layers(spark, options.mart)
+    earlier = Layer(spark, warehouse.root, options.since or max(warehouse.version - 1, 0))
+    _deliver(audits.fact_changes(StoredStar(earlier), StoredStar(warehouse)), options)
+    return 0
+
+
 def _sql(spark: SparkSession, options: Namespace) -> int:
     """Run a Spark SQL statement on the published tables, which go by their own names."""
     for layer in _layers(spark, options.mart):

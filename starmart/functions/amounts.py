@@ -27,6 +27,11 @@ def or_zero(amount: ColumnOrName) -> Column:
     return to_cents(F.coalesce(amount, F.lit(0)))
 
 
+def quotient(dividend: Column, divisor: Column) -> Column:
+    """The whole-number part of a division, as a ``bigint``."""
+    return F.call_function("div", dividend, divisor)
+
+
 def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName, places: int) -> Column:
     """A quotient rounded once to ``places`` decimals; null if the divisor is null or 0.
 
@@ -35,7 +40,7 @@ def rounded_ratio(dividend: ColumnOrName, divisor: ColumnOrName, places: int) ->
     """
     dividend, divisor = to_cents(dividend), to_cents(divisor)
     size = F.abs(divisor)
-    units = F.call_function("div", F.abs(dividend) * (2 * 10**places) + size, size * 2)
+    units = quotient(F.abs(dividend) * (2 * 10**places) + size, size * 2)
     signed = F.when((dividend < 0) == (divisor < 0), units).otherwise(-units)
     return F.when(divisor != 0, signed * F.lit(Decimal(1).scaleb(-places)))
 

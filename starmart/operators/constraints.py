@@ -28,7 +28,7 @@ def broken_rules(rows: DataFrame, rules: Mapping[tuple[str, str], Column]) -> Da
         for (column, rule), broken in rules.items()
     ]
     offenders = rows.where(any_of(rules.values()))
-    return offenders.select(F.inline(F.array_compact(F.array(*labels))))
+    return offenders.select(F.inline(F.array(*labels))).where(F.isnotnull("rule"))
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -40,6 +40,13 @@ def latest_updates(updates: DataFrame) -> DataFrame:
     return per_order.agg(latest).select("order_id", "latest.*")
 
 
+def with_updates(staging: Staging, updates: DataFrame) -> Staging:
+    """Staging as it would be if each updated order had been exported after its latest update."""
+    latest = latest_updates(updates).select(ORDER_COLUMNS)
+    kept = lookup(staging["orders"], latest.select("order_id"), "order_id", "left_anti")
+    return ChainMap({"orders": kept.unionByName(latest)}, staging)
+
+
 def _newer_than(stored: DataFrame, latest: DataFrame, *stored_columns: str) -> DataFrame:
     """Those of the latest updates that ``stored`` doesn't reflect yet, with some of its columns."""
     # Narrowed first, so that a small batch is broadcast and the stored table only scanned.

@@ -25,6 +25,20 @@ FACT_KEY = surrogate_key(FACT)
 ITEM_NUMBERS = {"order_item_id": "smallint", "price": "money", "freight_value": "money"}
 PAYMENT_COLUMNS = ["payment_type", "payment_value", "payment_installments"]
 
+# What a fact row says, in terms that mean the same after the surrogate keys have changed.
+CONTENT_COLUMNS = [
+    "order_id",
+    "order_item_id",
+    "customer_unique_id",
+    "product_id",
+    "seller_id",
+    "date_sk",
+    "order_status",
+    "price",
+    "freight_value",
+    "payment_value",
+]
+
 # The dimensions that an item names itself, and those that it takes from its order.
 ITEM_DIMENSIONS = ("dim_seller", "dim_product")
 ORDER_DIMENSIONS = ("dim_order_status", "dim_payment_type", "dim_customer")

@@ -11,6 +11,7 @@ from starmart.functions.dates import epoch_seconds
 from starmart.functions.parsing import parse
 from starmart.operators.joins import lookup
 from starmart.plans import incremental, orders, places
+from starmart.plans.item_fact import CONTENT_COLUMNS
 from starmart.plans.payments import payment_rollup
 from starmart.plans.refresh import draft_warehouse, refresh_warehouse
 from starmart.plans.staging_load import load_landed_files
@@ -149,19 +150,7 @@ def fact_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = draft_warehouse(open_output(spark), export)
     warehouse.publish()
     incremental.merge_order_changes(warehouse, export, export.order_updates())
-    rows = StoredStar(warehouse).sales(
-        "order_id",
-        "order_item_id",
-        "customer_unique_id",
-        "product_id",
-        "seller_id",
-        "date_sk",
-        "order_status",
-        "price",
-        "freight_value",
-        "payment_value",
-        status=None,
-    )
+    rows = StoredStar(warehouse).sales(*CONTENT_COLUMNS, status=None)
     applied = warehouse[incremental.APPLIED_UPDATES]
     return lookup(rows, applied, "order_id", "left").select(
         *rows.columns, F.isnotnull("update_id").alias("touched")

@@ -16,7 +16,7 @@ from starmart.operators.joins import lookup, union_all
 from starmart.operators.ranking import exact_medians
 from starmart.operators.skew import hot_keys_apart
 from starmart.plans.dimensions import member_keys
-from starmart.plans.item_fact import ITEM_NUMBERS
+from starmart.plans.item_fact import CONTENT_COLUMNS, ITEM_NUMBERS
 from starmart.plans.orders import order_timelines
 from starmart.plans.star import DELIVERED, Star
 from starmart.scratch import materialize
@@ -80,6 +80,16 @@ def reconciliation(staged_items: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
+def fact_changes(before: Star, after: Star) -> DataFrame:
+    """The fact rows in which two stars differ, and by how many copies each came or went."""
+    counted = union_all(
+        star.sales(*CONTENT_COLUMNS, status=None).withColumn("change", F.lit(change))
+        for star, change in ((before, -1), (after, 1))
+    )
+    net = counted.groupBy(CONTENT_COLUMNS).agg(F.sum("change").alias("row_change"))
+    return net.where(F.col("row_change") != 0)
+
+
 def dropped_items(staging: Staging, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The staged items that yield no fact row, each with the first test that it fails."""
     items = lookup(staging["order_items"], _order_progress(staging, calendar), "order_id", "left")

@@ -2,6 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators.joins import restrict
+from starmart.plans.incremental import with_updates
 from starmart.plans.payments import order_balances
 from starmart.plans.staging_load import AUDIT_COLUMNS, judge_files
 from starmart.plans.star import StagedStar
@@ -63,6 +65,14 @@ def dropped_items(spark: SparkSession, folder: str, output: str | None = None) -
     return open_output(spark, output).publish_table("dropped_items", dropped)
 
 
+def pending_fact_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """A dry run of the merge: the fact rows that the change log would add and remove."""
+    export = ParquetExport(spark, folder)
+    updates = export.order_updates()
+    affected = {**export, "orders": restrict(export["orders"], updates, "order_id")}
+    return audits.fact_changes(StagedStar(affected), StagedStar(with_updates(affected, updates)))
+
+
 def fact_grain_warnings(spark: SparkSession, folder: str) -> DataFrame:
     """Order items that the fact holds more than once."""
     return audits.grain_warnings(StagedStar.from_export(spark, folder))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import average, percent, to_cents, total
+from starmart.functions.amounts import average, percent, quotient, to_cents, total
 from starmart.functions.dates import date_literal
 from starmart.operators.ranking import running_totals
 from starmart.plans.star import Star
@@ -98,7 +98,7 @@ def customer_rfm(star: Star) -> DataFrame:
         values.groupBy("measure", "value").count(), ["measure"], ["value"], seen=F.col("count")
     )
     worse = F.col("seen") - F.col("count")
-    score = 1 + F.call_function("div", worse * SCORE_LEVELS, F.col("seen_total"))
+    score = 1 + quotient(worse * SCORE_LEVELS, F.col("seen_total"))
     cutoffs = ranked.groupBy("measure", score.alias("score")).agg(F.min("value")).collect()
 
     scores = dict.fromkeys(merits, F.lit(1))

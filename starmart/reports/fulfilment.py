@@ -3,9 +3,20 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmart.functions import named
 from starmart.functions.amounts import average, percent, total
-from starmart.functions.dates import DEFAULT_CALENDAR, Calendar, date_literal, days_between
+from starmart.functions.dates import (
+    DEFAULT_CALENDAR,
+    Calendar,
+    date_attributes,
+    date_literal,
+    days_between,
+    seconds_between,
+)
+from starmart.functions.parsing import parse
+from starmart.operators.dedup import filled
 from starmart.operators.joins import lookup
+from starmart.operators.ranking import exact_medians
 from starmart.plans.orders import HIGHEST_LOW_SCORE, latest_scores, order_timelines
 from starmart.plans.star import DELIVERED, Star
 from starmart.reports import measures
@@ -14,6 +25,13 @@ from starmart.sources.staging import Staging
 # Orders with these statuses will never be delivered.
 ABANDONED = ("canceled", "unavailable")
 
+# The stages of an order, and the times that begin and end them.
+STAGES = {
+    "approval": ("purchased_at", "approved_at"),
+    "handling": ("approved_at", "shipped_at"),
+    "transit": ("shipped_at", "delivered_at"),
+}
+
 
 def order_status_breakdown(star: Star) -> DataFrame:
     """Orders, items and share of the orders per status; the delivered share is the fulfilment rate.
@@ -63,6 +81,57 @@ def delivery_performance(staging: Staging) -> DataFrame:
     )
 
 
+def fulfilment_stage_times(staging: Staging) -> DataFrame:
+    """Per purchase month and stage: the median minutes it took, which shows where orders wait.
+
+    An order counts in each stage whose two times are known and not in reverse order.
+    """
+    spans = [
+        F.struct(F.lit(stage).alias("stage"), seconds_between(start, end).alias("seconds"))
+        for stage, (start, end) in STAGES.items()
+    ]
+    month = date_attributes("purchased_at", ["year", "month"])
+    durations = (
+        order_timelines(staging["orders"])
+        .select(*named(month), F.inline(F.array(*spans)))
+        .where(F.isnotnull("year") & (F.col("seconds") >= 0))
+        .withColumn("minutes", F.floor(F.col("seconds") / 60))
+    )
+    return exact_medians(durations, [*month, "stage"], "minutes").select(
+        *month,
+        "stage",
+        F.col("value_count").alias("orders_count"),
+        F.col("median").alias("median_minutes"),
+    )
+
+
+def seller_shipping_deadlines(staging: Staging) -> DataFrame:
+    """How often, and by how much, each seller hands orders to the carrier after their deadline.
+
+    A shipment is a seller's part of an order, and is due at the earliest shipping limit of its
+    items. Shipments without a deadline or a carrier date are left out.
+    """
+    due = (
+        filled(staging["order_items"], "seller_id")
+        .groupBy("order_id", "seller_id")
+        .agg(F.min(parse("shipping_limit_date", "time")).alias("deadline"))
+    )
+    shipped = order_timelines(staging["orders"]).select("order_id", "shipped_at")
+    delay = seconds_between("deadline", "shipped_at")
+    late = F.count_if(delay > 0)
+    return (
+        lookup(due, shipped, "order_id")
+        .where(F.isnotnull("deadline") & F.isnotnull("shipped_at"))
+        .groupBy("seller_id")
+        .agg(
+            F.count("*").alias("shipments"),
+            late.alias("late_shipments"),
+            percent(late, F.count("*")).alias("late_pct"),
+            average(F.sum(F.when(delay > 0, delay)), late * 3600).alias("avg_hours_late"),
+        )
+    )
+
+
 def review_score_by_delay(staging: Staging) -> DataFrame:
     """Review scores by the days that a delivery came after its estimate; negative means early."""
     delay = days_between("estimated_at", "delivered_at").alias("delay_days")

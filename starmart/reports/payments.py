@@ -1,10 +1,12 @@
 """How orders are paid, over orders of every status."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import average, percent, total
+from starmart.functions.amounts import average, percent, quotient, to_cents, total
+from starmart.operators.ranking import running_totals
 from starmart.plans.star import Star
+from starmart.schemas import MONEY
 
 
 def _per_order(star: Star, column: str) -> DataFrame:
@@ -33,3 +35,25 @@ def installment_distribution(star: Star) -> DataFrame:
         .agg(F.count("*").alias("orders_count"), mean_paid.alias("avg_amount_paid"))
         .orderBy(F.asc_nulls_last("payment_installments"))
     )
+
+
+def item_payment_allocation(star: Star) -> DataFrame:
+    """Every fact row with its ``paid_share``: the part of the order's payments that falls to it.
+
+    Unlike the fact's repeated totals, the shares can be summed by product or seller. They follow
+    the items' values, or are equal if no item has a positive value. Each is a difference of running
+    totals cut to cents, so an order's shares add up to exactly what was paid.
+    """
+    item = ["order_item_id", "product_id", "seller_id", "total_value"]
+    rows = star.sales("order_id", *item, "payment_value", status=None)
+    weights = {"worth": F.greatest("total_value", F.lit(0)), "items": F.lit(1)}
+    cents = F.col("payment_value") * 100
+
+    def share(weight: str) -> Column:
+        so_far, whole = F.col(weight), F.col(f"{weight}_total")
+        return quotient(cents * so_far, whole) - quotient(cents * (so_far - weights[weight]), whole)
+
+    in_cents = F.when(F.col("worth_total") > 0, share("worth")).otherwise(share("items"))
+    return running_totals(rows, ["order_id"], item, **weights).select(
+        "order_id", *item, (to_cents(in_cents) / 100).cast(MONEY).alias("paid_share")
+    )

@@ -1,9 +1,10 @@
-"""Product and category rankings."""
+"""Product and category rankings, and what drives their revenue."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.amounts import to_cents
+from starmart.functions import named
+from starmart.functions.amounts import average, or_zero, to_cents
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import running_totals, top_k_per_group
 from starmart.plans.star import Star
@@ -83,3 +84,37 @@ def product_abc_classes(star: Star, a_pct: int = 80, b_pct: int = 95) -> DataFra
         to_cents("earned").alias("cumulative_revenue"),
         abc_class.alias("abc_class"),
     )
+
+
+def revenue_bridge(star: Star) -> DataFrame:
+    """Why each category's revenue changed from the year before, in four parts that add up to that.
+
+    They are the products that only sold this year, those that only sold the year before, the change
+    in the other products' items at their earlier mean price, and the change in those prices.
+    """
+    product, year = star.key("dim_product"), F.col("year")
+    sold = star.sales(product, "year", "price").groupBy(product, "year")
+    sides = F.posexplode(F.array(year, (year + 1).cast("smallint"))).alias("years_ago", "year")
+
+    def side(name: str, years_ago: int) -> Column:
+        return F.max(F.when(F.col("years_ago") == years_ago, F.col(name)))
+
+    now, before, items_before = side("revenue", 0), side("revenue", 1), side("items_sold", 1)
+    volume = average(before * (side("items_sold", 0) - items_before), items_before)
+    parts = {
+        "prev_year_revenue": before,
+        "new_products": F.when(before.isNull(), now),
+        "lost_products": F.when(now.isNull(), -before),
+        "volume_effect": volume,
+        "price_effect": now - before - volume,
+        "revenue": now,
+    }
+    per_product = (
+        sold.agg(measures.revenue(), measures.items_sold())
+        .select(product, "revenue", "items_sold", sides)
+        .where(year.between(star.calendar.first_day.year + 1, star.calendar.last_day.year))
+        .groupBy(product, "year")
+        .agg(*named(parts))
+    )
+    per_category = star.describe(per_product, "category").groupBy("category", "year")
+    return per_category.agg(*(or_zero(F.sum(name)).alias(name) for name in parts))

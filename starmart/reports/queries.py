@@ -76,6 +76,11 @@ def product_abc_classes(spark: SparkSession, folder: str) -> DataFrame:
     return products.product_abc_classes(StagedStar.from_export(spark, folder))
 
 
+def revenue_bridge(spark: SparkSession, folder: str) -> DataFrame:
+    """Each category's yearly change in revenue, split into range, volume and price effects."""
+    return products.revenue_bridge(StagedStar.from_export(spark, folder))
+
+
 def product_pairs(spark: SparkSession, folder: str) -> DataFrame:
     """Products that are bought together, with their lift."""
     return baskets.product_pairs(StagedStar.from_export(spark, folder))
@@ -126,6 +131,11 @@ def installment_distribution(spark: SparkSession, folder: str) -> DataFrame:
     return payments.installment_distribution(StagedStar.from_export(spark, folder))
 
 
+def item_payment_allocation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each order's payments split over its items to the cent, so that they can be summed."""
+    return payments.item_payment_allocation(StagedStar.from_export(spark, folder))
+
+
 def order_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
     """Orders, items and share of the orders per status."""
     return fulfilment.order_status_breakdown(StagedStar.from_export(spark, folder))
@@ -136,6 +146,16 @@ def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
     return fulfilment.delivery_performance(ParquetExport(spark, folder))
 
 
+def fulfilment_stage_times(spark: SparkSession, folder: str) -> DataFrame:
+    """The median time that orders spend in approval, handling and transit, per purchase month."""
+    return fulfilment.fulfilment_stage_times(ParquetExport(spark, folder))
+
+
+def seller_shipping_deadlines(spark: SparkSession, folder: str) -> DataFrame:
+    """How often and by how much each seller misses the deadline for handing over an order."""
+    return fulfilment.seller_shipping_deadlines(ParquetExport(spark, folder))
+
+
 def review_score_by_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Review scores by how late the delivery was."""
     return fulfilment.review_score_by_delay(ParquetExport(spark, folder))

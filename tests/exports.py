@@ -10,8 +10,11 @@ from starmart.schemas import STAGING
 
 FILES = [*(f"raw_{table}" for table in STAGING), "order_updates", "csv_files"]
 
-ODD_TEXTS = [None, "", " ", "x" * 101, "Ü", "ü", "\U0001f4e6", "￮", "NULL", "unknown"]
-ODD_INTEGERS = [None, "", " 2 ", "+3", "-1", "001", "12.0", "32767", "70000", "1e3", "\t5", "٣"]
+ODD_TEXTS = [None, "", " ", "x" * 101, "Ü", "u\u0308", "\U0001f4e6", "\uffee", "NULL", "unknown"]
+ODD_INTEGERS = [
+    *(None, "", " 2 ", "+3", "-1", "001"),
+    *("12.0", "32767", "70000", "1e3", "\t5", "\u0663"),
+]
 ODD_NUMBERS = [
     *(None, "", "0", "-5.005", " 7.5 ", "1.", ".5", "12,90", "NaN", "1e2", "123456789"),
     *("99999999.99", "99999999.995", "0.004999999999999999", "0.1234567890123456789"),

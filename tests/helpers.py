@@ -10,6 +10,8 @@ import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from starmart.sql_checks import with_dependencies
+
 
 @contextmanager
 def settings(spark, values):
@@ -65,6 +67,11 @@ def database_of(folder):
     return database
 
 
+def ask(folder, statement):
+    """The rows of a statement, which may read the library's statements by name."""
+    return database_of(folder).sql(with_dependencies(statement)).fetchall()
+
+
 def assert_same_rows(actual, folder, statement):
     """An Arrow table has the columns, types and rows that a statement gives on a folder."""
     database = database_of(folder)

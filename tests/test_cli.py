@@ -44,7 +44,7 @@ def test_a_refused_refresh_fails_the_command_and_keeps_the_warehouse(spark, mart
     assert Layer(spark, f"{mart}/audit")["audit"].where("published").isEmpty()
 
 
-def test_merged_changes_show_in_sql(spark, mart, tmp_path, capsys):
+def test_merged_changes_show_in_sql_and_in_the_diff(spark, mart, tmp_path, capsys):
     changes = sample_shop.change_log(spark, (1, 1, "o5,c3,returned,2018-01-20,,,,"))
     changes.write.parquet(f"{tmp_path}/changes")
     assert main(["merge", mart, f"{tmp_path}/changes"]) == 0
@@ -53,6 +53,9 @@ def test_merged_changes_show_in_sql(spark, mart, tmp_path, capsys):
         WHERE order_id = 'o5'"""
     assert main(["sql", mart, statement]) == 0
     assert "|returned    |999.00|" in capsys.readouterr().out
+    assert main(["diff", mart, "--save", f"{tmp_path}/diff"]) == 0
+    changed = rows_of(spark.read.parquet(f"{tmp_path}/diff"), "order_status", "row_change")
+    assert changed == [("canceled", -1), ("returned", 1)]
 
 
 def test_mistakes_are_explained_without_a_traceback(mart, tmp_path, caplog):

@@ -69,7 +69,7 @@ def test_landed_files_load_wholly_or_not_at_all(spark, tmp_path):
 @pytest.mark.parametrize("line_ends", [[], ["\n", "\r\n", "\r", "\n\n", "\x00"]])
 def test_text_survives_a_round_trip_across_split_boundaries(spark, tmp_path, line_ends):
     draw = random.Random(3)
-    pieces = ["", " ", "\t", '"', ",", "\\", "#", "NULL", "\\N", "﻿", "\U0001f4e6", *line_ends]
+    pieces = ["", " ", "\t", '"', ",", "\\", "#", "NULL", "\\N", "\ufeff", "\U0001f4e6", *line_ends]
     values = [None, *("".join(draw.choices(pieces, k=draw.randint(0, 4))) for _ in range(300))]
     pairs = [tuple(draw.choices(values, k=2)) for _ in range(600)]
     pairs += [(None, None), tuple(PAIRS.columns), ("x", "".join(["words", *line_ends]) * 600)]
@@ -79,7 +79,7 @@ def test_text_survives_a_round_trip_across_split_boundaries(spark, tmp_path, lin
         assert rows_of(read_csv(spark, f"{tmp_path}/pairs", PAIRS)) == rows_of(rows)
 
 
-@pytest.mark.parametrize("header", ["﻿any,names", 'one "odd\nheader"'])
+@pytest.mark.parametrize("header", ["\ufeffany,names", 'one "odd\nheader"'])
 def test_headers_are_skipped_unchecked_and_crlf_ends_records(spark, tmp_path, header):
     path = tmp_path / "pairs.csv"
     path.write_bytes(f'{header}\r\na,\r\n"",b'.encode())

@@ -9,11 +9,7 @@ from pyspark.sql import functions as F
 from starmart.reports import estimates, queries
 from starmart.session import side_by_side
 from starmart.sql_checks import with_dependencies
-from tests.helpers import assert_same_rows, database_of, rows_of
-
-
-def ask(folder, statement):
-    return database_of(folder).sql(with_dependencies(statement)).fetchall()
+from tests.helpers import ask, assert_same_rows, rows_of
 
 
 def test_reach_is_exact_while_the_buyers_fit_a_sketch(spark, rough_export):

@@ -12,7 +12,7 @@ from tests.helpers import rows_of, settings, table_of
 # Texts and the values that they stand for. The unreadable ones are made up for the test.
 READINGS = {
     "smallint": {" 12 ": 12, "+007": 7, "-32768": -32768, "32768": None, "12.0": None, "\t1": None},
-    "int": {"70000": 70000, "2147483648": None, "1e3": None, "٣": None, " ": None, "1\n": None},
+    "int": {"70000": 70000} | dict.fromkeys(["2147483648", "1e3", "\u0663", " ", "1\n"]),
     "number": {
         "99999999.999999999999999999": Decimal("99999999.999999999999999999"),
         "-0.005": Decimal("-0.005"),
@@ -104,7 +104,7 @@ def test_time_arithmetic_ignores_the_hour_that_the_session_zone_skips(spark):
 
 
 def test_spellings_of_a_name_share_their_key_and_words(spark):
-    names = ["São Bento", "SÃO  BENTO ", " são bento", "sao bento"]
+    names = ["São Bento", "SÃO  BENTO ", " sa\u0303o bento", "sao bento"]
     rows = table_of(spark, [(name,) for name in names], "name string")
     keys = rows.select(text.name_key("name"), text.words("name")).distinct()
     assert rows_of(keys) == [("sao bento", ["sao", "bento"])]

@@ -16,7 +16,7 @@ from starmart.session import side_by_side
 from starmart.sources.staging import ParquetExport
 from starmart.sql_checks import with_dependencies
 from tests import sample_shop
-from tests.helpers import assert_same_rows, database_of, rows_of
+from tests.helpers import ask, assert_same_rows, rows_of
 
 LATER = ">= DATE '2018-07-01'"
 EARLIER = "< DATE '2018-07-01'"
@@ -47,10 +47,6 @@ PREDICTED_ROWS = {
 }
 
 
-def ask(folder, statement):
-    return database_of(folder).sql(with_dependencies(statement)).fetchall()
-
-
 def area_under_roc(truth, scores):
     positives, negatives = truth.sum(), (~truth).sum()
     return (scores.rank()[truth].sum() - positives * (positives + 1) / 2) / (positives * negatives)
@@ -121,7 +117,8 @@ def test_unhappy_reviews_are_recognised(spark, export):
 
 def test_case_accents_and_padding_do_not_change_how_a_message_reads(spark):
     # Made-up reviews: two to learn from, then four spellings of a complaint and an unknown text.
-    messages = ["está péssimo", "ficou ótimo", "Péssimo", "PÉSSIMO", "péssimo", " péssimo ", "?"]
+    messages = ["está péssimo", "ficou ótimo"]
+    messages += ["Péssimo", "PÉSSIMO", "pe\u0301ssimo", " péssimo ", "?"]
     records = [
         f"r{nth},o{nth},{5 if nth == 1 else 1},,{message},,2018-0{1 if nth < 2 else 8}-01"
         for nth, message in enumerate(messages)

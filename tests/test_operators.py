@@ -37,7 +37,7 @@ def grouped(pairs):
 
 
 def test_rows_are_numbered_without_gaps_in_byte_order(spark, draw):
-    names = [*(f"n{draw.random()}" for _ in range(300)), "Z", "é", "￮", "\U0001f4e6"]
+    names = [*(f"n{draw.random()}" for _ in range(300)), "Z", "é", "\uffee", "\U0001f4e6"]
     rows = table_of(spark, [(name,) for name in names], "name string")
     ordered = ranking.number_rows(rows, "number", ["name"], start=10)
     assert rows_of(ordered, "number", "name") == list(enumerate(sorted(names, key=str.encode), 10))
