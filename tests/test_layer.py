@@ -1,14 +1,16 @@
 import random
 from pathlib import Path
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 
 from starmart import scratch
 from starmart.schemas import STAGING
 from starmart.session import side_by_side
 from starmart.sources import catalog
-from starmart.sources.layer import FOLD_COUNT, Layer
+from starmart.sources.layer import FOLD_COUNT, Layer, Layout
 from tests.helpers import rows_of, table_of
 
 PAIRS = "key string, value int"
@@ -80,6 +82,31 @@ def test_upserts_and_deletions_survive_folding_and_show_in_the_catalog(spark, tm
     assert rows_of(catalog.list_tables(spark, "folded")) == [("folded", "sellers")]
 
 
+def test_appends_fold_level_by_level_and_keep_their_layout(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("starmart.sources.layer.FOLD_COUNT", 2)
+    for value in reversed(range(5)):
+        layer = Layer(spark, str(tmp_path))
+        rows = table_of(spark, [("a", value), ("b", value)], PAIRS)
+        layer.append("pairs", rows, Layout(partition_by=["key"], sorted_by=["value"]))
+        layer.publish()
+
+    assert rows_of(layer["pairs"]) == [(key, value) for key in "ab" for value in range(5)]
+    first, folded = layer.tables["pairs"].parts
+    assert (first.changes, folded.changes) == (1, 4)
+    [file] = (tmp_path / folded.rows).glob("key=a/*.parquet")
+    assert pq.ParquetFile(file).read()["value"].to_pylist() == [0, 1, 2, 3]
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    def cluster(**settings):
+        context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+        return SimpleNamespace(sparkContext=context, conf=settings)
+
+    assert scratch.shared_folder(cluster(**{"spark.checkpoint.dir": "hdfs:/a/"})) == "hdfs:/a"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        scratch.shared_folder(cluster())
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     stored = scratch.materialize(spark.range(3))
     assert rows_of(stored) == [(0,), (1,), (2,)]
