@@ -5,15 +5,18 @@ The folder holds ``documents``, ``labels``, ``pages`` and ``embeddings`` as Parq
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.embedding_dedup import EmbeddingDuplicates
 from starmart.llm.html_text import extract_main_text
 from starmart.llm.mixing import plan_curriculum
+from starmart.llm.near_dedup import NearDuplicates
 from starmart.llm.packing import CAPACITY, pack_pieces
 from starmart.llm.substring_dedup import remove_repeated_windows
 from starmart.llm.suffix_dedup import remove_repeated_bytes
 from starmart.llm.tokens import token_pieces
+from starmart.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from starmart.llm.warc import Archive, resolve_revisits
 from starmart.scratch import materialize, new_folder
 
@@ -28,6 +31,28 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/{name}.parquet")
 
 
+def is_held_out() -> Column:
+    """True for the fixed quarter of all ids whose labels are kept for testing. Null is not one."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+
+
+def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
+    """The model that the folder's labels give for these documents, without the held-out ones."""
+    return fit_toxicity(docs, read_table(docs.sparkSession, folder, "labels").where(~is_held_out()))
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's chance of being toxic, the verdict, and the passages behind it."""
+    docs = read_table(spark, folder, "documents")
+    return score_toxicity(docs, toxicity_model(docs, folder)).select(
+        "doc_id",
+        is_held_out().alias("held_out"),
+        "score",
+        (F.col("score") >= THRESHOLD).cast("int").alias("predicted"),
+        F.size("passages").alias("n_passages"),
+    )
+
+
 def warc_round_trip(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Archive all pages, and describe each record as it is read back from the bundles."""
     archive = Archive(spark, output or new_folder(spark, "archive"))
@@ -62,6 +87,16 @@ def substring_dedup(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def embedding_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, and its connected component."""
+    return EmbeddingDuplicates().components(read_table(spark, folder, "embeddings"))
+
+
+def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
+    """Each document's class of near duplicates: five-word shingles that align to 0.8 or more."""
+    return NearDuplicates().classes(read_table(spark, folder, "documents"))
+
+
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Where each piece of the documents lies in the packed sequences, with a checksum of its ids."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
