@@ -1,6 +1,5 @@
 """Predicting at purchase how long a delivery will take, and whether it will be late."""
 
-import math
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import days_between, seconds_between
 from starmart.models import training
-from starmart.models.training import DEFAULT_CUTOFF, RIDGE, clipped
+from starmart.models.training import DEFAULT_CUTOFF, RIDGE, softened
 from starmart.operators.joins import lookup
 from starmart.plans import dimensions
 from starmart.plans.orders import with_buyers
@@ -23,7 +22,6 @@ from starmart.sources.staging import Staging
 FEATURES = ["log_promised_days", "km", "root_km", "seller_pace", "log_sellers"]
 # A seller's pace is averaged with so many orders of ordinary pace, so that few orders say little.
 ORDINARY_ORDERS = 5
-LONGEST_DAYS = 3650
 SECONDS_PER_DAY = 86_400
 
 
@@ -39,7 +37,7 @@ def delivery_days(staging: Staging, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     examples = examples.withColumns({"actual_days": days, "label": F.log1p(days)})
     past, later = training.split_at(examples, "purchased_at", cutoff)
     model = training.fit(past, FEATURES, LinearRegression(regParam=RIDGE))
-    in_days = F.expm1(clipped(F.col("prediction"), math.log1p(LONGEST_DAYS)))
+    in_days = F.greatest(F.expm1("prediction"), F.lit(0.0))
     predicted = training.predict(model, later, "predicted_days", in_days)
     return predicted.select("order_id", "actual_days", "predicted_days")
 
@@ -86,9 +84,9 @@ def order_features(orders: DataFrame, staging: Staging, cutoff: date) -> DataFra
             F.log1p(F.count("*")).alias("log_sellers"),
         )
     )
-    promised_days = clipped(days_between("purchased_at", "estimated_at"), LONGEST_DAYS)
+    promised_days = days_between("purchased_at", "estimated_at")
     featured = stored.drop(CUSTOMER_ZIP, "handling").join(per_order, "order_id", "left")
-    derived = {"log_promised_days": F.log1p(promised_days), "root_km": F.sqrt("km")}
+    derived = {"log_promised_days": softened(promised_days), "root_km": F.sqrt("km")}
     return materialize(featured.withColumns(derived).fillna(0, ["log_sellers"]))
 
 

@@ -14,27 +14,32 @@ from starmart.scratch import materialize
 
 DEFAULT_START = date(2018, 10, 1)
 WEEK = timedelta(weeks=1).days
-HISTORY_DAYS = 52 * WEEK
-# With fewer weeks of sales than this, a trend would be mostly noise.
-WEEKS_FOR_TREND = 12
+HALF_LIFE_WEEKS = 26
+# Each week ahead keeps this much of the growth of the week before.
+DAMPING = 0.98
+# Added to the weighted spread of the weeks. It halves the trend of a history of eight weeks.
+CAUTION = 40
 
 
 def revenue_forecast(star: Star, start: date = DEFAULT_START, days: int = 28) -> DataFrame:
     """Each state's forecast and actual revenue for the days from ``start``, if it sold before then.
 
     A single state's days are too noisy to learn from. So the trend and the weekly rhythm are those
-    of the whole market in the past year, and each state gets its share of that year.
+    of the whole market, and each state gets its share of that. All history counts, and a day's
+    weight halves every ``HALF_LIFE_WEEKS``.
     """
     daily = materialize(
         daily_revenue(star).withColumn("day", F.datediff("date_actual", date_literal(start)))
     )
     day = F.col("day")
-    is_recent = day.between(-HISTORY_DAYS, -1)
-    earned = F.sum(F.when(is_recent, F.greatest("revenue", F.lit(0))).otherwise(0)).cast("double")
+    past_revenue = F.when(day < 0, F.greatest("revenue", F.lit(0))).cast("double")
+    earned = F.sum(past_revenue * F.pow(2.0, day / (HALF_LIFE_WEEKS * WEEK)))
 
-    market = np.zeros(HISTORY_DAYS)
-    for days_back, revenue in daily.where(is_recent).groupBy("day").agg(earned).collect():
-        market[days_back] = revenue
+    sold = dict(daily.where(day < 0).groupBy("day").agg(F.sum(past_revenue)).collect())
+    past_days = np.arange(min(sold, default=0) // WEEK * WEEK, 0)
+    market = np.array([sold.get(each, 0.0) for each in past_days.tolist()])
+    all_earned = market @ 2 ** (past_days / (HALF_LIFE_WEEKS * WEEK))
+    shares = market_outlook(market, days) / (all_earned or 1)
 
     actual = F.when(day.between(0, days - 1), F.struct("day", "revenue"))
     states = daily.groupBy("customer_state").agg(
@@ -42,7 +47,7 @@ def revenue_forecast(star: Star, start: date = DEFAULT_START, days: int = 28) ->
         earned.alias("earned"),
         F.map_from_entries(F.collect_list(actual)).alias("actuals"),
     )
-    outlook = F.posexplode(F.lit(market_outlook(market, days).tolist())).alias("day", "share")
+    outlook = F.posexplode(F.lit(shares.tolist())).alias("day", "share")
     return (
         states.where(F.col("first_day") < 0)
         .select("*", outlook)
@@ -55,16 +60,24 @@ def revenue_forecast(star: Star, start: date = DEFAULT_START, days: int = 28) ->
     )
 
 
-def market_outlook(history: np.ndarray, days: int) -> np.ndarray:
-    """The next days' revenue as shares of all revenue in ``history``, which is whole weeks long.
+def market_outlook(
+    history: np.ndarray, days: int, damping: float = DAMPING, caution: float = CAUTION
+) -> np.ndarray:
+    """The next days' revenue, from that of each day of a ``history`` of whole weeks.
 
     Weeks without any sale are taken for missing data.
     """
     if not history.any():
         return np.zeros(days)
-    weeks = history.reshape(-1, WEEK) / history.sum()
-    totals = weeks.sum(axis=1)
-    known = np.flatnonzero(totals)
-    trend = np.polyfit(known, totals[known], deg=int(len(known) >= WEEKS_FOR_TREND))
+    weeks = history.reshape(-1, WEEK)
+    known = np.flatnonzero(weeks.sum(axis=1))
+    totals, weights = weeks[known].sum(axis=1), 2 ** ((known - known[-1]) / HALF_LIFE_WEEKS)
+    offsets = known - np.average(known, weights=weights)
+    growth = (weights * offsets) @ totals / (weights @ offsets**2 + caution)
+    level = np.average(totals, weights=weights) + growth * offsets[-1]
+
     weeks_ahead, weekday = np.divmod(np.arange(days), WEEK)
-    return np.polyval(trend, len(weeks) + weeks_ahead).clip(min=0) * weeks.sum(axis=0)[weekday]
+    steps = len(weeks) - known[-1] + weeks_ahead
+    grown = growth * np.cumsum(damping ** np.arange(1, steps[-1] + 1))[steps - 1]
+    rhythm = weights @ weeks[known] / (weights @ totals)
+    return (level + grown).clip(min=0) * rhythm[weekday]

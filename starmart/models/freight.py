@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions import named
 from starmart.models import training
-from starmart.models.training import DEFAULT_CUTOFF, RIDGE, clipped
+from starmart.models.training import DEFAULT_CUTOFF, RIDGE, softened
 from starmart.plans.places import CUSTOMER_ZIP, SELLER_ZIP, with_distance, zip_positions
 from starmart.plans.star import Star
 from starmart.scratch import materialize
@@ -17,24 +17,23 @@ from starmart.sources.staging import Staging
 ITEM_COLUMNS = ["order_id", "order_item_id", "product_id", "seller_id", "freight_value"]
 SIDES = ["product_length_cm", "product_height_cm", "product_width_cm"]
 
-# Values beyond these are taken for typing errors, which must not bend the tariff.
-HEAVIEST_KG = 200
-LARGEST_LITRES = 2000
-DEAREST_TIMES_TYPICAL = 30
+# The tariff is about linear up to a parcel of this weight and size.
+PARCEL_KG = 50
+PARCEL_LITRES = 500
 
 
 def freight_quotes(star: Star, staging: Staging, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """The charged and the predicted freight of each fact row purchased from the cut-off on.
 
     Like a carrier's tariff, the model is a base charge plus rates for weight, size, distance and
-    value.
+    value. It is fitted by Huber's loss, so that wild charges don't bend it.
     """
     inputs = ["date_actual", "price", "product_weight_g", *SIDES, SELLER_ZIP, CUSTOMER_ZIP]
     sales = star.sales(*ITEM_COLUMNS, *inputs, status=None)
     length, height, width = (F.col(side) / 10 for side in SIDES)
     features = {
-        "kg": clipped(F.col("product_weight_g") / 1000, HEAVIEST_KG),
-        "litres": clipped(length * height * width, LARGEST_LITRES),
+        "kg": softened(F.col("product_weight_g") / 1000, PARCEL_KG),
+        "litres": softened(length * height * width, PARCEL_LITRES),
         "km": F.col("km"),
         "log_price": F.log1p(F.abs("price")),
     }
@@ -42,9 +41,8 @@ def freight_quotes(star: Star, staging: Staging, cutoff: date = DEFAULT_CUTOFF)
     examples = materialize(trips.select(*ITEM_COLUMNS, "date_actual", *named(features)))
     past, later = training.split_at(examples, "date_actual", cutoff)
 
-    typical = past.agg(F.exp(F.avg(F.log1p(F.abs("freight_value"))))).first()[0] or 0.0
-    label = clipped(F.col("freight_value"), DEAREST_TIMES_TYPICAL * typical)
-    tariff = LinearRegression(regParam=RIDGE)
+    label = F.col("freight_value").cast("double")
+    tariff = LinearRegression(loss="huber", regParam=RIDGE, tol=1e-9)
     model = training.fit(past.withColumn("label", label), list(features), tariff)
     quote = F.greatest("prediction", F.lit(0.0))
     quoted = training.predict(model, later, "predicted_freight", quote)

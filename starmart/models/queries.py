@@ -4,17 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.models import delivery, forecast, freight, recommendations, reviews, segments
 from starmart.plans.star import StagedStar
-from starmart.sources.staging import ParquetExport
+from starmart.sources.staging import tuned_export
 
 
 def delivery_days_model(spark: SparkSession, folder: str) -> DataFrame:
     """The days that each recent delivery took, and those predicted at purchase."""
-    return delivery.delivery_days(ParquetExport(spark, folder))
+    return delivery.delivery_days(tuned_export(spark, folder))
 
 
 def late_delivery_risk(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each recent delivery was late, and the risk of that at purchase."""
-    return delivery.late_delivery_risk(ParquetExport(spark, folder))
+    return delivery.late_delivery_risk(tuned_export(spark, folder))
 
 
 def freight_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -25,12 +25,12 @@ def freight_model(spark: SparkSession, folder: str) -> DataFrame:
 
 def low_review_model(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each recent review has a low score, and how much its text sounds like it."""
-    return reviews.low_review_probabilities(ParquetExport(spark, folder))
+    return reviews.low_review_probabilities(tuned_export(spark, folder))
 
 
 def review_topics(spark: SparkSession, folder: str) -> DataFrame:
     """Each review message's topic, and whether that is a complaint or praise."""
-    return reviews.review_topics(ParquetExport(spark, folder))
+    return reviews.review_topics(tuned_export(spark, folder))
 
 
 def revenue_forecast(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,84 +1,90 @@
-"""Recommending products from what other customers bought along with a customer's own."""
+"""Recommending products from what other customers bought along with a customer's own.
+
+Every order makes companions of all its products. A companion's score grows with its own buyers, and
+shrinks with the size of the order and with the buyers of the product that led to it. A product
+scores as by its best such path. So the best companions of a product are among the best few of each
+of its orders, and no order's products are ever paired up.
+"""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.models.training import DEFAULT_CUTOFF, is_before
+from starmart.operators.cooccurrence import shared_baskets
 from starmart.operators.joins import lookup, union_all
-from starmart.operators.ranking import running_totals, top_k_per_group
+from starmart.operators.ranking import number_rows, top_k_per_group
+from starmart.operators.skew import salted_join
 from starmart.plans.star import Star
 from starmart.scratch import materialize
 
 PERSON = "customer_unique_id"
-# The anchor of the best-seller list, which applies to everybody. No product has an empty id.
-EVERYBODY = ""
+RANK = "recommendation_rank"
 # Added to a product's buyers, so that one order of a rare product is weak evidence.
 UNSEEN_BUYERS = 5
-FIRST_TIER = 8
+# Lists are first read this many times as far as is needed if the customer owns nothing on them.
+READ_AHEAD = 3
 
 
 def recommend_products(star: Star, k: int = 5, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
     """The ``k`` best products that each customer hasn't bought, from purchases before the cut-off.
 
-    Each product that a customer owns anchors a list of its companions, and a product scores as in
-    its best list. The best sellers fill any places left. A customer who owns n products can't need
-    more than the first n + k of any list, so reading just those gives the exact best.
+    These are exactly the best companions of what they own. Best sellers fill any places left.
     """
-    columns = [PERSON, "order_id", "order_item_id", "product_id"]
+    columns = [PERSON, "order_id", "product_id"]
     sales = star.sales(*columns, "date_actual").where(is_before("date_actual", cutoff))
-    history = materialize(sales.select(columns))
+    history = materialize(sales.select(columns).distinct())
     owned = materialize(history.select(PERSON, "product_id").distinct())
-    lists = running_totals(
-        _scored_lists(history, owned), ["anchor"], [F.desc("score"), "product_id"], place=F.lit(1)
-    )
-
-    depths = owned.groupBy(PERSON).agg((F.count("*") + k).alias("depth"))
-    anchors = lookup(owned.withColumnRenamed("product_id", "anchor"), depths, PERSON)
-    anchors = anchors.unionByName(depths.withColumn("anchor", F.lit(EVERYBODY)))
-    offers = (
-        anchors.withColumn("tier", F.explode(F.sequence(F.lit(0), _tier("depth"))))
-        .join(lists.withColumn("tier", _tier("place")), ["anchor", "tier"])
-        .where(F.col("place") <= F.col("depth"))
-        .select(PERSON, "product_id", "score")
-    )
-    new = (
-        union_all([offers, owned])
-        .groupBy(PERSON, "product_id")
-        .agg(F.max("score").alias("best"), F.every(F.isnotnull("score")).alias("is_new"))
-        .where("is_new")
-    )
-    rank = "recommendation_rank"
-    chosen = top_k_per_group(new, [PERSON], [F.desc("best"), "product_id"], k, rank)
-    return chosen.select(PERSON, rank, "product_id")
-
-
-def _scored_lists(history: DataFrame, owned: DataFrame) -> DataFrame:
-    """The ``score`` of each ``product_id`` in the list of each ``anchor``.
-
-    An order's first product and each of its other products are companions, which keeps the work
-    linear in the items. A companion scores its orders per buyer of the anchor. Best sellers score
-    below all companions.
-    """
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
-    first = F.min(F.struct("order_item_id", "product_id"))["product_id"].alias("first")
-    added = lookup(history, history.groupBy("order_id").agg(first), "order_id")
-    added = added.where(F.col("product_id") != F.col("first"))
-    both_ways = F.create_map("first", "product_id", "product_id", "first")
-    companions = (
-        added.select("order_id", "first", "product_id")
-        .distinct()
-        .select(F.explode(both_ways).alias("anchor", "product_id"))
-        .groupBy("anchor", "product_id")
-        .count()
-    )
-    scored = lookup(companions, buyers.withColumnRenamed("product_id", "anchor"), "anchor").select(
-        "anchor", "product_id", (F.col("count") / (F.col("buyers") + UNSEEN_BUYERS)).alias("score")
-    )
-    return scored.union(buyers.select(F.lit(EVERYBODY), "product_id", -1 / F.col("buyers")))
-
-
-def _tier(place: str) -> Column:
-    """Lists are joined in tiers that double in length, so nobody meets much more than they need."""
-    return F.greatest(F.ceil(F.log2(F.col(place) / FIRST_TIER)), F.lit(0))
+
+    companions = materialize(_best_new(_companions(history, owned, buyers, k), owned, k).drop(RANK))
+    offers = companions.unionByName(_best_sellers(companions, owned, buyers, k))
+    return _best_new(offers, owned, k).select(PERSON, RANK, "product_id")
+
+
+def _best(scored: DataFrame, key: str, k: int) -> DataFrame:
+    return top_k_per_group(scored, [key], [F.desc("score"), "product_id"], k, RANK)
+
+
+def _best_new(offers: DataFrame, owned: DataFrame, k: int) -> DataFrame:
+    best_score = F.when(F.every(F.isnotnull("score")), F.max("score")).alias("score")
+    new = union_all([offers, owned]).groupBy(PERSON, "product_id").agg(best_score)
+    return _best(new.where(F.isnotnull("score")), PERSON, k)
+
+
+def _companions(history: DataFrame, owned: DataFrame, buyers: DataFrame, k: int) -> DataFrame:
+    """Scored offers that include each customer's ``k`` best new companions."""
+    bought = history.select("order_id", "product_id").distinct().toDF("basket", "item")
+    baskets = shared_baskets(bought).withColumnRenamed("item", "product_id")
+    weight = 1 / (F.col("buyers") + UNSEEN_BUYERS)
+    ratings = {"weight": weight, "score": F.col("buyers") * weight / (F.col("size") - 1)}
+    members = materialize(lookup(baskets, buyers, "product_id").withColumns(ratings))
+    anchors = members.select(F.col("product_id").alias("anchor"), "basket", "weight")
+    contents = members.select("basket", "product_id", "score")
+    score, depth = F.col("weight") * F.col("score"), READ_AHEAD * k
+
+    paths = lookup(anchors, _best(contents, "basket", depth), "basket")
+    lists = paths.groupBy("anchor", "product_id").agg(F.max(score).alias("score"))
+    heads = _best(lists, "anchor", depth)
+    offers = materialize(lookup(owned.toDF(PERSON, "anchor"), heads, "anchor"))
+
+    # Someone who owns most of a list reads its orders in full, and each of them only once.
+    marked = offers.join(owned.withColumn("is_owned", F.lit(True)), [PERSON, "product_id"], "left")
+    is_short = (F.count("*") == depth) & (F.count("is_owned") > depth - k)
+    short = marked.groupBy(PERSON, "anchor").agg(is_short.alias("is_short")).where("is_short")
+    reached = short.join(anchors, "anchor").groupBy(PERSON, "basket")
+    orders = reached.agg(F.max("weight").alias("weight"))
+    deeper = orders.join(contents, "basket").select(PERSON, "product_id", score)
+    return offers.select(PERSON, "product_id", "score").union(deeper)
+
+
+def _best_sellers(companions: DataFrame, owned: DataFrame, buyers: DataFrame, k: int) -> DataFrame:
+    """Enough best sellers for each customer with places left, scored below any companion."""
+    found, products = F.count("score"), F.count_if(F.isnull("score"))
+    needs = union_all([companions, owned]).groupBy(PERSON)
+    needs = needs.agg(F.when(found < k, products + k).alias("depth"))
+    asked = needs.select(PERSON, F.explode(F.sequence(F.lit(1), "depth")).alias("place"))
+    chart = number_rows(buyers, "place", [F.desc("buyers"), "product_id"])
+    offers = salted_join(materialize(asked), "place")(chart)
+    return offers.select(PERSON, "product_id", (-F.col("place")).cast("double").alias("score"))

@@ -6,14 +6,7 @@ from datetime import date
 from pyspark.ml import Pipeline, PipelineModel, Transformer
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import (
-    CountVectorizer,
-    HashingTF,
-    NGram,
-    Normalizer,
-    SQLTransformer,
-    StopWordsRemover,
-)
+from pyspark.ml.feature import HashingTF, NGram, Normalizer, SQLTransformer, StopWordsRemover
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +17,7 @@ from starmart.models import training
 from starmart.models.training import DEFAULT_CUTOFF, RIDGE
 from starmart.operators.dedup import filled
 from starmart.operators.joins import union_all
+from starmart.operators.ranking import top_k_per_group
 from starmart.plans.orders import HIGHEST_LOW_SCORE, HIGHEST_SCORE, LOWEST_SCORE, latest_reviews
 from starmart.scratch import materialize
 from starmart.session import side_by_side
@@ -31,13 +25,10 @@ from starmart.sources.staging import Staging
 
 MESSAGE = "review_comment_message"
 TERM_BUCKETS = 1 << 15
-VOCABULARY_SIZE = 20_000
 TERMS_PER_TOPIC = 12
-# Topics are learned in so many steps, each on a fresh draw of at least so many messages.
-TOPIC_STEPS = 12
-MESSAGES_PER_STEP = 2000
+TOPIC_PASSES = 12
 
-TONES = ("complaint", "neutral", "praise")
+TONES = ("complaint", "neutral", "praise", "unscored")
 LOWEST_PRAISE_SCORE = 4
 # Stop words that turn a sentence around, and so are kept.
 NEGATIONS = {"não", "nem", "sem"}
@@ -83,25 +74,29 @@ def review_topics(staging: Staging, topics_per_tone: int = 4) -> DataFrame:
     The score gives a review its ``tone``, and each tone gets topics of its own by latent Dirichlet
     allocation, so no topic mixes complaints with praise. ``topic_terms`` name the topic, and
     ``topic_share`` is how much of the message it explains. A message without a word has no topic.
+    Terms are hashed, and every pass reads every message, so all of both count.
     """
     messages = _content_words(staging["order_reviews"])
     has_words = F.size("words") > 0
-    sizes = dict(messages.where(has_words).groupBy("tone").count().collect())
+    tones = [tone for (tone,) in messages.where(has_words).select("tone").distinct().collect()]
 
     def tagged(tone: str) -> DataFrame:
         own = messages.where(has_words & (F.col("tone") == tone))
-        model = _topic_model(own, sizes[tone], topics_per_tone)
+        model = _topic_model(own, topics_per_tone)
         return _with_topic(own, model, first_topic=TONES.index(tone) * topics_per_tone + 1)
 
     types = {"topic": "int", "topic_terms": "string", "topic_share": "double"}
     untagged = messages.where(~has_words).withColumns(
         {name: F.lit(None).cast(data_type) for name, data_type in types.items()}
     )
-    return union_all([untagged, *side_by_side(messages.sparkSession, tagged, sizes)]).drop("words")
+    return union_all([untagged, *side_by_side(messages.sparkSession, tagged, tones)]).drop("words")
 
 
 def _content_words(reviews: DataFrame) -> DataFrame:
-    """The distinct reviews with a message, stored with its ``words`` other than stop words."""
+    """The distinct reviews with a message, stored with its ``words``.
+
+    Stop words are left out, unless the message has no others.
+    """
     stop_words = [
         unicodedata.normalize("NFD", word).encode("ascii", "ignore").decode()
         for word in StopWordsRemover.loadDefaultStopWords("portuguese")
@@ -110,12 +105,13 @@ def _content_words(reviews: DataFrame) -> DataFrame:
     remover = StopWordsRemover(
         inputCol="all_words", outputCol="words", stopWords=stop_words, caseSensitive=True
     )
-    complaint, neutral, praise = TONES
+    complaint, neutral, praise, unscored = TONES
     score = parse("review_score", "smallint")
     tone = (
         F.when(score.between(LOWEST_SCORE, HIGHEST_LOW_SCORE), complaint)
         .when(score.between(LOWEST_PRAISE_SCORE, HIGHEST_SCORE), praise)
-        .otherwise(neutral)
+        .when(score.between(LOWEST_SCORE, HIGHEST_SCORE), neutral)
+        .otherwise(unscored)
     )
     written = (
         filled(reviews, MESSAGE)
@@ -128,20 +124,21 @@ def _content_words(reviews: DataFrame) -> DataFrame:
             words(MESSAGE).alias("all_words"),
         )
     )
-    return materialize(remover.transform(written).drop("all_words"))
+    chosen = F.when(F.size("words") > 0, F.col("words")).otherwise(F.col("all_words"))
+    return materialize(remover.transform(written).withColumn("words", chosen).drop("all_words"))
 
 
-def _topic_model(messages: DataFrame, corpus_size: int, topics: int) -> PipelineModel:
+def _topic_model(messages: DataFrame, topics: int) -> PipelineModel:
     stages = [
         *_term_stages(),
-        CountVectorizer(
-            inputCol="terms", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True
-        ),
+        HashingTF(inputCol="terms", outputCol="features", numFeatures=TERM_BUCKETS, binary=True),
+        # The small prior and offset keep the unused buckets from outweighing a small corpus.
         LDA(
             k=topics,
-            maxIter=TOPIC_STEPS,
-            subsamplingRate=min(1.0, max(1 / TOPIC_STEPS, MESSAGES_PER_STEP / corpus_size)),
-            learningOffset=1.0,
+            maxIter=TOPIC_PASSES,
+            subsamplingRate=1.0,
+            learningOffset=0.001,
+            topicConcentration=0.01,
             seed=0,
         ),
     ]
@@ -149,26 +146,23 @@ def _topic_model(messages: DataFrame, corpus_size: int, topics: int) -> Pipeline
 
 
 def _with_topic(messages: DataFrame, model: PipelineModel, first_topic: int) -> DataFrame:
-    largest = F.nullif(F.array_max("mix"), F.lit(0.0))
-    index = (F.array_position("mix", largest) - 1).cast("int")
-    return (
+    largest = F.array_max("mix")
+    topic = (F.array_position("mix", largest) - 1 + first_topic).cast("int").alias("topic")
+    tagged = materialize(
         model.transform(messages)
         .withColumn("mix", vector_to_array(F.col("topicDistribution")))
-        .select(
-            *messages.columns,
-            (index + first_topic).alias("topic"),
-            F.get(F.lit(_topic_names(model)), index).alias("topic_terms"),
-            largest.alias("topic_share"),
-        )
+        .select(*messages.columns, topic, largest.alias("topic_share"), "terms")
     )
-
-
-def _topic_names(model: PipelineModel) -> list[str]:
-    """Each topic's likeliest terms, without the words that one of its pairs already shows."""
-    *_, counter, allocation = model.stages
-    vocabulary, names = counter.vocabulary, []
-    for topic in sorted(allocation.describeTopics(TERMS_PER_TOPIC).collect()):
-        terms = [vocabulary[index] for index in topic.termIndices]
-        shown = {word for term in terms if " " in term for word in term.split()}
-        names.append(", ".join(term for term in terms if term not in shown))
-    return names
+    named = tagged.join(F.broadcast(_topic_names(tagged)), "topic")
+    return named.select(*messages.columns, "topic", "topic_terms", "topic_share")
+
+
+def _topic_names(tagged: DataFrame) -> DataFrame:
+    """One row per topic: its messages' commonest terms, without words that a pair already shows."""
+    uses = tagged.select("topic", F.explode(F.array_distinct("terms")).alias("term"))
+    counts = uses.groupBy("topic", "term").count()
+    common = top_k_per_group(counts, ["topic"], [F.desc("count"), "term"], TERMS_PER_TOPIC, "rank")
+    terms = F.sort_array(F.collect_list(F.struct("rank", "term")))["term"].alias("terms")
+    shown = F.split(F.array_join(F.filter("terms", lambda term: term.contains(" ")), " "), " ")
+    name = F.array_join(F.array_except("terms", shown), ", ").alias("topic_terms")
+    return common.groupBy("topic").agg(terms).select("topic", name)

@@ -57,7 +57,9 @@ def probability() -> Column:
     return vector_to_array(F.col("probability"))[1]
 
 
-def clipped(value: Column, highest: float) -> Column:
-    """A number moved into the range from 0 to ``highest``. Null stays null."""
-    number = value.cast("double")
-    return F.when(number < 0, 0.0).when(number > highest, float(highest)).otherwise(number)
+def softened(value: Column, scale: float = 1) -> Column:
+    """A number as it is well within ``scale``, and growing only like its logarithm beyond.
+
+    A typing error then can't dominate a fit, though larger still means larger.
+    """
+    return scale * F.asinh(value / scale)

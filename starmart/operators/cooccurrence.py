@@ -60,19 +60,27 @@ def neighbour_counts(shared: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame
     """Per ``item``, the number of other items that share a basket with it: ``neighbours``.
 
     These are the rest of its largest basket, plus the items of its other baskets that aren't in it.
+    Items with the same baskets are twins, and one of them stands for all. So two giant baskets that
+    overlap come down to three items.
     """
-    partners = shared.withColumnRenamed("item", "partner")
+    # Two independent 64-bit digests identify an item's set of baskets.
+    digests = (F.bit_xor(F.xxhash64(F.lit(seed), "basket")) for seed in range(2))
+    items = materialize(shared.groupBy("item").agg(F.struct(*digests).alias("baskets")))
+    firsts = items.groupBy("baskets").agg(F.min("item").alias("item"), F.count("*").alias("twins"))
+    reduced = materialize(lookup(shared, firsts, "item"))
+
+    partners = reduced.select("basket", F.col("item").alias("partner"), "size", "twins")
     elsewhere = (
-        _meet(_lesser_baskets(shared), partners, tile_size)
-        .where(F.col("item") != F.col("partner"))
-        .select("item", F.col("largest").alias("basket"), "partner")
+        _meet(_lesser_baskets(reduced.drop("twins")), partners, tile_size)
+        .select("baskets", F.col("largest").alias("basket"), "partner", "twins")
         .distinct()
-        .join(partners, ["basket", "partner"], "left")
+        .join(partners.drop("twins"), ["basket", "partner"], "left")
         .where(F.isnull("size"))
     )
-    counts = shared.groupBy("item").agg((F.max("size") - 1).alias("neighbours"))
-    counts = counts.unionByName(elsewhere.select("item", F.lit(1).alias("neighbours")))
-    return counts.groupBy("item").agg(F.sum("neighbours").alias("neighbours"))
+    counts = reduced.groupBy("baskets").agg((F.max("size") - 1).alias("neighbours"))
+    counts = counts.union(elsewhere.select("baskets", "twins"))
+    totals = counts.groupBy("baskets").agg(F.sum("neighbours").alias("neighbours"))
+    return lookup(items, totals, "baskets").select("item", "neighbours")
 
 
 def _lesser_baskets(shared: DataFrame) -> DataFrame:

@@ -5,19 +5,20 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.joins import lookup
+from starmart.scratch import materialize
+
 HOT_ROWS = 100_000
-MAX_HOT_KEYS = 10_000
 SALTS_PER_PARTITION = 4
 
 
-def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> list:
-    """The non-null keys with more than ``hot_rows`` rows, largest first.
+def hot_keys(rows: DataFrame, key: str, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """All non-null keys with more than ``hot_rows`` rows.
 
-    At most ``MAX_HOT_KEYS`` are listed. Any other key then holds less than one in so many of the
-    rows, which is an ordinary task's share.
+    The table is stored, so Spark knows its size and broadcasts it for as long as it is small.
     """
-    sizes = rows.where(F.isnotnull(key)).groupBy(key).count().where(F.col("count") > hot_rows)
-    return [row[key] for row in sizes.orderBy(F.desc("count")).take(MAX_HOT_KEYS)]
+    sizes = rows.where(F.isnotnull(key)).groupBy(key).count()
+    return materialize(sizes.where(F.col("count") > hot_rows).select(key))
 
 
 def hot_keys_apart(
@@ -28,11 +29,10 @@ def hot_keys_apart(
     The job is told whether its keys are hot, so that only those pay for being spread out.
     """
     hot = hot_keys(rows, key, hot_rows)
-    if not hot:
+    if hot.isEmpty():
         return job(rows, False)
-    is_hot = F.col(key).isin(hot)
-    ordinary = job(rows.where(~is_hot | F.isnull(key)), False)
-    return ordinary.unionByName(job(rows.where(is_hot), True))
+    ordinary = job(lookup(rows, hot, key, "left_anti"), False)
+    return ordinary.unionByName(job(lookup(rows, hot, key, "left_semi"), True))
 
 
 def salted_join(
@@ -44,15 +44,18 @@ def salted_join(
     to each. All these joins in one query share a single shuffle of ``rows``.
     """
     hot = hot_keys(rows, key, hot_rows)
-    if not hot:
+    if hot.isEmpty():
         return lambda table: rows.join(table.hint("shuffle_hash"), key)
 
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    salts = F.when(F.col(key).isin(hot), SALTS_PER_PARTITION * partitions).otherwise(1)
-    salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns), salts))
+    hot = hot.withColumn("_salt", F.lit(SALTS_PER_PARTITION * partitions))
+    salts = F.coalesce("_salt", F.lit(1))
+    own_salt = F.pmod(F.hash(*rows.columns), salts)
+    salted = lookup(rows, hot, key, "left").withColumn("_salt", own_salt)
 
     def join(table: DataFrame) -> DataFrame:
-        copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+        each_salt = F.explode(F.sequence(F.lit(0), salts - 1))
+        copies = lookup(table, hot, key, "left").withColumn("_salt", each_salt)
         return salted.join(copies.hint("shuffle_hash"), [key, "_salt"]).drop("_salt")
 
     return join

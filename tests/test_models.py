@@ -46,6 +46,25 @@ PREDICTED_ROWS = {
         WHERE date_actual BETWEEN '2018-10-01' AND '2018-10-28'""",
 }
 
+# The recommendations that pairing up all products of every order gives. Item numbers play no part.
+BEST_COMPANIONS = f"""
+    WITH past AS (FROM delivered_rows WHERE date_actual {EARLIER}),
+    owned AS (SELECT DISTINCT customer_unique_id AS person, product_id FROM past),
+    members AS (
+        SELECT *, 1 / (buyers + 5) AS weight, count(*) OVER (PARTITION BY order_id) AS size
+        FROM (SELECT DISTINCT order_id, product_id FROM past)
+        JOIN (SELECT product_id, count(*) AS buyers FROM owned GROUP BY ALL) USING (product_id)
+    ),
+    scored AS (
+        SELECT person, b.product_id, max(a.weight * (b.buyers * b.weight / (b.size - 1))) AS score
+        FROM owned JOIN members a USING (product_id) JOIN members b USING (order_id)
+        GROUP BY ALL
+    )
+    SELECT
+        person, row_number() OVER (PARTITION BY person ORDER BY -score, product_id) AS n, product_id
+    FROM scored ANTI JOIN owned USING (person, product_id)
+    QUALIFY n <= 5"""
+
 
 def area_under_roc(truth, scores):
     positives, negatives = truth.sum(), (~truth).sum()
@@ -139,6 +158,15 @@ def test_every_message_is_tagged_with_a_topic_of_its_own_tone(spark, export):
     assert set(topics.tone) == set(reviews.TONES)
 
 
+def test_every_message_of_a_large_corpus_with_a_wide_vocabulary_gets_a_topic(spark):
+    # Made-up messages with words of their own, one of stop words only and one without a score.
+    records = [f"r{nth},o,1,,w{nth} v{nth % 9},," for nth in range(25_000)]
+    records += ["stop,o,1,,de que,,", "blank,o,,,bom,,"]
+    found = reviews.review_topics(sample_shop.staging(spark, order_reviews=records))
+    tagged = found.groupBy("tone").agg(F.count("topic_terms"))
+    assert rows_of(tagged) == [("complaint", 25_001), ("unscored", 1)]
+
+
 def test_planted_themes_become_separate_topics(spark):
     # Made-up complaints, each drawn from the words of one theme.
     themes = ["entrega atrasou prazo correio", "tampa rachada vidro quebrado"]
@@ -172,7 +200,59 @@ def test_the_outlook_continues_trend_and_rhythm_across_a_gap():
     revenue = np.outer(np.arange(1, 23), [3, 1, 1, 1, 1, 1, 0]).astype(float).ravel()
     history, future = revenue[:140].copy(), revenue[140:]
     history[35:56] = 0
-    assert forecast.market_outlook(history, 14) * history.sum() == pytest.approx(future)
+    assert forecast.market_outlook(history, 14, damping=1, caution=0) == pytest.approx(future)
+    assert history[-7] < forecast.market_outlook(history, 14)[7] < future[7]
+
+
+def test_old_sales_count_in_the_forecast_and_later_ones_do_not(spark):
+    def forecasts(**more):
+        found = forecast.revenue_forecast(StagedStar(sample_shop.staging(spark, **more)), start)
+        return rows_of(found.groupBy("customer_state").sum("forecast_revenue"))
+
+    start = date(2018, 1, 1)
+    found = forecasts()
+    assert found == [("MG", 0), ("SP", pytest.approx(4 * 200))]
+    assert forecasts(order_items=["o2,3,p1,s1,,5000,1"]) == found
+
+
+def risks(staging):
+    return delivery.late_delivery_risk(staging).drop("is_late")
+
+
+def quotes(staging):
+    return freight.freight_quotes(StagedStar(staging), staging).drop("freight_value")
+
+
+def review_scores(staging):
+    return reviews.low_review_probabilities(staging).drop("is_low")
+
+
+def recommended(staging):
+    return recommendations.recommend_products(StagedStar(staging))
+
+
+@pytest.mark.parametrize(
+    ("predict", "table", "column", "pattern", "outcome"),
+    [
+        (risks, "orders", "order_delivered_carrier_date", ".+", "2019-06-01"),
+        (quotes, "order_items", "freight_value", r"^\d+\.\d+$", "999"),
+        (review_scores, "order_reviews", "review_score", "^[1-5]$", "1"),
+        (recommended, "order_items", "product_id", ".+", "unknown"),
+    ],
+)
+def test_no_model_learns_from_what_follows_its_cut_off(
+    spark, export, predict, table, column, pattern, outcome
+):
+    staging = ParquetExport(spark, export)
+    first_purchase = F.min(F.trim("order_purchase_timestamp")).alias("purchased")
+    purchases = staging["orders"].groupBy("order_id").agg(first_purchase)
+    time = F.trim("review_answer_timestamp" if table == "order_reviews" else "purchased")
+    changed = F.when(time >= "2018-07", F.regexp_replace(column, pattern, outcome))
+    rows = staging[table].join(purchases, "order_id", "left")
+    rows = rows.withColumn(column, F.coalesce(changed, column)).select(staging[table].columns)
+    both = [staging, {**staging, table: rows}]
+    found, again = side_by_side(spark, lambda tables: rows_of(predict(tables)), both)
+    assert found and again == [pytest.approx(row, abs=1e-3) for row in found]
 
 
 def test_segments_are_tight_and_people_sit_nearest_their_own(spark, export):
@@ -213,14 +293,15 @@ def test_recommendations_are_new_and_beat_the_best_sellers(spark, export):
     assert len(offers) == len(found) and not offers & owned
     assert {product for _, product in offers} <= buyers.keys()
     assert len(dict(offers & later)) >= 2 * len(dict(best_sellers & later))
+    assert set(ask(export, BEST_COMPANIONS)) <= set(found)
 
 
 def test_someone_who_owns_nearly_everything_is_offered_just_the_rest(spark):
-    products = [f"q{number:02}" for number in range(40)]
-    items = [f"o1,9,{product},s1,,1,1" for product in products[:38]]
+    products = [f"q{number:04}" for number in range(4_000)]
+    items = [f"o1,9,{product},s1,,1,1" for product in products[:-2]]
     items += [f"o3,9,{product},s1,,1,1" for product in products]
     staging = sample_shop.staging(
         spark, products=[f"{product},,,,,,,," for product in products], order_items=items
     )
     offers = recommendations.recommend_products(StagedStar(staging), cutoff=date(2018, 1, 1))
-    assert rows_of(offers) == [("u1", 1, "q38"), ("u1", 2, "q39"), ("u2", 1, "p2")]
+    assert rows_of(offers) == [("u1", 1, "q3998"), ("u1", 2, "q3999"), ("u2", 1, "p2")]

@@ -61,7 +61,7 @@ def test_medians_are_exact_for_hot_and_ordinary_keys(spark, draw):
     rows += [("one", 7), ("two", 1), ("two", 2)]
     expected = {key: (statistics.median(some), len(some)) for key, some in grouped(rows).items()}
     table = table_of(spark, [*rows, ("hot", None), ("none", None)], "key string, value int")
-    assert hot_keys(table, "key", hot_rows=100) == ["hot"]
+    assert rows_of(hot_keys(table, "key", hot_rows=100)) == [("hot",)]
 
     def medians(some, hot):
         return ranking.exact_medians(some, ["key"], "value", hot)
@@ -162,6 +162,17 @@ def test_pairs_and_neighbours_are_exact_with_large_baskets(spark, baskets):
     assert rows_of(cooccurrence.neighbour_counts(shared, tile_size=4)) == neighbours
 
 
+def test_two_giant_baskets_that_overlap_give_exact_neighbours(spark):
+    shared = shared_of(spark, [range(21_000), range(1_000, 23_000), [0, 22_999, 30_000]])
+    counts = Counter(count for _, count in cooccurrence.neighbour_counts(shared).collect())
+    assert counts == {22_999: 20_000, 20_999: 999, 21_999: 1_999, 21_001: 1, 22_001: 1, 2: 1}
+
+
+def test_any_number_of_keys_can_be_hot(spark):
+    rows = spark.range(24_000).select((F.col("id") % 12_000).alias("key"))
+    assert hot_keys(rows, "key", hot_rows=1).count() == 12_000
+
+
 def test_pagerank_equals_that_of_the_explicit_graph(spark, baskets):
     together = pair_counts(baskets)
     items = sorted({item for item, _ in together})
