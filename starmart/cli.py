@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from starmart.models import delivery, forecast, freight, recommendations, reviews, segments
 from starmart.plans import orders, places
-from starmart.plans.full_refresh import run_full_refresh
-from starmart.plans.incremental import merge_order_changes
+from starmart.plans.full_refresh import FullRefresh, run_full_refresh, run_merge, run_transform
+from starmart.plans.merge import MERGE_FAULTS, Batch, merged_staging, rejects_of
 from starmart.plans.refresh import calendar_of
 from starmart.plans.star import StoredStar
 from starmart.quality import audits, staging_checks
@@ -28,7 +28,7 @@ from starmart.reports import (
     revenue,
     sellers,
 )
-from starmart.schemas import ORDER_UPDATES_SCHEMA
+from starmart.schemas import ORDER_UPDATES_SCHEMA, PRODUCT_UPDATES_SCHEMA, STAGING
 from starmart.scratch import discarding_intermediates
 from starmart.session import build_session
 from starmart.sources.csv_files import MalformedCsv
@@ -72,6 +72,7 @@ REPORTS = {
         fulfilment.review_score_by_delay,
         fulfilment.open_order_backlog,
         fulfilment.shipping_lanes,
+        fulfilment.sales_and_late_orders,
         geography.sales_by_state,
         geography.freight_by_distance,
         geography.seller_coverage,
@@ -102,6 +103,14 @@ REPORTS = {
     )
 }
 
+# What a merge can be given, each as Parquet files.
+CHANGES = {
+    "order_updates": ORDER_UPDATES_SCHEMA,
+    "product_updates": PRODUCT_UPDATES_SCHEMA,
+    "orders": STAGING["orders"].schema,
+    "customers": STAGING["customers"].schema,
+}
+
 
 class NoPeriod(ValueError):
     """A period was given for a report that can't be limited to one."""
@@ -157,10 +166,17 @@ def _parser() -> ArgumentParser:
         added.set_defaults(run=run)
         return added
 
-    refresh = command("refresh", _refresh, period)
+    naming = ArgumentParser(add_help=False)
+    naming.add_argument("--database", help="the catalog database that is to show the warehouse")
+    refresh = command("refresh", _refresh, period, naming)
     refresh.add_argument("csv_folder", help="the folder of the nine <table>.csv inputs")
     refresh.add_argument("--file", nargs=2, action="append", metavar=("TABLE", "NAME"), default=[])
-    command("merge", _merge).add_argument("updates", help="Parquet files of the change log")
+    command("transform", _transform, period, naming)
+    merge = command("merge", _merge)
+    merge.add_argument("order_updates", nargs="?", help="Parquet files of the orders' change log")
+    merge.add_argument("--product-updates", help="Parquet files of the products' change log")
+    merge.add_argument("--orders", help="Parquet files of further order rows")
+    merge.add_argument("--customers", help="Parquet files of further customer rows")
     command("report", _report, period, result).add_argument("name", choices=REPORTS)
     command("diff", _diff, result).add_argument("--since", type=int, help="a warehouse version")
     command("sql", _sql, result).add_argument("statement")
@@ -171,17 +187,34 @@ def _refresh(spark: SparkSession, options: Namespace) -> int:
     """Rebuild staging, the warehouse and the standing reports from CSV files."""
     calendar = _period(options, DEFAULT_CALENDAR)
     file_names = dict(options.file)
-    refresh = run_full_refresh(spark, options.csv_folder, options.mart, calendar, file_names)
+    folders = options.csv_folder, options.mart
+    return _show_audit(run_full_refresh(spark, *folders, calendar, file_names, options.database))
+
+
+def _transform(spark: SparkSession, options: Namespace) -> int:
+    """Rebuild the warehouse and the standing reports from the stored staging, loading nothing."""
+    warehouse = Layer(spark, f"{options.mart}/warehouse")
+    known = calendar_of(warehouse) if "calendar" in warehouse.notes else DEFAULT_CALENDAR
+    calendar = _period(options, known)
+    return _show_audit(run_transform(spark, options.mart, calendar, options.database))
+
+
+def _show_audit(refresh: FullRefresh) -> int:
     refresh.audit.orderBy("section", "name").show(100, truncate=False)
     return 0 if refresh.published else 1
 
 
 def _merge(spark: SparkSession, options: Namespace) -> int:
-    """Bring the fact up to date with a batch of order changes."""
-    updates = spark.read.schema(ORDER_UPDATES_SCHEMA).parquet(options.updates)
+    """Bring the warehouse up to date with a batch of changes, unless that has a fault."""
+    paths = {kind: path for kind in CHANGES if (path := getattr(options, kind))}
+    changes = {kind: spark.read.schema(CHANGES[kind]).parquet(paths[kind]) for kind in paths}
     staging, warehouse = _layers(spark, options.mart)
-    merge_order_changes(warehouse, staging, updates)
-    return 0
+    batch = Batch(" ".join(paths.values()), **changes)
+    if run_merge(warehouse, staging, Layer(spark, f"{options.mart}/reports"), batch).published:
+        return 0
+    faults = rejects_of(warehouse)[MERGE_FAULTS]
+    faults.where(faults.batch == batch.name).drop("batch", "record").distinct().show(truncate=False)
+    return 1
 
 
 def _report(spark: SparkSession, options: Namespace) -> int:
@@ -190,6 +223,8 @@ def _report(spark: SparkSession, options: Namespace) -> int:
     staging, warehouse = _layers(spark, options.mart, newest_staging=reads_staging_alone)
     limited = options.first_day or options.last_day
     period = _period(options, calendar_of(warehouse)) if limited else None
+    if staging.version == warehouse.notes.get("staging_version"):
+        staging = merged_staging(warehouse, staging)
     _deliver(run_report(options.name, staging, warehouse, period), options)
     return 0
 

@@ -18,17 +18,21 @@ def per_column(rows: DataFrame, measures: Mapping[str, Mapping[str, Column]]) ->
     return rows.agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
 
-def broken_rules(rows: DataFrame, rules: Mapping[tuple[str, str], Column]) -> DataFrame:
-    """A row of ``column_name`` and ``rule`` for every rule that a row breaks.
+def broken_rules(
+    rows: DataFrame, rules: Mapping[tuple[str, str], Column], *context: Column
+) -> DataFrame:
+    """The ``context``, ``column_name``, ``rule`` and ``value`` for every rule that a row breaks.
 
     ``rules`` maps a column and a rule name to the condition under which the rule is broken.
     """
-    labels = [
-        F.when(broken, F.struct(F.lit(column).alias("column_name"), F.lit(rule).alias("rule")))
-        for (column, rule), broken in rules.items()
-    ]
+
+    def label(column: str, rule: str) -> Column:
+        value = F.col(column).cast("string")
+        return F.struct(*named({"column_name": F.lit(column), "rule": F.lit(rule), "value": value}))
+
+    labels = [F.when(broken, label(*rule)) for rule, broken in rules.items()]
     offenders = rows.where(any_of(rules.values()))
-    return offenders.select(F.inline(F.array(*labels))).where(F.isnotnull("rule"))
+    return offenders.select(*context, F.inline(F.array(*labels))).where(F.isnotnull("rule"))
 
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -23,6 +23,11 @@ def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return lookup(rows, wanted.select(key).distinct(), key, "left_semi")
 
 
+def probe(buckets: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """The rows of a ``scratch.bucketed`` table that a batch names, found without moving it."""
+    return buckets.join(batch.select(key).distinct().hint("shuffle_hash"), key, "left_semi")
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """Stack tables by column name, keeping repeats. A column that a table lacks is null there."""
     return reduce(lambda top, rest: top.unionByName(rest, allowMissingColumns=True), tables)

@@ -1,8 +1,9 @@
 """The six dimensions of the star schema, built from staging."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.functions import ColumnOrName
 from starmart.functions.dates import Calendar, date_attributes
 from starmart.functions.parsing import blank_to_null, parse
 from starmart.operators.dedup import distinct_values, filled, lowest_row
@@ -69,6 +70,13 @@ def products(staged: DataFrame, translations: DataFrame) -> DataFrame:
     )
 
 
+def category(
+    english: ColumnOrName = "product_category_en", portuguese: ColumnOrName = "product_category_pt"
+) -> Column:
+    """The ``category`` that reports show for a product: English, else Portuguese, else unknown."""
+    return F.coalesce(english, portuguese, F.lit("unknown")).alias("category")
+
+
 def sellers(staged: DataFrame) -> DataFrame:
     """One row per seller, with the address exactly as staged."""
     return lowest_row(filled(staged, "seller_id"), "seller_id")

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import DEFAULT_CALENDAR, Calendar
 from starmart.operators.joins import union_all
-from starmart.plans.refresh import Refresh, refresh_warehouse
+from starmart.plans.merge import Batch, build_merge
+from starmart.plans.refresh import Refresh, build_warehouse, publish_unless_faulty
 from starmart.plans.staging_load import load_csv_folder
 from starmart.plans.star import StoredStar
 from starmart.quality.audits import reconciliation, row_counts
@@ -17,6 +18,7 @@ from starmart.reports.sellers import top_sellers_per_state
 from starmart.schemas import FACT
 from starmart.session import side_by_side
 from starmart.sources.layer import Layer
+from starmart.sources.staging import Staging
 
 STANDING_REPORTS = (monthly_revenue_yoy, top_sellers_per_state)
 
@@ -34,25 +36,35 @@ def run_full_refresh(
     output: str,
     calendar: Calendar = DEFAULT_CALENDAR,
     file_names: Mapping[str, str] | None = None,
+    database: str | None = None,
 ) -> FullRefresh:
-    """Rebuild the layers ``staging``, ``warehouse``, ``reports`` and ``audit`` under ``output``.
+    """Load the layer ``staging`` under ``output`` from CSV files, then ``run_transform``."""
+    load_csv_folder(Layer(spark, f"{output}/staging"), csv_folder, file_names)
+    return run_transform(spark, output, calendar, database)
 
-    If the warehouse is refused, it and the reports stay as they were. The audit then describes the
-    refused batch, says that it was not published, and lists the faults in its layer's notes.
-    """
-    staging = Layer(spark, f"{output}/staging")
-    load_csv_folder(staging, csv_folder, file_names)
-    refresh = refresh_warehouse(Layer(spark, f"{output}/warehouse"), staging, calendar)
 
+def run_transform(
+    spark: SparkSession,
+    output: str,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    database: str | None = None,
+) -> FullRefresh:
+    """Rebuild the layers ``warehouse``, ``reports`` and ``audit`` from the stored staging.
+
+    Everything is written before anything is published, so a failure leaves all three as they were.
+    If the warehouse is refused, only the audit is published. It then describes the refused batch,
+    and lists the faults in its layer's notes. ``database`` names the tables for plain SQL.
+    """
+    staging, warehouse = Layer(spark, f"{output}/staging"), Layer(spark, f"{output}/warehouse")
+    warehouse.database = database or warehouse.database
+    refresh = build_warehouse(warehouse, staging, calendar)
     reports = Layer(spark, f"{output}/reports")
-    _write_reports(reports, StoredStar(refresh.warehouse))
-    if refresh.published:
-        reports.publish()
+    _write_reports(reports, StoredStar(warehouse))
 
-    balance = reconciliation(staging["order_items"], refresh.warehouse[FACT])
+    balance = reconciliation(staging["order_items"], warehouse[FACT])
     sections = {
         "staging": row_counts(staging),
-        "warehouse": row_counts(refresh.warehouse),
+        "warehouse": row_counts(warehouse),
         "reconciliation": balance.unpivot([], balance.columns, "name", "row_count"),
         "report": row_counts(reports),
     }
@@ -64,8 +76,21 @@ def run_full_refresh(
     )
     audits = Layer(spark, f"{output}/audit")
     audits.notes["faults"] = [fault._asdict() for fault in refresh.faults]
-    stored = audits.publish_table("audit", audit.hint("rebalance"))
-    return FullRefresh(refresh.warehouse, refresh.faults, stored)
+    audits.write("audit", audit.hint("rebalance"))
+
+    if publish_unless_faulty(refresh).published:
+        reports.publish()
+    audits.publish()
+    return FullRefresh(warehouse, refresh.faults, audits["audit"])
+
+
+def run_merge(warehouse: Layer, staging: Staging, reports: Layer, batch: Batch) -> Refresh:
+    """Merge a batch into the warehouse and renew the standing reports, or publish neither."""
+    merged = build_merge(warehouse, staging, batch)
+    _write_reports(reports, StoredStar(warehouse))
+    if publish_unless_faulty(merged).published:
+        reports.publish()
+    return merged
 
 
 def _write_reports(reports: Layer, star: StoredStar) -> None:

@@ -1,7 +1,7 @@
-"""Merging changes into stored tables, in place of a full reload.
+"""Reading change logs, and keeping a table of current orders from one.
 
-Each merge writes only the rows that change and publishes them in one step. The stored rows record
-which change they reflect, so batches may come in any order and any number of times.
+The stored rows record which change they reflect, so batches may come in any order and any number of
+times. ``merge`` applies the same logs to a whole warehouse.
 """
 
 from collections import ChainMap
@@ -11,33 +11,29 @@ from pyspark.sql import functions as F
 
 from starmart.functions.amounts import or_zero, to_cents
 from starmart.functions.dates import DEFAULT_CALENDAR, Calendar
-from starmart.operators.dedup import distinct_values, filled, lowest_row, nulls_last
-from starmart.operators.joins import lookup, restrict, union_all
-from starmart.plans import dimensions, item_fact, validation
-from starmart.plans.dimensions import CUSTOMER_ADDRESS, next_key
-from starmart.plans.refresh import calendar_of
+from starmart.operators.dedup import distinct_values, filled, lowest_row
+from starmart.operators.joins import lookup
 from starmart.plans.star import StagedStar
-from starmart.schemas import FACT, STAGING
+from starmart.schemas import STAGING
 from starmart.scratch import discarding_intermediates, materialize
 from starmart.sources.layer import Layer
 from starmart.sources.staging import Staging
 
 ORDER_COLUMNS = STAGING["orders"].columns
 CURRENT_ORDERS = "current_orders"
-APPLIED_UPDATES = "applied_updates"
 KEPT, INSERTED, UPDATED = "kept", "inserted", "updated"
 
 
 def update_version() -> Column:
-    """Orders an order's updates: by the time of the change, then by id, never by arrival."""
+    """Orders a row's updates: by the time of the change, then by id, never by arrival."""
     return F.struct("changed_at", "update_id")
 
 
-def latest_updates(updates: DataFrame) -> DataFrame:
-    """Each order as its latest update left it, with that update's ``changed_at`` and id."""
-    latest = F.max(F.struct("changed_at", "update_id", *ORDER_COLUMNS[1:])).alias("latest")
-    per_order = filled(updates, "order_id").groupBy("order_id")
-    return per_order.agg(latest).select("order_id", "latest.*")
+def latest_updates(updates: DataFrame, table: str = "orders") -> DataFrame:
+    """Each row of a staging table as its latest update left it, with that update's time and id."""
+    key, *others = STAGING[table].columns
+    latest = F.max(F.struct("changed_at", "update_id", *others)).alias("latest")
+    return filled(updates, key).groupBy(key).agg(latest).select(key, "latest.*")
 
 
 def with_updates(staging: Staging, updates: DataFrame) -> Staging:
@@ -47,12 +43,12 @@ def with_updates(staging: Staging, updates: DataFrame) -> Staging:
     return ChainMap({"orders": kept.unionByName(latest)}, staging)
 
 
-def _newer_than(stored: DataFrame, latest: DataFrame, *stored_columns: str) -> DataFrame:
+def newer_than(stored: DataFrame, latest: DataFrame, key: str, *stored_columns: str) -> DataFrame:
     """Those of the latest updates that ``stored`` doesn't reflect yet, with some of its columns."""
     # Narrowed first, so that a small batch is broadcast and the stored table only scanned.
-    affected = stored.join(latest, "order_id", "left_semi")
+    affected = stored.join(latest, key, "left_semi")
     known = F.when(F.isnotnull("update_id"), update_version()).alias("known")
-    compared = latest.join(affected.select("order_id", known, *stored_columns), "order_id", "left")
+    compared = latest.join(affected.select(key, known, *stored_columns), key, "left")
     return compared.where(F.isnull("known") | (update_version() > F.col("known"))).drop("known")
 
 
@@ -76,104 +72,13 @@ def upsert_orders(layer: Layer, updates: DataFrame) -> None:
     An update replaces the whole order, unless a later one is already stored. ``action`` tells
     whether the order was kept, updated or inserted since the table was started.
     """
-    winners = _newer_than(layer[CURRENT_ORDERS], materialize(latest_updates(updates)), "action")
+    latest = materialize(latest_updates(updates))
+    winners = newer_than(layer[CURRENT_ORDERS], latest, "order_id", "action")
     action = F.when(F.col("action").isin(KEPT, UPDATED), UPDATED).otherwise(INSERTED)
     layer.upsert(CURRENT_ORDERS, winners.withColumn("action", action), ["order_id"])
     layer.publish()
 
 
-@discarding_intermediates()
-def merge_order_changes(warehouse: Layer, staging: Staging, updates: DataFrame) -> None:
-    """Rebuild the fact rows of the orders that a batch of the change log changes or adds.
-
-    ``staging`` holds the items, payments and customers that the warehouse was built from. Other
-    orders' rows and all dimension keys stay as they are; new statuses get the next keys. Rows that
-    can no longer be loaded leave the fact. The table ``applied_updates`` lists the changed orders.
-    """
-    changed = materialize(latest_updates(updates))
-    if APPLIED_UPDATES in warehouse:
-        changed = materialize(_newer_than(warehouse[APPLIED_UPDATES], changed))
-    _add_statuses(warehouse, changed)
-
-    affected = {
-        "orders": changed.select(ORDER_COLUMNS),
-        "order_items": staging["order_items"].join(changed, "order_id", "left_semi"),
-        "order_payments": staging["order_payments"].join(changed, "order_id", "left_semi"),
-        "customers": restrict(staging["customers"], changed, "customer_id"),
-    }
-    candidates = item_fact.keyed_candidates(affected, warehouse)
-    pinned = item_fact.in_storage_order(candidates, calendar_of(warehouse))
-    rows = item_fact.added_fact_rows(warehouse, pinned)
-    warehouse.upsert(FACT, rows, ["order_id"], replaced=changed)
-    versions = changed.select("order_id", "changed_at", "update_id")
-    warehouse.upsert(APPLIED_UPDATES, versions, ["order_id"])
-    warehouse.publish()
-
-
-def _add_statuses(warehouse: Layer, orders: DataFrame) -> None:
-    table, status = "dim_order_status", "order_status"
-    unseen = distinct_values(orders, status).join(warehouse[table], status, "left_anti")
-    if not unseen.isEmpty():
-        warehouse.append(table, dimensions.with_keys(unseen, table, next_key(warehouse, table)))
-
-
-@discarding_intermediates()
-def merge_customers(layer: Layer, customers: DataFrame) -> None:
-    """Merge a batch of customer rows into ``dim_customer``, creating it from the first batch.
-
-    People keep their surrogate key, and new people get the next ones. The table also stores the
-    ``customer_id`` that each address came from, so that the smallest wins across batches, and the
-    layer versions that added the person (``added_in``) and set their address (``changed_in``). It
-    therefore needs a layer of its own, apart from a refreshed warehouse.
-    """
-    table, person = "dim_customer", "customer_unique_id"
-    version = F.lit(layer.version + 1)
-    batch = materialize(dimensions.people(customers))
-    changes = []
-    if table in layer:
-        stored = layer[table].select(person, F.struct("*").alias("stored"))
-        matched = materialize(batch.join(stored, person))
-        changes.append(_better_addresses(matched, version))
-        batch = batch.join(matched, person, "left_anti")
-    newcomers = dimensions.with_keys(batch, table, next_key(layer, table))
-    changes.append(newcomers.withColumns({"added_in": version, "changed_in": version}))
-    layer.upsert(table, union_all(changes), [person])
-
-    faults = validation.key_faults(layer, [table])
-    if faults:
-        raise ValueError(f"The merge would break {table}: {'; '.join(map(str, faults))}")
-    layer.publish()
-
-
-def _better_addresses(matched: DataFrame, version: Column) -> DataFrame:
-    """The batch's rows that sort before the person's stored row, as new rows of the dimension."""
-
-    def ordered(names: list[str], prefix: str = "") -> Column:
-        return nulls_last(**{name: F.col(prefix + name) for name in names})
-
-    source = ["customer_id", *CUSTOMER_ADDRESS]
-    moved = ordered(CUSTOMER_ADDRESS) != ordered(CUSTOMER_ADDRESS, "stored.")
-    return matched.where(ordered(source) < ordered(source, "stored.")).select(
-        "stored.customer_sk",
-        "customer_unique_id",
-        *source,
-        "stored.added_in",
-        F.when(moved, version).otherwise(F.col("stored.changed_in")).alias("changed_in"),
-    )
-
-
-def customer_changes(layer: Layer, since_version: int) -> DataFrame:
-    """The merged customer dimension, with the ``action`` taken on each person since a version."""
-    action = (
-        F.when(F.col("added_in") > since_version, INSERTED)
-        .when(F.col("changed_in") > since_version, UPDATED)
-        .otherwise(KEPT)
-    )
-    return layer["dim_customer"].select(
-        "customer_sk", "customer_unique_id", *CUSTOMER_ADDRESS, action.alias("action")
-    )
-
-
 def revenue_restatement(
     staging: Staging, updates: DataFrame, calendar: Calendar = DEFAULT_CALENDAR
 ) -> DataFrame:

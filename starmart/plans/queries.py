@@ -10,40 +10,41 @@ from starmart.functions.amounts import total
 from starmart.functions.dates import epoch_seconds
 from starmart.functions.parsing import parse
 from starmart.operators.joins import lookup
-from starmart.plans import incremental, orders, places
+from starmart.plans import incremental, merge, orders, places
 from starmart.plans.item_fact import CONTENT_COLUMNS
 from starmart.plans.payments import payment_rollup
 from starmart.plans.refresh import draft_warehouse, refresh_warehouse
 from starmart.plans.staging_load import load_landed_files
-from starmart.plans.star import StoredStar
+from starmart.plans.star import StagedStar, StoredStar
 from starmart.quality.audits import row_counts
-from starmart.schemas import FACT, WAREHOUSE
+from starmart.schemas import DIMENSIONS, FACT, WAREHOUSE
 from starmart.scratch import materialize
-from starmart.sources.layer import open_output
-from starmart.sources.staging import ParquetExport
+from starmart.sources.layer import Layer, open_output
+from starmart.sources.staging import Staging, tuned_export
 
 
 def csv_load(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Load the landed CSV files into staging, and return the records that were loaded."""
-    files = ParquetExport(spark, folder).landed_files()
+    files = tuned_export(spark, folder).landed_files()
     return load_landed_files(open_output(spark, output), files)
 
 
 def warehouse_refresh(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Refresh the warehouse, and return each table's rows and whether they were published."""
-    refresh = refresh_warehouse(open_output(spark, output), ParquetExport(spark, folder))
+    refresh = refresh_warehouse(open_output(spark, output), tuned_export(spark, folder))
     return row_counts(refresh.warehouse).withColumn("published", F.lit(refresh.published))
 
 
 def warehouse_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run: the rows that each warehouse table would have, largest first."""
-    return row_counts(draft_warehouse(open_output(spark), ParquetExport(spark, folder)))
+    star = StagedStar.from_export(spark, folder)
+    members = {name: star.dimension(name) for name in DIMENSIONS}
+    return row_counts({**members, FACT: star.sales("order_id", status=None)})
 
 
 def _dimension(spark: SparkSession, folder: str, output: str | None, name: str) -> DataFrame:
-    """Write one dimension as a layer of its own, and publish it unless it has a fault."""
-    layer, staging = open_output(spark, output), ParquetExport(spark, folder)
-    return refresh_warehouse(layer, staging, tables=[name]).warehouse[name]
+    """Replace one dimension of a layer that has no fact, and publish it unless it has a fault."""
+    return _start_dimension(open_output(spark, output), tuned_export(spark, folder), name)
 
 
 def dim_customer(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -73,12 +74,12 @@ def dim_payment_type(spark: SparkSession, folder: str, output: str | None = None
 
 def order_payment_rollup(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's total paid, total installments and dominant payment type."""
-    return payment_rollup(ParquetExport(spark, folder)["order_payments"])
+    return payment_rollup(tuned_export(spark, folder)["order_payments"])
 
 
 def fact_order_items(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Refresh the warehouse, and return the fact with the natural keys that it points to."""
-    refresh = refresh_warehouse(open_output(spark, output), ParquetExport(spark, folder))
+    refresh = refresh_warehouse(open_output(spark, output), tuned_export(spark, folder))
     names = ["customer_unique_id", "product_id", "seller_id", "order_status", "payment_type"]
     return StoredStar(refresh.warehouse).sales(*WAREHOUSE[FACT].columns, *names, status=None)
 
@@ -88,7 +89,7 @@ def fact_layout(spark: SparkSession, folder: str, output: str | None = None) ->
 
     The copy replaces an earlier one even if it has faults, so ``output`` is not the warehouse.
     """
-    warehouse = draft_warehouse(open_output(spark, output), ParquetExport(spark, folder))
+    warehouse = draft_warehouse(open_output(spark, output), tuned_export(spark, folder))
     warehouse.publish()
     columns = ["year", "month", "date_sk", "seller_sk", "price", "freight_value"]
     return (
@@ -108,34 +109,34 @@ def fact_layout(spark: SparkSession, folder: str, output: str | None = None) ->
 
 def fact_orders(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the order-grain fact."""
-    rows = orders.fact_orders(ParquetExport(spark, folder))
+    rows = orders.fact_orders(tuned_export(spark, folder))
     return open_output(spark, output).publish_table("fact_orders", rows)
 
 
 def dim_geolocation(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish one position, city and state per zip prefix."""
-    rows = places.dim_geolocation(ParquetExport(spark, folder)["geolocation"])
+    rows = places.dim_geolocation(tuned_export(spark, folder)["geolocation"])
     return open_output(spark, output).publish_table("dim_geolocation", rows)
 
 
 def city_name_variants(spark: SparkSession, folder: str) -> DataFrame:
     """Each spelling of a city with its standard spelling."""
-    return places.city_name_variants(ParquetExport(spark, folder))
+    return places.city_name_variants(tuned_export(spark, folder))
 
 
 def order_latest_review(spark: SparkSession, folder: str) -> DataFrame:
     """Each order's latest valid review."""
-    return orders.latest_reviews(ParquetExport(spark, folder)["order_reviews"])
+    return orders.latest_reviews(tuned_export(spark, folder)["order_reviews"])
 
 
 def customer_address_history(spark: SparkSession, folder: str) -> DataFrame:
     """Each person's addresses with their periods of validity."""
-    return orders.address_history(ParquetExport(spark, folder))
+    return orders.address_history(tuned_export(spark, folder))
 
 
 def orders_upsert(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Store the orders, then merge the earlier and the later half of the change log as exported."""
-    export, layer = ParquetExport(spark, folder), open_output(spark, output)
+    export, layer = tuned_export(spark, folder), open_output(spark, output)
     incremental.start_current_orders(layer, export["orders"])
     updates, exported = export.order_updates(), epoch_seconds("exported_at")
     halfway = updates.select(F.percentile_approx(exported, 0.5, 100)).first()[0] or 0
@@ -146,12 +147,12 @@ def orders_upsert(spark: SparkSession, folder: str, output: str | None = None) -
 
 def fact_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the change log into a new copy of the warehouse, and return its fact."""
-    export = ParquetExport(spark, folder)
+    export = tuned_export(spark, folder)
     warehouse = draft_warehouse(open_output(spark), export)
     warehouse.publish()
-    incremental.merge_order_changes(warehouse, export, export.order_updates())
+    merge.merge_batch(warehouse, export, merge.Batch("log", order_updates=export.order_updates()))
     rows = StoredStar(warehouse).sales(*CONTENT_COLUMNS, status=None)
-    applied = warehouse[incremental.APPLIED_UPDATES]
+    applied = warehouse[merge.ORDER_VERSIONS]
     return lookup(rows, applied, "order_id", "left").select(
         *rows.columns, F.isnotnull("update_id").alias("touched")
     )
@@ -161,17 +162,34 @@ def dim_customer_incremental(
     spark: SparkSession, folder: str, second_batch_from: str = "2018-01-01"
 ) -> DataFrame:
     """Store the customers who ordered before a day, then merge all other customer rows in."""
-    export, layer = ParquetExport(spark, folder), open_output(spark)
+    export, layer = tuned_export(spark, folder), open_output(spark)
     is_early = parse("order_purchase_timestamp", "date") < F.lit(second_batch_from).cast("date")
     early = export["orders"].where(is_early).select("customer_id", F.lit(True).alias("early"))
     customers = materialize(lookup(export["customers"], early.distinct(), "customer_id", "left"))
-    incremental.merge_customers(layer, customers.where(F.isnotnull("early")))
-    first_version = layer.version
-    incremental.merge_customers(layer, customers.where(F.isnull("early")))
-    return incremental.customer_changes(layer, first_version)
+    first, second = (customers.where(it("early")).drop("early") for it in (F.isnotnull, F.isnull))
+    start = _start_dimension(layer, {"customers": first}, "dim_customer")
+    merge.merge_batch(layer, {"customers": first}, merge.Batch("second", customers=second))
+    return merge.dimension_changes(start, layer["dim_customer"], "dim_customer").drop("start_sk")
+
+
+def dim_product_incremental(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the products, then merge each delivered batch of their change log in turn."""
+    export, layer = tuned_export(spark, folder), open_output(spark)
+    start, updates = _start_dimension(layer, export, "dim_product"), export.product_updates()
+    numbers = sorted(row[0] for row in updates.select("batch_number").distinct().collect())
+    for number in numbers or [0]:
+        delivery = updates.where(F.col("batch_number") == number)
+        merge.merge_batch(layer, export, merge.Batch(str(number), product_updates=delivery))
+    merged = merge.dimension_changes(start, layer["dim_product"], "dim_product")
+    versioned = merged.join(layer[merge.PRODUCT_VERSIONS], "product_id", "left")
+    return versioned.select(*start.columns, "start_sk", "update_id", "action")
+
+
+def _start_dimension(layer: Layer, staging: Staging, name: str) -> DataFrame:
+    return refresh_warehouse(layer, staging, tables=[name]).warehouse[name]
 
 
 def revenue_restatement(spark: SparkSession, folder: str) -> DataFrame:
     """How the change log restates the monthly revenue already reported."""
-    export = ParquetExport(spark, folder)
+    export = tuned_export(spark, folder)
     return incremental.revenue_restatement(export, export.order_updates())

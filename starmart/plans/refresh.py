@@ -23,7 +23,7 @@ Progress = Callable[[str], None]
 
 @dataclass(frozen=True)
 class Refresh:
-    """The tables that a refresh wrote, and the faults that kept them from being published."""
+    """The tables that a refresh or merge wrote, and the faults that keep them unpublished."""
 
     warehouse: Layer
     faults: list[Fault]
@@ -39,7 +39,6 @@ def log_progress(table: str) -> None:
     log.info("Wrote %s", table)
 
 
-@discarding_intermediates()
 def refresh_warehouse(
     warehouse: Layer,
     staging: Staging,
@@ -47,23 +46,50 @@ def refresh_warehouse(
     tables: Sequence[str] = tuple(WAREHOUSE),
     on_written: Progress = log_progress,
 ) -> Refresh:
-    """Replace the warehouse with ``tables`` built from staging, unless the data has a fault.
+    """Replace these ``tables`` of the warehouse from staging, unless the data has a fault.
 
     Surrogate keys start again at 1. Readers keep the previous warehouse until the very end, and for
     good if the refresh is refused or stops; running it again needs no clean-up.
     """
+    return publish_unless_faulty(build_warehouse(warehouse, staging, calendar, tables, on_written))
+
+
+@discarding_intermediates()
+def build_warehouse(
+    warehouse: Layer,
+    staging: Staging,
+    calendar: Calendar = DEFAULT_CALENDAR,
+    tables: Sequence[str] = tuple(WAREHOUSE),
+    on_written: Progress = log_progress,
+) -> Refresh:
+    """Write and validate the tables of a refresh, and leave publishing to the caller."""
     write_dimensions(warehouse, staging, calendar, [t for t in tables if t != FACT], on_written)
     candidates = None
     if FACT in tables:
         candidates = write_fact(warehouse, staging)
         on_written(FACT)
+    return Refresh(warehouse, find_faults(warehouse, staging, tables, candidates))
+
 
-    faults = find_faults(warehouse, staging, tables, candidates)
-    if faults:
-        log.warning("Refused to publish %s: %s", warehouse.root, "; ".join(map(str, faults)))
+def publish_unless_faulty(load: Refresh) -> Refresh:
+    """Publish a load's tables or, if it has faults, mark them so that no later load does."""
+    if load.faults:
+        reasons = "; ".join(map(str, load.faults))
+        log.warning("Refused to publish %s: %s", load.warehouse.root, reasons)
+        load.warehouse.notes["refused_for"] = load.faults
     else:
-        warehouse.publish()
-    return Refresh(warehouse, faults)
+        load.warehouse.publish()
+    return load
+
+
+def name_warehouse(warehouse: Layer, database: str) -> None:
+    """Show the warehouse to plain SQL as ``database``, now and after each later publication.
+
+    Tables that no refresh has filled yet are declared, and are empty.
+    """
+    warehouse.declare(WAREHOUSE.values())
+    warehouse.database = database
+    warehouse.publish()
 
 
 @discarding_intermediates()
@@ -84,17 +110,24 @@ def write_dimensions(
     names: Sequence[str] = tuple(DIMENSIONS),
     on_written: Progress = log_progress,
 ) -> None:
-    """Start the warehouse afresh with these dimensions. Nothing is validated or published."""
+    """Write these dimensions with new keys. Nothing is validated or published.
+
+    All six start the warehouse afresh. Fewer leave its other tables alone, and are refused beside a
+    fact, whose references the new keys would break.
+    """
 
     def write(name: str) -> None:
         if name == "dim_date":
             warehouse.write(name, dimensions.dim_date(warehouse.spark, calendar))
+            warehouse.notes["calendar"] = [str(calendar.first_day), str(calendar.last_day)]
         else:
             warehouse.write(name, dimensions.build_dimension(staging, name))
         on_written(name)
 
-    warehouse.reset()
-    warehouse.notes["calendar"] = [calendar.first_day.isoformat(), calendar.last_day.isoformat()]
+    if set(names) == set(DIMENSIONS):
+        warehouse.reset()
+    elif FACT in warehouse:
+        raise ValueError(f"{warehouse.root} holds a fact. Refresh it whole, or merge into it.")
     warehouse.notes["keyed_in_version"] = warehouse.version + 1
     if isinstance(staging, Layer):
         warehouse.notes["staging_version"] = staging.version

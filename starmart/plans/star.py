@@ -12,12 +12,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import DEFAULT_CALENDAR, Calendar, date_attributes
+from starmart.operators.dedup import filled
 from starmart.operators.joins import lookup
 from starmart.plans import dimensions, item_fact
 from starmart.plans.refresh import calendar_of
 from starmart.schemas import DIMENSIONS, FACT, WAREHOUSE, natural_key, surrogate_key
 from starmart.sources.layer import Layer
-from starmart.sources.staging import ParquetExport, Staging
+from starmart.sources.staging import Staging, tuned_export
 
 DELIVERED = "delivered"
 
@@ -54,10 +55,7 @@ class Star(ABC):
     def dimension(self, name: str) -> DataFrame:
         """A dimension. Products get a ``category``: English, else Portuguese, else unknown."""
         rows = self._members(name)
-        if name != "dim_product":
-            return rows
-        category = F.coalesce("product_category_en", "product_category_pt", F.lit("unknown"))
-        return rows.withColumn("category", category)
+        return rows.select("*", dimensions.category()) if name == "dim_product" else rows
 
     def describe(self, rows: DataFrame, *columns: str) -> DataFrame:
         """Add dimension columns to rows that carry those dimensions' ``key``.
@@ -114,8 +112,8 @@ class StagedStar(Star):
 
     @classmethod
     def from_export(cls, spark: SparkSession, folder: str) -> "StagedStar":
-        """The star of a folder of Parquet exports."""
-        return cls(ParquetExport(spark, folder))
+        """The star of a folder of Parquet exports, in a session tuned as by ``tuned_export``."""
+        return cls(tuned_export(spark, folder))
 
     def key(self, dimension: str) -> str:
         return natural_key(dimension)
@@ -123,7 +121,7 @@ class StagedStar(Star):
     def sales(self, *columns: str, status: str | None = DELIVERED) -> DataFrame:
         items = item_fact.readable_items(self.staging["order_items"])
         for dimension in item_fact.ITEM_DIMENSIONS:
-            items = lookup(items, self._narrow(dimension, columns), self.key(dimension))
+            items = self._with_member(items, dimension, columns)
         # Orders are joined last. The items have shed unused ids by then, and whatever a report does
         # per order needs no further shuffle.
         rows = lookup(items, self._headers(columns, status), "order_id")
@@ -139,7 +137,7 @@ class StagedStar(Star):
         if status is not None:
             headers = headers.where(F.col("order_status") == status)
         if self._details("dim_customer", columns):
-            headers = lookup(headers, self._narrow("dim_customer", columns), "customer_unique_id")
+            headers = self._with_member(headers, "dim_customer", columns)
         return headers
 
     def _members(self, dimension: str) -> DataFrame:
@@ -150,9 +148,11 @@ class StagedStar(Star):
     def _details(self, dimension: str, columns: Iterable[str]) -> list[str]:
         return [name for name in _attributes_of(dimension, columns) if name != self.key(dimension)]
 
-    def _narrow(self, dimension: str, columns: Iterable[str]) -> DataFrame:
-        """A dimension's key, with those of the columns that belong to it."""
-        details = self._details(dimension, columns)
-        if not details:
-            return dimensions.member_keys(self.staging, dimension)
-        return self.dimension(dimension).select(self.key(dimension), *details)
+    def _with_member(self, rows: DataFrame, dimension: str, columns: Iterable[str]) -> DataFrame:
+        """The rows that name a member of a dimension, with those of the columns that it has."""
+        key, details = self.key(dimension), self._details(dimension, columns)
+        if details:
+            return lookup(rows, self.dimension(dimension).select(key, *details), key)
+        # A semi-join ignores repeats, which saves the shuffle that would remove them.
+        staged = self.staging[dimensions.SOURCES[dimension]]
+        return rows.join(filled(staged, key).select(key), key, "left_semi")

@@ -21,7 +21,8 @@ from starmart.session import together
 from starmart.sources.layer import Layer
 from starmart.sources.staging import Staging
 
-Rules = Mapping[tuple[str, str], Column]
+Rules = dict[tuple[str, str], Column]
+Tables = Mapping[str, DataFrame]
 
 
 class Fault(NamedTuple):
@@ -68,12 +69,55 @@ def find_faults(
     return sorted(fault for faults in found for fault in faults)
 
 
-def key_faults(warehouse: Layer, tables: Sequence[str]) -> list[Fault]:
+def key_faults(warehouse: Tables, tables: Sequence[str]) -> list[Fault]:
     """The repeated keys of written tables and, if the fact is among them, its broken references."""
-    repeats = _repeat_faults(_natural_keys(warehouse, tables))
+    natural = _natural_keys(warehouse, tables)
+    repeats = _repeat_faults(natural) if natural else []
     return sorted(repeats + _surrogate_key_faults(warehouse, tables))
 
 
+def fault_details(
+    written: Tables, candidates: DataFrame | None = None, orders: DataFrame | None = None
+) -> DataFrame:
+    """A row for each rule that an added row, a candidate for the fact or a changed order breaks.
+
+    It has the ``table_name``, the row's ``source_key`` (its order id or natural key), a number that
+    all faults of that ``record`` share, the ``column_name``, the ``rule`` and the ``value``. A
+    value that couldn't be read, or that overflowed, is null.
+    """
+
+    def details(table: str, rows: DataFrame, key: str, rules: Rules) -> DataFrame:
+        numbered = rows.withColumn("record", F.monotonically_increasing_id())
+        origin = F.lit(table).alias("table_name"), F.col(key).alias("source_key")
+        return broken_rules(numbered, rules, *origin, F.col("record"))
+
+    found = [
+        details(table, rows, natural_key(table), _declared_rules(table))
+        for table, rows in written.items()
+        if table != FACT
+    ]
+    if candidates is not None:
+        stored = {rule: F.col("loadable") & it for rule, it in _declared_rules(FACT).items()}
+        del stored[surrogate_key(FACT), "missing"]
+        found.append(details(FACT, candidates, "order_id", stored | _candidate_rules()))
+    if orders is not None:
+        status = WAREHOUSE["dim_order_status"].field("order_status")
+        overlong = {(status.name, "overlong"): is_overlong(status.name, status.length)}
+        found.append(details("orders", orders, "order_id", overlong))
+    return union_all(found)
+
+
+def count_faults(details: DataFrame) -> list[Fault]:
+    """How often each rule is broken."""
+    per_rule = details.groupBy("table_name", "column_name", "rule").count()
+    return [Fault(*row) for row in per_rule.collect()]
+
+
+def noted_faults(warehouse: Layer) -> list[Fault]:
+    """The faults for which a layer's unpublished tables have been refused, if they have."""
+    return [Fault(*fault) for fault in warehouse.notes.get("refused_for", [])]
+
+
 def _declared_rules(table: str) -> Rules:
     rules = {}
     for field in WAREHOUSE[table].fields:
@@ -104,17 +148,15 @@ def _candidate_rules() -> Rules:
     }
 
 
-def _natural_keys(warehouse: Layer, tables: Sequence[str]) -> dict[str, DataFrame]:
+def _natural_keys(warehouse: Tables, tables: Sequence[str]) -> dict[str, DataFrame]:
     return {table: warehouse[table].select(natural_key(table)) for table in tables if table != FACT}
 
 
 def _row_faults(ruled: Sequence[tuple[str, DataFrame, Rules]]) -> list[Fault]:
     violations = union_all(
-        broken_rules(rows, rules).withColumn("table_name", F.lit(table))
-        for table, rows, rules in ruled
+        broken_rules(rows, rules, F.lit(table).alias("table_name")) for table, rows, rules in ruled
     )
-    per_rule = violations.groupBy("table_name", "column_name", "rule").count()
-    return [Fault(*row) for row in per_rule.collect()]
+    return count_faults(violations)
 
 
 def _repeat_faults(unique: Mapping[str, DataFrame]) -> list[Fault]:
@@ -127,12 +169,13 @@ def _repeat_faults(unique: Mapping[str, DataFrame]) -> list[Fault]:
     return [Fault(table, unique[table].columns[0], "repeated", keys) for table, keys in per_table]
 
 
-def _surrogate_key_faults(warehouse: Layer, tables: Sequence[str]) -> list[Fault]:
+def _surrogate_key_faults(warehouse: Tables, tables: Sequence[str]) -> list[Fault]:
     table_of = {surrogate_key(table): table for table in tables}
     references = None
     if FACT in tables:
-        columns = [field.name for field in WAREHOUSE[FACT].fields if field.references]
-        references = warehouse[FACT].select(columns)
+        referenced = {it.name: it.references for it in WAREHOUSE[FACT].fields if it.references}
+        references = warehouse[FACT].select(*referenced)
+        table_of |= referenced
     owners = {key: warehouse[table] for key, table in table_of.items()}
     faults = []
     for key, repeated, unknown in integer_key_defects(owners, references).collect():

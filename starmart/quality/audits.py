@@ -7,10 +7,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import all_of
+from starmart.functions import all_of, named
 from starmart.functions.amounts import to_cents, total
 from starmart.functions.dates import DEFAULT_CALENDAR, Calendar, seconds_between
 from starmart.functions.parsing import is_filled, parse
+from starmart.operators.constraints import per_column
 from starmart.operators.dedup import filled
 from starmart.operators.joins import lookup, union_all
 from starmart.operators.ranking import exact_medians
@@ -18,8 +19,10 @@ from starmart.operators.skew import hot_keys_apart
 from starmart.plans.dimensions import member_keys
 from starmart.plans.item_fact import CONTENT_COLUMNS, ITEM_NUMBERS
 from starmart.plans.orders import order_timelines
-from starmart.plans.star import DELIVERED, Star
+from starmart.plans.star import DELIVERED, Star, StoredStar
+from starmart.schemas import FACT, WAREHOUSE, natural_key, surrogate_key
 from starmart.scratch import materialize
+from starmart.sources.layer import Layer
 from starmart.sources.staging import Staging
 
 # Each rule is broken when the first of its two times is earlier than the second.
@@ -90,6 +93,54 @@ def fact_changes(before: Star, after: Star) -> DataFrame:
     return net.where(F.col("row_change") != 0)
 
 
+def build_changes(before: Layer, after: Layer) -> DataFrame:
+    """Per table, the rows of two builds of the warehouse and how many were added and removed.
+
+    Rows are compared by their natural keys, so renumbering is no change. Repeats count.
+    """
+
+    def content(warehouse: Layer, table: str) -> DataFrame:
+        if table != FACT:
+            return warehouse[table].drop(surrogate_key(table))
+        fields = WAREHOUSE[FACT].fields[1:]
+        columns = (natural_key(it.references) if it.references else it.name for it in fields)
+        return StoredStar(warehouse).sales(*columns, status=None)
+
+    def summary(table: str) -> DataFrame:
+        old, new = content(before, table), content(after, table)
+        both = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
+        was, now = F.count_if(~F.col("is_new")), F.count_if("is_new")
+        counts = {
+            "rows_before": was,
+            "rows_after": now,
+            "rows_added": now - F.least(was, now),
+            "rows_removed": was - F.least(was, now),
+        }
+        sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts)
+        per_row = both.groupBy(old.columns).agg(*named(counts))
+        return per_row.select(F.lit(table).alias("table_name"), *sums)
+
+    return union_all(map(summary, WAREHOUSE))
+
+
+def column_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Every column of the tables with its position from 1, its type, its rows and its nulls."""
+
+    def inventory(table: str, rows: DataFrame) -> DataFrame:
+        measures = {
+            name: {
+                "column_position": F.lit(position),
+                "data_type": F.lit(data_type),
+                "row_count": F.count("*"),
+                "null_count": F.count_if(F.isnull(name)),
+            }
+            for position, (name, data_type) in enumerate(rows.dtypes, start=1)
+        }
+        return per_column(rows, measures).select(F.lit(table).alias("table_name"), "*")
+
+    return union_all(inventory(table, rows) for table, rows in tables.items())
+
+
 def dropped_items(staging: Staging, calendar: Calendar = DEFAULT_CALENDAR) -> DataFrame:
     """The staged items that yield no fact row, each with the first test that it fails."""
     items = lookup(staging["order_items"], _order_progress(staging, calendar), "order_id", "left")

@@ -9,47 +9,47 @@ from starmart.plans.staging_load import AUDIT_COLUMNS, judge_files
 from starmart.plans.star import StagedStar
 from starmart.quality import audits, staging_checks
 from starmart.sources.layer import open_output
-from starmart.sources.staging import ParquetExport
+from starmart.sources.staging import tuned_export
 
 
 def csv_file_audit(spark: SparkSession, folder: str) -> DataFrame:
     """Whether each landed CSV file can be loaded, and its first bad record if not."""
-    return judge_files(ParquetExport(spark, folder).landed_files()).select(AUDIT_COLUMNS)
+    return judge_files(tuned_export(spark, folder).landed_files()).select(AUDIT_COLUMNS)
 
 
 def staging_row_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The rows of each staging table, largest first."""
-    return audits.row_counts(ParquetExport(spark, folder))
+    return audits.row_counts(tuned_export(spark, folder))
 
 
 def staging_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct values, lengths and the most frequent value of every staging column."""
-    return staging_checks.column_profiles(ParquetExport(spark, folder))
+    return staging_checks.column_profiles(tuned_export(spark, folder))
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
     """Missing values in the staging columns that the warehouse requires."""
-    return staging_checks.missing_values(ParquetExport(spark, folder))
+    return staging_checks.missing_values(tuned_export(spark, folder))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
     """Natural keys that staging holds more than once."""
-    return staging_checks.duplicate_keys(ParquetExport(spark, folder))
+    return staging_checks.duplicate_keys(tuned_export(spark, folder))
 
 
 def check_foreign_key(spark: SparkSession, folder: str) -> DataFrame:
     """Staged references that point to no row."""
-    return staging_checks.broken_references(ParquetExport(spark, folder))
+    return staging_checks.broken_references(tuned_export(spark, folder))
 
 
 def check_domain(spark: SparkSession, folder: str) -> DataFrame:
     """Staged values that are unreadable or too long for their column."""
-    return staging_checks.domain_violations(ParquetExport(spark, folder))
+    return staging_checks.domain_violations(tuned_export(spark, folder))
 
 
 def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
     """The sellers, products and orders that hold at least 0.5% of the staged items."""
-    items = ParquetExport(spark, folder)["order_items"]
+    items = tuned_export(spark, folder)["order_items"]
     return staging_checks.heavy_keys(items, ["seller_id", "product_id", "order_id"])
 
 
@@ -61,13 +61,13 @@ def load_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def dropped_items(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the staged items that never reach the fact, with the reason."""
-    dropped = audits.dropped_items(ParquetExport(spark, folder))
+    dropped = audits.dropped_items(tuned_export(spark, folder))
     return open_output(spark, output).publish_table("dropped_items", dropped)
 
 
 def pending_fact_changes(spark: SparkSession, folder: str) -> DataFrame:
     """A dry run of the merge: the fact rows that the change log would add and remove."""
-    export = ParquetExport(spark, folder)
+    export = tuned_export(spark, folder)
     updates = export.order_updates()
     affected = {**export, "orders": restrict(export["orders"], updates, "order_id")}
     return audits.fact_changes(StagedStar(affected), StagedStar(with_updates(affected, updates)))
@@ -85,10 +85,10 @@ def price_outliers(spark: SparkSession, folder: str) -> DataFrame:
 
 def payment_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     """What each order was billed against what was paid."""
-    staging = ParquetExport(spark, folder)
+    staging = tuned_export(spark, folder)
     return order_balances(staging["order_items"], staging["order_payments"])
 
 
 def order_timeline_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Orders whose status and times contradict each other."""
-    return audits.timeline_anomalies(ParquetExport(spark, folder))
+    return audits.timeline_anomalies(tuned_export(spark, folder))

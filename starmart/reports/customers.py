@@ -16,14 +16,21 @@ SCORE_LEVELS = 5
 def customers_by_state(star: Star) -> DataFrame:
     """Customers, orders and average order value per state of the customer dimension."""
     customer = star.key("dim_customer")
-    states = (
+    buyers = (
         star.sales("customer_state", customer, "order_id", "price")
-        .groupBy("customer_state", customer, "order_id")
+        .groupBy("order_id", "customer_state", customer)
         .agg(measures.revenue("price"))
+    )
+    # Repeated rows can give an order several buyers. It counts for the first in each state.
+    in_order = Window.partitionBy("order_id", "customer_state").orderBy(customer)
+    states = (
+        buyers.withColumn("opens_order", F.row_number().over(in_order) == 1)
+        .groupBy("customer_state", customer)
+        .agg(F.count_if("opens_order").alias("orders_count"), measures.revenue("price"))
         .groupBy("customer_state")
         .agg(
-            F.count_distinct(customer).alias("customers"),
-            measures.orders_count(),
+            F.count("*").alias("customers"),
+            F.sum("orders_count").alias("orders_count"),
             measures.revenue(),
         )
     )

@@ -227,3 +227,25 @@ def shipping_lanes(star: Star, staging: Staging) -> DataFrame:
         percentile(50),
         percentile(90),
     )
+
+
+def sales_and_late_orders(star: Star, staging: Staging) -> DataFrame:
+    """Per customer state, category and status: what was sold, and the orders that arrived late."""
+    group = ["customer_state", "category", "order_status"]
+    per_order = (
+        star.sales(*group, "order_id", "price", status=None)
+        .groupBy(*group, "order_id")
+        .agg(measures.items_sold("items_count"), measures.revenue("price"))
+    )
+    is_late = (days_between("estimated_at", "delivered_at") > 0).alias("is_late")
+    outcomes = order_timelines(staging["orders"]).select("order_id", is_late)
+    return (
+        lookup(per_order, outcomes, "order_id", "left")
+        .groupBy(group)
+        .agg(
+            F.sum("items_count").alias("items_count"),
+            measures.revenue("price_total"),
+            F.count("*").alias("orders_count"),
+            F.count_if("is_late").alias("late_orders"),
+        )
+    )

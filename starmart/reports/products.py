@@ -1,6 +1,6 @@
 """Product and category rankings, and what drives their revenue."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions import named
@@ -118,3 +118,28 @@ def revenue_bridge(star: Star) -> DataFrame:
     )
     per_category = star.describe(per_product, "category").groupBy("category", "year")
     return per_category.agg(*(or_zero(F.sum(name)).alias(name) for name in parts))
+
+
+def category_sales_as_sold(star: Star, history: DataFrame) -> DataFrame:
+    """Each year's sales by the category that a product had when it sold, and the one it has now.
+
+    ``history`` comes from ``product_changes.category_history``. Sales are summed per product and
+    day first, so that a best seller meets its periods with few rows.
+    """
+    day, begins, ends = F.col("date_actual"), F.col("valid_from"), F.col("valid_to")
+    daily = (
+        star.sales("product_id", "year", "date_actual", "price")
+        .groupBy("product_id", "year", day)
+        .agg(measures.revenue("price"), measures.items_sold())
+    )
+    latest = F.max(F.when(ends.isNull(), F.col("category"))).over(Window.partitionBy("product_id"))
+    return (
+        daily.join(history.withColumn("current_category", latest), "product_id")
+        .where((begins.isNull() | (begins <= day)) & (ends.isNull() | (day < ends)))
+        .groupBy("year", F.col("category").alias("sold_category"), "current_category")
+        .agg(
+            measures.revenue(),
+            F.sum("items_sold").alias("items_sold"),
+            F.count_distinct("product_id").alias("products"),
+        )
+    )

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.plans.product_changes import category_history
 from starmart.plans.refresh import draft_warehouse
 from starmart.plans.star import StagedStar, StoredStar
 from starmart.reports import (
@@ -17,7 +18,7 @@ from starmart.reports import (
     sellers,
 )
 from starmart.sources.layer import open_output
-from starmart.sources.staging import ParquetExport
+from starmart.sources.staging import tuned_export
 
 
 def monthly_revenue_yoy(spark: SparkSession, folder: str) -> DataFrame:
@@ -143,27 +144,27 @@ def order_status_breakdown(spark: SparkSession, folder: str) -> DataFrame:
 
 def delivery_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Days to deliver and punctuality per purchase month."""
-    return fulfilment.delivery_performance(ParquetExport(spark, folder))
+    return fulfilment.delivery_performance(tuned_export(spark, folder))
 
 
 def fulfilment_stage_times(spark: SparkSession, folder: str) -> DataFrame:
     """The median time that orders spend in approval, handling and transit, per purchase month."""
-    return fulfilment.fulfilment_stage_times(ParquetExport(spark, folder))
+    return fulfilment.fulfilment_stage_times(tuned_export(spark, folder))
 
 
 def seller_shipping_deadlines(spark: SparkSession, folder: str) -> DataFrame:
     """How often and by how much each seller misses the deadline for handing over an order."""
-    return fulfilment.seller_shipping_deadlines(ParquetExport(spark, folder))
+    return fulfilment.seller_shipping_deadlines(tuned_export(spark, folder))
 
 
 def review_score_by_delay(spark: SparkSession, folder: str) -> DataFrame:
     """Review scores by how late the delivery was."""
-    return fulfilment.review_score_by_delay(ParquetExport(spark, folder))
+    return fulfilment.review_score_by_delay(tuned_export(spark, folder))
 
 
 def open_order_backlog(spark: SparkSession, folder: str) -> DataFrame:
     """Placed, open and overdue orders on every day."""
-    return fulfilment.open_order_backlog(ParquetExport(spark, folder))
+    return fulfilment.open_order_backlog(tuned_export(spark, folder))
 
 
 def shipping_lanes(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,7 +216,7 @@ def sales_cube(spark: SparkSession, folder: str, output: str | None = None) -> D
 
 def dashboard_extract(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Build the seven warehouse tables, and publish the flat table that a dashboard loads."""
-    warehouse = draft_warehouse(open_output(spark), ParquetExport(spark, folder))
+    warehouse = draft_warehouse(open_output(spark), tuned_export(spark, folder))
     extract = extracts.dashboard_extract(StoredStar(warehouse))
     return open_output(spark, output).publish_table("dashboard_extract", extract)
 
@@ -225,3 +226,13 @@ def customer_sample(spark: SparkSession, folder: str, output: str | None = None)
     sample = extracts.customer_sample(StagedStar.from_export(spark, folder))
     stored = open_output(spark, output).publish_table("customer_sample", sample)
     return extracts.sample_summary(stored)
+
+
+def category_sales_as_sold(
+    spark: SparkSession, folder: str, output: str | None = None
+) -> DataFrame:
+    """Publish the products' category history, and report sales by past and present category."""
+    export = tuned_export(spark, folder)
+    history = category_history(export, export.product_updates())
+    stored = open_output(spark, output).publish_table("category_history", history)
+    return products.category_sales_as_sold(StagedStar(export), stored)

@@ -252,11 +252,14 @@ WAREHOUSE = _by_name(
 FACT = "fact_order_items"
 DIMENSIONS = [name for name in WAREHOUSE if name != FACT]
 
-# A change log entry holds the whole order as it is after the change.
+# A change log entry holds the whole order or product as it is after the change.
 ORDER_UPDATES_SCHEMA = (
     "update_id bigint, changed_at timestamp_ntz, exported_at timestamp_ntz, "
     + STAGING["orders"].schema
 )
+PRODUCT_UPDATES_SCHEMA = (
+    "update_id bigint, changed_at timestamp_ntz, batch_number int, " + STAGING["products"].schema
+)
 LANDED_FILES_SCHEMA = "file_id bigint, landed_at timestamp_ntz, table_name string, content string"
 
 

@@ -55,6 +55,18 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(folder)
 
 
+def bucketed(rows: DataFrame, key: str) -> DataFrame:
+    """Store ``rows`` in a bucket per shuffle partition, so that no join on ``key`` moves them."""
+    spark, name = rows.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    writer = rows.repartition(buckets, key).write.format("parquet").bucketBy(buckets, key)
+    writer.option("path", new_folder(spark, "buckets")).saveAsTable(name)
+    # Only a catalog table can have buckets. This one is external, so its files outlive its name.
+    stored = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")
+    return stored
+
+
 @contextmanager
 def discarding_intermediates() -> Iterator[None]:
     """Remove the copies that ``materialize`` makes within a block or function when it ends.

@@ -32,6 +32,8 @@ STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Listing a few years of month folders takes less time than starting a job for it.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
 }
 
 
@@ -44,7 +46,7 @@ def build_session(settings: dict[str, str] | None = None) -> SparkSession:
 def tune(spark: SparkSession, more: dict[str, str] | None = None) -> SparkSession:
     """Apply the join settings and any ``more``, except those that the session's owner has set.
 
-    Opening a layer or an export does this, so the jobs also work in a session made elsewhere.
+    Only entry points do this. Call it yourself if you use the operators in a session of your own.
     """
     for key, value in (JOIN_SETTINGS | (more or {})).items():
         if spark.conf.get(key, None) is None:

@@ -1,26 +1,31 @@
-"""Layers as databases in Spark's catalog, so that plain SQL and BI tools can query them."""
+"""Databases of views in Spark's catalog, so that plain SQL and BI tools can query stored tables."""
+
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.sources.files import Folder
-from starmart.sources.layer import Layer, StoredTable
 
+def replace_views(
+    spark: SparkSession, database: str, location: str, queries: Mapping[str, str]
+) -> None:
+    """Make ``database`` hold exactly these views. Views own no data, so no file is removed."""
+    quoted, escaped = _quoted(database), location.replace("\\", "\\\\").replace("'", "\\'")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted} LOCATION '{escaped}'")
+    for view in spark.sql(f"SHOW VIEWS IN {quoted}").collect():
+        if not view.isTemporary and view.viewName not in queries:
+            spark.sql(f"DROP VIEW {quoted}.{_quoted(view.viewName)}")
+    for name, query in queries.items():
+        spark.sql(f"CREATE OR REPLACE VIEW {quoted}.{_quoted(name)} AS {query}")
 
-def register(layer: Layer, database: str) -> None:
-    """Make ``database`` hold exactly one view per table of the layer, as the layer is now.
 
-    Views own no data, so replacing or dropping them removes no file. Register again after each
-    publication.
-    """
-    spark, quoted = layer.spark, _quoted(database)
-    location = f"{layer.root}/_catalog".replace("\\", "\\\\").replace("'", "\\'")
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted} LOCATION '{location}'")
-    for view in spark.catalog.listTables(quoted):
-        if view.tableType == "VIEW" and view.name not in layer:
-            spark.sql(f"DROP VIEW {quoted}.{_quoted(view.name)}")
-    for name, table in layer.tables.items():
-        spark.sql(f"CREATE OR REPLACE VIEW {quoted}.{_quoted(name)} AS {_view_query(layer, table)}")
+def parquet_query(columns: Mapping[str, str], folder: str, paths: Sequence[str]) -> str:
+    """SQL for these columns of some paths within a folder. Without paths it has just the types."""
+    if not paths:
+        declared = (f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in columns.items())
+        return f"SELECT {', '.join(declared)} WHERE false"
+    pattern = f"{folder}/{{{','.join(paths)}}}"
+    return f"SELECT {', '.join(map(_quoted, columns))} FROM parquet.{_quoted(pattern)}"
 
 
 def list_tables(spark: SparkSession, database: str) -> DataFrame:
@@ -33,30 +38,11 @@ def list_tables(spark: SparkSession, database: str) -> DataFrame:
     )
 
 
-def _quoted(identifier: str) -> str:
-    return "`" + identifier.replace("`", "``") + "`"
+def named_tables(spark: SparkSession, database: str) -> dict[str, DataFrame]:
+    """Everything in a database, as SQL sees it under its name."""
+    names = (row.table_name for row in list_tables(spark, database).collect())
+    return {name: spark.table(f"{_quoted(database)}.{_quoted(name)}") for name in names}
 
 
-def _view_query(layer: Layer, table: StoredTable) -> str:
-    """SQL for a table's current rows. It opens with an empty branch that declares the types."""
-
-    def source(folder: str) -> str:
-        return "parquet." + _quoted(f"{layer.root}/{folder}")
-
-    def has_data(folder: str | None) -> bool:
-        return bool(folder and Folder(layer.spark, f"{layer.root}/{folder}").names())
-
-    declared = (f"CAST(NULL AS {kind}) AS {_quoted(name)}" for name, kind in table.columns.items())
-    branches = [f"SELECT {', '.join(declared)} WHERE false"]
-    columns = ", ".join(_quoted(name) for name in table.columns)
-    same_key = " AND ".join(f"stored.{name} <=> later.{name}" for name in map(_quoted, table.key))
-    for number, part in enumerate(table.parts):
-        if has_data(part.rows):
-            still_current = "".join(
-                f" AND NOT EXISTS (SELECT 1 FROM {source(later.replaces)} later WHERE {same_key})"
-                for later in table.parts[number + 1 :]
-                if has_data(later.replaces)
-            )
-            stored = f"SELECT {columns} FROM {source(part.rows)} stored"
-            branches.append(f"{stored} WHERE true{still_current}")
-    return " UNION ALL ".join(branches)
+def _quoted(identifier: str) -> str:
+    return "`" + identifier.replace("`", "``") + "`"

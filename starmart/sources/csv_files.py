@@ -58,12 +58,22 @@ def read_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
     """
     lines = spark.read.text(path, lineSep="\n")
     width = len(table.fields)
-    if lines.where(~is_plain_record("value", width)).isEmpty():
-        # With its default null marker, Spark would read a quoted empty field as null too.
-        return spark.read.schema(table.schema).csv(
-            path, header=True, escape=QUOTE, nullValue=uuid.uuid4().hex, mode="FAILFAST"
-        )
+    # With its default null marker, Spark would read a quoted empty field as null too.
+    plain = spark.read.schema(table.schema).csv(
+        path, header=True, escape=QUOTE, nullValue=uuid.uuid4().hex, mode="FAILFAST"
+    )
+    file = F.col("_metadata.file_path")
+    irregular = lines.where(~is_plain_record("value", width)).select(file).distinct().collect()
+    if not irregular:
+        return plain
+
+    # A condition on the path decides which files are opened at all.
+    is_irregular = file.isin([name for (name,) in irregular])
+    return plain.where(~is_irregular).union(_read_irregular(lines.where(is_irregular), table))
 
+
+def _read_irregular(lines: DataFrame, table: Table) -> DataFrame:
+    width = len(table.fields)
     records = _records(lines).select("file", split_fields("record").alias("fields"))
     found = F.size("fields")
     complaint = F.format_string(f"%s: a record has %d fields, not {width}", "file", found)

@@ -1,45 +1,36 @@
 """A layer: a set of Parquet tables that readers see change together or not at all.
 
 Plain Parquet has no transactions, so every write goes to a new folder, and a numbered JSON manifest
-lists the folders of each table. Creating the next manifest is the only step that publishes
-anything. A job that stops or is refused leaves folders that readers never see.
+lists the paths of each table. Creating the next manifest is the only step that publishes anything.
+A job that stops or is refused leaves folders that readers never see.
 
-A change to a table is one more folder, so it costs as much as the change and not as the table.
+An upsert rewrites the files that hold a replaced row, so reading a table is always one plain scan.
 """
 
 import json
+import posixpath
 import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import asdict, dataclass, field
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.operators.changes import current_rows
-from starmart.operators.joins import union_all
 from starmart.schemas import Table
 from starmart.scratch import new_folder
-from starmart.session import tune
+from starmart.sources import catalog
 from starmart.sources.files import Folder
 
-# So many folders with equally many changes are merged into one, to keep a stream's tables readable.
-FOLD_COUNT = 8
+# Names the folder of one write. Spark sees it as a partition column, which is never selected.
+_WRITE = "write_id"
 
 
 class MissingTable(KeyError):
     """A layer doesn't hold a table that a job needs."""
 
 
-@dataclass
-class Part:
-    """A folder of rows, the folder of keys whose earlier rows they replace, and its changes."""
-
-    rows: str
-    replaces: str | None = None
-    changes: int = 1
-
-
 class Layout(NamedTuple):
     """The columns that name a table's subfolders, and those by which its writers sort its files."""
 
@@ -52,36 +43,36 @@ PLAIN = Layout()
 
 @dataclass
 class StoredTable:
-    """What the manifest says of a table. ``parts`` run from oldest to newest."""
+    """What the manifest says of a table. ``paths`` are folders or files within its own folder."""
 
     columns: dict[str, str]
     layout: Layout = PLAIN
-    key: list[str] = field(default_factory=list)
-    parts: list[Part] = field(default_factory=list)
+    paths: list[str] = field(default_factory=list)
 
 
 class Layer(Mapping[str, DataFrame]):
     """The tables last published under ``root``, plus the changes made through this object.
 
     Other readers see none of these changes before ``publish``. ``notes`` is a small dictionary that
-    is published together with the tables. An earlier ``version`` can be opened for reading.
+    is published together with the tables. Once ``database`` is set, every publication also renews
+    that database's views of the tables. An earlier ``version`` can be opened for reading.
     """
 
     def __init__(self, spark: SparkSession, root: str, version: int | None = None) -> None:
-        self.spark = tune(spark)
+        self.spark = spark
         self.root = root.rstrip("/")
         self.tables: dict[str, StoredTable] = {}
         self.notes: dict = {}
-        self._opened: dict[tuple[str, str], DataFrame] = {}
+        self.database: str | None = None
+        self._opened: dict[tuple[str, ...], DataFrame] = {}
         self._manifests = Folder(spark, f"{self.root}/_manifests")
         self.version = version or self._latest_version()
         if self.version:
             manifest = json.loads(self._manifests.read_text(_manifest_name(self.version)))
-            self.notes = manifest["notes"]
+            self.notes, self.database = manifest["notes"], manifest["database"]
             for name, table in manifest["tables"].items():
-                parts = [Part(**part) for part in table["parts"]]
                 layout = Layout(*table["layout"])
-                self.tables[name] = StoredTable(table["columns"], layout, table["key"], parts)
+                self.tables[name] = StoredTable(table["columns"], layout, table["paths"])
 
     def __iter__(self) -> Iterator[str]:
         return iter(sorted(self.tables))
@@ -95,7 +86,7 @@ class Layer(Mapping[str, DataFrame]):
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self.tables:
             raise MissingTable(f"{self.root} has no table {name}")
-        return self._current_rows(self.tables[name], self.tables[name].parts)
+        return self._read(name, self.tables[name].paths)
 
     def reset(self, declared: Iterable[Table] = ()) -> None:
         """Drop all tables and notes, and create the declared tables empty."""
@@ -110,33 +101,44 @@ class Layer(Mapping[str, DataFrame]):
 
     def write(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> None:
         """Create a table, or replace all of its content."""
-        part = Part(self._store(name, rows, layout))
-        self.tables[name] = StoredTable(dict(rows.dtypes), layout, parts=[part])
+        self.tables[name] = StoredTable(dict(rows.dtypes), layout, self._store(name, rows, layout))
 
     def append(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> DataFrame:
         """Add rows to a table and return them as stored. ``layout`` is for a new table."""
-        table = self._table_for(name, rows, layout)
-        part = Part(self._store(name, rows, table.layout))
-        self._add(name, table, part)
-        return self._read(table, part.rows, table.columns)
+        table = self.tables.setdefault(name, StoredTable(dict(rows.dtypes), layout))
+        if dict(rows.dtypes) != table.columns:
+            raise ValueError(f"{name} has the columns {table.columns}, not {dict(rows.dtypes)}")
+        paths = self._store(name, rows, table.layout)
+        table.paths += paths
+        return self._read(name, paths)
 
     def upsert(
-        self, name: str, rows: DataFrame, key: Sequence[str], replaced: DataFrame | None = None
-    ) -> None:
-        """Add rows in place of the stored rows with the same key, creating the table if need be.
+        self,
+        name: str,
+        rows: DataFrame,
+        key: Sequence[str],
+        replaced: DataFrame | None = None,
+        within: Column | None = None,
+        layout: Layout = PLAIN,
+    ) -> DataFrame:
+        """Append rows in place of the stored rows with the same key, and return them as stored.
 
         If ``replaced`` is given, the stored rows with its keys go instead, whether or not ``rows``
-        has new ones for them. In a key, null equals null.
+        has new ones for them. In a key, null equals null. ``within`` is a condition that all those
+        stored rows meet, and spares the search for them the other folders.
         """
-        table, key = self._table_for(name, rows), list(key)
-        if table.key not in ([], key):
-            raise ValueError(f"{name} is keyed by {table.key}, not by {key}")
-        part = Part(self._store(name, rows, table.layout))
-        if table.parts:
-            own_keys = replaced is None
-            part.replaces = part.rows if own_keys else self._store(name, replaced.select(key))
-        table.key = key
-        self._add(name, table, part)
+        earlier = list(self.tables[name].paths) if name in self else []
+        added = self.append(name, rows, layout)
+        if earlier:
+            keys = (added if replaced is None else replaced).select(F.struct(*key).alias("_key"))
+            searched = self._read(name, earlier).where(F.lit(True) if within is None else within)
+            self._rewrite_without(name, searched, F.struct(*key) == F.col("_key"), keys)
+        return added
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that many small changes have scattered, in its layout."""
+        layout = self.tables[name].layout
+        self.write(name, _in_layout(self[name], layout), layout)
 
     def publish(self) -> None:
         """Show all changes to readers at once.
@@ -145,9 +147,12 @@ class Layer(Mapping[str, DataFrame]):
         layer was opened.
         """
         tables = {name: asdict(table) for name, table in self.tables.items()}
-        manifest = json.dumps({"tables": tables, "notes": self.notes}, indent=1)
-        self._manifests.create_text(_manifest_name(self.version + 1), manifest)
+        content = {"tables": tables, "notes": self.notes, "database": self.database}
+        self._manifests.create_text(_manifest_name(self.version + 1), json.dumps(content, indent=1))
         self.version += 1
+        if self.database:
+            views = {name: self._view(name) for name in self.tables}
+            catalog.replace_views(self.spark, self.database, f"{self.root}/_catalog", views)
 
     def publish_table(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace one table, publish it and return what was stored."""
@@ -157,10 +162,10 @@ class Layer(Mapping[str, DataFrame]):
 
     def unused_folders(self) -> list[str]:
         """Folders of earlier versions and of unpublished jobs, for a retention job to remove."""
-        parts = [part for table in self.tables.values() for part in table.parts]
-        used = {part.rows for part in parts} | {part.replaces for part in parts}
-        stored = (f"data/{name}" for name in Folder(self.spark, f"{self.root}/data").names())
-        return [f"{self.root}/{folder}" for folder in stored if folder not in used]
+        data = Folder(self.spark, f"{self.root}/data")
+        stored = {(name, write) for name in data.names() for write in (data / name).names()}
+        used = {(name, path.split("/")[0]) for name in self for path in self.tables[name].paths}
+        return [f"{data.path}/{name}/{write}" for name, write in sorted(stored - used)]
 
     def _latest_version(self) -> int:
         """A stream leaves too many manifests to list. They have no gaps, so a few probes do."""
@@ -172,59 +177,63 @@ class Layer(Mapping[str, DataFrame]):
                 step //= 2
         return found
 
-    def _table_for(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> StoredTable:
-        """The table of that name, which the rows must fit, or else a new one made for them."""
-        table = self.tables.get(name, StoredTable(dict(rows.dtypes), layout))
-        if dict(rows.dtypes) != table.columns:
-            raise ValueError(f"{name} has the columns {table.columns}, not {dict(rows.dtypes)}")
-        return table
-
-    def _add(self, name: str, table: StoredTable, part: Part) -> None:
-        """Add a part, and merge the newest ones if they are due. The first load stays as it is."""
-        self.tables[name], parts = table, table.parts
-        parts.append(part)
-        while len(parts) > FOLD_COUNT and parts[-FOLD_COUNT].changes == parts[-1].changes:
-            parts[-FOLD_COUNT:] = [self._merged(name, table, parts[-FOLD_COUNT:])]
-
-    def _merged(self, name: str, table: StoredTable, parts: list[Part]) -> Part:
-        partition_by, sorted_by = table.layout
-        rows = self._current_rows(table, parts).hint("rebalance", *partition_by)
-        if sorted_by:
-            rows = rows.sortWithinPartitions(*partition_by, *sorted_by)
-        keys = self._replaced_keys(table, parts).values()
-        return Part(
-            rows=self._store(name, rows, table.layout),
-            replaces=self._store(name, union_all(keys).distinct()) if keys else None,
-            changes=sum(part.changes for part in parts),
-        )
-
-    def _store(self, name: str, rows: DataFrame, layout: Layout = PLAIN) -> str:
-        folder = f"data/{name}-{uuid.uuid4().hex}"
-        rows.write.partitionBy(*layout.partition_by).parquet(f"{self.root}/{folder}")
-        return folder
-
-    def _read(self, table: StoredTable, folder: str, columns: Iterable[str]) -> DataFrame:
-        schema = ", ".join(f"`{name}` {table.columns[name]}" for name in columns)
-        # A folder never changes, so its files are listed only once.
-        if (folder, schema) not in self._opened:
-            reader = self.spark.read.schema(schema)
-            self._opened[folder, schema] = reader.parquet(f"{self.root}/{folder}")
-        return self._opened[folder, schema]
-
-    def _replaced_keys(self, table: StoredTable, parts: list[Part]) -> dict[int, DataFrame]:
-        return {
-            number: self._read(table, part.replaces, table.key)
-            for number, part in enumerate(parts)
-            if part.replaces
-        }
-
-    def _current_rows(self, table: StoredTable, parts: list[Part]) -> DataFrame:
-        if not parts:
-            nulls = (F.lit(None).cast(kind).alias(name) for name, kind in table.columns.items())
+    def _folder(self, name: str) -> str:
+        return f"{self.root}/data/{name}"
+
+    def _entries(self, name: str, folders: Iterable[str]) -> list[str]:
+        table = Folder(self.spark, self._folder(name))
+        return [f"{folder}/{entry}" for folder in folders for entry in (table / folder).names()]
+
+    def _store(self, name: str, rows: DataFrame, layout: Layout) -> list[str]:
+        """Write rows to a new place, and return the folders that hold their files."""
+        paths = [f"{_WRITE}=w{uuid.uuid4().hex}"]
+        rows.write.partitionBy(*layout.partition_by).parquet(f"{self._folder(name)}/{paths[0]}")
+        for _ in layout.partition_by:
+            paths = self._entries(name, paths)
+        return paths
+
+    def _read(self, name: str, paths: Sequence[str]) -> DataFrame:
+        columns, folder = self.tables[name].columns, self._folder(name)
+        if not paths:
+            nulls = (F.lit(None).cast(kind).alias(column) for column, kind in columns.items())
             return self.spark.range(1).select(*nulls).limit(0)
-        batches = [self._read(table, part.rows, table.columns) for part in parts]
-        rows = current_rows(batches, self._replaced_keys(table, parts), table.key)
-        return rows.select(*table.columns)
+        # What lies under a path never changes, so it is listed only once.
+        if tuple(paths) not in self._opened:
+            schema = ", ".join(f"`{column}` {kind}" for column, kind in columns.items())
+            reader = self.spark.read.schema(schema).option("basePath", folder)
+            scan = reader.parquet(*(f"{folder}/{path}" for path in paths))
+            self._opened[tuple(paths)] = scan.select(*columns)
+        return self._opened[tuple(paths)]
+
+    def _rewrite_without(
+        self, name: str, searched: DataFrame, same: Column, keys: DataFrame
+    ) -> None:
+        """Replace the files in which a searched row has one of the keys by their other rows."""
+        table = self.tables[name]
+        located = searched.withColumn("_file", F.col("_metadata.file_path"))
+        found = located.join(keys, same, "left_semi").select("_file").distinct().collect()
+        touched = {unquote(uri[uri.rindex(f"{_WRITE}=") :]) for (uri,) in found}
+        if not touched:
+            return
+        others = self._read(name, sorted(touched)).join(keys, same, "left_anti")
+        rewritten = self._store(name, _in_layout(others, table.layout), table.layout)
+        opened = {posixpath.dirname(file) for file in touched}.intersection(table.paths)
+        listed = [*table.paths, *self._entries(name, sorted(opened)), *rewritten]
+        table.paths = [path for path in listed if path not in opened and path not in touched]
+
+    def _view(self, name: str) -> str:
+        """SQL for a table's rows, without the columns that only name its subfolders."""
+        table = self.tables[name]
+        hidden = table.layout.partition_by
+        shown = {column: kind for column, kind in table.columns.items() if column not in hidden}
+        return catalog.parquet_query(shown, self._folder(name), table.paths)
+
+
+def _in_layout(rows: DataFrame, layout: Layout) -> DataFrame:
+    """The rows in tasks of even size that each hold few subfolders, sorted as the layout says."""
+    even = rows.hint("rebalance", *layout.partition_by)
+    order = [*layout.partition_by, *layout.sorted_by]
+    return even.sortWithinPartitions(*order) if order else even
 
 
 def _manifest_name(version: int) -> str:

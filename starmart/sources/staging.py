@@ -4,7 +4,12 @@ from collections.abc import Iterator, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.schemas import LANDED_FILES_SCHEMA, ORDER_UPDATES_SCHEMA, STAGING
+from starmart.schemas import (
+    LANDED_FILES_SCHEMA,
+    ORDER_UPDATES_SCHEMA,
+    PRODUCT_UPDATES_SCHEMA,
+    STAGING,
+)
 from starmart.session import tune
 
 # Staging tables by name: a published ``Layer``, a ``ParquetExport`` or a plain dictionary.
@@ -14,11 +19,11 @@ Staging = Mapping[str, DataFrame]
 class ParquetExport(Staging):
     """A folder with one ``raw_<table>.parquet`` per staging table. Tables open on first use.
 
-    The folder may also hold the orders' change log and a table of landed CSV files.
+    The folder may also hold the two change logs and a table of landed CSV files.
     """
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
-        self._spark = tune(spark)
+        self._spark = spark
         self._folder = folder
 
     def __iter__(self) -> Iterator[str]:
@@ -34,9 +39,18 @@ class ParquetExport(Staging):
         """The change log of the orders."""
         return self._read("order_updates", ORDER_UPDATES_SCHEMA)
 
+    def product_updates(self) -> DataFrame:
+        """The change log of the products."""
+        return self._read("product_updates", PRODUCT_UPDATES_SCHEMA)
+
     def landed_files(self) -> DataFrame:
         """Unparsed CSV files, one per row."""
         return self._read("csv_files", LANDED_FILES_SCHEMA)
 
     def _read(self, name: str, schema: str) -> DataFrame:
         return self._spark.read.schema(schema).parquet(f"{self._folder}/{name}.parquet")
+
+
+def tuned_export(spark: SparkSession, folder: str) -> ParquetExport:
+    """How an entry point that is handed a session starts: it tunes that, and opens its exports."""
+    return ParquetExport(tune(spark), folder)

@@ -10,58 +10,58 @@ from starmart.operators.ranking import number_rows
 from starmart.plans import item_fact, orders, places
 from starmart.plans.star import DELIVERED
 from starmart.schemas import STAGING
-from starmart.sources.staging import ParquetExport
+from starmart.sources.staging import tuned_export
 
 
 def map_points(spark: SparkSession, folder: str) -> DataFrame:
     """The map points that name a zip prefix, under the column names that the warehouse uses."""
-    return places.map_rows(ParquetExport(spark, folder)["geolocation"])
+    return places.map_rows(tuned_export(spark, folder)["geolocation"])
 
 
 def all_addresses(spark: SparkSession, folder: str) -> DataFrame:
     """The cities and states of customers, sellers and map points in one table."""
-    return places.all_addresses(ParquetExport(spark, folder))
+    return places.all_addresses(tuned_export(spark, folder))
 
 
 def identified_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The customer rows that name a person."""
-    return filled(ParquetExport(spark, folder)["customers"], "customer_unique_id")
+    return filled(tuned_export(spark, folder)["customers"], "customer_unique_id")
 
 
 def priced_items(spark: SparkSession, folder: str) -> DataFrame:
     """The items that have both a price and a freight value."""
-    return filled(ParquetExport(spark, folder)["order_items"], "price", "freight_value")
+    return filled(tuned_export(spark, folder)["order_items"], "price", "freight_value")
 
 
 def delivered_order_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The order rows whose status counts towards revenue."""
-    return ParquetExport(spark, folder)["orders"].where(F.col("order_status") == DELIVERED)
+    return tuned_export(spark, folder)["orders"].where(F.col("order_status") == DELIVERED)
 
 
 def located_sellers(spark: SparkSession, folder: str) -> DataFrame:
     """The seller rows that can be ranked within a state. The empty state is one."""
-    return ParquetExport(spark, folder)["sellers"].where(F.isnotnull("seller_state"))
+    return tuned_export(spark, folder)["sellers"].where(F.isnotnull("seller_state"))
 
 
 def product_categories(spark: SparkSession, folder: str) -> DataFrame:
     """Each product row's category, null if it is empty."""
     category = blank_to_null("product_category_name").alias("product_category_pt")
-    return ParquetExport(spark, folder)["products"].select("product_id", category)
+    return tuned_export(spark, folder)["products"].select("product_id", category)
 
 
 def categories_in_use(spark: SparkSession, folder: str) -> DataFrame:
     """The category names that need a translation."""
-    return distinct_values(ParquetExport(spark, folder)["products"], "product_category_name")
+    return distinct_values(tuned_export(spark, folder)["products"], "product_category_name")
 
 
 def chosen_customer_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The one row that stands for each customer id, however often it was staged."""
-    return orders.customer_rows(ParquetExport(spark, folder)["customers"])
+    return orders.customer_rows(tuned_export(spark, folder)["customers"])
 
 
 def numbered_orders(spark: SparkSession, folder: str) -> DataFrame:
     """A gap-free surrogate key for each order id, for tools that can't join on text."""
-    ids = distinct_values(ParquetExport(spark, folder)["orders"], "order_id")
+    ids = distinct_values(tuned_export(spark, folder)["orders"], "order_id")
     return number_rows(ids, "order_sk", ["order_id"])
 
 
@@ -69,7 +69,7 @@ def payment_values(spark: SparkSession, folder: str) -> DataFrame:
     """The payments in their declared types, null where blank or unreadable."""
     fields = STAGING["order_payments"].fields
     values = {field.name: parse(field.name, field.reads_as) for field in fields if field.reads_as}
-    return ParquetExport(spark, folder)["order_payments"].withColumns(values)
+    return tuned_export(spark, folder)["order_payments"].withColumns(values)
 
 
 def rounded_payments(spark: SparkSession, folder: str) -> DataFrame:
@@ -80,5 +80,5 @@ def rounded_payments(spark: SparkSession, folder: str) -> DataFrame:
 
 def item_values(spark: SparkSession, folder: str) -> DataFrame:
     """The readable items with their total value: price plus freight, null if that doesn't fit."""
-    items = item_fact.readable_items(ParquetExport(spark, folder)["order_items"])
+    items = item_fact.readable_items(tuned_export(spark, folder)["order_items"])
     return items.drop("product_id", "seller_id")

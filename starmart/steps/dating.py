@@ -9,13 +9,13 @@ from starmart.functions.dates import DEFAULT_CALENDAR, Calendar, date_attributes
 from starmart.functions.parsing import parse
 from starmart.operators.joins import restrict
 from starmart.plans.dimensions import dim_date
-from starmart.sources.staging import ParquetExport
+from starmart.sources.staging import tuned_export
 
 
 def purchase_dates(spark: SparkSession, folder: str, *attributes: str) -> DataFrame:
     """The order rows with a readable purchase time: their date and these calendar columns."""
     day = parse("order_purchase_timestamp", "date").alias("date_actual")
-    dated = ParquetExport(spark, folder)["orders"].select("order_id", day)
+    dated = tuned_export(spark, folder)["orders"].select("order_id", day)
     known = dated.where(F.isnotnull("date_actual"))
     return known.withColumns(date_attributes("date_actual", attributes))
 
@@ -47,7 +47,7 @@ def _years_spanned(dated: DataFrame) -> Calendar:
 
 
 def _sold(spark: SparkSession, folder: str) -> DataFrame:
-    items = ParquetExport(spark, folder)["order_items"]
+    items = tuned_export(spark, folder)["order_items"]
     return restrict(purchase_dates(spark, folder), items, "order_id")
 
 

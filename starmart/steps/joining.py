@@ -8,14 +8,14 @@ from starmart.plans.payments import payment_rollup
 from starmart.plans.refresh import draft_warehouse, write_dimensions
 from starmart.plans.star import StoredStar
 from starmart.sources.layer import open_output
-from starmart.sources.staging import ParquetExport
+from starmart.sources.staging import tuned_export
 
 
-def _items(staging: ParquetExport, *columns: str) -> DataFrame:
+def _items(staging: tuned_export, *columns: str) -> DataFrame:
     return staging["order_items"].select("order_id", "order_item_id", *columns)
 
 
-def _keyed(rows: DataFrame, staging: ParquetExport, dimension: str) -> DataFrame:
+def _keyed(rows: DataFrame, staging: tuned_export, dimension: str) -> DataFrame:
     warehouse = open_output(rows.sparkSession)
     write_dimensions(warehouse, staging, names=[dimension])
     return item_fact.with_surrogate_keys(rows, warehouse, dimension)
@@ -23,36 +23,36 @@ def _keyed(rows: DataFrame, staging: ParquetExport, dimension: str) -> DataFrame
 
 def translated_products(spark: SparkSession, folder: str) -> DataFrame:
     """Each product's category in both languages. Untranslated products stay."""
-    products = dimensions.members(ParquetExport(spark, folder), "dim_product")
+    products = dimensions.members(tuned_export(spark, folder), "dim_product")
     return products.select("product_id", "product_category_pt", "product_category_en")
 
 
 def items_with_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Items joined to their order and customer rows: orphans drop out and repeats multiply."""
-    staging = ParquetExport(spark, folder)
+    staging = tuned_export(spark, folder)
     headers = item_fact.order_headers(staging["orders"], staging["customers"])
     return lookup(_items(staging), headers, "order_id")
 
 
 def items_with_payments(spark: SparkSession, folder: str) -> DataFrame:
     """Items with their order's payment totals. No item is lost or multiplied."""
-    staging = ParquetExport(spark, folder)
+    staging = tuned_export(spark, folder)
     return lookup(_items(staging), payment_rollup(staging["order_payments"]), "order_id", "left")
 
 
 def items_with_seller_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Items with their seller's surrogate key. Items of unknown sellers drop out."""
-    staging = ParquetExport(spark, folder)
+    staging = tuned_export(spark, folder)
     return _keyed(_items(staging, "seller_id"), staging, "dim_seller")
 
 
 def payments_with_type_keys(spark: SparkSession, folder: str) -> DataFrame:
     """Payments with their type's surrogate key. Those without a type stay, with null."""
-    staging = ParquetExport(spark, folder)
+    staging = tuned_export(spark, folder)
     return _keyed(staging["order_payments"], staging, "dim_payment_type")
 
 
 def described_sales(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact's delivered rows, joined to the dimensions that the standing reports use."""
-    star = StoredStar(draft_warehouse(open_output(spark), ParquetExport(spark, folder)))
+    star = StoredStar(draft_warehouse(open_output(spark), tuned_export(spark, folder)))
     return star.sales("order_id", "year", "month_name", "seller_id", "seller_state", "price")

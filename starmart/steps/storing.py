@@ -8,7 +8,7 @@ from starmart.quality.audits import cell_counts, row_counts
 from starmart.schemas import STAGING
 from starmart.sources import catalog
 from starmart.sources.layer import open_output
-from starmart.sources.staging import ParquetExport
+from starmart.sources.staging import tuned_export
 
 
 def declare_staging(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
@@ -16,14 +16,14 @@ def declare_staging(spark: SparkSession, folder: str, output: str | None = None)
     staging = open_output(spark, output)
     staging.declare(STAGING.values())
     staging.publish()
-    waiting = row_counts(ParquetExport(spark, folder)).toDF("table_name", "waiting_rows")
+    waiting = row_counts(tuned_export(spark, folder)).toDF("table_name", "waiting_rows")
     return waiting.join(row_counts(staging).toDF("table_name", "stored_rows"), "table_name")
 
 
 def restage(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Drop everything in the staging layer, fill it from the exports, and count its rows."""
     staging = open_output(spark, output)
-    load_tables(staging, ParquetExport(spark, folder))
+    load_tables(staging, tuned_export(spark, folder))
     return row_counts(staging)
 
 
@@ -31,19 +31,19 @@ def reload_table(
     spark: SparkSession, folder: str, output: str | None = None, table: str = "orders"
 ) -> DataFrame:
     """Replace one staging table's content, leave the others alone, and count its cells."""
-    stored = open_output(spark, output).publish_table(table, ParquetExport(spark, folder)[table])
+    stored = open_output(spark, output).publish_table(table, tuned_export(spark, folder)[table])
     return cell_counts({table: stored})
 
 
 def store_typed_items(spark: SparkSession, folder: str, output: str | None = None) -> DataFrame:
     """Publish the priced items in the fact's types, before any join can drop them."""
-    items = typed_items(ParquetExport(spark, folder)["order_items"])
+    items = typed_items(tuned_export(spark, folder)["order_items"])
     return open_output(spark, output).publish_table("typed_items", items)
 
 
 def staged_rows(spark: SparkSession, folder: str, table: str = "order_items") -> DataFrame:
     """A staging table as it was exported, under its declared schema."""
-    return ParquetExport(spark, folder)[table]
+    return tuned_export(spark, folder)[table]
 
 
 def register_staging(
@@ -51,6 +51,6 @@ def register_staging(
 ) -> DataFrame:
     """Fill the staging layer, make it a database for plain SQL, and list that database."""
     staging = open_output(spark, output)
-    load_tables(staging, ParquetExport(spark, folder))
-    catalog.register(staging, database)
+    staging.database = database
+    load_tables(staging, tuned_export(spark, folder))
     return catalog.list_tables(spark, database)

@@ -10,44 +10,44 @@ from starmart.operators.ranking import running_totals, top_k_per_group
 from starmart.plans.payments import item_totals
 from starmart.plans.star import StagedStar
 from starmart.reports import measures, revenue, sellers
-from starmart.sources.staging import ParquetExport
+from starmart.sources.staging import tuned_export
 from starmart.steps.cleaning import rounded_payments
 from starmart.steps.dating import purchase_dates
 
 
 def item_count(spark: SparkSession, folder: str) -> DataFrame:
     """One row: the number of staged items."""
-    return ParquetExport(spark, folder)["order_items"].agg(F.count("*").alias("row_count"))
+    return tuned_export(spark, folder)["order_items"].agg(F.count("*").alias("row_count"))
 
 
 def order_item_totals(spark: SparkSession, folder: str) -> DataFrame:
     """Each order id's item rows, and the sums of their prices and freight."""
-    return item_totals(ParquetExport(spark, folder)["order_items"])
+    return item_totals(tuned_export(spark, folder)["order_items"])
 
 
 def rows_per_status(spark: SparkSession, folder: str) -> DataFrame:
     """The staged order rows under each spelling of a status."""
-    orders = ParquetExport(spark, folder)["orders"]
+    orders = tuned_export(spark, folder)["orders"]
     return orders.groupBy("order_status").agg(F.count("*").alias("order_rows"))
 
 
 def status_shares(spark: SparkSession, folder: str) -> DataFrame:
     """Each status's share of all staged order rows."""
-    all_rows = ParquetExport(spark, folder)["orders"].agg(F.count("*")).scalar()
+    all_rows = tuned_export(spark, folder)["orders"].agg(F.count("*")).scalar()
     counts = rows_per_status(spark, folder).withColumn("all_rows", all_rows)
     return counts.select("order_status", percent("order_rows", "all_rows").alias("share_pct"))
 
 
 def orders_per_seller(spark: SparkSession, folder: str) -> DataFrame:
     """The different orders in each seller's staged items."""
-    items = ParquetExport(spark, folder)["order_items"]
+    items = tuned_export(spark, folder)["order_items"]
     return items.groupBy("seller_id").agg(measures.orders_count())
 
 
 def main_sellers(spark: SparkSession, folder: str) -> DataFrame:
     """The seller of each order's dearest item."""
     seller = label_of_largest("seller_id", parse("price", "money")).alias("seller_id")
-    return ParquetExport(spark, folder)["order_items"].groupBy("order_id").agg(seller)
+    return tuned_export(spark, folder)["order_items"].groupBy("order_id").agg(seller)
 
 
 def payments_by_amount(spark: SparkSession, folder: str) -> DataFrame:

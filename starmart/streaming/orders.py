@@ -1,18 +1,18 @@
 """Streams about orders: their current state, hourly activity, open balances and sessions."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import hour_start, seconds_between
+from starmart.functions.dates import epoch_seconds, hour_start, seconds_between
 from starmart.functions.parsing import keep_readable
 from starmart.operators.dedup import filled
-from starmart.operators.joins import lookup, restrict
+from starmart.operators.joins import lookup, probe
 from starmart.operators.sequences import sessions
 from starmart.plans.orders import customer_rows
 from starmart.plans.payments import order_balances
 from starmart.plans.star import DELIVERED
-from starmart.scratch import materialize
-from starmart.sources.layer import Layer
+from starmart.scratch import bucketed, materialize
+from starmart.sources.layer import Layer, Layout
 from starmart.streaming.job import StreamJob
 
 ORDER_STATES = "order_states"
@@ -21,6 +21,12 @@ UNSETTLED_ORDERS = "unsettled_orders"
 PURCHASES = "purchases"
 SESSIONS = "purchase_sessions"
 
+PERSON = "customer_unique_id"
+SPAN = ("session_start", "session_end")
+PERIODS = ("first_period", "last_period")
+HOUR_SECONDS = 3600
+PERIOD_SECONDS = 28 * 24 * HOUR_SECONDS
+
 
 def _upserting(table: str, aggregate: DataFrame, key: list[str], root: str) -> StreamJob:
     """A job that stores the groups of a streaming aggregate that each batch has changed."""
@@ -92,18 +98,71 @@ def track_purchase_sessions(
     """Keep ``purchase_sessions`` current: each person's orders with no longer gap between them.
 
     A late order can join two old sessions, which Spark's session windows allow only within a
-    watermark. So the purchases are stored, and a batch rebuilds the sessions of the people in it.
+    watermark. So the purchases are stored, and a batch rebuilds the sessions within the gap of one
+    of its own. Both tables have folders by period of four weeks, and a batch opens only those that
+    it reaches. ``stored_sessions`` reads the result.
     """
-    person = "customer_unique_id"
-    buyers = materialize(filled(customer_rows(customers), person).select("customer_id", person))
+    gap = gap_minutes * 60
+    people = filled(customer_rows(customers), PERSON).select("customer_id", PERSON)
+    buyers = bucketed(people, "customer_id")
 
     def rebuild_sessions(layer: Layer, batch: DataFrame) -> None:
-        arrived = layer.append(PURCHASES, lookup(batch, buyers, "customer_id").drop("customer_id"))
-        history = restrict(layer[PURCHASES], arrived, person)
-        rebuilt = sessions(history, person, "purchased_at", "order_id", gap_minutes * 60)
-        layer.upsert(SESSIONS, rebuilt.withColumnRenamed("items", "orders_count"), [person])
+        placed = lookup(batch, probe(buyers, batch, "customer_id"), "customer_id")
+        dated = placed.select(PERSON, "order_id", "purchased_at", _period("purchased_at"))
+        events = layer.append(PURCHASES, dated.hint("rebalance", "period"), Layout(["period"]))
+        touched = nearby = None
+        if SESSIONS in layer:
+            nearby = _reaching(_periods_of(events, "purchased_at", "purchased_at", gap))
+            touched = materialize(_sessions_near(events, layer[SESSIONS].where(nearby), gap))
+            spanned = F.col("period").isin(_periods_of(touched, *SPAN))
+            earlier = _beside_sessions(layer[PURCHASES].where(spanned), touched, margin=0)
+            events = events.union(earlier.select(events.columns))
+
+        rebuilt = sessions(events, PERSON, "purchased_at", "order_id", gap)
+        rebuilt = rebuilt.withColumns(dict(zip(PERIODS, map(_period, SPAN))))
+        filed = rebuilt.withColumnRenamed("items", "orders_count").hint("rebalance", *PERIODS)
+        layer.upsert(SESSIONS, filed, [PERSON, "session_start"], touched, nearby, Layout(PERIODS))
 
     purchased = F.col("order_purchase_timestamp").alias("purchased_at")
     purchases = filled(orders, "order_id").select("order_id", "customer_id", purchased)
     timed = keep_readable(purchases, {"purchased_at": "time"})
     return StreamJob(SESSIONS, timed, root, rebuild_sessions)
+
+
+def stored_sessions(layer: Layer) -> DataFrame:
+    """Each person's sessions, with their first and last purchase and their number of orders."""
+    return layer[SESSIONS].drop(*PERIODS)
+
+
+def _period(time: str) -> Column:
+    return F.floor(epoch_seconds(time) / PERIOD_SECONDS).alias("period")
+
+
+def _steps(start: str, end: str, margin: int, seconds: int) -> Column:
+    """A row for each step of so many seconds that a span reaches with a margin on both sides."""
+    first, last = epoch_seconds(start) - margin, epoch_seconds(end) + margin
+    return F.explode(F.sequence(F.floor(first / seconds), F.floor(last / seconds)))
+
+
+def _periods_of(spans: DataFrame, start: str, end: str, margin: int = 0) -> list[int]:
+    reached = spans.select(_steps(start, end, margin, PERIOD_SECONDS)).distinct()
+    return [period for (period,) in reached.collect()]
+
+
+def _reaching(periods: list[int]) -> Column:
+    return F.arrays_overlap(F.sequence(*PERIODS), F.lit(periods).cast("array<bigint>"))
+
+
+def _beside_sessions(purchases: DataFrame, known: DataFrame, margin: int) -> DataFrame:
+    """Each purchase with each session of its buyer that is at most ``margin`` seconds away.
+
+    They meet by the hour, so a purchase sees few sessions even of someone who buys all the time.
+    """
+    moment, (start, end) = epoch_seconds("purchased_at"), map(epoch_seconds, SPAN)
+    hours = known.select(PERSON, *SPAN, _steps(*SPAN, margin, HOUR_SECONDS).alias("hour"))
+    met = purchases.withColumn("hour", F.floor(moment / HOUR_SECONDS)).join(hours, [PERSON, "hour"])
+    return met.where(moment.between(start - margin, end + margin))
+
+
+def _sessions_near(purchases: DataFrame, known: DataFrame, gap: int) -> DataFrame:
+    return _beside_sessions(purchases, known, gap).select(PERSON, *SPAN).distinct()

@@ -1,48 +1,68 @@
 """Streams of order items, joined to orders and dimensions that are at rest.
 
-The side at rest is prepared and stored once. The joins run inside each batch, where Spark can split
-a hot key. The orders, the largest table at rest, are joined first: a small batch is then broadcast
-to them, and they are only scanned.
+The side at rest is prepared once and stored in buckets. A batch sends just its keys to those, and
+is joined to the rows that they find. So all that is shuffled is about as large as the batch, and
+Spark can split a hot key in it.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.amounts import total
 from starmart.functions.dates import DEFAULT_CALENDAR, Calendar
-from starmart.operators.joins import lookup
-from starmart.plans import dimensions, item_fact
+from starmart.operators.joins import lookup, probe, restrict
+from starmart.plans import dimensions, item_fact, validation
 from starmart.plans.refresh import calendar_of
 from starmart.plans.star import DELIVERED
+from starmart.reports import measures
 from starmart.reports.sellers import rank_in_states
 from starmart.schemas import FACT
-from starmart.scratch import materialize
+from starmart.scratch import bucketed, materialize
 from starmart.session import side_by_side
 from starmart.sources.layer import Layer
 from starmart.sources.staging import Staging
 from starmart.streaming.job import StreamJob
 
+LOAD_FAULTS = "load_faults"
 SELLER_TOTALS = "seller_totals"
 TOP_SELLERS = "top_sellers"
 
 
-def load_fact(items: DataFrame, staging: Staging, warehouse: Layer) -> StreamJob:
+def join_at_rest(batch: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Join a batch to bucketed tables, each given under its key."""
+    joined = batch
+    for key, table in tables.items():
+        joined = lookup(joined, probe(table, batch, key), key)
+    return joined
+
+
+def load_fact(
+    items: DataFrame, staging: Staging, warehouse: Layer, stop_on_fault: bool = False
+) -> StreamJob:
     """Append arriving items to the fact of a warehouse whose dimensions are published.
 
-    Each batch's surrogate keys go on where the stored ones end. Items that can't be loaded are
-    skipped; ``quality.audits.dropped_items`` lists them. A refresh gives the dimensions new keys,
-    after which the job stops and has to be created again.
+    Each batch's surrogate keys go on where the stored ones end. Every rule that a row breaks is
+    listed in the table ``load_faults``, and rows that can't be loaded are skipped. With
+    ``stop_on_fault``, such a batch stops the job unpublished instead. A refresh gives the
+    dimensions new keys, after which the job stops and has to be created again.
     """
-    headers = materialize(item_fact.keyed_headers(staging, warehouse))
+    headers = bucketed(item_fact.keyed_headers(staging, warehouse), "order_id")
     calendar, keyed_in = calendar_of(warehouse), warehouse.notes["keyed_in_version"]
 
     def append(layer: Layer, batch: DataFrame) -> None:
         if layer.notes.get("keyed_in_version") != keyed_in:
             raise RuntimeError(f"The published dimensions of {layer.root} have other keys now.")
-        ordered = batch.join(headers, "order_id")
-        candidates = item_fact.with_surrogate_keys(ordered, layer, *item_fact.ITEM_DIMENSIONS)
-        rows = item_fact.added_fact_rows(layer, item_fact.in_storage_order(candidates, calendar))
-        layer.append(FACT, rows, item_fact.LAYOUT)
+        ordered = join_at_rest(batch, {"order_id": headers})
+        keyed = item_fact.with_surrogate_keys(ordered, layer, *item_fact.ITEM_DIMENSIONS)
+        candidates = item_fact.in_storage_order(keyed, calendar)
+        details = validation.fault_details({}, candidates)
+        if faults := validation.count_faults(details):
+            if stop_on_fault:
+                raise ValueError(f"A batch of items is refused: {'; '.join(map(str, faults))}")
+            layer.append(LOAD_FAULTS, details)
+        layer.append(FACT, item_fact.added_fact_rows(layer, candidates), item_fact.LAYOUT)
 
     return StreamJob(FACT, item_fact.typed_items(items), warehouse.root, append)
 
@@ -53,29 +73,31 @@ def track_top_sellers(
     """Publish ``top_sellers``, the best sellers of each state, after every batch.
 
     A negative price can push a leader out, so all sellers' totals are kept, in ``seller_totals``.
+    A batch changes those of its own sellers, and ranks only their states anew.
     """
     headers = item_fact.order_headers(staging["orders"], staging["customers"], within=calendar)
     seller = ["seller_id", "seller_state"]
-    at_rest = [
-        headers.where(F.col("order_status") == DELIVERED).select("order_id"),
-        dimensions.member_keys(staging, "dim_product"),
-        dimensions.members(staging, "dim_seller").select(seller),
-    ]
-    orders, products, sellers = side_by_side(items.sparkSession, materialize, at_rest)
+    prepared = {
+        "order_id": headers.where(F.col("order_status") == DELIVERED).select("order_id"),
+        "product_id": dimensions.member_keys(staging, "dim_product"),
+        "seller_id": dimensions.members(staging, "dim_seller").select(seller),
+    }
+    stored = side_by_side(items.sparkSession, lambda key: bucketed(prepared[key], key), prepared)
 
     def update_ranking(layer: Layer, batch: DataFrame) -> None:
-        sales = lookup(batch.join(orders, "order_id"), products, "product_id")
-        amounts = lookup(sales, sellers, "seller_id").select(
-            *seller, F.col("price").alias("revenue"), F.lit(1).alias("items_sold")
+        sales = join_at_rest(batch, dict(zip(prepared, stored)))
+        amounts = materialize(
+            sales.groupBy(seller).agg(total("price").alias("revenue"), measures.items_sold())
         )
         if SELLER_TOTALS in layer:
-            amounts = amounts.unionByName(layer[SELLER_TOTALS])
+            amounts = amounts.union(layer[SELLER_TOTALS].join(amounts, "seller_id", "left_semi"))
         totals = amounts.groupBy(seller).agg(
             total("revenue").alias("revenue"), F.sum("items_sold").alias("items_sold")
         )
-        layer.write(SELLER_TOTALS, totals)
+        changed = layer.upsert(SELLER_TOTALS, totals, ["seller_id"])
+        ranked = rank_in_states(restrict(layer[SELLER_TOTALS], changed, "seller_state"), k)
         columns = ["seller_state", "rank_in_state", "seller_id", "total_revenue", "items_sold"]
-        layer.write(TOP_SELLERS, rank_in_states(layer[SELLER_TOTALS], k).select(columns))
+        layer.upsert(TOP_SELLERS, ranked.select(columns), ["seller_state"])
 
     sold = item_fact.readable_items(items).select("order_id", "product_id", "seller_id", "price")
     return StreamJob(TOP_SELLERS, sold, root, update_ranking)

@@ -8,7 +8,7 @@ import pyarrow.parquet as pq
 
 from starmart.schemas import STAGING
 
-FILES = [*(f"raw_{table}" for table in STAGING), "order_updates", "csv_files"]
+FILES = [*(f"raw_{table}" for table in STAGING), "order_updates", "product_updates", "csv_files"]
 
 ODD_TEXTS = [None, "", " ", "x" * 101, "Ü", "u\u0308", "\U0001f4e6", "\uffee", "NULL", "unknown"]
 ODD_INTEGERS = [
@@ -58,7 +58,7 @@ def rewrite(source, target, change):
 def _odd_values(name):
     if name == "csv_files":
         return {"table_name": ["category_translation", *ODD_TEXTS[:3]], "content": ODD_FILES}
-    table = STAGING["orders" if name == "order_updates" else name.removeprefix("raw_")]
+    table = STAGING[name.removeprefix("raw_").replace("_updates", "s")]
     values = {field.name: ODD_VALUES[field.reads_as] for field in table.fields}
     if table.name == "orders":
         values["order_purchase_timestamp"] = ODD_PURCHASE_TIMES

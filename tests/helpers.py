@@ -83,5 +83,12 @@ def assert_same_rows(actual, folder, statement):
     assert len(found_rows) == len(wanted_rows)
 
 
+def assert_sorted(actual, order):
+    """An Arrow table is sorted by these columns, nulls last. A minus sign means descending."""
+    keys = [(it.lstrip("-"), "descending" if it[0] == "-" else "ascending") for it in order.split()]
+    found = actual.select([name for name, _ in keys])
+    assert found.to_pylist() == found.sort_by(keys).to_pylist()
+
+
 def _nearly(value):
     return pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value

@@ -58,6 +58,42 @@ def test_merged_changes_show_in_sql_and_in_the_diff(spark, mart, tmp_path, capsy
     assert changed == [("canceled", -1), ("returned", 1)]
 
 
+def test_a_merged_cancellation_shows_in_reports_that_read_the_orders(spark, mart, tmp_path):
+    changes = sample_shop.change_log(spark, (2, 1, "o1,c1,canceled,2016-01-10,2016-01-11,,,"))
+    changes.write.parquet(f"{tmp_path}/changes")
+    assert main(["merge", mart, f"{tmp_path}/changes"]) == 0
+    for report in ("seller_scorecard", "fact_orders"):
+        assert main(["report", mart, report, "--save", f"{tmp_path}/{report}"]) == 0
+    scorecard = spark.read.parquet(f"{tmp_path}/seller_scorecard").where("seller_id = 's2'")
+    assert rows_of(scorecard, "canceled_orders") == [(1,)]
+    orders = spark.read.parquet(f"{tmp_path}/fact_orders").where("order_id = 'o1'")
+    assert rows_of(orders, "order_status") == [("canceled",)]
+    assert Layer(spark, f"{mart}/reports")["monthly_revenue_yoy"].count() == 3
+
+
+def test_a_merge_refuses_an_overlong_status_and_names_it(spark, mart, tmp_path, capsys):
+    version = Layer(spark, f"{mart}/warehouse").version
+    changes = sample_shop.change_log(spark, (3, 1, "o2,c2,returned_after_delivery,2018-01-15,,,,"))
+    changes.write.parquet(f"{tmp_path}/changes")
+    assert main(["merge", mart, f"{tmp_path}/changes"]) == 1
+    assert "returned_after_delivery" in capsys.readouterr().out
+    assert Layer(spark, f"{mart}/warehouse").version == version
+
+
+def test_the_transform_reruns_from_stored_staging_and_publishes_last(spark, mart, monkeypatch):
+    def failing_report(star):
+        raise OSError("made-up outage")
+
+    before, staging = Layer(spark, f"{mart}/warehouse"), Layer(spark, f"{mart}/staging")
+    staging.publish_table("orders", staging["orders"].where("order_id = 'o2'"))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="outage"):
+        patch.setattr("starmart.plans.full_refresh.STANDING_REPORTS", [failing_report])
+        main(["transform", mart])
+    assert Layer(spark, before.root).version == before.version
+    assert main(["transform", mart, "--database", "mart"]) == 0
+    assert rows_of(spark.sql("SELECT order_id FROM mart.fact_order_items")) == [("o2",)] * 2
+
+
 def test_mistakes_are_explained_without_a_traceback(mart, tmp_path, caplog):
     assert main(["report", str(tmp_path), "top_sellers"]) == 1
     assert main(["report", mart, "duplicate_keys", "--first-day", "2018-01-01"]) == 1

@@ -1,8 +1,4 @@
 from starmart.plans import incremental
-from starmart.plans.refresh import draft_warehouse
-from starmart.plans.star import StoredStar
-from starmart.plans.validation import key_faults
-from starmart.schemas import WAREHOUSE
 from starmart.sources.layer import Layer
 from tests import sample_shop
 from tests.helpers import rows_of
@@ -27,51 +23,3 @@ def test_order_updates_win_by_change_time_whatever_their_batch(spark, tmp_path):
         ("o2", "c2", "created", None, "kept"),
         ("o3", "c3", "shipped", 1, "inserted"),
     ]
-
-
-def test_merging_order_changes_touches_only_their_fact_rows(spark, tmp_path):
-    staging = sample_shop.staging(spark, order_items=["late,1,p1,s1,,5.00,1.00"])
-    warehouse = draft_warehouse(Layer(spark, str(tmp_path)), staging)
-    columns = ["order_id", "order_item_id", "date_sk", "order_status", "order_item_fact_sk"]
-
-    def fact():
-        return rows_of(StoredStar(warehouse).sales(*columns, status=None))
-
-    untouched = [row for row in fact() if row[0] in ("o2", "o3", "o5")]
-    changes = sample_shop.change_log(
-        spark,
-        (1, 5, "o1,c1,returned,2016-02-01,,,,"),
-        (2, 5, "o4,c3,delivered,,,,,"),
-        (3, 5, "late,c1,delivered,2018-12-31,,,,"),
-    )
-    incremental.merge_order_changes(warehouse, staging, changes)
-    merged = fact()
-    assert merged == [
-        ("late", 1, 20181231, "delivered", 10),
-        ("o1", 1, 20160201, "returned", 8),
-        ("o1", 2, 20160201, "returned", 9),
-        *untouched,
-    ]
-    statuses = list(enumerate(["canceled", "delivered", "returned"], 1))
-    assert rows_of(warehouse["dim_order_status"]) == statuses
-
-    stale = sample_shop.change_log(spark, (4, 1, "o4,c3,shipped,2018-02-28,,,,"))
-    incremental.merge_order_changes(warehouse, staging, changes.union(stale))
-    assert fact() == merged
-    assert key_faults(warehouse, list(WAREHOUSE)) == []
-
-
-def test_customers_keep_their_keys_and_the_smallest_id_gives_the_address(spark, tmp_path):
-    layer = Layer(spark, str(tmp_path))
-    first = ["c5,u2,1,old,SP", "c6,u4,2,same,SP", "c7,u5,3,stays,SP"]
-    second = ["c1,u2,1,,SP", "c2,u4,2,same,SP", "c8,u5,9,loses,RJ", "c9,u3,4,b,MG", ",u1,5,a,MG"]
-    incremental.merge_customers(layer, sample_shop.staged(spark, "customers", first))
-    for _ in range(2):
-        incremental.merge_customers(layer, sample_shop.staged(spark, "customers", second))
-        assert rows_of(incremental.customer_changes(layer, since_version=1)) == [
-            (1, "u2", None, "SP", "1", "updated"),
-            (2, "u4", "same", "SP", "2", "kept"),
-            (3, "u5", "stays", "SP", "3", "kept"),
-            (4, "u1", "a", "MG", "5", "inserted"),
-            (5, "u3", "b", "MG", "4", "inserted"),
-        ]

@@ -8,10 +8,11 @@ import pytest
 
 from starmart import scratch
 from starmart.schemas import STAGING
-from starmart.session import side_by_side
+from starmart.session import JOIN_SETTINGS, side_by_side
 from starmart.sources import catalog
-from starmart.sources.layer import FOLD_COUNT, Layer, Layout
-from tests.helpers import rows_of, table_of
+from starmart.sources.layer import Layer, Layout
+from starmart.sources.staging import ParquetExport
+from tests.helpers import final_plan, rows_of, table_of
 
 PAIRS = "key string, value int"
 
@@ -56,11 +57,12 @@ def test_rows_must_have_the_declared_columns(spark, tmp_path):
         layer.append("sellers", table_of(spark, [], PAIRS))
 
 
-def test_upserts_and_deletions_survive_folding_and_show_in_the_catalog(spark, tmp_path):
-    draw, layer, expected = random.Random(5), Layer(spark, str(tmp_path)), {}
-    for step in range(FOLD_COUNT + 3):
-        deleted, *written = draw.sample([None, "", *"abcdefghijklmn"], 4)
-        rows = table_of(spark, [(key, step) for key in written], PAIRS).coalesce(1)
+def test_upserts_and_deletions_leave_a_plain_scan_and_show_in_the_catalog(spark, tmp_path):
+    draw, layer, expected = random.Random(5), Layer(spark, f"{tmp_path}/a layer"), {}
+    layer.database = "changed"
+    for step in range(7):
+        deleted, *written = draw.sample([None, "", *"abcdefgh"], 4)
+        rows = table_of(spark, [(key, step) for key in written], PAIRS)
         expected |= dict.fromkeys(written, step)
         if step % 3:
             layer.upsert("pairs", rows, ["key"])
@@ -70,31 +72,35 @@ def test_upserts_and_deletions_survive_folding_and_show_in_the_catalog(spark, tm
             expected.pop(deleted, None)
     layer.publish()
 
-    reader = Layer(spark, str(tmp_path))
+    reader = Layer(spark, layer.root)
     expected_rows = rows_of(table_of(spark, expected.items(), PAIRS))
-    assert rows_of(reader["pairs"]) == expected_rows
-    assert len(reader.tables["pairs"].parts) == 4
-    catalog.register(reader, "folded")
-    assert rows_of(spark.table("folded.pairs")) == expected_rows
+    assert rows_of(reader["pairs"]) == rows_of(spark.table("changed.pairs")) == expected_rows
+    plan = final_plan(reader["pairs"])
+    assert plan.count("FileScan") == 1 and "Join" not in plan
 
     reader.reset([STAGING["sellers"]])
-    catalog.register(reader, "folded")
-    assert rows_of(catalog.list_tables(spark, "folded")) == [("folded", "sellers")]
+    assert rows_of(catalog.list_tables(spark, "changed")) == [("changed", "pairs")]
+    reader.publish()
+    assert rows_of(catalog.list_tables(spark, "changed")) == [("changed", "sellers")]
 
 
-def test_appends_fold_level_by_level_and_keep_their_layout(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr("starmart.sources.layer.FOLD_COUNT", 2)
-    for value in reversed(range(5)):
-        layer = Layer(spark, str(tmp_path))
+def test_compacting_many_appends_restores_the_layout(spark, tmp_path):
+    layer = Layer(spark, str(tmp_path))
+    for value in reversed(range(3)):
         rows = table_of(spark, [("a", value), ("b", value)], PAIRS)
         layer.append("pairs", rows, Layout(partition_by=["key"], sorted_by=["value"]))
-        layer.publish()
+    layer.compact("pairs")
+
+    assert rows_of(layer["pairs"]) == [(key, value) for key in "ab" for value in range(3)]
+    [file] = (path for path in layer["pairs"].inputFiles() if "key=a" in path)
+    assert pq.ParquetFile(urlparse(file).path).read()["value"].to_pylist() == [0, 1, 2]
+
 
-    assert rows_of(layer["pairs"]) == [(key, value) for key in "ab" for value in range(5)]
-    first, folded = layer.tables["pairs"].parts
-    assert (first.changes, folded.changes) == (1, 4)
-    [file] = (tmp_path / folded.rows).glob("key=a/*.parquet")
-    assert pq.ParquetFile(file).read()["value"].to_pylist() == [0, 1, 2, 3]
+def test_opening_tables_leaves_the_session_as_it_is(spark, tmp_path):
+    own = spark.newSession()
+    Layer(own, str(tmp_path))
+    ParquetExport(own, str(tmp_path))
+    assert not any(own.conf.get(key, None) for key in JOIN_SETTINGS)
 
 
 def test_a_cluster_must_name_its_shared_folder():

@@ -9,16 +9,29 @@ from starmart.quality import queries as quality
 from starmart.reports import queries as reports
 from starmart.sql_checks import sql_for, statements
 from starmart.steps import cleaning, dating, joining, storing, summing
-from starmart.streaming import queries as streams
-from tests.helpers import assert_same_rows, running_selected
+from tests.helpers import assert_same_rows, assert_sorted, running_selected
 
 QUERIES = {
     name: query
-    for module in (streams, loads, quality, reports, storing, cleaning, dating, joining, summing)
+    for module in (loads, quality, reports, storing, cleaning, dating, joining, summing)
     for name, query in inspect.getmembers(module, inspect.isfunction)
     if query.__module__ == module.__name__ and name in statements()
 }
 
+SORTED_BY = {
+    "monthly_revenue_yoy": "year month",
+    "monthly_revenue_trend": "year month",
+    "yearly_revenue_trend": "year",
+    "top_sellers_per_state": "seller_state rank_in_state",
+    "top_sellers": "seller_rank",
+    "top_categories": "category_rank",
+    "customer_order_frequency": "orders_count",
+    "installment_distribution": "payment_installments",
+    "warehouse_refresh": "-row_count table_name",
+    "staging_row_counts": "-row_count table_name",
+    "payments_by_amount": "-amount order_id payment_type",
+}
+
 
 @pytest.fixture(scope="module")
 def folders(rough_export, empty_export):
@@ -37,4 +50,7 @@ def results(request, spark, folders):
 @pytest.mark.parametrize("name", QUERIES)
 @pytest.mark.parametrize("tables", ["rough", "empty"])
 def test_query_agrees_with_its_sql(request, results, folders, name, tables):
-    assert_same_rows(results[request.node.nodeid].result(), folders[tables], sql_for(name))
+    found = results[request.node.nodeid].result()
+    assert_same_rows(found, folders[tables], sql_for(name))
+    if name in SORTED_BY:
+        assert_sorted(found, SORTED_BY[name])

@@ -9,13 +9,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import Calendar
-from starmart.plans.refresh import draft_warehouse, refresh_warehouse
+from starmart.plans.refresh import draft_warehouse, name_warehouse, refresh_warehouse
 from starmart.plans.star import StagedStar, StoredStar
 from starmart.plans.validation import key_faults
 from starmart.quality import audits
 from starmart.reports.revenue import monthly_revenue_yoy
 from starmart.reports.sellers import top_sellers_per_state
 from starmart.schemas import FACT, WAREHOUSE
+from starmart.sources.catalog import named_tables
 from starmart.sources.layer import Layer, open_output
 from starmart.sources.staging import ParquetExport
 from tests import sample_shop
@@ -178,7 +179,7 @@ def test_a_stopped_refresh_is_invisible_and_its_rerun_gives_the_same_keys(spark,
     before = Layer(spark, root)
     with pytest.raises(KeyboardInterrupt):
         more_sellers = sample_shop.staging(spark, sellers=["s0,,,"])
-        refresh_warehouse(Layer(spark, root), more_sellers, tables=["dim_seller"], on_written=stop)
+        refresh_warehouse(Layer(spark, root), more_sellers, on_written=stop)
     assert Layer(spark, root).tables == before.tables
 
     refresh_warehouse(Layer(spark, root), sample_shop.staging(spark))
@@ -187,6 +188,31 @@ def test_a_stopped_refresh_is_invisible_and_its_rerun_gives_the_same_keys(spark,
     assert all(rows_of(after[name]) == rows_of(before[name]) for name in WAREHOUSE)
 
 
+def test_loading_one_dimension_keeps_the_others_and_is_refused_beside_a_fact(spark, root, tmp_path):
+    staging = sample_shop.staging(spark)
+    for name in ("dim_payment_type", "dim_seller"):
+        refresh_warehouse(Layer(spark, str(tmp_path)), staging, tables=[name])
+    assert list(Layer(spark, str(tmp_path))) == ["dim_payment_type", "dim_seller"]
+    with pytest.raises(ValueError, match="holds a fact"):
+        refresh_warehouse(Layer(spark, root), staging, tables=["dim_seller"])
+
+
+def test_names_show_each_published_build_and_no_refused_one(spark, tmp_path):
+    name_warehouse(Layer(spark, str(tmp_path)), "shop")
+    assert spark.sql("SELECT * FROM shop.fact_order_items").collect() == []
+    for sellers in ([], ["s6,,,SPX"]):
+        refresh_warehouse(Layer(spark, str(tmp_path)), sample_shop.staging(spark, sellers=sellers))
+    found = rows_of(audits.column_inventory(named_tables(spark, "shop")))
+    assert [row[:4] for row in found] == sorted(
+        (name, field.name, position, field.type)
+        for name, table in WAREHOUSE.items()
+        for position, field in enumerate(table.fields, 1)
+    )
+    counts = {row[:2]: row[4:] for row in found}
+    assert counts["dim_seller", "seller_state"] == (5, 1)
+    assert counts[FACT, "payment_type_sk"] == (7, 2)
+
+
 def test_the_stored_fact_lets_reads_skip_months_and_sellers(spark, export, spread_out):
     warehouse = draft_warehouse(open_output(spark), ParquetExport(spark, export))
     fact = warehouse[FACT]

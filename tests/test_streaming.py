@@ -1,5 +1,6 @@
 """Streams under late rows and failures. Their final results are checked in ``test_queries``."""
 
+import re
 from datetime import datetime
 from decimal import Decimal
 
@@ -8,11 +9,12 @@ from pyspark.errors import StreamingQueryException
 
 from starmart.plans.refresh import write_dimensions
 from starmart.schemas import FACT, LANDED_FILES_SCHEMA, ORDER_UPDATES_SCHEMA, STAGING
+from starmart.scratch import bucketed
 from starmart.sources.layer import Layer
 from starmart.streaming import ingest, orders, sales
 from starmart.streaming.job import StreamJob, read_arrivals
 from tests import sample_shop
-from tests.helpers import rows_of, settings, table_of
+from tests.helpers import final_plan, rows_of, settings, table_of
 
 
 @pytest.fixture(autouse=True)
@@ -73,11 +75,13 @@ def test_a_repeated_item_loads_again_but_a_replayed_batch_does_not(spark, tmp_pa
     crash_once(job, monkeypatch, after_publishing=True)
     inbox.land_records("o1,1,p1,s1,,1,1")
 
-    fact = job.catch_up()[FACT]
+    layer = job.catch_up()
+    fact, faults = layer[FACT], layer[sales.LOAD_FAULTS]
+    assert rows_of(faults, "source_key", "column_name", "rule") == [("o2", "price", "unreadable")]
     assert rows_of(fact, "order_item_fact_sk", "order_id") == [(1, "o1"), (2, "o3"), (3, "o1")]
 
     refreshed = Layer(spark, warehouse.root)
-    write_dimensions(refreshed, staging, names=["dim_date"])
+    write_dimensions(refreshed, staging)
     refreshed.publish()
     inbox.land_records("o3,2,p1,s1,,1,1")
     with pytest.raises(StreamingQueryException, match="other keys"):
@@ -112,14 +116,31 @@ def test_an_order_leaves_the_unsettled_list_and_returns(spark, tmp_path):
     assert unsettled() == [("o1", Decimal("11.01"), "overpaid")]
 
 
-def test_a_late_order_joins_two_sessions(spark, tmp_path):
+def test_a_late_order_joins_two_sessions_and_rebuilds_no_others(spark, tmp_path):
     inbox, customers = Inbox(spark, tmp_path / "orders"), sample_shop.staging(spark)["customers"]
     job = orders.track_purchase_sessions(inbox.stream, customers, f"{tmp_path}/layer")
-    inbox.land_records("a,c1,,2018-05-01 10:00:00,,,,", "b,c2,,2018-05-01 11:00:00,,,,")
-    assert job.catch_up()[orders.SESSIONS].count() == 2
-    inbox.land_records("c,c1,,2018-05-01 10:30:00,,,,", "a,c1,,2018-05-01 10:00:00,,,,")
-    joined = ("u1", datetime(2018, 5, 1, 10), datetime(2018, 5, 1, 11), 3)
-    assert rows_of(job.catch_up()[orders.SESSIONS]) == [joined]
+    # One period of four weeks ends between the first two orders.
+    inbox.land_records("a,c1,,2018-05-16 23:45:00,,,,", "b,c2,,2018-05-17 00:45:00,,,,")
+    inbox.land_records("far,c1,,2017-01-01,,,,")
+    before = job.catch_up()[orders.SESSIONS]
+    assert before.count() == len(before.inputFiles()) == 3
+    inbox.land_records("c,c1,,2018-05-17 00:15:00,,,,", "a,c1,,2018-05-17 00:00:00,,,,")
+
+    layer, far = job.catch_up(), datetime(2017, 1, 1)
+    joined = ("u1", datetime(2018, 5, 16, 23, 45), datetime(2018, 5, 17, 0, 45), 3)
+    assert rows_of(orders.stored_sessions(layer)) == [("u1", far, far, 1), joined]
+    assert len(set(before.inputFiles()) & set(layer[orders.SESSIONS].inputFiles())) == 1
+
+
+def test_a_batch_is_joined_without_shuffling_or_sorting_the_orders_at_rest(spark, spread_out):
+    staging = sample_shop.staging(spark)
+    at_rest = bucketed(staging["orders"], "order_id")
+    joined = sales.join_at_rest(staging["order_items"], {"order_id": at_rest})
+    with settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        plan = final_plan(joined)
+    probing = re.search(r"ShuffledHashJoin [^\n]*LeftSemi.*?Bucketed: true", plan, re.DOTALL)
+    assert not re.search("Exchange|Sort", probing[0])
+    assert joined.count() == staging["order_items"].count()
 
 
 def test_a_refund_lets_an_earlier_runner_up_take_the_lead(spark, tmp_path):
