@@ -14,6 +14,7 @@ linked by the triangle inequality, and are never compared. Other full cells are
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
 
@@ -72,7 +73,8 @@ def _components(rows: DataFrame, search: EmbeddingDuplicates) -> DataFrame:
     vectors = vectors.where(F.size("embedding") == length).withColumnRenamed(PLACE, "node")
 
     if count:
-        rows = lookup(rows, _linked(vectors, _findings(vectors, count, search)), "embedding", "left")
+        linked = _linked(vectors, _findings(vectors, count, search))
+        rows = lookup(rows, linked, "embedding", "left")
     else:
         rows = rows.withColumns({"n_links": F.lit(None), "component_id": F.lit(None)})
     component = F.coalesce("component_id", "vec_id").cast("bigint")
@@ -92,7 +94,7 @@ def _is_usable(vector: Column) -> Column:
 def _linked(vectors: DataFrame, findings: DataFrame) -> DataFrame:
     """Per ``embedding`` that has a link or a copy, its ``n_links`` and ``component_id``."""
     links = findings.groupBy("node").agg(F.sum("links").alias("links"))
-    edges = findings.where("node != root").select(F.col("node").alias("a"), F.col("root").alias("b"))
+    edges = findings.where("node != root").select("node", "root").toDF("a", "b")
     found = links.join(connected_components(edges), "node", "left")
     members = materialize(
         vectors.join(found, "node", "left")
@@ -135,7 +137,7 @@ def _matrix(rows: DataFrame, column: str) -> np.ndarray:
     return unit_rows(values.flatten().to_numpy().reshape(len(values), -1))
 
 
-def _batches(rows: Rows):
+def _batches(rows: Rows) -> Iterator[tuple]:
     """The rows' leading columns, and their last one as a matrix, a batch at a time."""
     for batch in chunks(rows, lambda row: max(len(row[-1]), 64), _BATCH_VALUES):
         *columns, vectors = zip(*batch)
@@ -146,18 +148,19 @@ def _probes(
     vectors: DataFrame, index: MultiIndex, queries: np.ndarray, search: EmbeddingDuplicates
 ) -> int:
     """The number of cells to visit for the target recall."""
+    threshold = search.threshold
 
     def farthest_links(rows: Rows) -> Rows:
         for (batch,) in _batches(rows):
             cosines = queries @ unit_rows(batch).T
-            cosines[(cosines < search.threshold) | (cosines > 1 - 1e-12)] = np.inf
+            cosines[(cosines < threshold) | (cosines > 1 - 1e-12)] = np.inf
             for query in np.flatnonzero(cosines.min(axis=1) < np.inf):
                 yield query, cosines[query].min(), batch[cosines[query].argmin()]
 
     schema = "query int, cosine double, partner array<double>"
     links = map_rows(vectors.select("embedding"), farthest_links, schema)
     hardest = links.groupBy("query").agg(F.min(F.struct("cosine", "partner"))["partner"]).collect()
-    pairs = [(queries, _at_cosine(queries, search.threshold))]
+    pairs = [(queries, _at_cosine(queries, threshold))]
     if hardest:
         linked, partners = map(np.array, zip(*hardest))
         pairs.append((queries[linked], unit_rows(partners)))
@@ -216,14 +219,14 @@ def _tiles(placed: DataFrame, block_size: int) -> DataFrame:
     plans = sizes.join(sizes.groupBy("cell").agg(at_cell), "cell")
 
     party, other = F.col("party"), F.col("other")
-    is_needed = (other.resides != party.resides) & ((other.ball != party.ball) | (other.ball == _NO_BALL))
+    same_ball = (other.ball == party.ball) & (other.ball != _NO_BALL)
     own = F.array(party.ball, F.pmod(F.xxhash64("node"), F.col("blocks")))
     theirs = F.array(other.ball, F.col("block"))
     blocks = F.when(party.resides, F.concat(own, theirs)).otherwise(F.concat(theirs, own))
     return (
         lookup(parties, plans, "party")
         .withColumn("other", F.explode("others"))
-        .where(is_needed)
+        .where((other.resides != party.resides) & ~same_ball)
         .withColumn("block", F.explode(F.sequence(F.lit(0), other.blocks - 1)))
         .select("node", F.xxhash64("cell", blocks).alias("tile"), party.resides.alias("resides"))
     )
@@ -235,7 +238,8 @@ def _verify(threshold: float, value_type: type, tile: list[tuple]) -> Rows:
     units = unit_rows(np.frombuffer(b"".join(packed), value_type).reshape(len(tile), -1))
     visitors, residents = np.flatnonzero(~resides), np.flatnonzero(resides)
     linked = units[visitors] @ units[residents].T >= threshold
-    linked &= (homes[visitors, None] < homes[residents]) | (nodes[visitors, None] < nodes[residents])
+    from_elsewhere = homes[visitors, None] < homes[residents]
+    linked &= from_elsewhere | (nodes[visitors, None] < nodes[residents])
     has_resident, has_visitor = linked.any(axis=1), linked.any(axis=0)
     if not has_resident.any():
         return

@@ -46,7 +46,8 @@ def likeness(left: ColumnOrName, right: ColumnOrName, picks: int = PICKS) -> Col
 
     A value only agrees if all its ``picks`` do, so this is that root of the share of equal values.
     """
-    sides = (F.regexp_extract_all(side, F.lit("." * _DIGITS_PER_VALUE), 0) for side in (left, right))
+    value = F.lit("." * _DIGITS_PER_VALUE)
+    sides = (F.regexp_extract_all(side, value, 0) for side in (left, right))
     agreements = F.zip_with(*sides, lambda one, other: one == other)
     equal_digits = _DIGITS_PER_VALUE * F.size(F.array_remove(agreements, False))
     return F.pow(equal_digits / F.length(left), 1 / picks)

@@ -104,7 +104,8 @@ def _lots(sized: DataFrame, schedules: Schedules, budget: float, max_epochs: int
     targets = _with_targets(materialize(_with_curves(sources, schedules)), budget, max_epochs)
     running = running_totals(lots, ["origin"], ["lot.range"], reach=F.col("words"))
     before = (F.col("reach") - F.col("words")).alias("words_before")
-    return lookup(running, targets, "origin").select("lot", before, "source_size", "curve", "target")
+    aimed = lookup(running, targets, "origin")
+    return aimed.select("lot", before, "source_size", "curve", "target")
 
 
 def _curve(schedule: Schedule) -> Column:

@@ -15,6 +15,7 @@ compared in tiles, leaving out the pairs inside each group's largest class.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import xxhash
@@ -67,50 +68,13 @@ class NearDuplicates:
         single, repeated = kept.where("copies = 1"), kept.where("copies > 1")
         return single.union(repeated.dropDuplicates([*KEY])).select("row.*")
 
-    def _shingles(self, words: bytes) -> np.ndarray:
-        hashes = np.frombuffer(words, np.uint32).astype(np.uint64)
-        return window_hashes(hashes, self.shingle_words)
-
-    def _sketches(self, rows: Rows) -> Rows:
-        sketcher = OrderMinHash(self.buckets, self.picks)
-        for *key, words in _with_words(rows):
-            shingles = self._shingles(words)
-            buckets = sketcher.sketch(shingles).view(np.int64) if len(shingles) else []
-            yield *key, xxhash.xxh3_128_digest(words), len(shingles), buckets
-
-    def _numbered_shingles(self, rows: Rows) -> Rows:
-        for node, words in rows:
-            yield node, occurrence_numbered(self._shingles(words)).view(np.int64)
-
-    def _links(self, block: list[tuple]) -> Rows:
-        """Enough links between the labels of a block's texts to connect all that are similar."""
-        labels = np.array([label for label, _ in block])
-        sequences = [self._shingles(words) for _, words in block]
-        lengths = np.array([len(sequence) for sequence in sequences])
-        share = self.threshold / (1 + self.threshold)
-        wanted = np.ceil(share * (lengths[:, None] + lengths) - _ROUNDING).astype(int)
-        possible = np.triu(overlaps(sequences) >= wanted, 1)
-        for one in np.flatnonzero(possible.any(axis=1)):
-            for other in np.flatnonzero(possible[one] & (labels != labels[one])):
-                enough = int(wanted[one, other])
-                if labels[other] == labels[one]:
-                    continue
-                if aligned_symbols(sequences[one], sequences[other], enough) >= enough:
-                    yield labels[one], labels[other]
-                    labels[labels == labels[other]] = labels[one]
-
-
-def _with_words(rows: Rows) -> Rows:
-    """Replace each row's last value, a text, by the 32-bit hashes of its words."""
-    for *others, text in rows:
-        yield *others, word_hashes(text.split()).astype(np.uint32).tobytes()
-
 
 @stored_result
 def _classes(docs: DataFrame, search: NearDuplicates) -> DataFrame:
     texts = keyed_texts(docs)
     schema = f"{KEY_SCHEMA}, content binary, shingles int, buckets array<bigint>"
-    sketches = materialize(map_rows(texts, search._sketches, schema))
+    sketch = partial(_sketches, search.shingle_words, OrderMinHash(search.buckets, search.picks))
+    sketches = materialize(map_rows(texts, sketch, schema))
     # A text's ``load`` is the share of a block that it takes.
     load = F.greatest(F.col("shingles") / search.block_words, F.lit(1.0)) / search.block_texts
     first = F.min(F.struct(*KEY, load.alias("load"), "buckets")).alias("first")
@@ -149,16 +113,17 @@ def _seats(distinct: DataFrame) -> DataFrame:
         F.bit_xor(F.xxhash64("node")).alias("members"),
     )
     # Similar texts meet in many buckets, and of those with the same members one is enough.
-    different = buckets.where("size > 1").groupBy("members", "blocks").agg(F.min("bucket").alias("bucket"))
-    shared = materialize(different.select("bucket", "blocks")).hint("shuffle_hash")
-    return lookup(members.drop("load"), shared, "bucket")
+    alike = buckets.where("size > 1").groupBy("members", "blocks")
+    shared = materialize(alike.agg(F.min("bucket").alias("bucket")).drop("members"))
+    return lookup(members.drop("load"), shared.hint("shuffle_hash"), "bucket")
 
 
 def _connect(tiles: DataFrame, search: NearDuplicates) -> DataFrame:
     """Align the texts within each tile. Gives the new ``label`` of each linked one, as ``node``."""
     texts = tiles.select("tile", "label", "words")
-    links = map_groups(texts, "tile", search._links, "a bigint, b bigint")
-    return materialize(connected_components(links).select("node", F.col("component").alias("label")))
+    align = partial(_links, search.shingle_words, search.threshold)
+    links = map_groups(texts, "tile", align, "a bigint, b bigint")
+    return materialize(connected_components(links).drop("size").toDF("node", "label"))
 
 
 def _labelled(rows: DataFrame, labels: DataFrame, name: str = "label") -> DataFrame:
@@ -198,13 +163,15 @@ def _rare_shingle_links(texts: DataFrame, search: NearDuplicates) -> DataFrame:
     A text shares at least the threshold's part of its shingles with a similar one. So the rarest
     shingle that both have is among the rarest remaining part of each.
     """
+    number = partial(_numbered_shingles, search.shingle_words)
     schema = "node bigint, shingles array<bigint>"
-    numbered = map_rows(texts.select("node", "words"), search._numbered_shingles, schema)
+    numbered = map_rows(texts.select("node", "words"), number, schema)
     spare = F.floor((1 - search.threshold) * F.size("shingles") + _ROUNDING).alias("spare")
     uses = materialize(numbered.select("node", spare, F.explode("shingles").alias("shingle")))
     counted = lookup(uses, uses.groupBy("shingle").count(), "shingle")
     rarity = F.row_number().over(Window.partitionBy("node").orderBy("count", "shingle"))
-    rare = materialize(counted.withColumn("rarity", rarity).where("rarity <= spare + 1 AND count > 1"))
+    ranked = counted.withColumn("rarity", rarity)
+    rare = materialize(ranked.where("rarity <= spare + 1 AND count > 1").select("node", "shingle"))
     holders = rare.groupBy("shingle").agg(F.min("node").alias("b"))
     edges = lookup(rare, holders, "shingle").select(F.col("node").alias("a"), "b")
     return edges.where("a != b").distinct()
@@ -225,6 +192,46 @@ def _tiles(members: DataFrame) -> DataFrame:
     is_inner = F.col("label") == F.col("largest")
     block = F.when(is_inner, outer + F.pmod(draw, inner)).otherwise(F.pmod(draw, outer))
     partners = F.sequence(F.lit(0), F.when(is_inner, outer).otherwise(outer + inner) - 1)
-    paired = lookup(members, materialize(families), "family").withColumn("partner", F.explode(partners))
+    planned = lookup(members, materialize(families), "family")
     tile = F.xxhash64("family", F.least(block, "partner"), F.greatest(block, "partner"))
-    return paired.select("node", tile.alias("tile"))
+    return planned.withColumn("partner", F.explode(partners)).select("node", tile.alias("tile"))
+
+
+def _with_words(rows: Rows) -> Rows:
+    """Replace each row's last value, a text, by the 32-bit hashes of its words."""
+    for *others, text in rows:
+        yield *others, word_hashes(text.split()).astype(np.uint32).tobytes()
+
+
+def _shingles(words: bytes, width: int) -> np.ndarray:
+    return window_hashes(np.frombuffer(words, np.uint32).astype(np.uint64), width)
+
+
+def _sketches(width: int, sketcher: OrderMinHash, rows: Rows) -> Rows:
+    for *key, words in _with_words(rows):
+        shingles = _shingles(words, width)
+        buckets = sketcher.sketch(shingles).view(np.int64) if len(shingles) else []
+        yield *key, xxhash.xxh3_128_digest(words), len(shingles), buckets
+
+
+def _numbered_shingles(width: int, rows: Rows) -> Rows:
+    for node, words in rows:
+        yield node, occurrence_numbered(_shingles(words, width)).view(np.int64)
+
+
+def _links(width: int, threshold: float, tile: list[tuple]) -> Rows:
+    """Enough links between the labels of a tile's texts to connect all that are similar."""
+    labels = np.array([label for label, _ in tile])
+    sequences = [_shingles(words, width) for _, words in tile]
+    lengths = np.array([len(sequence) for sequence in sequences])
+    share = threshold / (1 + threshold)
+    wanted = np.ceil(share * (lengths[:, None] + lengths) - _ROUNDING).astype(int)
+    possible = np.triu(overlaps(sequences) >= wanted, 1)
+    for one in np.flatnonzero(possible.any(axis=1)):
+        for other in np.flatnonzero(possible[one] & (labels != labels[one])):
+            if labels[other] == labels[one]:
+                continue
+            enough = int(wanted[one, other])
+            if aligned_symbols(sequences[one], sequences[other], enough) >= enough:
+                yield labels[one], labels[other]
+                labels[labels == labels[other]] = labels[one]

@@ -21,7 +21,11 @@ from starmart.llm.warc import Archive, resolve_revisits
 from starmart.scratch import materialize, new_folder
 
 # Training starts on an even mix and moves away from it. On average the sources weigh 3, 1 and 2.
-CURRICULUM = {"schedules": [(2, 3, 4), (2, 0.75, 0.5), (2, 2.25, 1.5)], "budget": 1.5, "max_epochs": 2}
+CURRICULUM = {
+    "schedules": [(2, 3, 4), (2, 0.75, 0.5), (2, 2.25, 1.5)],
+    "budget": 1.5,
+    "max_epochs": 2,
+}
 TOKENIZER_FILE = "word_bpe_49k.json"
 END_OF_DOCUMENT = 1
 
@@ -42,7 +46,7 @@ def toxicity_model(docs: DataFrame, folder: str) -> ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's chance of being toxic, the verdict, and the passages behind it."""
+    """Each document's chance of being toxic, the verdict, and its number of toxic passages."""
     docs = read_table(spark, folder, "documents")
     return score_toxicity(docs, toxicity_model(docs, folder)).select(
         "doc_id",
@@ -98,7 +102,7 @@ def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents lies in the packed sequences, with a checksum of its ids."""
+    """Where each piece of the documents is packed, with a checksum of its ids."""
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
     pieces = token_pieces(docs, tokenizer_file, END_OF_DOCUMENT, CAPACITY)
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

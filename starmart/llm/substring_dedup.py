@@ -177,9 +177,8 @@ def _parcels(width: int, buckets: int, hot: np.ndarray, rows: Rows) -> Rows:
     """
     compressor = zstandard.ZstdCompressor(level=1)
     for batch in chunks(rows, _text_size, _BATCH_BYTES):
-        label_parts, route_parts, string_parts = zip(
-            *(_labelled_strings(width, hot, part) for part in chunks(batch, _text_size, _CACHE_BYTES))
-        )
+        parts = map(partial(_labelled_strings, width, hot), chunks(batch, _text_size, _CACHE_BYTES))
+        label_parts, route_parts, string_parts = zip(*parts)
         labels, routes = np.concatenate(label_parts), np.concatenate(route_parts)
         strings = np.fromiter(chain.from_iterable(string_parts), object, len(labels))
         known = _occurs_earlier(strings, _places(labels))

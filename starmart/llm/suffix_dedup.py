@@ -120,7 +120,8 @@ def _repeated_stretches(docs: DataFrame, width: int, task_bytes: int) -> DataFra
         distinct = lookup(distinct, oversized, "shard", "left_anti")
 
     # Most shards are tiny, so several are sorted as one text.
-    texts = distinct.withColumn("shard", F.pmod(F.xxhash64("shard"), (small or 0) // _CACHE_BYTES + 1))
+    sorts = (small or 0) // _CACHE_BYTES + 1
+    texts = distinct.withColumn("shard", F.pmod(F.xxhash64("shard"), sorts))
     repeats = map_groups(texts, "shard", partial(_repeats_in_task, width), STRETCH_SCHEMA)
     return stretches_per_document(copies.union(repeats))
 
@@ -194,8 +195,9 @@ def _repeats_across_cluster(pieces: DataFrame, size: int, width: int, task_bytes
     laid_out = materialize(running_totals(pieces, [], _PLACE, reach=length.cast("bigint")))
 
     def at_each_step(span: int) -> DataFrame:
-        strings = F.transform(F.sequence(F.lit(1), length - span + 1), lambda at: piece.substr(at, F.lit(span)))
-        steps = laid_out.select(*_PLACE, "end", "reach", F.posexplode(strings).alias("step", "prefix"))
+        starts = F.sequence(F.lit(1), length - span + 1)
+        prefixes = F.posexplode(F.transform(starts, lambda start: piece.substr(start, F.lit(span))))
+        steps = laid_out.select(*_PLACE, "end", "reach", prefixes.alias("step", "prefix"))
         place = (F.col("reach") - length + step).alias("place")
         return steps.select(place, *KEY, (F.col("start") + step).alias("start"), "prefix")
 
@@ -210,5 +212,6 @@ def _repeats_across_cluster(pieces: DataFrame, size: int, width: int, task_bytes
         "index", "place", *_PLACE, differs.cast("bigint").alias("run")
     )
     runs = materialize(running_totals(compared, [], ["index"], run=F.col("run")))
-    repeats = runs.join(runs.groupBy("run").agg(F.min("place").alias("place")), "place", "left_anti")
+    earliest = runs.groupBy("run").agg(F.min("place").alias("place"))
+    repeats = runs.join(earliest, "place", "left_anti")
     return repeats.select(*_PLACE, (F.col("start") + width).alias("end"))

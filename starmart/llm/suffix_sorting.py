@@ -29,7 +29,7 @@ def suffix_ranks(symbols: np.ndarray) -> np.ndarray:
     """The rank, from 0, of each suffix of a sequence of non-negative integers."""
     size = len(symbols)
     groups = size // 3 + 1
-    text = np.concatenate([symbols.astype(np.int32) + _PADDING, np.arange(_PADDING, dtype=np.int32)])
+    text = np.append(symbols.astype(np.int32) + _PADDING, np.arange(_PADDING, dtype=np.int32))
     s0, s1, s2, s3, s4 = (text[step::3][:groups] for step in range(5))
 
     names = _names(_tuple_keys((s1, s2, s3), (s2, s3, s4)))
@@ -98,7 +98,7 @@ def _ranks_in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 
 def _by_group(values: DataFrame, prefix: str, steps: tuple[int, ...], groups: int) -> DataFrame:
-    """Per ``group`` of three places, a column with the value at each of the steps from its start."""
+    """Per ``group`` of three places, a column with the value at each step from its start."""
     step = F.col("place") % 3
     seen = values.select("place", "value", F.explode(F.array(step, step + 3)).alias("step"))
     seen = seen.withColumn("group", F.expr("(place - step) div 3"))

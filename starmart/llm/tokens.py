@@ -29,7 +29,7 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
 
     Returns ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length``, and its
     ``ids`` as little-endian unsigned 32-bit numbers. Only a document's last piece may be short. A
-    null or empty text is just ``end_id``, and repeated rows give repeated pieces. ``tokenizer_file``
+    null or empty text is just ``end_id``, and repeated rows give repeated pieces. The tokenizer
     is a ``tokenizers`` JSON file, which is read where the job is submitted.
     """
     definition = docs.sparkSession.sparkContext.broadcast(
@@ -100,7 +100,8 @@ class _WordEncoder:
         self._spelling = dict(zip(_LETTERS.encode(), _byte_letters(_LETTERS)))
         suffix = tokenizer.model.end_of_word_suffix
         self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
-        self._ends_word[[n for name, n in tokenizer.get_vocab().items() if name.endswith(suffix)]] = True
+        for name, number in tokenizer.get_vocab().items():
+            self._ends_word[number] = name.endswith(suffix)
 
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = pc.ascii_split_whitespace(texts)

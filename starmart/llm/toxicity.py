@@ -101,10 +101,11 @@ class ToxicityModel:
     def passages(self, scan: Column) -> Column:
         """Of a scan's segments, those that clean text of that length holds less than once."""
         chances = F.log(self.rate * scan["tokens"])
-        surprising = F.transform(
-            scan["segments"], lambda it: it.withField("surprise", self.decay * it["score"] - chances)
-        )
-        return F.filter(surprising, lambda it: it["surprise"] > 0)
+
+        def rated(segment: Column) -> Column:
+            return segment.withField("surprise", self.decay * segment["score"] - chances)
+
+        return F.filter(F.transform(scan["segments"], rated), lambda it: it["surprise"] > 0)
 
     def probability(self, passages: Column) -> Column:
         """How likely a document with these passages is toxic."""
@@ -117,13 +118,13 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     Only the text matters. A null or empty one scores like any other without such a passage. Other
     columns are kept, unless they have one of the new names.
     """
-    lexicon = docs.sparkSession.sparkContext.broadcast(model.lexicon)
+    lexicon = model.lexicon
     segment = pa.struct({"start": pa.int32(), "end": pa.int32(), "score": pa.float64()})
     layout = pa.struct({"tokens": pa.int32(), "segments": pa.list_(segment)})
 
     @F.arrow_udf(_SCAN_SCHEMA)
     def scan(texts: pa.Array) -> pa.Array:
-        return pa.array((_scan(lexicon.value, text.as_py()) for text in texts), layout)
+        return pa.array((_scan(lexicon, text.as_py()) for text in texts), layout)
 
     scanned = docs.withColumn("passages", scan(text_bytes()))
     found = scanned.withColumn("passages", model.passages(F.col("passages")))
@@ -197,7 +198,7 @@ def _word_uses(examples: Rows) -> Iterator[tuple]:
             else:
                 clean[fold].update(tokens)
         for fold, counts in enumerate(clean):
-            yield list(counts), [-1 - fold] * len(counts), [fold] * len(counts), list(counts.values())
+            yield [*counts], [-1 - fold] * len(counts), [fold] * len(counts), [*counts.values()]
 
 
 def _word_counts(examples: DataFrame) -> DataFrame:
@@ -233,7 +234,7 @@ def _promising_stems(words: DataFrame, clean: float, toxic: float, limit: int) -
 
 
 def _likelihood_gain(in_clean, in_toxic, toxic_share: float, log=math.log):
-    """The log-likelihood that a stem gains from a toxic share of its own, for numbers or columns."""
+    """The log-likelihood that a stem gains from its own toxic share, for numbers or columns."""
     uses = in_clean + in_toxic + 1e-9
     sides = ((in_clean, 1 - toxic_share), (in_toxic, toxic_share))
     return sum(count * log((count + 1e-9) / uses / share) for count, share in sides)
@@ -284,7 +285,7 @@ def _calibrated(lexicon: Lexicon, scans: DataFrame) -> ToxicityModel:
     peaks = F.filter("segments.score", lambda score: score > _LEAST_LOG_ODDS)
     excess = F.aggregate(peaks, F.lit(0.0), lambda total, score: total + score - _LEAST_LOG_ODDS)
     sums = scans.where(~F.col("toxic")).agg(F.sum("tokens"), F.sum(F.size(peaks)), F.sum(excess))
-    # One made-up peak gives the λ of 1 that true log-odds have, where clean text has no peak at all.
+    # A prior of one peak gives the λ of 1 that true log-odds have, if clean text has no peak.
     tokens, count, height = (value + 1 for value in sums.first())
     decay = min(count / height, _STEEPEST_DECAY)
     model = ToxicityModel(lexicon, count / tokens * math.exp(decay * _LEAST_LOG_ODDS), decay)

@@ -52,7 +52,8 @@ class Archive:
         system, location = hadoop_location(spark, f"{folder}/bundles")
         self._spark = spark
         self._index = f"{folder}/index"
-        self._bundles = re.sub("^s3a:", "s3:", system.makeQualified(location).toUri().toASCIIString())
+        uri = system.makeQualified(location).toUri().toASCIIString()
+        self._bundles = re.sub("^s3a:", "s3:", uri)
 
     @discarding_intermediates()
     def write(

@@ -55,7 +55,8 @@ def test_large_groups_are_counted_exactly_in_balls_and_tiles(spark, spread_out):
 def test_odd_vectors_link_with_nothing(spark):
     odd = [None, [], [0.0, -0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0], [1.0, 1.0, 1.0]]
     rows = [(number, vector) for number, vector in enumerate(odd * 2)]
-    usable = [(20, [1e38, 1e38]), (21, [1e-40, 1e-40]), (None, [1.0, 1.1]), *[(22, [-1.0, 0.0])] * 2]
+    usable = [(20, [1e38, 1e38]), (21, [1e-40, 1e-40]), (None, [1.0, 1.1])]
+    usable += [(22, [-1.0, 0.0])] * 2
     found = rows_of(EmbeddingDuplicates().components(documents(spark, rows + usable, SCHEMA)))
     assert found == [
         *((number, 0, number, True) for number, _ in rows),
@@ -64,3 +65,7 @@ def test_odd_vectors_link_with_nothing(spark):
         *[(22, 1, 22, True)] * 2,
         (None, 2, 20, False),
     ]
+
+
+def test_no_vectors_give_no_rows(spark):
+    assert EmbeddingDuplicates().components(documents(spark, [], SCHEMA)).collect() == []

@@ -13,7 +13,8 @@ from tests.llm.corpora import edited, prose
 def likenesses(spark, pairs):
     rows = [(number, *pair) for number, pair in enumerate(pairs)]
     table = table_of(spark, rows, "number int, a string, b string")
-    return [near for _, near in rows_of(table, "number", likeness(fingerprint("a"), fingerprint("b")))]
+    compared = rows_of(table, "number", likeness(fingerprint("a"), fingerprint("b")))
+    return [near for _, near in compared]
 
 
 @pytest.mark.parametrize("words", [1, 2, 50, 9_000])

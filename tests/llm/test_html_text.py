@@ -7,11 +7,12 @@ from hypothesis import strategies as st
 from starmart.llm.html_text import extract_main_text, page_text
 from tests.helpers import rows_of, table_of
 
-FIRST = "The river rose, slowly at first, and by noon the lower fields, the road and the mill were gone."
+FIRST = "The river rose, slow at first, and by noon the fields, the road and the mill were gone."
 SECOND = "Nobody was hurt, the mayor said, but the harvest, or most of it, will not be brought in."
 STORY = f"<p>{FIRST}</p><p>{SECOND}</p>"
-LINKS = "".join(f'<a href="/{n}">Another long headline, with commas, number {n}</a> ' for n in range(9))
+LINKS = "".join(f'<a href="/{n}">A long headline, with commas, no. {n}</a> ' for n in range(9))
 CHATTER = "<p>Well, well, well, I never, ever, saw that coming, did you, neighbour?</p>" * 20
+SCRAPS = '< > </ <p> </p> <a <li> <td> <br> <![ <!-- " = & x </div>'.split()
 
 
 @pytest.mark.parametrize(
@@ -33,7 +34,8 @@ def test_the_story_is_found_in_any_layout(markup):
 
 
 def test_an_article_keeps_all_its_blocks_in_order():
-    markup = f"""<header><h1>The site</h1></header><article><header><h1> A &amp;amp;\n B </h1></header>
+    markup = f"""<header><h1>The site</h1></header>
+        <article><header><h1> A &amp;amp;\n B </h1></header>
         <section>{STORY}</section><h2 id="related-work">Ok</h2><ul><li>1 &lt; 2<li>un<b>bold</b>ed
         </ul><p><a href="/">Only a link</a><p><b>caf&eacute;<br>&#x1F642;</article>"""
     blocks = ["A &amp; B", FIRST, SECOND, "Ok", "1 < 2", "unbolded", "Only a link", "café 🙂"]
@@ -45,7 +47,7 @@ def test_long_and_deep_pages_are_read_whole():
     assert page_text(f"<p>{FIRST}&#{'9' * 5_000};") == f"{FIRST}�"
 
 
-@given(st.lists(st.sampled_from("< > </ <p> </p> <a <li> <td> <br> <![ <!-- \" = & x </div>".split())))
+@given(st.lists(st.sampled_from(SCRAPS)))
 def test_broken_markup_gives_trimmed_blocks(parts):
     text = page_text("".join(parts))
     assert not text or all(block and block == block.strip() for block in text.split("\n"))

@@ -56,13 +56,14 @@ def test_classes_are_those_of_aligning_all_pairs_however_crowded_the_buckets(spa
         *("la " * count for count in (100, 110, 300)),
         *[None, "", " ", "a b", "a\nb", "a c"],
     ]
-    found = NearDuplicates(block_texts=block_texts).classes(documents(spark, list(enumerate(texts))))
+    found = NearDuplicates(block_texts=block_texts).classes(documents(spark, enumerate(texts)))
     assert rows_of(found) == brute_force(texts)
 
 
 def test_one_row_of_each_class_stays(spark, spread_out):
     long, twice = prose("long", 60_000), prose("twice", 50)
-    rows = [(None, long), (9, edited(long, 1, 300)), (4, twice), (4, twice), (4, "other"), (None, "x")]
+    rows = [(None, long), (9, edited(long, 1, 300)), (4, twice), (4, twice), (4, "other")]
+    rows.append((None, "x"))
     docs = documents(spark, rows)
     kept = NearDuplicates().drop(docs)
     assert kept.columns == docs.columns

@@ -69,7 +69,8 @@ def test_sequences_hold_all_ids_of_all_documents_without_gaps(spark, spread_out)
     tokenizer, wanted = Tokenizer.from_file(tokenizer_file()), []
     for doc_id, text in rows:
         ids = np.array([*tokenizer.encode(text or "", add_special_tokens=False).ids, 1], ID_TYPE)
-        wanted += [(doc_id, at // 64, at, ids[at : at + 64].tobytes()) for at in range(0, len(ids), 64)]
+        for start in range(0, len(ids), 64):
+            wanted.append((doc_id, start // 64, start, ids[start : start + 64].tobytes()))
 
     pieces = token_pieces(documents(spark, rows), tokenizer_file(), end_id=1, capacity=64)
     placed = pack_pieces(pieces.selectExpr("*", "'x' AS rank", "'x' AS offset"), capacity=64)
@@ -83,5 +84,6 @@ def test_sequences_hold_all_ids_of_all_documents_without_gaps(spark, spread_out)
 
 def test_no_documents_give_no_rows_and_overlong_pieces_are_refused(spark):
     assert pack_pieces(token_pieces(documents(spark, []), tokenizer_file(), 1, 64)).collect() == []
+    unfit = table_of(spark, [(1, 0, 65), (2, 0, None)], "doc_id int, piece int, length int")
     with pytest.raises(ValueError, match="2 pieces"):
-        pack_pieces(table_of(spark, [(1, 0, 65), (2, 0, None)], "doc_id int, piece int, length int"), 64)
+        pack_pieces(unfit, 64)

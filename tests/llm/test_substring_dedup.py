@@ -23,7 +23,8 @@ def test_words_go_as_by_brute_force_whatever_the_buckets(spark, width, bucket_wi
 def test_of_two_texts_under_one_id_exactly_one_loses_their_passage(spark):
     passage = prose(1, 30)
     docs = documents(spark, [(7, f"one {passage}"), (7, f"two {passage}")])
-    assert rows_of(remove_repeated_windows(docs), "n_removed", "spans") == [(0, []), (30, [(1, 31)])]
+    found = rows_of(remove_repeated_windows(docs), "n_removed", "spans")
+    assert found == [(0, []), (30, [(1, 31)])]
 
 
 def test_no_documents_give_no_rows(spark):

@@ -37,7 +37,7 @@ def test_the_scan_finds_every_maximal_segment(scores):
 
 @pytest.fixture(scope="module")
 def model(spark):
-    rows = [(number, prose(number, 80) + " " + rant(number) * (number < 60)) for number in range(400)]
+    rows = [(nth, prose(nth, 80) + " " + rant(nth) * (nth < 60)) for nth in range(400)]
     rows += [(number, f"harmless vocabulary {rant(0)}") for number in range(400, 440)]
     marks = [(number, int(not 60 <= number < 400)) for number, _ in rows]
     odd_marks = [(None, 1), (100, None), (5, 0), (900, 1), (901, 0), (999, 1)]

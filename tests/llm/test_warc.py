@@ -52,7 +52,7 @@ def test_every_page_comes_back_and_copies_revisit_the_smallest_id(spark, folder)
 def test_a_plain_decoder_reads_the_bundles_and_revisits_hold_no_payload(folder):
     bundles = list(folder.glob("bundles/*.warc.zst"))
     reader = zstandard.ZstdDecompressor().stream_reader
-    content = b"".join(reader(path.read_bytes(), read_across_frames=True).read() for path in bundles)
+    content = b"".join(reader(it.read_bytes(), read_across_frames=True).read() for it in bundles)
     assert len(bundles) > 3
     assert content.count(b"WARC/1.1\r\nWARC-Type: ") == len(PAGES)
     assert content.count(EXACTLY_100.encode()) == 1
