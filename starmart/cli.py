@@ -219,8 +219,10 @@ def _merge(spark: SparkSession, options: Namespace) -> int:
 
 def _report(spark: SparkSession, options: Namespace) -> int:
     """Run a report, quality check or model on the published tables."""
-    reads_staging_alone = "star" not in inputs_of(options.name)
-    staging, warehouse = _layers(spark, options.mart, newest_staging=reads_staging_alone)
+    # Checks of staging look at the newest batch, so that they can explain why it was refused.
+    is_check = inspect.getmodule(REPORTS[options.name]) in (audits, staging_checks)
+    checks_staging = is_check and "star" not in inputs_of(options.name)
+    staging, warehouse = _layers(spark, options.mart, newest_staging=checks_staging)
     limited = options.first_day or options.last_day
     period = _period(options, calendar_of(warehouse)) if limited else None
     if staging.version == warehouse.notes.get("staging_version"):
