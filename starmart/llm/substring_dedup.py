@@ -21,7 +21,7 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.documents import keyed_texts, with_findings
+from starmart.llm.documents import KEY, keyed_texts, with_findings
 from starmart.llm.sequences import (
     Runs,
     expand,
@@ -103,7 +103,9 @@ def _repeated_stretches(docs: DataFrame, width: int, bucket_windows: int) -> Dat
     hot = loads.where(F.col("windows") > total / buckets).toArrow()["minimiser"].to_numpy()
 
     pack = partial(_parcels, width, buckets, hot.view(np.uint64))
-    parcels = map_rows(texts, pack, "bucket bigint, labels binary, strings binary")
+    # Parcels depend on which documents share a batch, so a repeated task must see the same order.
+    in_order = texts.sortWithinPartitions(*KEY)
+    parcels = map_rows(in_order, pack, "bucket bigint, labels binary, strings binary")
     repeats = map_groups(parcels, "bucket", partial(_repeats_in_bucket, width), STRETCH_SCHEMA)
     return stretches_per_document(repeats)
 
