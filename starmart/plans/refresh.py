@@ -12,7 +12,7 @@ from starmart.plans import dimensions, item_fact
 from starmart.plans.validation import Fault, find_faults
 from starmart.schemas import DIMENSIONS, FACT, WAREHOUSE
 from starmart.scratch import discarding_intermediates
-from starmart.session import side_by_side
+from starmart.session import side_by_side, together
 from starmart.sources.layer import Layer, MissingTable
 from starmart.sources.staging import Staging
 
@@ -63,12 +63,19 @@ def build_warehouse(
     on_written: Progress = log_progress,
 ) -> Refresh:
     """Write and validate the tables of a refresh, and leave publishing to the caller."""
-    write_dimensions(warehouse, staging, calendar, [t for t in tables if t != FACT], on_written)
-    candidates = None
-    if FACT in tables:
+    names = [table for table in tables if table != FACT]
+    write_dimensions(warehouse, staging, calendar, names, on_written)
+
+    def load_fact() -> list[Fault]:
+        if FACT not in tables:
+            return []
         candidates = write_fact(warehouse, staging)
         on_written(FACT)
-    return Refresh(warehouse, find_faults(warehouse, staging, tables, candidates))
+        return find_faults(warehouse, staging, [FACT], candidates)
+
+    # The dimensions are checked while the fact is being built.
+    found = together(warehouse.spark, lambda: find_faults(warehouse, staging, names), load_fact)
+    return Refresh(warehouse, sorted({fault for faults in found for fault in faults}))
 
 
 def publish_unless_faulty(load: Refresh) -> Refresh:

@@ -71,8 +71,7 @@ def find_faults(
 
 def key_faults(warehouse: Tables, tables: Sequence[str]) -> list[Fault]:
     """The repeated keys of written tables and, if the fact is among them, its broken references."""
-    natural = _natural_keys(warehouse, tables)
-    repeats = _repeat_faults(natural) if natural else []
+    repeats = _repeat_faults(_natural_keys(warehouse, tables))
     return sorted(repeats + _surrogate_key_faults(warehouse, tables))
 
 
@@ -161,6 +160,8 @@ def _row_faults(ruled: Sequence[tuple[str, DataFrame, Rules]]) -> list[Fault]:
 
 def _repeat_faults(unique: Mapping[str, DataFrame]) -> list[Fault]:
     """``unique`` holds, for each table, just the column that may have no value twice."""
+    if not unique:
+        return []
     values = union_all(
         rows.select(F.lit(table), rows[0].cast("string")).toDF("table_name", "value")
         for table, rows in unique.items()
