@@ -104,7 +104,9 @@ def without_repeated_passages(
 
 @stored_result
 def _repeated_stretches(docs: DataFrame, width: int, task_bytes: int) -> DataFrame:
-    pieces = materialize(_pieces_by_shard(keyed_texts(docs), width))
+    routed = join_on_key(keyed_texts(docs), _routes(keyed_texts(docs), width))
+    schema = f"shard bigint, {STRETCH_SCHEMA}, piece binary"
+    pieces = materialize(map_rows(routed, partial(_cut_pieces, width), schema))
     # Of equal pieces only the earliest is sorted. The others are repeats from end to end.
     earliest = pieces.groupBy("shard", "piece").agg(F.min(F.struct(*_PLACE, "end")).alias("at"))
     distinct = materialize(earliest.select("shard", "at.*", "piece"))
@@ -126,8 +128,9 @@ def _repeated_stretches(docs: DataFrame, width: int, task_bytes: int) -> DataFra
     return stretches_per_document(copies.union(repeats))
 
 
-def _pieces_by_shard(texts: DataFrame, width: int) -> DataFrame:
-    """Each ``piece`` of text whose full-length prefixes all belong to one ``shard``."""
+@stored_result
+def _routes(texts: DataFrame, width: int) -> DataFrame:
+    """Per document, the runs of suffixes that share their anchor with others, and their shards."""
     schema = f"{KEY_SCHEMA}, start int, suffixes int, anchor bigint"
     runs = materialize(map_to_columns(texts, partial(_anchor_runs, width), schema))
     passage = F.xxhash64("variant", F.floor(F.col("start") / _PASSAGE_BYTES))
@@ -135,10 +138,8 @@ def _pieces_by_shard(texts: DataFrame, width: int) -> DataFrame:
     shard = F.when(F.col("uses") > _COMMON_ANCHOR, F.col("anchor")).otherwise(F.col("first"))
     shards = materialize(anchors.where(F.col("uses") > 1).select("anchor", shard.alias("shard")))
 
-    routed = lookup(runs, shards.hint("shuffle_hash"), "anchor")
-    routes = routed.groupBy(*KEY).agg(F.collect_set(F.array("start", "suffixes", "shard")))
-    schema = f"shard bigint, {STRETCH_SCHEMA}, piece binary"
-    return map_rows(join_on_key(texts, routes), partial(_cut_pieces, width), schema)
+    routes = F.collect_set(F.array("start", "suffixes", "shard")).alias("routes")
+    return lookup(runs, shards.hint("shuffle_hash"), "anchor").groupBy(*KEY).agg(routes)
 
 
 def _anchor_runs(width: int, rows: Rows) -> Iterator[tuple]:
@@ -152,6 +153,7 @@ def _anchor_runs(width: int, rows: Rows) -> Iterator[tuple]:
 
 
 def _cut_pieces(width: int, rows: Rows) -> Rows:
+    """Each longest piece of text whose full-length prefixes all belong to one shard."""
     for position, variant, text, routes in rows:
         starts, suffixes, shards = np.array(sorted(routes)).T
         merged = (column.tolist() for column in merge_ranges(shards, starts, starts + suffixes))
