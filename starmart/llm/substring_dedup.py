@@ -210,12 +210,17 @@ def _repeats_in_bucket(width: int, parcels: list[tuple]) -> Rows:
     windows = words.strings(words.offsets[owner] + step, width)
     repeated = _occurs_earlier(windows, _places(labels)[owner] + step)
     owner, starts, ends = merge_ranges(owner[repeated], step[repeated], step[repeated] + width)
-    yield from _stretches(labels[owner], starts, ends)
+    yield from _stretches(labels[owner], starts, ends - starts)
 
 
-def _stretches(labels: np.ndarray, starts: np.ndarray | int, ends: np.ndarray) -> Rows:
-    origin = labels["start"]
-    columns = labels["position"], labels["variant"], origin + starts, origin + ends
+def _stretches(labels: np.ndarray, skipped: np.ndarray | int, lengths: np.ndarray) -> Rows:
+    """Stretches within labelled strings as stretches of their documents, joined if they touch."""
+    places = _places(labels) + skipped
+    order = np.argsort(places)
+    places = places[order]
+    _, starts, ends = merge_ranges(places >> 32, places, places + lengths[order])
+    labels = labels[order[np.searchsorted(places, starts)]]
+    columns = labels["position"], labels["variant"], starts.astype(np.int32), ends.astype(np.int32)
     return zip(*(column.tolist() for column in columns))
 
 

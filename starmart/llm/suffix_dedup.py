@@ -148,8 +148,13 @@ def _anchor_runs(width: int, rows: Rows) -> Iterator[tuple]:
         positions, variants, texts = zip(*chunk)
         offsets = offsets_of([len(text) for text in texts])
         runs = minimiser_runs(byte_window_hashes(b"".join(texts), k), k, width, offsets)
-        keys = (np.array(column)[runs.sequence] for column in (positions, variants))
-        yield *keys, runs.start, runs.windows, runs.minimiser.view(np.int64)
+        # Periodic text repeats one anchor without end. Two runs are enough to show that it recurs.
+        again = np.zeros(len(runs.start), bool)
+        again[1:] = (np.diff(runs.minimiser) == 0) & (np.diff(runs.sequence) == 0)
+        kept = np.flatnonzero(~(again & np.roll(again, 1)))
+        keys = (np.array(column)[runs.sequence[kept]] for column in (positions, variants))
+        suffixes = np.add.reduceat(runs.windows, kept)
+        yield *keys, runs.start[kept], suffixes, runs.minimiser[kept].view(np.int64)
 
 
 def _cut_pieces(width: int, rows: Rows) -> Rows:
@@ -157,9 +162,10 @@ def _cut_pieces(width: int, rows: Rows) -> Rows:
     for position, variant, text, routes in rows:
         starts, suffixes, shards = np.array(sorted(routes)).T
         merged = (column.tolist() for column in merge_ranges(shards, starts, starts + suffixes))
-        for shard, start, stop in zip(*merged):
-            end = stop + width - 1
-            yield shard, position, variant, start, end, text[start:end]
+        for shard, first, stop in zip(*merged):
+            for start in range(first, stop, _PASSAGE_BYTES):
+                end = min(start + _PASSAGE_BYTES, stop) + width - 1
+                yield shard, position, variant, start, end, text[start:end]
 
 
 def _repeats_in_task(width: int, pieces: list[tuple]) -> Rows:
