@@ -1,4 +1,4 @@
-"""Streams under late rows and failures. Their final results are checked in ``test_queries``."""
+"""Streams under late rows and failures."""
 
 import re
 from datetime import datetime
