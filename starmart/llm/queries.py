@@ -15,6 +15,7 @@ from starmart.llm.near_dedup import NearDuplicates
 from starmart.llm.packing import CAPACITY, pack_pieces
 from starmart.llm.substring_dedup import remove_repeated_windows
 from starmart.llm.suffix_dedup import remove_repeated_bytes
+from starmart.llm.tasks import use_small_batches
 from starmart.llm.tokens import token_pieces
 from starmart.llm.toxicity import THRESHOLD, ToxicityModel, fit_toxicity, score_toxicity
 from starmart.llm.warc import Archive, resolve_revisits
@@ -31,8 +32,8 @@ END_OF_DOCUMENT = 1
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """One of the folder's tables."""
-    return spark.read.parquet(f"{folder}/{name}.parquet")
+    """One of the folder's tables. All queries start here, so this also sets their session up."""
+    return use_small_batches(spark).read.parquet(f"{folder}/{name}.parquet")
 
 
 def is_held_out() -> Column:

@@ -21,9 +21,20 @@ Rows = Iterable[tuple]
 
 _ROWS_AT_ONCE = 512
 _OUTPUT_SIZE = 1 << 21
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
 _SHUFFLE_CLEAN_UP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+def use_small_batches(spark: SparkSession) -> SparkSession:
+    """Have Spark hand texts to Python a few MB at a time, unless the session's owner has chosen.
+
+    Each batch is held several times outside the heap, on both sides. No result depends on this.
+    """
+    if spark.conf.get(_BATCH_SIZE, None) is None:
+        spark.conf.set(_BATCH_SIZE, "4m")
+    return spark
+
+
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks that the session gives a shuffle."""
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

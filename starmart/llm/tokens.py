@@ -1,6 +1,6 @@
 """Turning documents into token ids, cut into pieces that fit a training sequence."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from functools import partial
 from itertools import chain
 from pathlib import Path
@@ -18,6 +18,7 @@ from starmart.llm.tasks import Rows, chunks, map_rows
 ID_TYPE = np.dtype("<u4")
 
 _BATCH_BYTES = 1 << 24
+_PART_BYTES = 1 << 19
 _WORDS_AT_ONCE = 256
 # Latin letters, which no Unicode composition changes, with the punctuation that ends a clause.
 _PLAIN_WORD = r"^(?:(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,:;!?]*))$"
@@ -42,8 +43,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
         for batch in chunks(rows, lambda row: len(row[1]), _BATCH_BYTES):
             encode = encode or text_encoder(Tokenizer.from_str(definition.value))
             doc_ids, texts = zip(*batch)
-            for doc_id, encoded in zip(doc_ids, encode(pa.array(texts, pa.large_string()))):
-                ids = encoded.as_py() + ending
+            for encoded, doc_id in zip(encode(texts), doc_ids):
+                ids = encoded + ending
                 for piece, start in enumerate(range(0, len(ids) // width, capacity)):
                     part = ids[start * width : (start + capacity) * width]
                     yield doc_id, piece, start, len(part) // width, part
@@ -53,8 +54,8 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
     return map_rows(docs.select("doc_id", text.alias("text")), cut, schema)
 
 
-def text_encoder(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
-    """A function from texts to their packed ids, without special tokens.
+def text_encoder(tokenizer: Tokenizer) -> Callable[[Sequence[bytes]], Iterator[bytes]]:
+    """A function from UTF-8 texts to their packed ids, without special tokens.
 
     A tokenizer that lowers case, drops white space and marks word ends gives a word the same ids
     wherever it stands. It is then only asked about each different word once.
@@ -78,12 +79,10 @@ def _works_by_word(tokenizer: Tokenizer) -> bool:
     return parts == expected and all(token.special for token in added)
 
 
-def _encode(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
-    def packed(text: pa.Scalar) -> bytes:
-        encoding = tokenizer.encode(text.as_py(), add_special_tokens=False)
-        return np.array(encoding.ids, ID_TYPE).tobytes()
-
-    return pa.array(map(packed, texts), pa.large_binary())
+def _encode(tokenizer: Tokenizer, texts: Iterable[bytes]) -> Iterator[bytes]:
+    for text in texts:
+        encoding = tokenizer.encode(text.decode(), add_special_tokens=False)
+        yield np.array(encoding.ids, ID_TYPE).tobytes()
 
 
 def _once_each(encode: Callable[[pa.Array], pa.Array], strings: pa.Array) -> pa.Array:
@@ -91,11 +90,16 @@ def _once_each(encode: Callable[[pa.Array], pa.Array], strings: pa.Array) -> pa.
     return encode(coded.dictionary).take(coded.indices)
 
 
+def _numbered_words(texts: list[bytes]) -> tuple[pa.Array, pa.DictionaryArray]:
+    words = pc.ascii_split_whitespace(pa.array(texts, pa.string()))
+    return words.offsets, words.flatten().dictionary_encode()
+
+
 class _WordEncoder:
     """Encodes the different words of a batch, and puts the texts together from them."""
 
     def __init__(self, tokenizer: Tokenizer) -> None:
-        self._in_full = partial(_encode, tokenizer)
+        self._tokenizer = tokenizer
         self._model = Tokenizer(tokenizer.model)
         self._spelling = dict(zip(_LETTERS.encode(), _byte_letters(_LETTERS)))
         suffix = tokenizer.model.end_of_word_suffix
@@ -103,17 +107,27 @@ class _WordEncoder:
         for name, number in tokenizer.get_vocab().items():
             self._ends_word[number] = name.endswith(suffix)
 
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        words = pc.ascii_split_whitespace(texts)
-        ids = pa.ListArray.from_arrays(words.offsets, _once_each(self._words, words.flatten()))
-        return pc.binary_join(ids, pa.scalar(b"", pa.large_binary()))
+    def __call__(self, texts: Sequence[bytes]) -> Iterator[bytes]:
+        # Only one small part is ever spelled out word by word. The others are held as numbers.
+        parts = [_numbered_words(part) for part in chunks(texts, len, _PART_BYTES)]
+        vocabulary = pa.chunked_array([words.dictionary for _, words in parts], pa.string())
+        shared = vocabulary.dictionary_encode().combine_chunks()
+        ids, first = self._words(shared.dictionary), 0
+        pa.default_memory_pool().release_unused()
+        for offsets, words in parts:
+            spelled = ids.take(shared.indices[first:].take(words.indices))
+            yield from pc.binary_join(pa.ListArray.from_arrays(offsets, spelled), b"").to_pylist()
+            first += len(words.dictionary)
+
+    def _in_full(self, words: pa.Array) -> pa.Array:
+        return pa.array(_encode(self._tokenizer, words.cast(pa.binary()).to_pylist()), pa.binary())
 
     def _words(self, words: pa.Array) -> pa.Array:
         """Plain letters go straight to the model, and all else through the whole tokenizer."""
         letters, marks = pc.extract_regex(words, _PLAIN_WORD).flatten()
         heads = _once_each(self._letters, pc.utf8_lower(letters)).fill_null(b"")
         tails = _once_each(self._in_full, pc.coalesce(marks, words))
-        return pc.binary_join_element_wise(heads, tails, pa.scalar(b"", pa.large_binary()))
+        return pc.binary_join_element_wise(heads, tails, b"")
 
     def _letters(self, words: pa.Array) -> pa.Array:
         def ids_from(start: int) -> list[int]:
@@ -124,5 +138,5 @@ class _WordEncoder:
         starts = range(0, len(words), _WORDS_AT_ONCE)
         ids = np.fromiter(chain.from_iterable(map(ids_from, starts)), ID_TYPE)
         ends = np.flatnonzero(np.append(True, self._ends_word[ids])) * ID_TYPE.itemsize
-        buffers = [None, pa.py_buffer(ends), pa.py_buffer(ids)]
-        return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+        buffers = [None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(ids)]
+        return pa.Array.from_buffers(pa.binary(), len(words), buffers)

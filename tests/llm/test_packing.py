@@ -2,7 +2,6 @@ import os
 from collections import Counter
 
 import numpy as np
-import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -33,7 +32,7 @@ def test_ids_are_exactly_the_tokenizers(name):
     @settings(deadline=None)
     @given(st.lists(st.lists(st.sampled_from(PARTS)).map("".join) | st.text() | st.just(latin)))
     def check(texts):
-        found = encode(pa.array(texts, pa.large_string())).to_pylist()
+        found = encode([text.encode() for text in texts])
         wanted = [tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
         assert [np.frombuffer(ids, ID_TYPE).tolist() for ids in found] == wanted
 
