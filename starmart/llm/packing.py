@@ -5,16 +5,20 @@ whose size depends on the capacity and not on the corpus. The longest piece left
 An index of the sums of one, two and three available lengths tells what fills the gap exactly, and
 that combination is used as often as the counts allow. What has no exact complement is packed by
 best fit, longest first. Each piece then finds its place from its rank among all pieces.
+
+A training order survives in phases. Each phase fills the sequences that it can fill exactly, and
+hands its other pieces on to the next, so only the last one leaves any room.
 """
 
 from bisect import bisect_left, insort
 from collections import Counter
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.tasks import stored_result
@@ -22,6 +26,7 @@ from starmart.operators.ranking import number_rows
 from starmart.scratch import materialize
 
 CAPACITY = 4096
+PHASES = 16
 
 _SLOT_COLUMNS = ("length", "first_rank", "end_rank", "first_sequence", "first_offset", "copies")
 
@@ -33,26 +38,58 @@ class Pattern(NamedTuple):
     sequences: int
 
 
+def with_phases(stored: DataFrame, phases: int = PHASES) -> DataFrame:
+    """Cut a Parquet table into even parts in the order it was written, and add each ``phase``.
+
+    Phases count from 0, and replace a column of that name. Rows that aren't read straight from
+    files have no such order, and are all in phase 0.
+    """
+    try:
+        origin = stored.metadataColumn("_metadata")
+    except AnalysisException:
+        return stored.withColumn("phase", F.lit(0))
+    located = stored.select(
+        F.struct(stored["*"]).alias("row"),
+        origin["file_path"].alias("file"),
+        origin["row_index"].alias("index"),
+    )
+    # Spark numbers the files of a sorted table, and the numbers grow longer from 100,000 on.
+    in_order = Window.orderBy(F.length("file"), "file")
+    everything = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    files = located.groupBy("file").count().select(
+        "file",
+        (F.sum("count").over(in_order) - F.col("count")).alias("before"),
+        F.sum("count").over(everything).alias("total"),
+    )
+    phase = F.expr(f"int((before + index) * {phases} div total)")
+    # One row per file, so the window and the broadcast are no larger than the table's listing.
+    phased = located.join(F.broadcast(files), "file")
+    return phased.select(F.col("row").withField("phase", phase).alias("row")).select("row.*")
+
+
 @stored_result
-def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int = CAPACITY, phases: int = 1) -> DataFrame:
     """Give each row of ``doc_id``, ``piece`` and ``length`` a ``sequence_id`` and an ``offset``.
 
     Sequences are numbered from 0, filled from offset 0 without gaps, and hold at most ``capacity``.
     Pieces of one length are placed in the order of their ids, and repeated rows each get a place.
     Other columns are kept, unless they have one of the new names. A length that is null or outside
     1 to ``capacity`` raises a ``ValueError``.
+
+    With several ``phases``, each row needs a ``phase`` from 0 to ``phases - 1``, or the same error
+    is raised. Sequences are then numbered phase by phase. No piece is placed before its phase, and
+    it is placed later only if no exact complement was found for it.
     """
-    stored = materialize(pieces.select(F.struct("*").alias("row"), "length"))
-    fitting = F.when(F.col("length").between(1, capacity), F.col("length"))
-    histogram = dict(stored.groupBy(fitting).count().collect())
-    if None in histogram:
-        raise ValueError(f"{histogram[None]} pieces have no length from 1 to {capacity}.")
-
-    # Each pattern uses up a length or splits another, so the capacity bounds the number of slots.
-    table = np.array(list(_slots(histogram, plan_packing(histogram, capacity))), np.int64)
+    phase = (F.col("phase") if phases > 1 else F.lit(0)).alias("phase")
+    stored = materialize(pieces.select(F.struct("*").alias("row"), "length", phase))
+    histograms = _histograms(stored, capacity, phases)
+
+    # Each pattern uses up a length or splits another, so the capacity bounds a phase's slots.
+    patterns = plan_phases(histograms, capacity)
+    table = np.array(list(_slots(sum(histograms, Counter()), patterns)), np.int64)
     columns = dict(zip(_SLOT_COLUMNS, table.reshape(-1, len(_SLOT_COLUMNS)).T))
     slots = F.broadcast(pieces.sparkSession.createDataFrame(pa.table(columns)))
-    ranked = number_rows(stored, "rank", ["length", "row.doc_id", "row.piece"], start=0)
+    ranked = number_rows(stored, "rank", ["length", "phase", "row.doc_id", "row.piece"], start=0)
     placed = ranked.join(slots, "length").where("first_rank <= rank AND rank < end_rank")
     sequence = F.expr("first_sequence + (rank - first_rank) div copies")
     offset = F.expr("first_offset + (rank - first_rank) % copies * length")
@@ -73,17 +110,22 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
 
 def plan_packing(histogram: Mapping[int, int], capacity: int) -> list[Pattern]:
     """Patterns that hold exactly ``histogram[length]`` pieces of each length."""
-    stock, patterns, residuals = _Stock(histogram, capacity), [], {}
-    for longest in sorted(histogram, reverse=True):
-        while stock.counts[longest]:
-            if pieces := stock.exact_fill(longest, capacity):
-                sequences = min(stock.counts[length] // each for length, each in pieces.items())
-                patterns.append(Pattern(pieces, int(sequences)))
-                for length, each in pieces.items():
-                    stock.take(length, each * sequences)
-            else:
-                residuals[longest] = int(stock.counts[longest])
-                stock.take(longest, residuals[longest])
+    return plan_phases([histogram], capacity)
+
+
+def plan_phases(histograms: Sequence[Mapping[int, int]], capacity: int) -> list[Pattern]:
+    """Patterns for one histogram after the other. What one leaves over goes first in the next."""
+    patterns, residuals = [], Counter()
+    for histogram in histograms:
+        waiting, residuals = residuals, Counter()
+        stock = _Stock(waiting + Counter(histogram), capacity)
+        for length in sorted(waiting, reverse=True):
+            patterns += stock.consume(length, capacity, spared=histogram.get(length, 0))
+        for length in sorted({*waiting, *histogram}, reverse=True):
+            patterns += stock.consume(length, capacity)
+            if left := int(stock.counts[length]):
+                residuals[length] = left
+                stock.take(length, left)
     return patterns + best_fit(residuals, capacity)
 
 
@@ -133,6 +175,15 @@ class _Stock:
         triples[2 * length :][: len(singles)] -= 3 * singles
         triples[3 * length] -= 1
 
+    def consume(self, opening: int, capacity: int, spared: int = 0) -> Iterator[Pattern]:
+        """Fill sequences exactly around pieces of one length, until only ``spared`` are left."""
+        while self.counts[opening] > spared and (pieces := self.exact_fill(opening, capacity)):
+            possible = min(self.counts[length] // each for length, each in pieces.items())
+            sequences = int(min(possible, self.counts[opening] - spared))
+            for length, each in pieces.items():
+                self.take(length, each * sequences)
+            yield Pattern(pieces, sequences)
+
     def exact_fill(self, opening: int, capacity: int) -> Counter | None:
         """Pieces that fill a sequence exactly. A gap that three can't fill is narrowed first."""
         free, pieces, gap = self.counts.copy(), Counter(), capacity
@@ -168,6 +219,19 @@ class _Stock:
         return None
 
 
+def _histograms(pieces: DataFrame, capacity: int, phases: int) -> list[Counter]:
+    """Per phase, the number of pieces of each length."""
+    fits = F.col("length").between(1, capacity) & F.col("phase").between(0, phases - 1)
+    counts = dict(pieces.groupBy(F.when(fits, F.struct("phase", "length"))).count().collect())
+    if None in counts:
+        needed = f"a length from 1 to {capacity} or a phase from 0 to {phases - 1}"
+        raise ValueError(f"{counts[None]} pieces lack {needed}.")
+    histograms = [Counter() for _ in range(phases)]
+    for (phase, length), count in counts.items():
+        histograms[phase][length] = count
+    return histograms
+
+
 def _slots(histogram: Mapping[int, int], patterns: list[Pattern]) -> Iterator[tuple]:
     """For each length in each pattern, the ranks of the pieces that go there."""
     next_rank, rank = {}, 0

@@ -12,7 +12,7 @@ from starmart.llm.embedding_dedup import EmbeddingDuplicates
 from starmart.llm.html_text import extract_main_text
 from starmart.llm.mixing import plan_curriculum
 from starmart.llm.near_dedup import NearDuplicates
-from starmart.llm.packing import CAPACITY, pack_pieces
+from starmart.llm.packing import CAPACITY, pack_pieces, with_phases
 from starmart.llm.substring_dedup import remove_repeated_windows
 from starmart.llm.suffix_dedup import remove_repeated_bytes
 from starmart.llm.tasks import use_small_batches
@@ -102,11 +102,17 @@ def near_dedup(spark: SparkSession, folder: str) -> DataFrame:
     return NearDuplicates().classes(read_table(spark, folder, "documents"))
 
 
-def packing_manifest(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
-    """Where each piece of the documents is packed, with a checksum of its ids."""
+def packing_manifest(
+    docs: DataFrame, tokenizer_dir: str | None = None, phases: int = 1
+) -> DataFrame:
+    """Where each piece of the documents is packed, with a checksum of its ids.
+
+    With several ``phases``, the sequences follow the order in which the documents are stored.
+    """
     tokenizer_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    pieces = token_pieces(docs, tokenizer_file, END_OF_DOCUMENT, CAPACITY)
-    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+    docs, keep = (with_phases(docs, phases), ["phase"]) if phases > 1 else (docs, [])
+    pieces = token_pieces(docs, tokenizer_file, END_OF_DOCUMENT, CAPACITY, keep)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), CAPACITY, phases)
 
 
 def sequence_packing(spark: SparkSession, folder: str) -> DataFrame:

@@ -25,13 +25,16 @@ _PLAIN_WORD = r"^(?:(?P<letters>[A-Za-zÀ-ÖØ-öø-ÿ]+)(?P<marks>[.,:;!?]*))$"
 _LETTERS = "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
 
 
-def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int) -> DataFrame:
+def token_pieces(
+    docs: DataFrame, tokenizer_file: str, end_id: int, capacity: int, keep: Sequence[str] = ()
+) -> DataFrame:
     """Each document's token ids and ``end_id``, cut into pieces of at most ``capacity``.
 
     Returns ``doc_id``, ``piece`` from 0, its ``start`` in the document, its ``length``, and its
     ``ids`` as little-endian unsigned 32-bit numbers. Only a document's last piece may be short. A
     null or empty text is just ``end_id``, and repeated rows give repeated pieces. The tokenizer
-    is a ``tokenizers`` JSON file, which is read where the job is submitted.
+    is a ``tokenizers`` JSON file, which is read where the job is submitted. Each piece also gets
+    its document's columns to ``keep``.
     """
     definition = docs.sparkSession.sparkContext.broadcast(
         Path(tokenizer_file).read_text(encoding="utf-8")
@@ -42,16 +45,16 @@ def token_pieces(docs: DataFrame, tokenizer_file: str, end_id: int, capacity: in
         encode = None
         for batch in chunks(rows, lambda row: len(row[1]), _BATCH_BYTES):
             encode = encode or text_encoder(Tokenizer.from_str(definition.value))
-            doc_ids, texts = zip(*batch)
-            for encoded, doc_id in zip(encode(texts), doc_ids):
+            for encoded, (doc_id, _, *kept) in zip(encode([row[1] for row in batch]), batch):
                 ids = encoded + ending
                 for piece, start in enumerate(range(0, len(ids) // width, capacity)):
                     part = ids[start * width : (start + capacity) * width]
-                    yield doc_id, piece, start, len(part) // width, part
+                    yield doc_id, piece, start, len(part) // width, part, *kept
 
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).cast("binary")
     schema = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-    return map_rows(docs.select("doc_id", text.alias("text")), cut, schema)
+    schema += "".join(f", `{name}` {kind}" for name, kind in docs.select(*keep).dtypes)
+    return map_rows(docs.select("doc_id", text.alias("text"), *keep), cut, schema)
 
 
 def text_encoder(tokenizer: Tokenizer) -> Callable[[Sequence[bytes]], Iterator[bytes]]:

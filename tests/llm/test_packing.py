@@ -7,8 +7,16 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starmart.llm.packing import assemble_sequences, best_fit, pack_pieces, plan_packing
+from starmart.llm.packing import (
+    assemble_sequences,
+    best_fit,
+    pack_pieces,
+    plan_packing,
+    plan_phases,
+    with_phases,
+)
 from starmart.llm.tokens import ID_TYPE, text_encoder, token_pieces
+from starmart.scratch import materialize
 from tests.helpers import rows_of, table_of
 from tests.llm.corpora import documents, in_order, prose
 
@@ -86,3 +94,32 @@ def test_no_documents_give_no_rows_and_overlong_pieces_are_refused(spark):
     unfit = table_of(spark, [(1, 0, 65), (2, 0, None)], "doc_id int, piece int, length int")
     with pytest.raises(ValueError, match="2 pieces"):
         pack_pieces(unfit, 64)
+
+
+@given(st.lists(st.dictionaries(st.integers(1, 40), st.integers(1, 5)), max_size=5))
+def test_phases_hold_every_piece_once(histograms):
+    placed = Counter()
+    for pieces, sequences in plan_phases(histograms, 40):
+        assert sequences > 0 and 0 < sum(pieces.elements()) <= 40
+        placed.update({length: each * sequences for length, each in pieces.items()})
+    assert placed == sum(map(Counter, histograms), Counter())
+
+
+def test_a_piece_waits_for_a_later_phase_only_if_it_has_no_complement(spark, spread_out):
+    rows = [(6, 0, 6, 0), (5, 0, 4, 0), (4, 0, 7, 0), (3, 0, 3, 2), (2, 0, 6, 2), (1, 0, 4, 2)]
+    pieces = table_of(spark, rows, "doc_id int, piece int, length int, phase int")
+    placed = pack_pieces(pieces, capacity=10, phases=3)
+    assert dict(rows_of(placed, "doc_id", "sequence_id")) == {6: 0, 5: 0, 4: 1, 3: 1, 2: 2, 1: 2}
+    with pytest.raises(ValueError, match="3 pieces"):
+        pack_pieces(pieces, capacity=10, phases=2)
+
+
+def test_phases_follow_the_written_order_whatever_the_columns_are_called(spark, spread_out):
+    # The later files are larger, so Spark reads them first.
+    clashing = [f"repeat(md5(string(id)), id) AS {name}" for name in ("file", "phase", "_metadata")]
+    rows = spark.range(200).selectExpr("id", *clashing)
+    phased = with_phases(materialize(rows.orderBy("id")), 4)
+    assert phased.columns == rows.columns
+    assert dict(rows_of(phased, "id", "phase")) == {number: number // 50 for number in range(200)}
+    assert with_phases(materialize(rows.limit(0)), 4).collect() == []
+    assert rows_of(with_phases(rows, 4).select("phase").distinct()) == [(0,)]
