@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.mixing import mix_sources
 from starmart.llm.near_dedup import NearDuplicates
+from starmart.llm.packing import PHASES
 from starmart.llm.queries import CURRICULUM, packing_manifest, read_table, toxicity_model
 from starmart.llm.suffix_dedup import without_repeated_passages
 from starmart.llm.toxicity import drop_toxic
@@ -37,8 +38,8 @@ def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every use of every document in sequences of 4,096 tokens."""
-    return packing_manifest(docs)
+    """Place every use of every document in sequences of 4,096 tokens, which follow the mix."""
+    return packing_manifest(docs, phases=PHASES)
 
 
 STAGES = [
