@@ -70,6 +70,12 @@ def test_every_use_of_a_document_is_packed(stages):
     assert Counter(row.doc_id for row in packed.where("piece = 0").collect()) == uses
 
 
+def test_sequences_follow_the_curriculum(stages):
+    packed = stages["packing"]
+    assert packed.corr("phase", "sequence_id") > 0.95
+    assert packed.groupBy("sequence_id", "doc_id", "piece").count().where("count > 1").isEmpty()
+
+
 def test_no_documents_pass_through_every_stage(spark, export):
     results = stage_results(spark, read_table(spark, export, "documents").limit(0), export)
     assert all(docs.isEmpty() for docs in results.values())
