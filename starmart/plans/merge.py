@@ -4,9 +4,9 @@ A merge leaves what a refresh from the changed sources would, except that existi
 unaffected fact rows keep their surrogate keys. It is held to the same rules as a refresh, and
 publishes all its tables in one step or none.
 
-The warehouse keeps the merged ``orders`` and the added customer rows, so that reports which read
-them agree with the fact. It also keeps the version of each update that it reflects, so batches of
-updates may come in any order and any number of times.
+The warehouse keeps the merged ``orders`` and ``products`` and the added customer rows, so that
+reports which read them agree with the fact. It also keeps the version of each update that it
+reflects, so batches of updates may come in any order and any number of times.
 """
 
 import logging
@@ -30,6 +30,7 @@ from starmart.sources.staging import Staging
 log = logging.getLogger(__name__)
 
 ORDERS = "orders"
+PRODUCTS = "products"
 ADDED_CUSTOMERS = "added_customers"
 ORDER_VERSIONS = "order_versions"
 PRODUCT_VERSIONS = "product_versions"
@@ -52,10 +53,8 @@ class Batch:
 
 
 def merged_staging(warehouse: Layer, staging: Staging) -> Staging:
-    """The staging that a warehouse was built from, with the orders and customers merged since."""
-    merged = {}
-    if ORDERS in warehouse:
-        merged["orders"] = warehouse[ORDERS]
+    """The staging that a warehouse was built from, with all the changes merged since."""
+    merged = {name: warehouse[name] for name in (ORDERS, PRODUCTS) if name in warehouse}
     if ADDED_CUSTOMERS in warehouse:
         merged["customers"] = staging["customers"].unionByName(warehouse[ADDED_CUSTOMERS])
     return ChainMap(merged, staging)
@@ -135,7 +134,8 @@ class _Merge:
         translations = self._staging["category_translation"]
         judged = materialize(judge_product_updates(self._batch.product_updates, translations))
         self._set_aside(REJECTED_PRODUCTS, judged.where(F.isnotnull("reason")).drop("category"))
-        winners = self._winners(judged.where(F.isnull("reason")), "products", PRODUCT_VERSIONS)
+        winners = self._winners(judged.where(F.isnull("reason")), PRODUCTS, PRODUCT_VERSIONS)
+        self._change_source(PRODUCTS, winners, replaced=winners)
         members = dimensions.products(winners, translations)
         self._new_products = self._upsert_members("dim_product", members)
 
@@ -150,12 +150,7 @@ class _Merge:
             if ORDER_VERSIONS in warehouse:
                 added = lookup(added, warehouse[ORDER_VERSIONS], "order_id", "left_anti")
 
-        changed = winners.unionByName(added)
-        if ORDERS in warehouse:
-            self._changed_orders = warehouse.upsert(ORDERS, changed, ["order_id"], replaced=winners)
-        else:
-            warehouse.write(ORDERS, lookup(staged, winners, "order_id", "left_anti"))
-            self._changed_orders = warehouse.append(ORDERS, changed)
+        self._changed_orders = self._change_source(ORDERS, winners.unionByName(added), winners)
         self._replaced = winners
         statuses = distinct_values(self._changed_orders, "order_status")
         self._upsert_members("dim_order_status", statuses)
@@ -201,6 +196,14 @@ class _Merge:
     def _after(self) -> Staging:
         return merged_staging(self._warehouse, self._staging)
 
+    def _change_source(self, table: str, rows: DataFrame, replaced: DataFrame) -> DataFrame:
+        """Upsert into the warehouse's copy of a staging table, which the first change makes."""
+        warehouse, (key,) = self._warehouse, STAGING[table].key
+        if table in warehouse:
+            return warehouse.upsert(table, rows, [key], replaced)
+        warehouse.write(table, lookup(self._staging[table], replaced, key, "left_anti"))
+        return warehouse.append(table, rows)
+
     def _set_aside(self, table: str, rows: DataFrame) -> DataFrame:
         return self._rejects.append(table, rows.select(F.lit(self._batch.name).alias("batch"), "*"))
 

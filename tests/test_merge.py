@@ -11,6 +11,7 @@ from starmart.plans.product_changes import category_history
 from starmart.plans.refresh import refresh_warehouse
 from starmart.plans.star import StagedStar, StoredStar
 from starmart.plans.validation import key_faults
+from starmart.quality.audits import dropped_items
 from starmart.reports.revenue import monthly_revenue_yoy
 from starmart.schemas import FACT, PRODUCT_UPDATES_SCHEMA, WAREHOUSE
 from starmart.sources.layer import Layer
@@ -121,6 +122,22 @@ def test_one_merge_of_all_changes_equals_a_reload_and_keeps_all_keys(spark, stag
     assert rows_of(rejected, "update_id", "reason") == [(5, "product_weight_g unreadable")]
 
 
+def test_reports_on_staging_see_merged_products(spark, staging, warehouse):
+    def reasons():
+        dropped = dropped_items(merge.merged_staging(warehouse, staging))
+        return rows_of(dropped, "order_id", "reason")
+
+    assert ("o3", "no_product") in reasons()
+    for change in [(1, 1, "p8", "livros", "1"), (2, 2, "p8", "jogos", "2"), (3, 1, "p1", "x", "3")]:
+        batch = Batch("products", product_updates=product_log(spark, change))
+        assert merge_batch(warehouse, staging, batch).published
+
+    assert ("o3", "no_product") not in reasons()
+    products = merge.merged_staging(warehouse, staging)["products"]
+    wanted = [("p1", "x"), ("p2", "jogos"), ("p3", ""), ("p8", "jogos")]
+    assert rows_of(products, "product_id", "product_category_name") == wanted
+
+
 def test_customers_keep_their_keys_and_the_smallest_id_gives_the_address(spark, tmp_path):
     first = ["c5,u2,1,old,SP", "c6,u4,2,same,SP", "c7,u5,3,stays,SP"]
     second = ["c1,u2,1,,SP", "c2,u4,2,same,SP", "c8,u5,9,loses,RJ", "c9,u3,4,b,MG", ",u1,5,a,MG"]
