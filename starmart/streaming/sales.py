@@ -18,7 +18,7 @@ from starmart.plans.refresh import calendar_of
 from starmart.plans.star import DELIVERED
 from starmart.reports import measures
 from starmart.reports.sellers import rank_in_states
-from starmart.schemas import FACT
+from starmart.schemas import FACT, natural_key, surrogate_key
 from starmart.scratch import bucketed, materialize
 from starmart.session import side_by_side
 from starmart.sources.layer import Layer
@@ -38,6 +38,23 @@ def join_at_rest(batch: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame
     return joined
 
 
+class _ItemKeys:
+    """The keys of a warehouse's products and sellers, in buckets that last until a merge."""
+
+    def __init__(self) -> None:
+        self._paths: dict[str, list[str]] = {}
+        self._buckets: dict[str, DataFrame] = {}
+
+    def of(self, warehouse: Layer) -> Mapping[str, DataFrame]:
+        """Each dimension's natural and surrogate keys, under the name of the natural one."""
+        for dimension in item_fact.ITEM_DIMENSIONS:
+            name, paths = natural_key(dimension), warehouse.tables[dimension].paths
+            if self._paths.get(name) != paths:
+                keys = warehouse[dimension].select(name, surrogate_key(dimension))
+                self._buckets[name], self._paths[name] = bucketed(keys, name), list(paths)
+        return self._buckets
+
+
 def load_fact(
     items: DataFrame, staging: Staging, warehouse: Layer, stop_on_fault: bool = False
 ) -> StreamJob:
@@ -49,13 +66,14 @@ def load_fact(
     dimensions new keys, after which the job stops and has to be created again.
     """
     headers = bucketed(item_fact.keyed_headers(staging, warehouse), "order_id")
+    item_keys = _ItemKeys()
     calendar, keyed_in = calendar_of(warehouse), warehouse.notes["keyed_in_version"]
 
     def append(layer: Layer, batch: DataFrame) -> None:
         if layer.notes.get("keyed_in_version") != keyed_in:
             raise RuntimeError(f"The published dimensions of {layer.root} have other keys now.")
-        ordered = join_at_rest(batch, {"order_id": headers})
-        keyed = item_fact.with_surrogate_keys(ordered, layer, *item_fact.ITEM_DIMENSIONS)
+        members = item_keys.of(layer)
+        keyed = join_at_rest(batch, {"order_id": headers, **members}).drop(*members)
         candidates = item_fact.in_storage_order(keyed, calendar)
         details = validation.fault_details({}, candidates)
         if faults := validation.count_faults(details):

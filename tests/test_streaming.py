@@ -88,6 +88,29 @@ def test_a_repeated_item_loads_again_but_a_replayed_batch_does_not(spark, tmp_pa
         job.catch_up()
 
 
+def test_dimensions_are_bucketed_once_and_again_when_they_change(spark, tmp_path, monkeypatch):
+    staging, warehouse = sample_shop.staging(spark), Layer(spark, f"{tmp_path}/layer")
+    write_dimensions(warehouse, staging)
+    warehouse.publish()
+    inbox, keys = Inbox(spark, tmp_path / "order_items"), []
+
+    def recording(rows, key):
+        keys.append(key)
+        return bucketed(rows, key)
+
+    monkeypatch.setattr(sales, "bucketed", recording)
+    job = sales.load_fact(inbox.stream, staging, warehouse)
+    inbox.land_records("o1,1,p1,s1,,1,1", "o1,2,p8,s1,,1,1")
+    layer = job.catch_up()
+    product = layer["dim_product"].where("product_id = 'p1'").replace("p1", "p8").replace(1, 4)
+    layer.append("dim_product", product)
+    layer.publish()
+    inbox.land_records("o3,1,p8,s1,,1,1")
+
+    assert rows_of(job.catch_up()[FACT], "order_id", "product_sk") == [("o1", 1), ("o3", 4)]
+    assert keys == ["order_id", "seller_id", "product_id", "product_id"]
+
+
 def test_a_job_that_lost_its_checkpoint_stops_instead_of_skipping(spark, tmp_path, monkeypatch):
     inbox = Inbox(spark, tmp_path / "sellers")
     job = StreamJob(
