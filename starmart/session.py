@@ -23,6 +23,9 @@ JOIN_SETTINGS = {
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16m",
     # Join by hashing instead of sorting where every partition of one side has proved to be small.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Spark 4.1 plans no shuffle after a union of equally partitioned tables, but can still stack
+    # their partitions when it runs. The next join then fails on unequal numbers of partitions.
+    "spark.sql.unionOutputPartitioning": "false",
 }
 
 # A refresh is many short stages. These settings let them share their generated code, also across

@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
 from starmart.plans.star import StagedStar
+from starmart.quality.queries import pending_fact_changes
 from starmart.reports import queries
 from starmart.sources.staging import ParquetExport
-from tests.helpers import final_plan, settings
+from starmart.sql_checks import sql_for
+from tests.helpers import assert_same_rows, final_plan, settings
 
 TINY_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
@@ -47,6 +49,11 @@ def test_revenue_reads_few_columns_and_counts_orders_without_a_shuffle(spark, ex
     assert not re.search("Broadcast|Cartesian|Python", plan)
 
 
+def test_pending_changes_are_found_when_no_table_can_be_broadcast(spark, export, spread_out):
+    changes = pending_fact_changes(spark, export).toArrow()
+    assert_same_rows(changes, export, sql_for("pending_fact_changes"))
+
+
 def test_a_top_list_is_cut_in_every_task_before_it_is_shuffled(spark, export, spread_out):
     plan = final_plan(queries.top_sellers_per_state(spark, export))
     assert re.search(r"WindowGroupLimit .*, 3, Partial", plan)
