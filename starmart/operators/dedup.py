@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions import all_of, named
+from starmart.operators.joins import lookup
+from starmart.scratch import materialize
 
 
 def nulls_last(**columns: Column) -> Column:
@@ -39,6 +41,24 @@ def lowest_row(rows: DataFrame, *keys: str, **aggregates: Column) -> DataFrame:
     return rows.groupBy(*keys).agg(lowest, *named(aggregates)).select(*chosen, *aggregates)
 
 
+def split_repeats(rows: DataFrame, *keys: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key is sure to occur once, and the rest, which hold every repeated key.
+
+    Only digests of the keys are counted. Keys that share a digest by chance go with the rest.
+    """
+    marked = rows.withColumn("_digest", F.xxhash64(*keys))
+    counts = marked.groupBy("_digest").count()
+    shared = materialize(counts.where(F.col("count") > 1).select("_digest"))
+    single, rest = (lookup(marked, shared, "_digest", how) for how in ("left_anti", "left_semi"))
+    return single.drop("_digest"), rest.drop("_digest")
+
+
+def without_repeats(rows: DataFrame, *keys: str) -> DataFrame:
+    """``lowest_row`` for a stored table in which few keys repeat. The other rows aren't moved."""
+    single, rest = split_repeats(rows, *keys)
+    return single.unionByName(lowest_row(rest, *keys))
+
+
 def label_of_largest(label: str, amount: Column) -> Column:
     """Aggregate: the label beside the largest amount; ties go to the smallest label.
 

@@ -19,23 +19,22 @@ PLACE = "_place"
 _PLACE_IN_SLICE = 2**33 - 1
 
 
-def pin(rows: DataFrame) -> DataFrame:
+def pin(rows: DataFrame, dense: bool = False) -> DataFrame:
     """Store the rows with their partition (``SLICE``) and a counter within it (``PLACE``).
 
     Neither would survive a recomputation, so they are written down before anything uses them.
     """
-    return materialize(
-        rows.withColumns({SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()})
-    )
+    position = {SLICE: F.spark_partition_id(), PLACE: F.monotonically_increasing_id()}
+    return materialize(rows.withColumns(position), dense=dense)
 
 
-def pin_sorted(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> DataFrame:
+def pin_sorted(rows: DataFrame, order_by: Sequence[ColumnOrName], dense: bool = False) -> DataFrame:
     """Pin the rows so that ``SLICE`` and ``PLACE`` both rise in the given order.
 
     Ties are cut by the partition they come from, so even a mass of equal rows is spread out.
     """
     sliced = rows.withColumn(SLICE, F.spark_partition_id()).repartitionByRange(*order_by, SLICE)
-    return pin(sliced.drop(SLICE).sortWithinPartitions(*order_by))
+    return pin(sliced.drop(SLICE).sortWithinPartitions(*order_by), dense)
 
 
 def number_pinned(pinned: DataFrame, name: str, start: int = 1) -> DataFrame:
@@ -55,10 +54,15 @@ def number_pinned(pinned: DataFrame, name: str, start: int = 1) -> DataFrame:
 
 
 def number_rows(
-    rows: DataFrame, name: str, order_by: Sequence[ColumnOrName] = (), start: int = 1
+    rows: DataFrame,
+    name: str,
+    order_by: Sequence[ColumnOrName] = (),
+    start: int = 1,
+    dense: bool = False,
 ) -> DataFrame:
     """Number all rows from ``start`` without gaps. Without ``order_by`` nothing is shuffled."""
-    return number_pinned(pin_sorted(rows, order_by) if order_by else pin(rows), name, start)
+    pinned = pin_sorted(rows, order_by, dense) if order_by else pin(rows, dense)
+    return number_pinned(pinned, name, start)
 
 
 def running_totals(

@@ -102,7 +102,7 @@ def members(staging: Staging, dimension: str) -> DataFrame:
 def with_keys(rows: DataFrame, dimension: str, start: int = 1) -> DataFrame:
     """Give members surrogate keys from ``start`` in natural key order, so that reruns agree."""
     key = surrogate_key(dimension)
-    numbered = number_rows(rows, key, [natural_key(dimension)], start)
+    numbered = number_rows(rows, key, [natural_key(dimension)], start, dense=True)
     # A key too large for its type becomes null, which validation refuses.
     return numbered.select(F.col(key).try_cast(WAREHOUSE[dimension].field(key).type), *rows.columns)
 

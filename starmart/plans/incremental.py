@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.amounts import or_zero, to_cents
 from starmart.functions.dates import DEFAULT_CALENDAR, Calendar
-from starmart.operators.dedup import distinct_values, filled, lowest_row
+from starmart.operators.dedup import distinct_values, filled, without_repeats
 from starmart.operators.joins import lookup
 from starmart.plans.star import StagedStar
 from starmart.schemas import STAGING
@@ -52,9 +52,10 @@ def newer_than(stored: DataFrame, latest: DataFrame, key: str, *stored_columns:
     return compared.where(F.isnull("known") | (update_version() > F.col("known"))).drop("known")
 
 
+@discarding_intermediates()
 def start_current_orders(layer: Layer, orders: DataFrame) -> None:
     """Publish ``current_orders`` with one row per staged order, replacing earlier content."""
-    rows = lowest_row(filled(orders, "order_id"), "order_id").withColumns(
+    rows = without_repeats(filled(orders, "order_id"), "order_id").withColumns(
         {
             "changed_at": F.lit(None).cast("timestamp_ntz"),
             "update_id": F.lit(None).cast("bigint"),

@@ -39,16 +39,15 @@ CONTENT_COLUMNS = [
     "payment_value",
 ]
 
-# The dimensions that an item names itself, and those that it takes from its order.
+# The dimensions that an item names itself. It takes the others from its order.
 ITEM_DIMENSIONS = ("dim_seller", "dim_product")
-ORDER_DIMENSIONS = ("dim_order_status", "dim_payment_type", "dim_customer")
 
 # The fact has a folder per purchase month (yyyymm) and is sorted by seller within it, so folders
 # and Parquet statistics do the work of indexes. The other columns make the order total.
 MONTH = "purchase_month"
 LAYOUT = Layout(partition_by=[MONTH], sorted_by=["seller_sk"])
 WITHIN_SELLER = [
-    "date_sk",
+    "date_actual",
     "order_id",
     "order_item_id",
     "customer_sk",
@@ -70,19 +69,24 @@ def order_headers(
     ``within`` keeps only the purchases of a calendar; without it, an unreadable date is null.
     Columns that the caller added to ``orders`` are passed on.
     """
+    headers = _dated_orders(orders, within)
+    if payments is not None:
+        headers = lookup(headers, _order_payments(payments), "order_id", "left")
+    return headers.join(_buyers(customers), "customer_id").drop("customer_id")
+
+
+def _dated_orders(orders: DataFrame, within: Calendar | None = None) -> DataFrame:
     added = [name for name in orders.columns if name not in STAGING["orders"].columns]
     purchased = F.col("order_purchase_timestamp").alias("date_actual")
     headers = orders.select("order_id", "customer_id", "order_status", purchased, *added)
     headers = filled(headers, "order_status", "date_actual")
     if within:
-        headers = keep_readable(headers, {"date_actual": "date"})
-        headers = headers.where(within.covers("date_actual"))
-    else:
-        headers = headers.withColumn("date_actual", parse("date_actual", "date"))
-    if payments is not None:
-        headers = lookup(headers, _order_payments(payments), "order_id", "left")
-    buyers = filled(customers, "customer_unique_id").select("customer_id", "customer_unique_id")
-    return headers.join(buyers, "customer_id").drop("customer_id")
+        return keep_readable(headers, {"date_actual": "date"}).where(within.covers("date_actual"))
+    return headers.withColumn("date_actual", parse("date_actual", "date"))
+
+
+def _buyers(customers: DataFrame) -> DataFrame:
+    return filled(customers, "customer_unique_id").select("customer_id", "customer_unique_id")
 
 
 def _order_payments(payments: DataFrame) -> DataFrame:
@@ -126,14 +130,27 @@ def with_surrogate_keys(rows: DataFrame, warehouse: Layer, *dimensions: str) ->
 
 def keyed_headers(staging: Staging, warehouse: Layer) -> DataFrame:
     """Order headers with surrogate keys in place of buyer, status and payment type."""
-    headers = order_headers(staging["orders"], staging["customers"], staging["order_payments"])
-    return with_surrogate_keys(headers, warehouse, *ORDER_DIMENSIONS)
+    orders, payments = _keyed_orders(staging, warehouse), _keyed_payments(staging, warehouse)
+    return lookup(orders, payments, "order_id", "left")
 
 
 def keyed_candidates(staging: Staging, warehouse: Layer) -> DataFrame:
     """All candidates with their surrogate keys. Each side sheds its text ids before they meet."""
     items = with_surrogate_keys(typed_items(staging["order_items"]), warehouse, *ITEM_DIMENSIONS)
-    return lookup(items, keyed_headers(staging, warehouse), "order_id")
+    # Both joins are on the order, so the second finds the rows where the first left them.
+    ordered = lookup(items, _keyed_orders(staging, warehouse), "order_id")
+    return lookup(ordered, _keyed_payments(staging, warehouse), "order_id", "left")
+
+
+def _keyed_orders(staging: Staging, warehouse: Layer) -> DataFrame:
+    orders = with_surrogate_keys(_dated_orders(staging["orders"]), warehouse, "dim_order_status")
+    buyers = with_surrogate_keys(_buyers(staging["customers"]), warehouse, "dim_customer")
+    return orders.join(buyers, "customer_id").drop("customer_id")
+
+
+def _keyed_payments(staging: Staging, warehouse: Layer) -> DataFrame:
+    payments = _order_payments(staging["order_payments"])
+    return with_surrogate_keys(payments, warehouse, "dim_payment_type")
 
 
 def in_storage_order(candidates: DataFrame, calendar: Calendar) -> DataFrame:
@@ -143,18 +160,19 @@ def in_storage_order(candidates: DataFrame, calendar: Calendar) -> DataFrame:
     layout of the fact.
     """
     in_calendar = calendar.covers("date_actual")
-    rows = candidates.withColumns(
-        {
-            "date_sk": date_key("date_actual"),
-            MONTH: F.year("date_actual") * 100 + F.month("date_actual"),
-            "in_calendar": in_calendar,
-            "loadable": all_of([in_calendar, *map(F.isnotnull, ITEM_NUMBERS)]).eqNullSafe(True),
-        }
-    )
+    derived = {
+        "date_sk": date_key("date_actual"),
+        MONTH: F.year("date_actual") * 100 + F.month("date_actual"),
+        "in_calendar": in_calendar,
+        "loadable": all_of([in_calendar, *map(F.isnotnull, ITEM_NUMBERS)]).eqNullSafe(True),
+    }
     # Spark sorts fastest when the first key decides, so month and seller make up one number.
-    month_and_seller = F.shiftleft(F.col(MONTH).cast("bigint"), 40) + F.col("seller_sk")
-    leading = F.when(F.col("loadable"), month_and_seller).asc_nulls_last()
-    return pin_sorted(rows.drop("date_actual"), [leading, *WITHIN_SELLER])
+    month_and_seller = F.shiftleft(derived[MONTH].cast("bigint"), 40) + F.col("seller_sk")
+    rows = candidates.withColumn("leading", F.when(derived["loadable"], month_and_seller))
+    order = [F.asc_nulls_last("leading"), *WITHIN_SELLER]
+    # What follows from a row's other columns is neither shuffled nor pinned.
+    pinned = pin_sorted(rows.drop("total_value"), order, dense=True)
+    return _with_total(pinned.withColumns(derived)).drop("leading", "date_actual")
 
 
 def fact_rows(pinned: DataFrame, first_key: int = 1) -> DataFrame:

@@ -13,10 +13,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.parsing import is_overlong, is_unreadable
 from starmart.operators.constraints import broken_rules, integer_key_defects, repeated_keys
-from starmart.operators.dedup import filled
+from starmart.operators.dedup import filled, split_repeats
 from starmart.operators.joins import restrict, union_all
 from starmart.plans.dimensions import PRODUCT_NUMBERS
 from starmart.schemas import FACT, STAGING, WAREHOUSE, natural_key, surrogate_key
+from starmart.scratch import discarding_intermediates
 from starmart.session import together
 from starmart.sources.layer import Layer
 from starmart.sources.staging import Staging
@@ -158,6 +159,7 @@ def _row_faults(ruled: Sequence[tuple[str, DataFrame, Rules]]) -> list[Fault]:
     return count_faults(violations)
 
 
+@discarding_intermediates()
 def _repeat_faults(unique: Mapping[str, DataFrame]) -> list[Fault]:
     """``unique`` holds, for each table, just the column that may have no value twice."""
     if not unique:
@@ -166,7 +168,8 @@ def _repeat_faults(unique: Mapping[str, DataFrame]) -> list[Fault]:
         rows.select(F.lit(table), rows[0].cast("string")).toDF("table_name", "value")
         for table, rows in unique.items()
     )
-    per_table = repeated_keys(values, values.columns).groupBy("table_name").count().collect()
+    _, suspects = split_repeats(values, *values.columns)
+    per_table = repeated_keys(suspects, values.columns).groupBy("table_name").count().collect()
     return [Fault(table, unique[table].columns[0], "repeated", keys) for table, keys in per_table]
 
 

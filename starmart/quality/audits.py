@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions import all_of, named
+from starmart.functions import all_of
 from starmart.functions.amounts import to_cents, total
 from starmart.functions.dates import DEFAULT_CALENDAR, Calendar, seconds_between
 from starmart.functions.parsing import is_filled, parse
@@ -20,8 +20,9 @@ from starmart.plans.dimensions import member_keys
 from starmart.plans.item_fact import CONTENT_COLUMNS, ITEM_NUMBERS
 from starmart.plans.orders import order_timelines
 from starmart.plans.star import DELIVERED, Star, StoredStar
-from starmart.schemas import FACT, WAREHOUSE, natural_key, surrogate_key
+from starmart.schemas import DIMENSIONS, FACT, WAREHOUSE, natural_key, surrogate_key
 from starmart.scratch import materialize
+from starmart.session import side_by_side
 from starmart.sources.layer import Layer
 from starmart.sources.staging import Staging
 
@@ -99,28 +100,57 @@ def build_changes(before: Layer, after: Layer) -> DataFrame:
     Rows are compared by their natural keys, so renumbering is no change. Repeats count.
     """
 
-    def content(warehouse: Layer, table: str) -> DataFrame:
-        if table != FACT:
-            return warehouse[table].drop(surrogate_key(table))
-        fields = WAREHOUSE[FACT].fields[1:]
-        columns = (natural_key(it.references) if it.references else it.name for it in fields)
-        return StoredStar(warehouse).sales(*columns, status=None)
-
-    def summary(table: str) -> DataFrame:
-        old, new = content(before, table), content(after, table)
-        both = old.withColumn("is_new", F.lit(False)).union(new.withColumn("is_new", F.lit(True)))
-        was, now = F.count_if(~F.col("is_new")), F.count_if("is_new")
-        counts = {
-            "rows_before": was,
-            "rows_after": now,
-            "rows_added": now - F.least(was, now),
-            "rows_removed": was - F.least(was, now),
-        }
-        sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts)
-        per_row = both.groupBy(old.columns).agg(*named(counts))
-        return per_row.select(F.lit(table).alias("table_name"), *sums)
+    def changed_members(name: str) -> DataFrame:
+        compared = _compared(name, before[name], after[name])
+        return materialize(compared.where((F.col("change") != 0) | _is_renumbered()))
+
+    def summary(table: str, old: DataFrame, new: DataFrame, changes: DataFrame) -> DataFrame:
+        added, removed = (F.greatest(sign * F.col("change"), F.lit(0)) for sign in (1, -1))
+        counts = union_all(
+            [
+                old.select(F.count("*").alias("rows_before")),
+                new.select(F.count("*").alias("rows_after")),
+                changes.select(added.alias("rows_added"), removed.alias("rows_removed")),
+            ]
+        )
+        sums = (F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in counts.columns)
+        return counts.select(F.lit(table).alias("table_name"), *sums)
+
+    # The facts meet in the later build's keys, so neither has to carry its members' text ids.
+    old_fact, new_fact = StoredStar(before).fact(), StoredStar(after).fact()
+    rekeyed, summaries = old_fact, []
+    for name, members in zip(DIMENSIONS, side_by_side(after.spark, changed_members, DIMENSIONS)):
+        summaries.append(summary(name, before[name], after[name], members))
+        rekeyed = _with_new_keys(rekeyed, name, members)
+    summaries.append(summary(FACT, old_fact, new_fact, _compared(FACT, rekeyed, new_fact)))
+    return union_all(summaries)
+
+
+def _compared(table: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    """Each different row of two builds: its ``change`` in copies, ``old_key`` and ``new_key``."""
+    key, *content = WAREHOUSE[table].columns
+    both = union_all(
+        rows.select(*content, F.col(key).alias(name), F.lit(change).alias("change"))
+        for rows, name, change in ((old, "old_key", -1), (new, "new_key", 1))
+    )
+    return both.groupBy(content).agg(F.sum("change").alias("change"), *_both_keys())
+
+
+def _with_new_keys(fact: DataFrame, dimension: str, members: DataFrame) -> DataFrame:
+    """Point a fact to the new keys of changed members. One that is gone gets a negative key."""
+    key = surrogate_key(dimension)
+    moved = members.groupBy(natural_key(dimension)).agg(*_both_keys()).where(_is_renumbered())
+    moves = moved.select("old_key", F.coalesce("new_key", -F.col("old_key"))).toDF(key, "new_key")
+    rows = lookup(fact, moves, key, "left")
+    return rows.withColumn(key, F.coalesce("new_key", key)).drop("new_key")
+
+
+def _both_keys() -> list[Column]:
+    return [F.max(name).alias(name) for name in ("old_key", "new_key")]
+
 
-    return union_all(map(summary, WAREHOUSE))
+def _is_renumbered() -> Column:
+    return ~F.col("old_key").eqNullSafe(F.col("new_key"))
 
 
 def column_inventory(tables: Mapping[str, DataFrame]) -> DataFrame:

@@ -13,6 +13,8 @@ from starmart.sources.files import hadoop_location
 
 # Dictionaries take a third of the writing time, which a copy that is soon dropped never repays.
 QUICK_PARQUET = {"parquet.enable.dictionary": False}
+# Spark's default codec only shortens repeats, and so leaves text ids at their full size.
+DENSE_PARQUET = {"compression": "zstd"}
 
 _SETUP = threading.Lock()
 _CLEAN_UP: ContextVar[ExitStack | None] = ContextVar("clean_up", default=None)
@@ -39,15 +41,16 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
 
 
-def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+def materialize(rows: DataFrame, *partition_by: str, dense: bool = False) -> DataFrame:
     """Compute ``rows`` once, store them as Parquet and return the stored copy.
 
     Unlike a checkpoint, the copy can be read by column and has a known size, so Spark broadcasts
-    it only if it really is small.
+    it only if it really is small. A ``dense`` copy takes less disk and more time to write.
     """
     spark = rows.sparkSession
     folder = new_folder(spark, "rows")
-    rows.write.options(**QUICK_PARQUET).partitionBy(*partition_by).parquet(folder)
+    options = QUICK_PARQUET | (DENSE_PARQUET if dense else {})
+    rows.write.options(**options).partitionBy(*partition_by).parquet(folder)
     # The write fails on a folder that exists, so only a folder that it has made is ever removed.
     if clean_up := _CLEAN_UP.get():
         system, made_here = hadoop_location(spark, folder)

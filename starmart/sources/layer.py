@@ -19,12 +19,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schemas import Table
-from starmart.scratch import new_folder
+from starmart.scratch import DENSE_PARQUET, discarding_intermediates, materialize, new_folder
 from starmart.sources import catalog
 from starmart.sources.files import Folder
 
 # Names the folder of one write. Spark sees it as a partition column, which is never selected.
 _WRITE = "write_id"
+# Replaced rows are marked by a bit each, in a word per 64 rows. Up to so many words are broadcast.
+BROADCAST_WORDS = 1_000_000
 
 
 class MissingTable(KeyError):
@@ -187,7 +189,8 @@ class Layer(Mapping[str, DataFrame]):
     def _store(self, name: str, rows: DataFrame, layout: Layout) -> list[str]:
         """Write rows to a new place, and return the folders that hold their files."""
         paths = [f"{_WRITE}=w{uuid.uuid4().hex}"]
-        rows.write.partitionBy(*layout.partition_by).parquet(f"{self._folder(name)}/{paths[0]}")
+        writer = rows.write.options(**DENSE_PARQUET).partitionBy(*layout.partition_by)
+        writer.parquet(f"{self._folder(name)}/{paths[0]}")
         for _ in layout.partition_by:
             paths = self._entries(name, paths)
         return paths
@@ -205,18 +208,31 @@ class Layer(Mapping[str, DataFrame]):
             self._opened[tuple(paths)] = scan.select(*columns)
         return self._opened[tuple(paths)]
 
+    @discarding_intermediates()
     def _rewrite_without(
         self, name: str, searched: DataFrame, same: Column, keys: DataFrame
     ) -> None:
-        """Replace the files in which a searched row has one of the keys by their other rows."""
+        """Replace the files in which a searched row has one of the keys by their other rows.
+
+        The search moves only keys and row numbers. The rows that stay go from file to file.
+        """
         table = self.tables[name]
-        located = searched.withColumn("_file", F.col("_metadata.file_path"))
-        found = located.join(keys, same, "left_semi").select("_file").distinct().collect()
-        touched = {unquote(uri[uri.rindex(f"{_WRITE}=") :]) for (uri,) in found}
-        if not touched:
+        found = _located(searched).join(keys, same, "left_semi")
+        words = materialize(found.groupBy("_file", "_word").agg(F.bit_or("_bit").alias("_gone")))
+        per_file = dict(words.groupBy("_file").count().collect())
+        if not per_file:
             return
-        others = self._read(name, sorted(touched)).join(keys, same, "left_anti")
-        rewritten = self._store(name, _in_layout(others, table.layout), table.layout)
+        touched = {f"{_WRITE}={unquote(file)}" for file in per_file}
+        numbered = F.posexplode(F.lit(list(per_file))).alias("_file_number", "_file")
+        files = F.broadcast(self.spark.range(1, numPartitions=1).select(numbered))
+        marks = words.join(files, "_file").drop("_file")
+        if sum(per_file.values()) <= BROADCAST_WORDS:
+            marks = F.broadcast(marks)
+        rows = _located(self._read(name, sorted(touched))).join(files, "_file")
+        stays = F.isnull("_gone") | (F.col("_gone").bitwiseAND(F.col("_bit")) == 0)
+        marked = rows.join(marks, ["_file_number", "_word"], "left")
+        others = marked.where(stays).select(*table.columns)
+        rewritten = self._store(name, _sorted_in_tasks(others, table.layout), table.layout)
         opened = {posixpath.dirname(file) for file in touched}.intersection(table.paths)
         listed = [*table.paths, *self._entries(name, sorted(opened)), *rewritten]
         table.paths = [path for path in listed if path not in opened and path not in touched]
@@ -229,11 +245,25 @@ class Layer(Mapping[str, DataFrame]):
         return catalog.parquet_query(shown, self._folder(name), table.paths)
 
 
+def _located(rows: DataFrame) -> DataFrame:
+    """Add each stored row's ``_file``, and the ``_word`` and ``_bit`` that stand for it there."""
+    return rows.withColumns(
+        {
+            "_file": F.substring_index("_metadata.file_path", f"{_WRITE}=", -1),
+            "_word": F.shiftright("_metadata.row_index", 6),
+            "_bit": F.expr("shiftleft(1L, int(_metadata.row_index & 63))"),
+        }
+    )
+
+
 def _in_layout(rows: DataFrame, layout: Layout) -> DataFrame:
     """The rows in tasks of even size that each hold few subfolders, sorted as the layout says."""
-    even = rows.hint("rebalance", *layout.partition_by)
+    return _sorted_in_tasks(rows.hint("rebalance", *layout.partition_by), layout)
+
+
+def _sorted_in_tasks(rows: DataFrame, layout: Layout) -> DataFrame:
     order = [*layout.partition_by, *layout.sorted_by]
-    return even.sortWithinPartitions(*order) if order else even
+    return rows.sortWithinPartitions(*order) if order else rows
 
 
 def _manifest_name(version: int) -> str:
