@@ -6,6 +6,9 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# Words of 64 bits in a sieve. Three million wanted keys set about a tenth of the bits.
+SIEVE_WORDS = 2**19
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: str, how: str = "inner") -> DataFrame:
     """Join ``table`` to ``rows``, however many of the rows share one key.
@@ -23,6 +26,32 @@ def restrict(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     return lookup(rows, wanted.select(key).distinct(), key, "left_semi")
 
 
+def sieve(rows: DataFrame, wanted: DataFrame, key: str, how: str = "left_semi") -> DataFrame:
+    """All rows whose key occurs in ``wanted`` and a few others, found without moving any row.
+
+    Each wanted key sets one bit in a table of bounded size, which can be broadcast when the keys
+    themselves no longer can. An exact join must follow. ``key`` needs one type on both sides.
+    With ``left_anti`` it gives the remaining rows, none of which has a wanted key.
+    """
+    digest = F.xxhash64(key)
+    word = F.pmod(F.shiftright(digest, 6), SIEVE_WORDS)
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    return rows.join(F.broadcast(words), is_set, how)
+
+
+def pick(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """``restrict`` for a small part of a large table. Most of the other rows are never moved."""
+    return restrict(sieve(rows, wanted, key), wanted, key)
+
+
+def exclude(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows of a stored table whose key isn't in ``unwanted``. Most of them are never moved."""
+    clear, doubtful = (sieve(rows, unwanted, key, how) for how in ("left_anti", "left_semi"))
+    return clear.unionByName(lookup(doubtful, unwanted, key, "left_anti"))
+
+
 def probe(buckets: DataFrame, batch: DataFrame, key: str) -> DataFrame:
     """The rows of a ``scratch.bucketed`` table that a batch names, found without moving it."""
     return buckets.join(batch.select(key).distinct().hint("shuffle_hash"), key, "left_semi")

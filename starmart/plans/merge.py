@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.dedup import distinct_values
-from starmart.operators.joins import lookup, restrict, union_all
+from starmart.operators.joins import exclude, lookup, pick, restrict, sieve, union_all
 from starmart.plans import dimensions, item_fact, validation
 from starmart.plans.incremental import INSERTED, KEPT, UPDATED, latest_updates, newer_than
 from starmart.plans.product_changes import judge_product_updates
@@ -148,7 +148,7 @@ class _Merge:
         if batch.orders is not None:
             added = batch.orders
             if ORDER_VERSIONS in warehouse:
-                added = lookup(added, warehouse[ORDER_VERSIONS], "order_id", "left_anti")
+                added = exclude(added, warehouse[ORDER_VERSIONS], "order_id")
 
         self._changed_orders = self._change_source(ORDERS, winners.unionByName(added), winners)
         self._replaced = winners
@@ -158,16 +158,15 @@ class _Merge:
     def update_fact(self) -> None:
         """Add the rows that have a changed order, else a new customer row, else a new product."""
         warehouse, before, after = self._warehouse, self._before, self._after()
-        unchanged, sources = before["orders"], []
+        sources = []
         if self._changed_orders is not None:
-            unchanged = lookup(unchanged, self._replaced, "order_id", "left_anti")
             sources.append({**after, "orders": self._changed_orders})
         if self._new_customers is not None:
-            theirs = materialize(restrict(unchanged, self._new_customers, "customer_id"))
+            theirs = self._unchanged_orders(self._new_customers, "customer_id")
             sources.append({**after, "orders": theirs, "customers": self._new_customers})
         if self._new_products is not None:
-            items = materialize(restrict(before["order_items"], self._new_products, "product_id"))
-            theirs = materialize(restrict(unchanged, items, "order_id"))
+            items = materialize(pick(before["order_items"], self._new_products, "product_id"))
+            theirs = self._unchanged_orders(items, "order_id")
             sources.append({**before, "orders": theirs, "order_items": items})
         if not sources:
             return
@@ -196,12 +195,19 @@ class _Merge:
     def _after(self) -> Staging:
         return merged_staging(self._warehouse, self._staging)
 
+    def _unchanged_orders(self, wanted: DataFrame, key: str) -> DataFrame:
+        """The earlier order rows with a wanted key that the batch doesn't replace."""
+        orders = pick(self._before["orders"], wanted, key)
+        if self._replaced is not None:
+            orders = lookup(orders, self._replaced, "order_id", "left_anti")
+        return materialize(orders, dense=True)
+
     def _change_source(self, table: str, rows: DataFrame, replaced: DataFrame) -> DataFrame:
         """Upsert into the warehouse's copy of a staging table, which the first change makes."""
         warehouse, (key,) = self._warehouse, STAGING[table].key
         if table in warehouse:
             return warehouse.upsert(table, rows, [key], replaced)
-        warehouse.write(table, lookup(self._staging[table], replaced, key, "left_anti"))
+        warehouse.write(table, exclude(self._staging[table], replaced, key))
         return warehouse.append(table, rows)
 
     def _set_aside(self, table: str, rows: DataFrame) -> DataFrame:
@@ -210,7 +216,7 @@ class _Merge:
     def _winners(self, updates: DataFrame, table: str, versions: str) -> DataFrame:
         """The updates that are later than any before, as staging rows. Stores their versions."""
         (key,) = STAGING[table].key
-        winners = materialize(latest_updates(updates, table))
+        winners = materialize(latest_updates(updates, table), dense=True)
         if versions in self._warehouse:
             winners = materialize(newer_than(self._warehouse[versions], winners, key))
         self._warehouse.upsert(versions, winners.select(key, "changed_at", "update_id"), [key])
@@ -235,5 +241,6 @@ def _of_its_orders(tables: Staging) -> Staging:
     """The tables narrowed to what their orders need, so that the large ones are only scanned."""
     orders = tables["orders"]
     keys = {"order_items": "order_id", "order_payments": "order_id", "customers": "customer_id"}
-    narrowed = {name: restrict(tables[name], orders, key) for name, key in keys.items()}
+    # The joins with the orders drop the few other rows that pass.
+    narrowed = {name: sieve(tables[name], orders, key) for name, key in keys.items()}
     return {**narrowed, "orders": orders}

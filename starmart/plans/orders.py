@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import epoch_seconds
+from starmart.functions.dates import days_between, epoch_seconds
 from starmart.functions.parsing import blank_to_null, parse
-from starmart.operators.dedup import filled, lowest_row
+from starmart.operators.dedup import filled, lowest_row, without_repeats
 from starmart.operators.joins import lookup
 from starmart.operators.sequences import versions
 from starmart.plans.payments import item_totals, payment_rollup
@@ -33,6 +33,13 @@ def order_timelines(orders: DataFrame) -> DataFrame:
     )
 
 
+def late_orders(orders: DataFrame) -> DataFrame:
+    """The ids of those ``order_timelines`` that were delivered on a later date than estimated."""
+    estimated, delivered = (parse(TIMES[name], "time") for name in ("estimated_at", "delivered_at"))
+    chosen = without_repeats(filled(orders, "order_id"), "order_id")
+    return chosen.where(days_between(estimated, delivered) > 0).select("order_id")
+
+
 def customer_rows(customers: DataFrame) -> DataFrame:
     """One row per ``customer_id``: the person who placed an order, and the address they gave."""
     return lowest_row(customers, "customer_id")

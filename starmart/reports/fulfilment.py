@@ -17,9 +17,10 @@ from starmart.functions.parsing import parse
 from starmart.operators.dedup import filled
 from starmart.operators.joins import lookup
 from starmart.operators.ranking import exact_medians
-from starmart.plans.orders import HIGHEST_LOW_SCORE, latest_scores, order_timelines
+from starmart.plans.orders import HIGHEST_LOW_SCORE, late_orders, latest_scores, order_timelines
 from starmart.plans.star import DELIVERED, Star
 from starmart.reports import measures
+from starmart.scratch import materialize
 from starmart.sources.staging import Staging
 
 # Orders with these statuses will never be delivered.
@@ -237,10 +238,9 @@ def sales_and_late_orders(star: Star, staging: Staging) -> DataFrame:
         .groupBy(*group, "order_id")
         .agg(measures.items_sold("items_count"), measures.revenue("price"))
     )
-    is_late = (days_between("estimated_at", "delivered_at") > 0).alias("is_late")
-    outcomes = order_timelines(staging["orders"]).select("order_id", is_late)
+    late = materialize(late_orders(staging["orders"]), dense=True)
     return (
-        lookup(per_order, outcomes, "order_id", "left")
+        lookup(per_order, late.withColumn("is_late", F.lit(True)), "order_id", "left")
         .groupBy(group)
         .agg(
             F.sum("items_count").alias("items_count"),
