@@ -34,13 +34,25 @@ def recommend_products(star: Star, k: int = 5, cutoff: date = DEFAULT_CUTOFF) ->
     """
     columns = [PERSON, "order_id", "product_id"]
     sales = star.sales(*columns, "date_actual").where(is_before("date_actual", cutoff))
-    history = materialize(sales.select(columns).distinct())
+    named = materialize(sales.select(columns).distinct(), dense=True)
+    # Numbers stand in for the text ids until the end. Products keep their order, which breaks ties.
+    people = number_rows(named.select(PERSON).distinct(), "other")
+    products = number_rows(named.select("product_id").distinct(), "other", ["product_id"])
+    history = materialize(_swap(_swap(named, products, "product_id"), people, PERSON), dense=True)
     owned = materialize(history.select(PERSON, "product_id").distinct())
     buyers = owned.groupBy("product_id").agg(F.count("*").alias("buyers"))
 
     companions = materialize(_best_new(_companions(history, owned, buyers, k), owned, k).drop(RANK))
     offers = companions.unionByName(_best_sellers(companions, owned, buyers, k))
-    return _best_new(offers, owned, k).select(PERSON, RANK, "product_id")
+    best = _best_new(offers, owned, k)
+    for numbers, key in ((products, "product_id"), (people, PERSON)):
+        best = _swap(best, numbers.select("other", key).toDF(key, "other"), key)
+    return best.select(PERSON, RANK, "product_id")
+
+
+def _swap(rows: DataFrame, pairs: DataFrame, key: str) -> DataFrame:
+    """Replace each value of ``key`` by the ``other`` value that ``pairs`` has for it."""
+    return lookup(rows, pairs, key).drop(key).withColumnRenamed("other", key)
 
 
 def _best(scored: DataFrame, key: str, k: int) -> DataFrame:
@@ -56,7 +68,8 @@ def _best_new(offers: DataFrame, owned: DataFrame, k: int) -> DataFrame:
 def _companions(history: DataFrame, owned: DataFrame, buyers: DataFrame, k: int) -> DataFrame:
     """Scored offers that include each customer's ``k`` best new companions."""
     bought = history.select("order_id", "product_id").distinct().toDF("basket", "item")
-    baskets = shared_baskets(bought).withColumnRenamed("item", "product_id")
+    baskets = shared_baskets(materialize(bought, dense=True))
+    baskets = baskets.withColumnRenamed("item", "product_id")
     weight = 1 / (F.col("buyers") + UNSEEN_BUYERS)
     ratings = {"weight": weight, "score": F.col("buyers") * weight / (F.col("size") - 1)}
     members = materialize(lookup(baskets, buyers, "product_id").withColumns(ratings))
@@ -67,10 +80,16 @@ def _companions(history: DataFrame, owned: DataFrame, buyers: DataFrame, k: int)
     paths = lookup(anchors, _best(contents, "basket", depth), "basket")
     lists = paths.groupBy("anchor", "product_id").agg(F.max(score).alias("score"))
     heads = _best(lists, "anchor", depth)
-    offers = materialize(lookup(owned.toDF(PERSON, "anchor"), heads, "anchor"))
+    # Someone who owns n products finds k new ones among the first n + k of a list.
+    reach = owned.groupBy(PERSON).agg((F.count("*") + k).alias("reach"))
+    readers = materialize(lookup(owned, reach, PERSON))
+    offers = lookup(readers.withColumnRenamed("product_id", "anchor"), heads, "anchor")
+    offers = materialize(offers.where(F.col(RANK) <= F.col("reach")).drop(RANK), dense=True)
 
     # Someone who owns most of a list reads its orders in full, and each of them only once.
-    marked = offers.join(owned.withColumn("is_owned", F.lit(True)), [PERSON, "product_id"], "left")
+    owns_many = F.col("reach") > depth
+    theirs = readers.where(owns_many).select(PERSON, "product_id", F.lit(True).alias("is_owned"))
+    marked = offers.where(owns_many).join(theirs, [PERSON, "product_id"], "left")
     is_short = (F.count("*") == depth) & (F.count("is_owned") > depth - k)
     short = marked.groupBy(PERSON, "anchor").agg(is_short.alias("is_short")).where("is_short")
     reached = short.join(anchors, "anchor").groupBy(PERSON, "basket")

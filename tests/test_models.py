@@ -305,3 +305,24 @@ def test_someone_who_owns_nearly_everything_is_offered_just_the_rest(spark):
     )
     offers = recommendations.recommend_products(StagedStar(staging), cutoff=date(2018, 1, 1))
     assert rows_of(offers) == [("u1", 1, "q3998"), ("u1", 2, "q3999"), ("u2", 1, "p2")]
+
+
+def test_offers_are_scored_on_numbers_and_ties_still_go_by_product_id(spark, monkeypatch):
+    scored_types, materialize = set(), recommendations.materialize
+
+    def watched(rows, **options):
+        if "score" in rows.columns:
+            scored_types.update(dict(rows.dtypes).values())
+        return materialize(rows, **options)
+
+    monkeypatch.setattr(recommendations, "materialize", watched)
+    products = [f"q{number}" for number in range(20)]
+    staging = sample_shop.staging(
+        spark,
+        products=[f"{product},,,,,,,," for product in products],
+        order_items=[f"o3,9,{product},s1,,1,1" for product in products],
+    )
+    offers = recommendations.recommend_products(StagedStar(staging), cutoff=date(2018, 1, 1))
+    tied = [("u1", rank, product) for rank, product in enumerate(sorted(products)[:5], 1)]
+    assert rows_of(offers) == [*tied, ("u2", 1, "p2")]
+    assert scored_types and "string" not in scored_types
