@@ -151,11 +151,11 @@ def fact_incremental_merge(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = draft_warehouse(open_output(spark), export)
     warehouse.publish()
     merge.merge_batch(warehouse, export, merge.Batch("log", order_updates=export.order_updates()))
-    rows = StoredStar(warehouse).sales(*CONTENT_COLUMNS, status=None)
-    applied = warehouse[merge.ORDER_VERSIONS]
-    return lookup(rows, applied, "order_id", "left").select(
-        *rows.columns, F.isnotnull("update_id").alias("touched")
-    )
+    star = StoredStar(warehouse)
+    # Rows are marked before they get their text ids, which this join then doesn't have to move.
+    applied = warehouse[merge.ORDER_VERSIONS].select("order_id", F.lit(True).alias("touched"))
+    rows = star.describe(lookup(star.fact(), applied, "order_id", "left"), *CONTENT_COLUMNS)
+    return rows.select(*CONTENT_COLUMNS, F.isnotnull("touched").alias("touched"))
 
 
 def dim_customer_incremental(

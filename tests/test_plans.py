@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup
+from starmart.plans.queries import fact_incremental_merge
 from starmart.plans.star import StagedStar
 from starmart.quality.queries import pending_fact_changes
 from starmart.reports import queries
@@ -57,3 +58,12 @@ def test_pending_changes_are_found_when_no_table_can_be_broadcast(spark, export,
 def test_a_top_list_is_cut_in_every_task_before_it_is_shuffled(spark, export, spread_out):
     plan = final_plan(queries.top_sellers_per_state(spark, export))
     assert re.search(r"WindowGroupLimit .*, 3, Partial", plan)
+
+
+def test_merged_rows_are_marked_before_they_get_their_text_ids(spark, data_dir):
+    folder = str(data_dir / "sf0.001")
+    merged = fact_incremental_merge(spark, folder)
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        last_to_first = re.findall(r"Exchange hashpartitioning\((\w+)", final_plan(merged))
+    assert last_to_first.index("order_id") > last_to_first.index("customer_sk")
+    assert_same_rows(merged.toArrow(), folder, sql_for("fact_incremental_merge"))
